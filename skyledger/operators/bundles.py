@@ -112,7 +112,7 @@ def _faults(db: Database, bundles: DataFrame) -> DataFrame:
     ]
     reasons = f"array{literals(REASONS)}"
     ranks = stack(rows.selectExpr("bundle_id", f"array_position({reasons}, {why}) AS rank") for rows, why in findings)
-    worst = ranks.groupBy("bundle_id").agg(F.expr(f"element_at({reasons}, int(min(rank))) AS reason"))
+    worst = ranks.groupBy("bundle_id").agg(F.expr(f"try_element_at({reasons}, int(min(rank))) AS reason"))
     return worst.where("reason IS NOT NULL")
 
 

@@ -58,7 +58,7 @@ def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], time: s
     outline = stack([probes.select(*keys, SLICE).distinct(), entries])
     entries_first = [time, F.expr("_latest IS NULL")]
     merged = stack([probes.withColumn("_probe", F.lit(True)), entries])
-    matched = with_running(merged, keys, entries_first, "_latest", F.max, outline)
+    matched = with_running(merged, keys, entries_first, outline, _latest=F.max)
     return matched.where("_probe").select(*rows.columns, "_latest.*")
 
 

@@ -1,0 +1,333 @@
+"""Applying position reports and service requests with the result of taking them one at a time, as they arrived.
+
+Every event has a *turn*: its time of arrival, then reports before requests, then its id. State belongs either to
+an airliner (its flights and status) or to an airport (its controllers and airstrips), so events are sorted to one
+*desk* per airliner and per airport, and all desks work at once.
+
+The two kinds of desk depend on each other. An airliner's desk tells airports what its flights do, and needs to
+know whether they grant its requests. It assumes the likely answer. The airports' desks then give the real
+answers, and both run again until no assumption is contradicted. An answer depends only on earlier turns, so each
+pass settles the earliest wrong assumptions for good. Two or three passes are the rule.
+
+Reports reach a desk only where something about them changes. The rest are labelled afterwards, in parallel.
+"""
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from skyledger.functions.text import literals
+from skyledger.operators import airstrips, controllers
+from skyledger.operators.airliner_desk import NOTE_SCHEMA, follow_airliner
+from skyledger.operators.airport_desk import ANSWER_SCHEMA, follow_airport
+from skyledger.operators.flights import IS_OPEN, staff
+from skyledger.operators.folds import fold_in_order
+from skyledger.operators.inspections import INSPECTION_STATUS, PLACE, status_rows
+from skyledger.operators.integrity import judge_rows
+from skyledger.operators.joins import as_of_join, salted_join, stack, update_by_key
+from skyledger.operators.open_flights import IN_PLAY_COLUMNS
+from skyledger.operators.ordered import SLICE, slice_by_time, with_running
+from skyledger.operators.positions import IS_VALID, POSITION_KEY, REPORT_COLUMNS
+from skyledger.operators.replay import approach_zones
+from skyledger.operators.requests import ARGUMENTS
+from skyledger.operators.status_rules import IS_SPEEDING_OFF, IS_STOPPED, REJECTED, apply_all_rules
+from skyledger.schema import FLIGHT_TIMES, SCHEDULED_TIMES, CONTROLLER, USAGE_TYPES
+from skyledger.session import materialize, side_by_side
+from skyledger.sources.database import Database
+
+REPORT_TURN = "named_struct('at', received_at, 'feed', 0, 'id', report_id)"
+REQUEST_TURN = "named_struct('at', requested_at, 'feed', 1, 'id', request_id)"
+
+# Each airliner's latest fresh report and live status, which one stretch of the log hands to the next.
+WATCH = "airliner_watch"
+
+_WATCHED = ("time", "place", "status", "status_time")
+_SITE = "double(latitude) AS latitude, double(longitude) AS longitude, altitude"
+_DELETABLE = ("airport", "airliner", "flight", "employee", "passenger")
+
+# The outcome of a request that no desk answers.
+_DEFAULT_OUTCOME = f"""CASE
+    WHEN kind NOT IN {literals(ARGUMENTS)} THEN 'unknown_kind'
+    WHEN kind = 'assign_controller' THEN 'no_active_flight'
+    WHEN kind = 'inspection' THEN 'invalid'
+    WHEN kind = 'set_airstrip_status' THEN 'ignored'
+    WHEN kind = 'plan_route' THEN 'recorded'
+    WHEN kind LIKE 'delete%' THEN 'not_found' ELSE 'flight_not_found' END"""
+
+
+def _kinds_with(argument: str) -> str:
+    return f"kind IN {literals(kind for kind, arguments in ARGUMENTS.items() if argument in arguments)}"
+
+
+def _flag(rows: DataFrame, members: DataFrame, key: str, name: str) -> DataFrame:
+    """Add a column that tells whether a row's key occurs among ``members``."""
+    return rows.join(members.selectExpr(key, f"true AS {name}").distinct(), key, "left").fillna(False, name)
+
+
+class LogStretch:
+    """A stretch of both feeds, applied to the tables as they stood before it."""
+
+    def __init__(self, db: Database, feed: DataFrame, log: DataFrame):
+        self._db, self._feed = db, feed
+        with side_by_side(feed.sparkSession) as start:
+            zones, fleet = start(approach_zones, db.airport), start(self._read_fleet)
+            self._requests = self._route_requests(log)
+            self._flights = self._read_flights()
+            self._fleet, self._zones = fleet.result(), zones.result()
+            airport_rows = start(self._airport_rows)
+            self._claims = self._first_claims()
+            self._reports = self._sort_out_reports()
+            self._notes, self._answers = self._settle(self._airliner_rows(), airport_rows.result())
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """Every request with its ``outcome``, and the flight, controller or airstrip that it led to."""
+        erasures = self._requests.where("kind = 'delete_passenger'").join(self._db.passenger, "passenger_id", "left_semi")
+        found = ["flight_id", "employee_id", "airstrip_id"]
+        answers = stack(
+            [
+                self._answers.where("request_id IS NOT NULL").select("request_id", "outcome", *found),
+                self._notes.where("kind = 'answer'").select("request_id", "outcome", "flight_id"),
+                erasures.groupBy("passenger_id").agg(F.expr("min(turn).id AS request_id"), F.expr("'deleted' AS outcome")),
+            ]
+        ).selectExpr("request_id", "outcome", f"struct({', '.join(found)}) AS found")
+        results = {name: F.coalesce(f"found.{name}", name) for name in found}
+        results["outcome"] = F.expr(f"coalesce(outcome, {_DEFAULT_OUTCOME})")
+        answered = self._requests.join(answers, "request_id", "left").withColumns(results)
+        return materialize(answered.select(*self._db.service_request.columns, "outcome"))
+
+    def deleted(self) -> dict[str, DataFrame]:
+        """For each table, the keys whose delete was granted."""
+        granted = self.outcomes.where("outcome = 'deleted'")
+        return {name: granted.where(f"kind = 'delete_{name}'").select(f"{name}_id") for name in _DELETABLE}
+
+    def new_links(self) -> dict[str, DataFrame]:
+        """The rows that granted requests add to the two link tables."""
+        granted = (airstrips.new_links(self.outcomes.where(f"kind = 'assign_{usage}'"), usage) for usage in USAGE_TYPES)
+        crew = controllers.new_links(self.outcomes.where("kind = 'assign_controller'"))
+        return {"flight_airstrip": stack(granted), "flight_employee": crew}
+
+    def updated_tables(self) -> dict[str, DataFrame]:
+        """``flight`` with its new actual times and ``airstrip`` with its new statuses, before any deletes."""
+        times = (F.expr(f"max_by({name}, step) AS actual_{name}_time") for name in ("departure", "arrival"))
+        retimed = self._notes.where("kind = 'times'").groupBy("flight_id").agg(*times)
+        statuses = self._answers.where("request_id IS NULL").selectExpr("airstrip_id", "status AS current_status")
+        return {
+            "flight": update_by_key(self._db.flight, retimed, "flight_id"),
+            "airstrip": update_by_key(self._db.airstrip, statuses, "airstrip_id"),
+        }
+
+    def watch(self) -> DataFrame:
+        """The ``WATCH`` table after this stretch."""
+        return self._notes.where("kind = 'watch'").select("airliner_id", *_WATCHED)
+
+    def positions(self) -> DataFrame:
+        """Every report, with an ``outcome`` unless it is stored, and the status rows of appended inspections."""
+        in_play = self._notes.where("kind = 'in_play'").selectExpr("airliner_id", "time AS since", *IN_PLAY_COLUMNS)
+        retired = self._notes.where("kind = 'retired'").selectExpr("airliner_id", "turn AS retired_at")
+        too_late = "turn > retired_at AND (outcome IS NULL OR outcome = 'duplicate')"
+        reports = self._reports.join(retired, "airliner_id", "left")
+        reports = reports.withColumn("outcome", F.expr(f"IF({too_late}, 'reference', outcome)"))
+        is_live = "outcome IS NULL AND is_fresh"
+        attached = as_of_join(reports.where(is_live).select(REPORT_COLUMNS), in_play, ["airliner_id"], "time", "since")
+        judged = apply_all_rules(attached, REPORT_COLUMNS).drop("airstrip_id")
+        return stack(
+            [
+                judged.selectExpr("*", f"IF(event = '{REJECTED}', event, NULL) AS outcome"),
+                reports.where(f"NOT ({is_live})").select(*REPORT_COLUMNS, "outcome"),
+                status_rows(self._notes.selectExpr("*", "place.*")),
+            ]
+        )
+
+    def _route_requests(self, log: DataFrame) -> DataFrame:
+        """Each request once, with its ``turn``, the airliner that ``owner``s it, and whether it ``is_likely`` granted."""
+        db = self._db
+        offers = stack(
+            [
+                staff(db, CONTROLLER).selectExpr("airport_id", "'assign_controller' AS kind"),
+                *(db.airstrip.selectExpr("airport_id", f"'assign_{usage}' AS kind") for usage in USAGE_TYPES),
+            ]
+        )
+        offers = offers.distinct().selectExpr("*", "true AS is_offered")
+        requests = salted_join(log.distinct(), offers, ["airport_id", "kind"], "request_id")
+        flights = db.flight.selectExpr("flight_id", "airliner_id AS flown_by", *SCHEDULED_TIMES)
+        is_usable = f"kind != 'inspection' OR (event_time IS NOT NULL AND {INSPECTION_STATUS} IS NOT NULL)"
+        return materialize(
+            requests.join(flights, "flight_id", "left").selectExpr(
+                "*",
+                f"{REQUEST_TURN} AS turn",
+                f"""CASE WHEN {_kinds_with("flight_id")} THEN flown_by
+                         WHEN {_kinds_with("airliner_id")} AND ({is_usable}) THEN airliner_id END AS owner""",
+                "is_offered IS TRUE AS is_likely",
+            )
+        )
+
+    def _read_fleet(self) -> DataFrame:
+        """Every airliner with its base, whether any of its flights ``is_crewed``, and its ``watch``."""
+        db = self._db
+        crewed = db.flight.join(db.flight_employee, "flight_id", "left_semi")
+        fleet = _flag(db.airliner.select("airliner_id", "airport_id"), crewed, "airliner_id", "is_crewed")
+        watch = db[WATCH] if WATCH in db else fleet.sparkSession.createDataFrame([], f"airliner_id bigint, {NOTE_SCHEMA}")
+        watch = watch.selectExpr("airliner_id", f"struct({', '.join(_WATCHED)}) AS watch")
+        return materialize(fleet.join(watch if WATCH in db else watch.limit(0), "airliner_id", "left"))
+
+    def _read_flights(self) -> DataFrame:
+        """The flights that this stretch can change, with their links and the airports of their controllers."""
+        db, requests = self._db, self._requests
+        based = db.airliner.join(requests.where("kind = 'delete_airport'"), "airport_id", "left_semi")
+        endangered = stack([based, requests.where("kind = 'delete_airliner'")])
+        flights = _flag(db.flight, requests.where(_kinds_with("flight_id")), "flight_id", "is_named")
+        flights = salted_join(flights, endangered.selectExpr("airliner_id", "true AS is_endangered").distinct(), ["airliner_id"], "flight_id")
+        flights = flights.where(f"{IS_OPEN} OR is_named OR is_endangered")
+        links = (
+            db.flight_airstrip.join(db.airstrip.select("airstrip_id", "airport_id"), "airstrip_id", "left")
+            .join(db.airport, "airport_id", "left")
+            .groupBy("flight_id")
+            .agg(F.expr(f"sort_array(collect_list(struct(airstrip_id, usage_type, airport_id, {_SITE}))) AS links"))
+        )
+        crews = (
+            db.flight_employee.join(staff(db, CONTROLLER), "employee_id", "left")
+            .groupBy("flight_id")
+            .agg(F.expr("collect_list(IF(airport_id IS NULL, NULL, struct(airport_id, employee_id))) AS controllers"))
+        )
+        described = flights.join(links, "flight_id", "left").join(crews, "flight_id", "left")
+        return materialize(described.select(*db.flight.columns, "links", "controllers"))
+
+    def _first_claims(self) -> DataFrame:
+        """For each airliner and time that is not taken yet, the ``turn`` of the first report or inspection."""
+        reports = self._feed.where(IS_VALID).selectExpr(*POSITION_KEY, f"{REPORT_TURN} AS turn")
+        heard = reports.groupBy("airliner_id").agg(F.min("turn").alias("first_turn"))
+        heard = self._fleet.join(heard, "airliner_id", "left")
+        inspections = self._requests.where("kind = 'inspection'").selectExpr("owner AS airliner_id", "event_time AS time", "turn")
+        placed = salted_join(inspections, heard, ["airliner_id"], "turn", "inner")
+        placed = placed.where("watch.time IS NOT NULL OR first_turn < turn").select(reports.columns)
+        claims = reports.union(placed).groupBy(POSITION_KEY).agg(F.min("turn").alias("turn"))
+        if WATCH in self._db:
+            taken = stack([self._db.position, self._db.position_quarantine.where(f"outcome = '{REJECTED}'")])
+            claims = claims.join(taken, POSITION_KEY, "left_anti")
+        return materialize(claims)
+
+    def _sort_out_reports(self) -> DataFrame:
+        """Each report once, with the ``outcome`` that it has on its own and whether it ``is_fresh``.
+
+        ``limit`` is the nearest time at or after the report's that the airliner's desk compares report times with.
+        """
+        compared = self._requests.where("kind IN ('set_departure', 'inspection')").select("owner", "event_time")
+        limits = compared.union(self._flights.select("airliner_id", "actual_departure_time")).toDF(*POSITION_KEY).dropna()
+        timeline = stack(
+            [
+                self._claims.where("turn.feed = 0").selectExpr("*", "turn AS first_turn"),
+                limits.distinct().selectExpr("*", "time AS limit"),
+            ]
+        )
+        order = [F.desc("time"), "turn"]
+        scanned = with_running(slice_by_time(timeline, newest_first=True), ["airliner_id"], order, first_turn=F.min, limit=F.min)
+        firsts = scanned.where("turn IS NOT NULL").selectExpr("turn.id AS report_id", "turn = first_turn AS leads", "limit")
+        judged = judge_rows(self._feed.distinct(), "airliner_position", self._db.get)
+        return materialize(
+            judged.join(firsts, "report_id", "left")
+            .join(self._fleet.selectExpr("airliner_id", "watch.time AS heard_until"), "airliner_id", "left")
+            .selectExpr(
+                *REPORT_COLUMNS,
+                f"{REPORT_TURN} AS turn",
+                "coalesce(outcome, IF(leads IS NULL, 'duplicate', NULL)) AS outcome",
+                "leads AND (time > heard_until) IS NOT FALSE AS is_fresh",
+                "limit",
+            )
+        )
+
+    def _airliner_requests(self) -> DataFrame:
+        """The requests for the airliners' desks. The delete of an airport goes to each airliner that it may affect."""
+        requests = self._requests
+        owned = _flag(requests.where("owner IS NOT NULL"), self._claims.where("turn.feed = 1"), "turn", "is_first")
+        owned = owned.join(self._db.airport, "airport_id", "left").selectExpr(
+            "owner AS airliner_id",
+            "turn",
+            "kind",
+            "request_id",
+            "flight_id",
+            "airport_id",
+            "event_time AS time",
+            f"{INSPECTION_STATUS} AS status",
+            f"struct({_SITE}) AS site",
+            "is_likely OR is_first AS is_likely",
+        )
+        # Crew links are never removed, so only the first request to delete an airport can be granted.
+        closures = requests.where("kind = 'delete_airport'").groupBy("airport_id", "kind").agg(F.min("turn").alias("turn"))
+        visits = self._flights.selectExpr("airliner_id", "explode(links.airport_id) AS airport_id")
+        affected = stack(rows.select("airliner_id", "airport_id") for rows in (self._fleet, visits, owned)).distinct()
+        notices = affected.join(closures, "airport_id").selectExpr("*", "turn.id AS request_id", "false AS is_likely")
+        return stack([owned, notices])
+
+    def _airliner_rows(self) -> DataFrame:
+        """Everything that the airliners' desks read: stored state, requests, and the reports that can change it.
+
+        Of a run of reports that look alike to the rules, with no request between them, those are the first and the
+        last. A run of stops also keeps one for each flight that it could close.
+        """
+        flight = f"""struct(flight_id, {", ".join(FLIGHT_TIMES)}, coalesce(links, array()) AS links,
+            coalesce(controllers.airport_id, array()) AS towers, controllers IS NOT NULL AS is_crewed) AS flight"""
+        look = f"struct(status, near, {IS_STOPPED} AS stopped, IF({IS_SPEEDING_OFF}, altitude, NULL) AS climbed_to, limit)"
+        closable = self._flights.groupBy("airliner_id").agg(F.count("*").alias("closable"))
+        live = salted_join(self._reports.where("outcome IS NULL AND is_fresh"), closable, ["airliner_id"], "time")
+        reports = self._zones.mark(live, "near").selectExpr(
+            *POSITION_KEY, "turn", "'report' AS kind", f"struct({', '.join(PLACE)}) AS place", f"{look} AS look", "closable"
+        )
+        in_slice = Window.partitionBy("airliner_id", SLICE).orderBy("turn")
+        telling = (
+            slice_by_time(stack([reports, self._airliner_requests()]), "turn.at")
+            .withColumns(
+                {
+                    "before": F.lag("look").over(in_slice),
+                    "after": F.lead("look").over(in_slice),
+                    "number": F.row_number().over(in_slice),
+                }
+            )
+            .withColumn("run_start", F.expr("max(IF(before = look, NULL, number))").over(in_slice))
+            .where("number - run_start <= IF(look.stopped, coalesce(closable, 0), 0) OR NOT after <=> look")
+            .withColumns({name: F.col(f"look.{name}") for name in ("near", "stopped", "climbed_to")})
+            .withColumn("status", F.coalesce("look.status", "status"))
+            .drop(SLICE, "look", "closable", "before", "after", "number", "run_start")
+        )
+        state = [self._fleet.selectExpr("*", "'airliner' AS kind"), self._flights.selectExpr("airliner_id", "'flight' AS kind", flight)]
+        return materialize(stack([telling, *state]))
+
+    def _airport_rows(self) -> DataFrame:
+        """What the airports' desks read besides the airliners' notes: stored state and their own requests."""
+        db, requests = self._db, self._requests
+
+        def asked(kind: str, *columns: str) -> DataFrame:
+            return requests.where(f"kind = '{kind}'").selectExpr("turn", "kind", "request_id", *columns)
+
+        landings = asked("assign_landing", "airport_id", "scheduled_arrival_time").dropna()
+        closures = asked("delete_airport", "airport_id").join(db.airport, "airport_id", "left_semi")
+        dismissals = asked("delete_employee", "employee_id").join(db.employee.select("employee_id", "airport_id"), "employee_id")
+        notices = asked("set_airstrip_status", "airstrip_id", "new_state AS status")
+        rows = [
+            controllers.controller_loads(db).selectExpr("airport_id", "'controller' AS kind", "employee_id", "pending_flights AS load"),
+            self._flights.selectExpr("'crew' AS kind", "flight_id", "inline(controllers)"),
+            db.airstrip.selectExpr("airport_id", "'airstrip' AS kind", "airstrip_id", "current_status AS status"),
+            airstrips.candidate_loads(db, landings).selectExpr("airport_id", "turn", "'stored_load' AS kind", "airstrip_id", "flight_num AS load"),
+            notices.join(db.airstrip.select("airstrip_id", "airport_id"), "airstrip_id"),
+            _flag(closures, self._fleet.where("is_crewed"), "airport_id", "is_crewed"),
+            _flag(dismissals, db.flight_employee, "employee_id", "is_crewed"),
+        ]
+        return materialize(stack(rows))
+
+    def _settle(self, airliner_rows: DataFrame, airport_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Run both kinds of desk until the airports answer as the airliners assumed; return notes and answers."""
+        surprises = self._requests.select("request_id").limit(0)
+        expectations = self._requests.where("kind LIKE 'assign%' OR kind = 'delete_airport'").select("request_id", "kind", "is_likely")
+        is_granted = "outcome IN ('assigned', 'deleted') OR (outcome = 'duplicate' AND kind = 'assign_controller')"
+        message = ["airport_id", "turn", "step", "kind", "request_id", "flight_id", "change", "links", "departure", "arrival"]
+        while True:
+            assumed = _flag(airliner_rows, surprises, "request_id", "is_surprise")
+            assumed = assumed.withColumn("is_granted", F.expr("is_likely != is_surprise"))
+            notes = materialize(fold_in_order(assumed, ["airliner_id"], ["turn"], follow_airliner, NOTE_SCHEMA))
+            inbox = stack([airport_rows, notes.where("airport_id IS NOT NULL").select(message)])
+            answers = materialize(fold_in_order(inbox, ["airport_id"], ["turn", "step"], follow_airport, ANSWER_SCHEMA))
+            found = answers.join(expectations, "request_id").where(f"is_likely != ({is_granted})").select("request_id")
+            if found.union(surprises).groupBy("request_id").count().where("count = 1").isEmpty():
+                return notes, answers
+            surprises = found

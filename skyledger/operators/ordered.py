@@ -51,24 +51,20 @@ def with_previous(sliced: DataFrame, keys: Sequence[str], order: Order, columns:
 
 
 def with_running(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    column: str,
-    combine: Combine,
-    outline: DataFrame | None = None,
+    sliced: DataFrame, keys: Sequence[str], order: Order, outline: DataFrame | None = None, **combines: Combine
 ) -> DataFrame:
-    """Replace a column by its running ``F.sum``, ``F.min`` or ``F.max`` over the key's rows up to this one.
+    """Replace columns by their running ``F.sum``, ``F.min`` or ``F.max`` over the key's rows up to this one.
 
-    Every slice gets a leading row that carries the total of the slices before it. The totals come from
+    Every slice gets a leading row that carries the totals of the slices before it. The totals come from
     ``outline`` if the caller has a cheaper table with the same slices and totals.
     """
+    totals = {column: combine(column) for column, combine in combines.items()}
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         (sliced if outline is None else outline)
         .groupBy(*keys, SLICE)
-        .agg(combine(column).alias(column))
-        .withColumns({column: combine(column).over(earlier), "_carried": F.lit(True)})
+        .agg(*(total.alias(column) for column, total in totals.items()))
+        .withColumns({column: total.over(earlier) for column, total in totals.items()} | {"_carried": F.lit(True)})
     )
     so_far = (
         Window.partitionBy(*keys, SLICE)
@@ -77,7 +73,7 @@ def with_running(
     )
     return (
         sliced.unionByName(carried, allowMissingColumns=True)
-        .withColumn(column, combine(column).over(so_far))
+        .withColumns({column: total.over(so_far) for column, total in totals.items()})
         .where("_carried IS NULL")
         .drop(SLICE, "_carried")
     )

@@ -74,7 +74,7 @@ def with_previous_position(kept: DataFrame, *columns: str) -> DataFrame:
 def with_freshness(kept: DataFrame) -> DataFrame:
     """Add ``is_fresh``: true if the position was the first to arrive of all from its time onward."""
     sliced = slice_by_time(kept.selectExpr("*", "report_id AS first_arrival"), newest_first=True)
-    scanned = with_running(sliced, ["airliner_id"], [F.desc("time")], "first_arrival", F.min)
+    scanned = with_running(sliced, ["airliner_id"], [F.desc("time")], first_arrival=F.min)
     return scanned.selectExpr(*kept.columns, "report_id = first_arrival AS is_fresh")
 
 

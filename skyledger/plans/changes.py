@@ -12,6 +12,8 @@ from skyledger.operators.requests import requests_of
 from skyledger.operators.rules import ARRIVES_AFTER_DEPARTING
 from skyledger.schema import ACTUAL_TIMES, AIRSTRIP_STATUSES
 from skyledger.session import materialize
+from skyledger.sources.database import Database
+from skyledger.sources.position_table import POSITIONS, store_positions
 from skyledger.sources.warehouse import Draft, Folder, Source, Warehouse, open_database
 
 _CORRECTED_COLUMN = {"set_departure": "actual_departure_time", "set_arrival": "actual_arrival_time"}
@@ -47,16 +49,19 @@ def _delete(warehouse: Warehouse, *tables: str) -> DataFrame:
     refused = refused_targets(db, targets)
     removal = plan_removal(db, targets, refused)
     with warehouse.update() as draft:
-        _write_survivors(draft, removal)
+        _write_survivors(draft, db, removal)
         effects = removal.effects().union(refused.selectExpr("target_table", "string(target_id)", "'refused'"))
         draft.append(log, warehouse.unseen(effects, log, effects.columns))
     return warehouse.read(log)
 
 
-def _write_survivors(draft: Draft, removal: Removal) -> None:
-    for name, rows in removal.survivors().items():
-        if not (removal.is_empty and name in draft):
-            draft.replace(name, rows)
+def _write_survivors(draft: Draft, db: Database, removal: Removal) -> None:
+    for name in removal.tables:
+        if name not in draft or name in removal.touched_tables:
+            draft.replace(name, removal.survivors(name, db[name]))
+    if POSITIONS in db and "airliner" in removal.touched_tables:
+        draft.clear(POSITIONS)
+        store_positions(draft, removal.survivors("airliner_position", db[POSITIONS]))
 
 
 def erase_passengers(spark: SparkSession, source: Source, output: Folder | None = None) -> DataFrame:
@@ -66,7 +71,7 @@ def erase_passengers(spark: SparkSession, source: Source, output: Folder | None
     removal = plan_removal(db, requested_targets(db, "passenger"))
     cleared = removal.mark("flight_ticket", db.flight_ticket).where("action = 'nulled'")
     with warehouse.update() as draft:
-        _write_survivors(draft, removal)
+        _write_survivors(draft, db, removal)
         draft.append("cleared_ticket", cleared.select("flight_id", "ticket_number"))
     return (
         warehouse.read("cleared_ticket")

@@ -63,7 +63,7 @@ def passenger_manifests(spark: SparkSession, source: Source, output: Folder | No
     dates = db.flight.selectExpr("flight_id", "date(scheduled_departure_time) AS flight_date")
     lines = db.flight_ticket.join(dates, "flight_id").join(db.passenger, "passenger_id").selectExpr("*", "1L AS line")
     manifests = (
-        with_running(slice_by_range(lines, "flight_id", *order), ["flight_id"], order, "line", F.sum)
+        with_running(slice_by_range(lines, "flight_id", *order), ["flight_id"], order, line=F.sum)
         .selectExpr(
             "flight_id",
             "int(line) AS line_no",

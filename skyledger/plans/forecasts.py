@@ -160,7 +160,7 @@ def predict_position_status(
     readings = ["velocity", "altitude", "pitch", "minutes_on_ground"]
     statuses = f"array{literals(AIRLINER_STATUSES)}"
     described = materialize(
-        with_running(slice_by_time(reports), ["airliner_id"], ["time", "report_id"], "last_flown", F.max)
+        with_running(slice_by_time(reports), ["airliner_id"], ["time", "report_id"], last_flown=F.max)
         .withColumns({"minutes_on_ground": minutes_between("last_flown", "time"), "now": anchor(db)})
         .selectExpr(
             "report_id",
@@ -178,5 +178,5 @@ def predict_position_status(
     ]
     train_model(warehouse, "position_status", stages, training)
     scored = load_model(warehouse, "position_status").transform(described.where("NOT is_past"))
-    predicted = f"coalesce({statuses}[int(prediction)], '{IN_FLIGHT}') AS predicted_status"
+    predicted = f"coalesce(get({statuses}, int(prediction)), '{IN_FLIGHT}') AS predicted_status"
     return scored.selectExpr("report_id", "reported_status", predicted)

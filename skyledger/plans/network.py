@@ -48,7 +48,6 @@ def earliest_arrival_from_hub(spark: SparkSession, source: Source) -> DataFrame:
     )
     traffic = timetable.groupBy("origin_id").agg(F.sum("flights").alias("flights"))
     hub = F.lit(traffic.selectExpr("min_by(origin_id, struct(-flights, origin_id))").first()[0])
-    timetable = timetable.where(F.col("destination_id") != hub)
     choices = materialize(stack([timetable, _next_days_choices(timetable)]))
     reached = ["destination_id AS airport_id", "arrival AS earliest_arrival"]
 
@@ -62,7 +61,8 @@ def earliest_arrival_from_hub(spark: SparkSession, source: Source) -> DataFrame:
     keys = ["start_date", "airport_id"]
     first_flights = timetable.where(F.col("origin_id") == hub).selectExpr("day AS start_date", *reached)
     direct = first_flights.groupBy(keys).agg(F.min("earliest_arrival").alias("earliest_arrival"))
-    return cheapest_paths(direct, one_more_flight, keys, ["earliest_arrival"])
+    # The hub stays in the search, because coming back to it opens its departures of later days.
+    return cheapest_paths(direct, one_more_flight, keys, ["earliest_arrival"]).where(F.col("airport_id") != hub)
 
 
 def _next_days_choices(timetable: DataFrame) -> DataFrame:

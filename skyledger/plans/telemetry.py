@@ -30,7 +30,7 @@ def position_history(spark: SparkSession, source: Source, output: Folder | None
         *POSITION_KEY, "1L AS recency", "latitude", "longitude", "altitude", "velocity", "status"
     )
     filed = (
-        with_running(slice_by_time(kept, newest_first=True), ["airliner_id"], [F.desc("time")], "recency", F.sum)
+        with_running(slice_by_time(kept, newest_first=True), ["airliner_id"], [F.desc("time")], recency=F.sum)
         .selectExpr("*", f"int(pmod(airliner_id, {buckets})) AS bucket")
         .hint("rebalance", "bucket")
         .sortWithinPartitions("bucket", "airliner_id", "recency")
