@@ -43,8 +43,18 @@ def fold_in_order(
 
 
 def _records(batch: pa.RecordBatch) -> Iterator[tuple]:
-    columns = (column.cast(_with_integer_times(column.type)).to_pylist() for column in batch.columns)
-    return map(namedtuple("Record", batch.schema.names), *columns)
+    return map(namedtuple("Record", batch.schema.names), *map(_values, batch.columns))
+
+
+def _values(column: pa.Array) -> Iterator:
+    """A column's Python values. Most columns are sparse, and numbers convert far faster by way of NumPy."""
+    present = column.drop_null().cast(_with_integer_times(column.type))
+    is_flat = not pa.types.is_nested(column.type)
+    values = iter(present.to_numpy(zero_copy_only=False).tolist() if is_flat else present.to_pylist())
+    if not column.null_count:
+        return values
+    validity = column.is_valid().to_numpy(zero_copy_only=False).tolist()
+    return (next(values) if is_valid else None for is_valid in validity)
 
 
 def _with_integer_times(kind: pa.DataType) -> pa.DataType:

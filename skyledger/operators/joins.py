@@ -27,6 +27,13 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], spread: st
     return dealt.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def with_flag(rows: DataFrame, members: DataFrame, on: Sequence[str], name: str, spread: str = "") -> DataFrame:
+    """Add a column that tells whether a row's key occurs among ``members``. Give ``spread`` if a key can be hot."""
+    flags = members.selectExpr(*on, f"true AS {name}").distinct()
+    flagged = salted_join(rows, flags, on, spread) if spread else rows.join(flags, list(on), "left")
+    return flagged.fillna(False, name)
+
+
 class Lookup:
     """A narrow derived table, computed once and counted, to be joined to much larger ones.
 

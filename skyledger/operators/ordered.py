@@ -37,17 +37,19 @@ def slice_by_range(rows: DataFrame, *order: str) -> DataFrame:
 
 def with_previous(sliced: DataFrame, keys: Sequence[str], order: Order, columns: Sequence[str]) -> DataFrame:
     """Add ``previous``: these columns of the key's preceding row as a struct, null on its first row."""
-    preceding = F.lag(F.struct(*columns))
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    linked = sliced.withColumns({"previous": preceding.over(in_slice), "_next": F.lead(SLICE).over(in_slice)})
+    # Both branches below read the same columns of ``linked``, which lets them share its shuffle.
+    linked = sliced.withColumn("_row", F.struct(*columns)).withColumns(
+        {"previous": F.lag("_row").over(in_slice), "_next": F.lead(SLICE).over(in_slice)}
+    )
     openers = (
         linked.where("previous IS NULL OR _next IS NULL")
-        .withColumn("_across", preceding.over(Window.partitionBy(*keys).orderBy(*order)))
+        .withColumn("_across", F.lag("_row").over(Window.partitionBy(*keys).orderBy(*order)))
         .where("previous IS NULL")
         .drop("previous")
         .withColumnRenamed("_across", "previous")
     )
-    return linked.where("previous IS NOT NULL").unionByName(openers).drop(SLICE, "_next")
+    return linked.where("previous IS NOT NULL").unionByName(openers).drop(SLICE, "_row", "_next")
 
 
 def with_running(

@@ -33,6 +33,12 @@ def first_reports(valid: DataFrame) -> DataFrame:
     return valid.groupBy(POSITION_KEY).agg(*(F.expr(f"{pick} AS {column}") for column, pick in picks.items()))
 
 
+def distinct_reports(feed: DataFrame) -> DataFrame:
+    """Each report once, with its number of ``deliveries``."""
+    copied = (F.expr(f"first({column}) AS {column}") for column in feed.columns if column != "report_id")
+    return feed.groupBy("report_id").agg(*copied, F.count("*").alias("deliveries"))
+
+
 def invalid_reports(feed: DataFrame) -> DataFrame:
     """The reports that break a row rule, once each, with that rule as their ``outcome``."""
     broken = first_broken_sql("airliner_position")

@@ -1,5 +1,7 @@
 """Finding the airliners that fly close to each other."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,38 +14,36 @@ _SPOT = ["latitude", "longitude", "altitude"]
 
 
 def close_neighbours(fixes: DataFrame, moment: str, radius_km: float, height_m: int) -> DataFrame:
-    """The fixes that have another fix of the same ``moment`` nearby, with ``neighbours`` and ``nearest_km``.
+    """From one fix per airliner and ``moment``, the number of ``neighbours`` nearby and the ``nearest_km``, if any.
 
     A fix meets only those in the grid cells that its circle touches, and matches are counted where they are found,
-    so no pairs are shuffled. Fixes on the very same spot are handled as one. A crowded cell is cut into a square
-    of tiles, each a separate join key, so a hub's traffic spreads over many tasks.
+    so no pairs are shuffled. Fixes on the very same spot are met as one. A crowded cell is cut into a square of
+    tiles, each a separate join key, so a hub's traffic spreads over many tasks.
     """
-    bands = bands_for(radius_km)
+    bands, key = bands_for(radius_km), ["airliner_id", moment]
     fixes = materialize(fixes.withColumns({name: F.expr(f"double({name})") for name in ("latitude", "longitude")}))
-    spots = fixes.groupBy(moment, *_SPOT).agg(F.count("*").alias("fixes"))
-    homes = spots.withColumn("_cell", grid_cell(point(), bands))
-    visits = spots.withColumn("_cell", F.explode(covering_cells(point(), radius_km, bands)))
+    homes = fixes.withColumn("_cell", grid_cell(point(), bands))
+    visits = fixes.withColumn("_cell", F.explode(covering_cells(point(), radius_km, bands)))
 
-    tile_side = max(1, int(setting(fixes.sparkSession, TASK_ROWS) ** 0.5))
-    occupancy = homes.groupBy(moment, "_cell").agg(F.expr(f"int(ceil(count(fixes) / {tile_side})) AS strips"))
+    tile_side = math.isqrt(setting(fixes.sparkSession, TASK_ROWS))
+    occupancy = homes.groupBy(moment, "_cell").agg(F.expr(f"int(ceil(count(*) / {tile_side})) AS strips"))
     crowded = Lookup(occupancy.where("strips > 1"), moment, "_cell")
 
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        spot = ", ".join(_SPOT)
-        return crowded.attach(rows, spot).selectExpr(
+    def tiled(rows: DataFrame, identity: str, own: str, every: str) -> DataFrame:
+        return crowded.attach(rows, identity).selectExpr(
             *rows.columns,
-            f"pmod(hash({spot}), coalesce(strips, 1)) AS {own}",
-            f"explode(sequence(0, coalesce(strips, 1) - 1)) AS {other}",
+            f"pmod(hash({identity}), coalesce(strips, 1)) AS {own}",
+            f"explode(sequence(0, coalesce(strips, 1) - 1)) AS {every}",
         )
 
-    others = tiled(homes, "_column", "_row").withColumnsRenamed({name: f"other_{name}" for name in [*_SPOT, "fixes"]})
+    spots = homes.groupBy(moment, "_cell", *_SPOT).agg(F.count("*").alias("fixes"))
+    spots = tiled(spots, ", ".join(_SPOT), "_column", "_row")
     same_spot = " AND ".join(f"{name} = other_{name}" for name in _SPOT)
-    counted = (
-        tiled(visits, "_row", "_column")
-        .join(others.hint("merge"), [moment, "_cell", "_row", "_column"])
-        .withColumns({"km": distance_km(point(), point("other_")), "met": F.expr(f"other_fixes - int({same_spot})")})
+    return (
+        tiled(visits, "airliner_id", "_row", "_column")
+        .join(spots.withColumnsRenamed({name: f"other_{name}" for name in _SPOT}), [moment, "_cell", "_row", "_column"])
+        .withColumns({"km": distance_km(point(), point("other_")), "met": F.expr(f"fixes - int({same_spot})")})
         .where(f"abs(int(altitude) - other_altitude) <= {height_m} AND met > 0 AND km <= {radius_km}")
-        .groupBy(moment, *_SPOT)
+        .groupBy(key)
         .agg(F.sum("met").alias("neighbours"), F.min("km").alias("nearest_km"))
     )
-    return Lookup(counted, moment, *_SPOT).attach(fixes, "airliner_id", "inner")

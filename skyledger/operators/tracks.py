@@ -52,6 +52,8 @@ def track_summaries(flights: DataFrame, kept: DataFrame) -> DataFrame:
     """
     seconds = min(_LONGEST_SLICE, setting(kept.sparkSession, SLICE_SECONDS))
     sliced = slice_by_time(kept.selectExpr("airliner_id", "time", "altitude", "velocity", _FIX), seconds=seconds)
+    # The join below implies this filter. Stating it here lets both kinds of piece share one pass over the feed.
+    sliced = sliced.where(f"{SLICE} IS NOT NULL")
     cuts = _by_slice(flights, kept, seconds).selectExpr(
         "*",
         f"{SLICE} = {period_sql('actual_departure_time', seconds)} AS departs",

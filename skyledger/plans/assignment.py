@@ -45,7 +45,7 @@ def airspace_handover(spark: SparkSession, source: Source, output: Folder | None
 
 
 def assign_landing_airstrips(spark: SparkSession, source: Source, output: Folder | None = None) -> DataFrame:
-    """Serve the landing requests in order: each flight gets the airstrip least used within 30 minutes of its arrival."""
+    """Serve landing requests in order: each flight gets the airstrip least used within 30 minutes of its arrival."""
     warehouse = Warehouse(spark, output, source)
     db, log = warehouse.db, "landing_outcome"
     requests = warehouse.unseen(requests_of(db.service_request, "assign_landing"), log, "request_id")
@@ -91,7 +91,7 @@ def controller_workload(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def airstrip_window_load(spark: SparkSession, source: Source) -> DataFrame:
-    """For each landing request, how busy every airstrip of that airport is within 30 minutes of the flight's arrival."""
+    """For each landing request, how busy every airstrip of that airport is within 30 minutes of the arrival."""
     db = open_database(spark, source)
     arrivals = requests_of(db.service_request, "assign_landing").join(db.flight, "flight_id")
     arrivals = materialize(arrivals.select("request_id", "airport_id", "scheduled_arrival_time"))

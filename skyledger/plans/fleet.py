@@ -43,8 +43,9 @@ def current_position(spark: SparkSession, source: Source) -> DataFrame:
     """Every airliner of the fleet with its latest position and status, and how long it has been silent."""
     db = open_database(spark, source)
     motion = ["latitude", "longitude", "altitude", "velocity"]
+    current = materialize(current_positions(db, *motion))
+    fleet = db.airliner.join(current, "airliner_id", "left").withColumn("now", current.agg(F.max("time")).scalar())
     silence = seconds_between("time", "now").alias("silent_seconds")
-    fleet = db.airliner.join(current_positions(db, *motion), "airliner_id", "left").withColumn("now", anchor(db))
     return fleet.select("airliner_id", "airport_id", "time", *motion, "status", silence)
 
 

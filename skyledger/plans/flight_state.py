@@ -20,6 +20,7 @@ from skyledger.operators.status_rules import (
     LANDING_COLUMNS,
     LANDS,
     MAY_CAUSE_EVENT,
+    OUTCOME_IF_REJECTED,
     REJECTED,
     TAKEOFF_COLUMNS,
     TAKES_OFF,
@@ -31,7 +32,13 @@ from skyledger.operators.status_rules import (
 from skyledger.schema import ACTUAL_TIMES, IN_FLIGHT, TIME, WAITING
 from skyledger.session import materialize
 from skyledger.sources.database import Database
-from skyledger.sources.position_table import POSITIONS, QUARANTINE, store_or_quarantine, store_positions
+from skyledger.sources.position_table import (
+    POSITIONS,
+    QUARANTINE,
+    recorded_positions,
+    store_or_quarantine,
+    store_positions,
+)
 from skyledger.sources.warehouse import Folder, Source, Warehouse, open_database
 
 _MOTION = (*POSITION_KEY, "latitude", "longitude", "altitude", "velocity", "status")
@@ -44,9 +51,8 @@ def _with_stored_flights(db: Database, *columns: str) -> DataFrame:
 def mark_approach(spark: SparkSession, source: Source) -> DataFrame:
     """Every position with its distance to the destination; within 20 km its status becomes ``ready_to_land``."""
     marked = apply_approach_rule(_with_stored_flights(open_database(spark, source), *APPROACH_COLUMNS))
-    return marked.selectExpr(
-        *POSITION_KEY, "approach_flight_id AS flight_id", "distance_km", "status", "status != reported_status AS changed"
-    )
+    changed = "status != reported_status AS changed"
+    return marked.selectExpr(*POSITION_KEY, "approach_flight_id AS flight_id", "distance_km", "status", changed)
 
 
 def detect_takeoffs(spark: SparkSession, source: Source) -> DataFrame:
@@ -99,14 +105,14 @@ def replay_positions(spark: SparkSession, source: Source, output: Folder | None
     warehouse = Warehouse(spark, output, source)
     db = warehouse.base
     judged = replay(kept_positions(db), routed_flights(db), approach_zones(db.airport))
-    judged = judged.selectExpr("*", f"IF(event = '{REJECTED}', event, NULL) AS outcome")
+    set_aside = db[QUARANTINE] if QUARANTINE in db else invalid_reports(db.airliner_position)
     with warehouse.update() as draft:
         draft.clear(POSITIONS, QUARANTINE)
-        store_or_quarantine(draft, stack([judged, invalid_reports(db.airliner_position)]))
+        store_or_quarantine(draft, stack([judged.selectExpr("*", OUTCOME_IF_REJECTED), set_aside]))
         stamps = draft.read(POSITIONS).where("flight_id IS NOT NULL")
         draft.replace("flight", stamp_flights(db.flight, stamps))
         draft.replace("airstrip", free_airstrips(db.airstrip, stamps))
-    results = stack([warehouse.read(POSITIONS), warehouse.read(QUARANTINE).where(f"outcome = '{REJECTED}'")])
+    results = recorded_positions(warehouse.db).where(f"outcome IS NULL OR outcome = '{REJECTED}'")
     return results.select(*POSITION_KEY, "status", "event", "flight_id")
 
 
@@ -156,7 +162,7 @@ def repair_late_positions(spark: SparkSession, source: Source, output: Folder |
 
 
 def apply_inspections(spark: SparkSession, source: Source, output: Folder | None = None) -> DataFrame:
-    """Append a status row to ``position`` for each mechanic's report, and log every report in ``inspection_outcome``."""
+    """Append a status row to ``position`` for each mechanic's report, and log them all in ``inspection_outcome``."""
     warehouse = Warehouse(spark, output, source)
     db = warehouse.db
     requests = warehouse.unseen(requests_of(db.service_request, "inspection"), "inspection_outcome", "request_id")

@@ -66,7 +66,7 @@ def predict_arrival_delay(
     warehouse = Warehouse(spark, output, source)
     db = warehouse.db
     models = db.airliner.selectExpr("airliner_id", "model" if "model" in db.airliner.columns else "'' AS model")
-    numbers, categories = ["planned_minutes", "route_km"], ["origin_id", "destination_id", "model"]
+    numbers, labels = ["planned_minutes", "route_km"], ["origin_id", "destination_id", "model"]
     flights = materialize(
         _split_flights(db, test_days)
         .join(models, "airliner_id", "left")
@@ -77,11 +77,11 @@ def predict_arrival_delay(
                 "delay_minutes": minutes_between("scheduled_arrival_time", "actual_arrival_time"),
             }
         )
-        .select("flight_id", "is_past", "is_held_out", "departure_delay", "delay_minutes", *numbers, *categories)
+        .select("flight_id", "is_past", "is_held_out", "departure_delay", "delay_minutes", *numbers, *labels)
     )
     lost = _within(F.expr("delay_minutes - departure_delay"), -_MOST_MINUTES_LOST, _MOST_MINUTES_LOST)
     stages = [
-        FeatureHasher(inputCols=numbers + categories, categoricalCols=categories, numFeatures=512, outputCol="features"),
+        FeatureHasher(inputCols=numbers + labels, categoricalCols=labels, numFeatures=512, outputCol="features"),
         LinearRegression(solver="normal", regParam=0.1, standardization=False),
     ]
     train_model(warehouse, "arrival_delay", stages, flights.where("is_past").withColumn("label", lost))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import time_text
-from skyledger.operators.integrity import judge_repeats, judge_reports, judge_rows, orphans, repeated_values
+from skyledger.operators.integrity import judge_passengers, judge_reports, judge_rows, orphans, repeated_values
 from skyledger.operators.joins import stack
 from skyledger.operators.rules import (
     ARRIVES_AFTER_DEPARTING,
@@ -97,5 +97,5 @@ def _judge_table(db: Database, name: str, draft: Draft) -> DataFrame:
                           struct('unique' AS outcome, IF(outcome IS NULL, deliveries - 1, 0) AS copies))"""
         reports = judge_reports(db[name], draft.read, "unique")
         return reports.selectExpr(*db[name].columns, f"inline({shares})").where("copies > 0")
-    judged = judge_rows(db[name], name, draft.read)
-    return (judge_repeats(judged, name, "unique") if name == "passenger" else judged).selectExpr("*", "1L AS copies")
+    judged = judge_passengers(db[name], draft.read) if name == "passenger" else judge_rows(db[name], name, draft.read)
+    return judged.selectExpr("*", "1L AS copies")

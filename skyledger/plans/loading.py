@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import bundles
 from skyledger.operators.integrity import judge_reports, judge_rows
-from skyledger.operators.joins import stack
+from skyledger.operators.joins import stack, with_flag
 from skyledger.operators.ordered import next_id, with_consecutive_ids
 from skyledger.operators.positions import kept_positions
 from skyledger.schema import BUNDLE_POSITION_FIELDS, FIRST_TICKET_NUMBER, PASSENGER_DETAILS, TABLES
 from skyledger.session import materialize, side_by_side
 from skyledger.sources.csv_files import read_csv, write_csv
-from skyledger.sources.position_table import POSITIONS, QUARANTINE, store_or_quarantine, store_positions
-from skyledger.sources.warehouse import Folder, Source, Warehouse, open_database
+from skyledger.sources.position_table import POSITIONS, recorded_positions, store_or_quarantine, store_positions
+from skyledger.sources.warehouse import Draft, Folder, Source, Warehouse, open_database
 
 # The master tables, airports first, each with a text and a number that show a record in the load report.
 _MASTER_TABLES = {
@@ -37,16 +37,15 @@ def import_master_csv(spark: SparkSession, folder: Folder, output: Folder | None
     """Load ``<folder>/<table>.csv`` into the four typed master tables, and report on every record.
 
     Rejected records go to ``<table>_quarantine`` with their ``reason``: ``bad_value`` for a field that does not
-    convert, or else the first schema rule broken. A record must not point to a rejected airport.
+    convert, or else the first schema rule broken. A record must not point to a rejected airport, and all records
+    that share an id are rejected, as nothing tells which is right.
     """
     warehouse = Warehouse(spark, output)
     with warehouse.update() as draft:
         for name in _MASTER_TABLES:
-            columns = {column: kind for column, kind in TABLES[name].columns.items() if column != "model"}
-            reason = F.expr("IF(size(bad_values) > 0, 'bad_value', outcome)")
-            judged = judge_rows(read_csv(spark, f"{folder}/{name}.csv", columns), name, draft.read)
+            judged = _judge_records(spark, f"{folder}/{name}.csv", name, draft)
             draft.clear(name, f"{name}_quarantine")
-            draft.split(judged.withColumn("reason", reason).drop("outcome"), "reason IS NULL", name, f"{name}_quarantine")
+            draft.split(judged, "reason IS NULL", name, f"{name}_quarantine")
             draft.hide(name, "reason", "bad_values")
     return stack(
         stack([warehouse.read(name), warehouse.read(f"{name}_quarantine")]).selectExpr(
@@ -60,6 +59,16 @@ def import_master_csv(spark: SparkSession, folder: Folder, output: Folder | None
     )
 
 
+def _judge_records(spark: SparkSession, path: str, name: str, draft: Draft) -> DataFrame:
+    """A table's CSV records with the ``reason`` against each. The text is parsed only once."""
+    key, columns = TABLES[name].key[0], TABLES[name].columns
+    records = materialize(read_csv(spark, path, {column: columns[column] for column in columns if column != "model"}))
+    repeated = records.groupBy(key).count().where("count > 1")
+    judged = judge_rows(with_flag(records, repeated, [key], "is_repeated"), name, draft.read)
+    reason = "IF(size(bad_values) > 0, 'bad_value', coalesce(outcome, IF(is_repeated, 'unique', NULL))) AS reason"
+    return judged.selectExpr(*records.columns, reason)
+
+
 def load_master_csv(spark: SparkSession, source: Source, output: Folder | None = None) -> DataFrame:
     """Carry the master tables into a warehouse by way of their CSV exchange format, and report on every record."""
     root = Warehouse(spark, output).root
@@ -75,10 +84,9 @@ def ingest_positions(spark: SparkSession, source: Source, output: Folder | None
     """
     warehouse = Warehouse(spark, output, source)
     db = warehouse.db
-    feed = warehouse.unseen(warehouse.unseen(db.airliner_position, POSITIONS, "report_id"), QUARANTINE, "report_id")
     with warehouse.update() as draft:
-        store_or_quarantine(draft, judge_reports(feed, db.get, "duplicate", db.get(POSITIONS)))
-    loaded = stack([warehouse.read(POSITIONS), warehouse.read(QUARANTINE)]).where("deliveries IS NOT NULL")
+        store_or_quarantine(draft, judge_reports(db.airliner_position, db.get, "duplicate", recorded_positions(db)))
+    loaded = recorded_positions(warehouse.db).where("deliveries IS NOT NULL")
     return loaded.selectExpr("report_id", "coalesce(outcome, 'stored') AS outcome", "deliveries", "position_date")
 
 

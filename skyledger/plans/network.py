@@ -66,7 +66,7 @@ def earliest_arrival_from_hub(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _next_days_choices(timetable: DataFrame) -> DataFrame:
-    """For each route and each day on which a passenger can be at its origin, the best arrival by leaving on a later day.
+    """For each route and each day that a passenger can spend at its origin, the best arrival by leaving later.
 
     With these rows a passenger's choices are found by an equi-join on the day, however long the wait.
     """

@@ -59,7 +59,7 @@ def least_used_airstrips(spark: SparkSession, source: Source, period: str = "7 d
 
 
 def least_used_airstrips_per_airport(spark: SparkSession, source: Source, period: str = "7 days") -> DataFrame:
-    """Each airport's airstrips with the fewest flights in the last week, idle ones included, and the airport's total."""
+    """Each airport's airstrips with the fewest flights in the last week, idle ones included, and its total."""
     db = open_database(spark, source)
     airport = Window.partitionBy("airport_id")
     totals = {"airport_flight_num": F.sum("flight_num").over(airport), "fewest": F.min("flight_num").over(airport)}

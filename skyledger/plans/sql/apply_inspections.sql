@@ -11,8 +11,8 @@ WITH report AS (
     SELECT *, CASE
         WHEN airliner_id IS NULL OR event_time IS NULL OR new_status IS NULL THEN 'invalid'
         WHEN seen_at IS NULL THEN 'no_position'
-        WHEN seen_at = event_time OR count(new_status) OVER (PARTITION BY airliner_id, event_time ORDER BY request_id) > 1
-            THEN 'duplicate'
+        WHEN seen_at = event_time
+          OR count(new_status) OVER (PARTITION BY airliner_id, event_time ORDER BY request_id) > 1 THEN 'duplicate'
         ELSE 'appended' END AS outcome
     FROM located
 )

@@ -1,5 +1,6 @@
 WITH target_airliner AS (
-    SELECT airliner_id, airliner_id IN (SELECT airliner_id FROM flight_employee JOIN flight USING (flight_id)) AS refused
+    SELECT airliner_id,
+        airliner_id IN (SELECT airliner_id FROM flight_employee JOIN flight USING (flight_id)) AS refused
     FROM airliner WHERE airliner_id IN (SELECT airliner_id FROM request WHERE kind = 'delete_airliner')
 ), target_flight AS (
     SELECT flight_id, flight_id IN (SELECT flight_id FROM flight_employee) AS refused

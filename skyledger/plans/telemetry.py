@@ -92,5 +92,4 @@ def airborne_proximity(spark: SparkSession, source: Source, km: float = 20, heig
     )
     latest = (F.max_by(name, "time").alias(name) for name in ("latitude", "longitude", "altitude"))
     fixes = airborne.groupBy("airliner_id", floor_time("time", MINUTE).alias("minute_start")).agg(*latest)
-    close = close_neighbours(fixes, "minute_start", km, height_m)
-    return close.selectExpr("airliner_id", "minute_start", "neighbours AS close_airliners", "nearest_km")
+    return close_neighbours(fixes, "minute_start", km, height_m).withColumnRenamed("neighbours", "close_airliners")

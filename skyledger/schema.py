@@ -34,13 +34,14 @@ class Table:
     key: tuple[str, ...]
     required: tuple[str, ...] = ()
 
-    @property
-    def ddl(self) -> str:
-        return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
+
+def ddl(columns: dict[str, str]) -> str:
+    """Columns and their types as a Spark schema string."""
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
 def _list_of(**fields: str) -> str:
-    return "array<struct<" + ", ".join(f"{name}: {kind}" for name, kind in fields.items()) + ">>"
+    return f"array<struct<{ddl(fields)}>>"
 
 
 _PLACE = {"latitude": LATITUDE, "longitude": LONGITUDE}

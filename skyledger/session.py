@@ -15,7 +15,7 @@ SALTS = "spark.skyledger.salts"
 SLICE_SECONDS = "spark.skyledger.sliceSeconds"
 TASK_ROWS = "spark.skyledger.taskRows"
 
-_DEFAULTS = {BROADCAST_ROWS: 500_000, SALTS: 16, SLICE_SECONDS: 3_600, TASK_ROWS: 250_000}
+_DEFAULTS = {BROADCAST_ROWS: 500_000, SALTS: 4, SLICE_SECONDS: 3_600, TASK_ROWS: 250_000}
 _CONCURRENT_ACTIONS = 8
 
 

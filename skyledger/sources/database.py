@@ -5,7 +5,7 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.schema import TABLES
+from skyledger.schema import TABLES, ddl
 
 
 class Database(Mapping[str, DataFrame]):
@@ -24,7 +24,7 @@ class Database(Mapping[str, DataFrame]):
         """The tables ``<folder>/<name>.parquet``, read with their declared schemas."""
 
         def read(name: str) -> DataFrame:
-            return spark.read.schema(TABLES[name].ddl).parquet(f"{folder}/{name}.parquet")
+            return spark.read.schema(ddl(TABLES[name].columns)).parquet(f"{folder}/{name}.parquet")
 
         return cls({name: partial(read, name) for name in TABLES})
 

@@ -5,13 +5,13 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.schema import TABLES
+from skyledger.schema import TABLES, ddl
 from skyledger.sources.warehouse import Warehouse
 
 
 def read_feed(spark: SparkSession, feed: str, inbox: str) -> DataFrame:
     """A feed as a stream with its declared schema, from the files that appear anywhere below a folder."""
-    return spark.readStream.schema(TABLES[feed].ddl).option("recursiveFileLookup", True).parquet(inbox)
+    return spark.readStream.schema(ddl(TABLES[feed].columns)).option("recursiveFileLookup", True).parquet(inbox)
 
 
 def deliver_archive(warehouse: Warehouse, feed: str, inbox: str, deliveries: int) -> Iterator[int]:

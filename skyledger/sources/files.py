@@ -6,11 +6,12 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """The Hadoop file system that holds a folder."""
+    """The Hadoop file system that holds a folder. ``folder`` is that folder's full name, with its scheme."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.folder: str = self._system.makeQualified(self._path(folder)).toString()
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.schema import TABLES
+from skyledger.sources.database import Database
 from skyledger.sources.warehouse import Draft
 
 POSITIONS = "position"
@@ -24,6 +25,14 @@ def store_or_quarantine(draft: Draft, judged: DataFrame) -> None:
     draft.hide(POSITIONS, "outcome")
 
 
+def recorded_positions(db: Database) -> DataFrame | None:
+    """The history and the quarantine together, told apart by ``outcome``; None before anything was loaded."""
+    if POSITIONS not in db:
+        return None
+    stored = db[POSITIONS].selectExpr("*", "string(NULL) AS outcome")
+    return stored.unionByName(db[QUARANTINE], allowMissingColumns=True) if QUARANTINE in db else stored
+
+
 def _by_date(positions: DataFrame, date: str) -> DataFrame:
     """Gather each date's rows into few files; the rebalance splits a busy date over as many tasks as it needs."""
     columns = TABLES["airliner_position"].columns

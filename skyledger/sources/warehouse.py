@@ -19,6 +19,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.schema import ddl
 from skyledger.session import new_folder, side_by_side
 from skyledger.sources.database import Database
 from skyledger.sources.files import Files
@@ -56,8 +57,7 @@ class Snapshot:
 
     def _open(self, name: str, table: dict, section: str | None = None) -> DataFrame:
         parts = [table["parts"][section]] if section else table["parts"].values()
-        schema = ", ".join(f"`{column}` {kind}" for column, kind in table["columns"].items())
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/tables/{name}")
+        reader = self.spark.read.schema(ddl(table["columns"])).option("basePath", f"{self.root}/tables/{name}")
         return reader.parquet(*(self._folder(name, part) for part in parts)).selectExpr(*table["columns"])
 
     def _folder(self, name: str, part: str) -> str:
@@ -90,7 +90,7 @@ class Draft(Snapshot):
         that still change apart from the many that are final, which are never written again.
         """
         self._copy_from_source(name, partition_by)
-        folder = self._add_part(name, rows, section)
+        folder = self._add_part(name, rows, partition_by, section)
         self._write([name], lambda: rows.write.parquet(folder, partitionBy=list(partition_by)))
 
     def split(self, rows: DataFrame, condition: str, name: str, others: str, partition_by: Sequence[str] = ()) -> None:
@@ -98,7 +98,7 @@ class Draft(Snapshot):
         self._copy_from_source(name, partition_by)
         self._copy_from_source(others, partition_by)
         staging = f"{self.root}/staging/{uuid.uuid4().hex}"
-        targets = {table: self._add_part(table, rows) for table in (name, others)}
+        targets = {table: self._add_part(table, rows, partition_by) for table in (name, others)}
 
         def write() -> None:
             routed = rows.withColumn("target", F.expr(f"IF({condition}, '{name}', '{others}')"))
@@ -109,6 +109,14 @@ class Draft(Snapshot):
 
         self._write([name, others], write)
 
+    def compact(self, name: str) -> None:
+        """Write a table's appended parts again as one. Its named sections stay as they are."""
+        table = self._tables[name]
+        appended = {label: table["parts"].pop(label) for label, part in [*table["parts"].items()] if label == part}
+        if appended:
+            rows = self._open(name, table | {"parts": appended}).hint("rebalance", *table["partition_by"])
+            self.append(name, rows, table["partition_by"])
+
     def hide(self, name: str, *columns: str) -> None:
         """Leave working columns out of what readers see of a table."""
         for column in columns:
@@ -123,14 +131,17 @@ class Draft(Snapshot):
         if name not in self and name in self.base:
             self.replace(name, self.base[name], partition_by)
 
-    def _add_part(self, name: str, rows: DataFrame, section: str | None = None) -> str:
-        part = uuid.uuid4().hex
+    def _add_part(self, name: str, rows: DataFrame, partition_by: Sequence[str], section: str | None = None) -> str:
+        """Note a new part and return its folder. It may bring new columns, which are null in the other parts."""
+        part = f"p{uuid.uuid4().hex}"
         table = self._tables.setdefault(name, {"columns": {}, "parts": {}})
+        if table.setdefault("partition_by", list(partition_by)) != list(partition_by):
+            raise ValueError(f"{name} is partitioned by {table['partition_by']}, not {list(partition_by)}.")
         for column, kind in rows.dtypes:
             if table["columns"].setdefault(column, kind) != kind:
-                raise TypeError(f"{name}.{column} is {table['columns'][column]}, not {kind}.")
-        table["parts"][section or part] = f"p{part}"
-        return self._folder(name, f"p{part}")
+                raise ValueError(f"{name}.{column} is {table['columns'][column]}, not {kind}.")
+        table["parts"][section or part] = part
+        return self._folder(name, part)
 
     def _write(self, names: list[str], write: Callable[[], None]) -> None:
         running = self._start(write)
@@ -142,17 +153,23 @@ class Warehouse(Snapshot):
     """The newest published version of an output folder, laid over the source that it started from."""
 
     def __init__(self, spark: SparkSession, root: Folder | None = None, source: Source | None = None):
-        root = os.fspath(root).rstrip("/") if root else new_folder(spark)
-        self.files = Files(spark, root)
-        newest = self.files.last_match(f"{root}/versions/*.json")
+        """Without a ``source`` the last one is used. If it is the folder itself, jobs start from its own tables."""
+        self.files = Files(spark, os.fspath(root) if root else new_folder(spark))
+        newest = self.files.last_match(f"{self.files.folder}/versions/*.json")
         listing = json.loads(self.files.read_text(newest)) if newest else {}
         self.version: int = listing.get("version", 0)
-        self._source = listing.get("source")
-        if isinstance(source, Folder) and os.fspath(source).rstrip("/") != root:
-            self._source = os.fspath(source)
-        if not isinstance(source, Database):
-            source = open_database(spark, self._source) if self._source else Database({})
-        super().__init__(spark, root, source, listing.get("tables", {}), listing.get("marks", {}))
+        named = Files(spark, os.fspath(source)).folder if isinstance(source, Folder) else None
+        in_place = named == self.files.folder and newest is not None
+        self._source = listing.get("source") if in_place or not named else named
+        base = source if isinstance(source, Database) else self._open_source(spark)
+        super().__init__(spark, self.files.folder, base, listing.get("tables", {}), listing.get("marks", {}))
+        if in_place:
+            self.base = self.db
+
+    def _open_source(self, spark: SparkSession) -> Database:
+        if self._source == self.files.folder:
+            return Database.from_parquet(spark, self._source)
+        return open_database(spark, self._source) if self._source else Database({})
 
     @contextmanager
     def update(self, **marks: object) -> Iterator[Draft]:
@@ -171,7 +188,7 @@ def open_database(spark: SparkSession, source: Source) -> Database:
     """The tables of a Parquet folder or of a warehouse; a ``Database`` is returned as it is."""
     if isinstance(source, Database):
         return source
-    folder = os.fspath(source).rstrip("/")
-    if Files(spark, folder).exists(f"{folder}/versions"):
-        return Warehouse(spark, folder).db
-    return Database.from_parquet(spark, folder)
+    files = Files(spark, os.fspath(source))
+    if files.exists(f"{files.folder}/versions"):
+        return Warehouse(spark, files.folder).db
+    return Database.from_parquet(spark, files.folder)

@@ -89,7 +89,7 @@ class AirspaceTraffic(_AirspaceJob):
         return self.warehouse.read("airspace_traffic")
 
 
-class ControllerDesk(FeedJob):
+class ControllerRequests(FeedJob):
     """Serves controller requests, keeping ``flight_employee``, ``controller_load`` and ``controller_outcome``."""
 
     feed = "service_request"
@@ -132,4 +132,4 @@ def stream_assign_controllers(
     spark: SparkSession, source: Source, output: Folder | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Serve controller requests as they arrive, and return the new links with each controller's load after it."""
-    return ControllerDesk(spark, source, output).backfill(deliveries)
+    return ControllerRequests(spark, source, output).backfill(deliveries)

@@ -13,7 +13,7 @@ from skyledger.operators.replay import approach_zones, replay
 from skyledger.operators.spatial import Vicinities
 from skyledger.operators.status_rules import (
     APPROACH_COLUMNS,
-    REJECTED,
+    OUTCOME_IF_REJECTED,
     apply_approach_rule,
     free_airstrips,
     stamp_flights,
@@ -77,7 +77,7 @@ class FlightState(FeedJob):
         judged = materialize(replay(fresh, flights, self.zones))
         stale = batch.where(IS_VALID).join(fresh, "report_id", "left_anti").distinct()
         sorted_out = [
-            judged.selectExpr("*", f"IF(event = '{REJECTED}', event, NULL) AS outcome"),
+            judged.selectExpr("*", OUTCOME_IF_REJECTED),
             stale.selectExpr("*", "'out_of_order' AS outcome"),
             invalid_reports(batch),
         ]

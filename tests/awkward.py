@@ -8,12 +8,14 @@ from random import Random
 
 from skyledger.operators.requests import ARGUMENTS
 from skyledger.schema import AIRLINER_STATUSES, BUNDLE_CREW
-from tests.building import at, flight
+from tests.building import at, flight, link
 
 # Two airports 17 km apart, two astride the date line, one by the pole, one beyond it, and one far from all.
 _SITES = [(50, 10), (50.15, 10), (-17, 179.95), (-17, -179.9), (89.9, 40), (90.1, 220), (0, -100)]
 _NAMES = ["Adler", " adler", "Ёлкина", 'say "hi", \\n', "two\r\nlines\n", "", "NULL", "Zoë", "\U0001d49c", "\uff5a"]
 _NAN = float("nan")
+_REPORT_FAULTS = [{"status": "taxiing"}, {"altitude": 20000}, {"longitude": 181}]
+_REPORT_FAULTS += [{name: None} for name in ("status", "time", "airliner_id")]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -36,7 +38,8 @@ def _master_data(random: Random) -> dict[str, list[dict]]:
         return {side: _mostly(random, random.choice([30, 40]), None, _NAN) for side in ("width", "length", "height")}
 
     def hangars(first_id: int) -> list | None:
-        built = [dict(hangar_id=_mostly(random, first_id + n, None), latitude=_mostly(random, 1, 91), **sizes()) for n in range(5)]
+        ids = [_mostly(random, first_id + number, None) for number in range(5)]
+        built = [dict(hangar_id=hangar_id, latitude=_mostly(random, 1, 91), **sizes()) for hangar_id in ids]
         return _mostly(random, [*built, None], None, [], share=0.2)
 
     def person() -> dict:
@@ -99,7 +102,7 @@ def _flights(random: Random) -> dict[str, list[dict]]:
         usages = [usage for usage in ("takeoff", "landing") if random.random() < 0.75]
         usages += _mostly(random, [], ["landing"], [None], ["Landing"], share=0.2)
         strips = random.sample(_mostly(random, range(1, 7), range(1, 13), share=0.5), len(usages))
-        links += [dict(flight_id=flight_id, airstrip_id=strip, usage_type=usage) for strip, usage in zip(strips, usages)]
+        links += [link(flight_id, strip, usage) for strip, usage in zip(strips, usages)]
         crew = random.sample([*range(1, 31), 77], random.choice([0, 3, 8]) if airliner_id < 6 else 0)
         crews += [dict(flight_id=flight_id, employee_id=employee_id) for employee_id in crew]
         holders = [_mostly(random, random.randint(1, 22), None, 1, share=0.4) for _ in range(random.randrange(7))]
@@ -132,9 +135,7 @@ def _reports(random: Random) -> list[dict]:
                     status=status,
                     pitch=random.choice([None, _NAN, 2.0]),
                 )
-                fault = _mostly(random, {}, {"status": "taxiing"}, {"status": None}, {"time": None}, {"altitude": 20000},
-                                {"airliner_id": None}, {"longitude": 181}, share=0.06)
-                rows.append(report | fault)
+                rows.append(report | _mostly(random, {}, *_REPORT_FAULTS, share=0.06))
                 if random.random() < 0.08:
                     rows.append(report | {"status": random.choice(AIRLINER_STATUSES), "received_at": at(minute + 5)})
             minute += _mostly(random, 0, 720, share=0.3 if airliner_id > 1 and status.startswith("waiting") else 0)
@@ -186,7 +187,8 @@ def _bundle(random: Random, bundle_id: int, reports: list[dict]) -> dict:
         for _ in range(random.randrange(3))
     ]
     # Most bundles share a passport with each neighbour, so one rejection decides the next bundle's fate.
-    passports = [f"N{bundle_id}", f"N{bundle_id + 3}", rarely(f"own {bundle_id}", "P3", f"N{bundle_id}", "9" * 21, None)]
+    passports = [f"N{bundle_id}", f"N{bundle_id + 3}"]
+    passports.append(rarely(f"own {bundle_id}", "P3", passports[0], "9" * 21, None))
     passengers = [
         dict(lastname=random.choice(_NAMES), firstname=rarely("A", None), passport_number=number, citizenship="Land")
         for number in passports

@@ -42,7 +42,8 @@ def at(minutes: float | None) -> datetime | None:
 
 
 def flight(flight_id, airliner_id, departure, arrival, departed=None, arrived=None) -> dict:
-    return dict(zip(TABLES["flight"].columns, [flight_id, airliner_id, *map(at, (departure, arrival, departed, arrived))]))
+    times = map(at, (departure, arrival, departed, arrived))
+    return dict(zip(TABLES["flight"].columns, [flight_id, airliner_id, *times]))
 
 
 def link(flight_id, airstrip_id, usage_type) -> dict:
@@ -73,18 +74,19 @@ def requests(*rows: dict) -> list[dict]:
 
 
 def write_table(path: Path, name: str, rows: list[dict]) -> None:
-    columns = TABLES[name].columns
     schema = pa.schema(
-        (column, _PLAIN_TYPES.get(kind) or pa.list_(pa.struct(_LIST_FIELDS[column]))) for column, kind in columns.items()
+        (column, _PLAIN_TYPES.get(kind) or pa.list_(pa.struct(_LIST_FIELDS[column])))
+        for column, kind in TABLES[name].columns.items()
     )
 
     def typed(column: str, value: object) -> object:
         kind = schema.field(column).type
         return round(Decimal(value), kind.scale) if value is not None and pa.types.is_decimal(kind) else value
 
-    filled = [{column: typed(column, value) for column, value in (_DEFAULTS.get(name, {}) | row).items()} for row in rows]
+    filled = (_DEFAULTS.get(name, {}) | row for row in rows)
+    records = [{column: typed(column, value) for column, value in row.items()} for row in filled]
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(filled, schema), path)
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> Path:

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Context, Decimal
 
-from skyledger.schema import AIRLINER_STATUSES, BUNDLE_CREW, FLIGHT_TIMES, WAITING
+from skyledger.schema import AIRLINER_STATUSES, BUNDLE_CREW, FLIGHT_TIMES, PASSENGER_DETAILS, WAITING
 
 HALF_HOUR = timedelta(minutes=30)
 DEPARTURE, ARRIVAL, DEPARTED, ARRIVED = FLIGHT_TIMES
@@ -65,15 +65,13 @@ class Airline:
         self.positions, self.claimed, self.last_report, self.live_status = {}, set(), {}, {}
 
     def airstrip_for(self, flight: dict, usage: str) -> dict | None:
-        linked = (self.airstrip.get(number) for number, used in sorted(self.links[flight["flight_id"]].items()) if used == usage)
+        numbers = sorted(number for number, used in self.links[flight["flight_id"]].items() if used == usage)
+        linked = map(self.airstrip.get, numbers)
         return next((strip for strip in linked if strip and strip["airport_id"] in self.airport), None)
 
     def last_open(self, airliner_id: int, by: str, usage: str | None = None, known_until=datetime.max) -> dict | None:
-        flights = [
-            flight
-            for flight in self.flights_of[airliner_id]
-            if not flight[ARRIVED] and flight[DEPARTURE] <= known_until and (not usage or self.airstrip_for(flight, usage))
-        ]
+        flights = [row for row in self.flights_of[airliner_id] if not row[ARRIVED] and row[DEPARTURE] <= known_until]
+        flights = [row for row in flights if not usage or self.airstrip_for(row, usage)]
         return max(flights, key=lambda flight: (flight[by], flight["flight_id"]), default=None)
 
     def apply_rules(self, position: dict, notice: timedelta | None = None) -> tuple:
@@ -93,7 +91,8 @@ class Airline:
             flight = self.last_open(airliner_id, ARRIVAL, "landing", horizon)
             if flight and not (flight[DEPARTED] and flight[DEPARTED] < time):
                 return None, "rejected", None
-            return WAITING, "landing", flight and self._stamp(flight, ARRIVED, time, self.airstrip_for(flight, "landing"))
+            strip = flight and self.airstrip_for(flight, "landing")
+            return WAITING, "landing", flight and self._stamp(flight, ARRIVED, time, strip)
         return status, None, None
 
     @staticmethod
@@ -228,7 +227,8 @@ class Airline:
             return {"outcome": "not_found"}
         based = [row["airliner_id"] for row in self._at(self.airliner, {"airport_id": key})]
         airliners = {"airport": based, "airliner": [key]}.get(table, [])
-        flights = {key} if table == "flight" else {row["flight_id"] for one in airliners for row in self.flights_of[one]}
+        flown = {row["flight_id"] for number in airliners for row in self.flights_of[number]}
+        flights = {key} if table == "flight" else flown
         if any(flights & crewed for crewed in self.crews.values()) or (table == "employee" and self.crews[key]):
             return {"outcome": "refused"}
         for number in flights:
@@ -251,10 +251,10 @@ class Airline:
 
     def run_log(self) -> list[tuple]:
         """Take every event in order of arrival; return (kind, id, arrival, outcome, flight, employee, airstrip)."""
-        events = [(row["received_at"], 0, row["report_id"], row) for row in in_id_order(self.tables["airliner_position"], "report_id")]
-        events += [(row["requested_at"], 1, row["request_id"], row) for row in in_id_order(self.tables["service_request"], "request_id")]
-        results = []
-        for arrival, _, number, row in sorted(events, key=lambda event: event[:3]):
+        events = {(row["received_at"], 0, row["report_id"]): row for row in self.tables["airliner_position"]}
+        events |= {(row["requested_at"], 1, row["request_id"]): row for row in self.tables["service_request"]}
+        results, columns = [], ("outcome", "flight_id", "employee_id", "airstrip_id")
+        for (arrival, _, number), row in sorted(events.items()):
             kind = row.get("kind", "position_report")
             if kind.startswith("delete_"):
                 answer = self.delete(table := kind.removeprefix("delete_"), row[f"{table}_id"])
@@ -263,7 +263,7 @@ class Airline:
             else:
                 answer = getattr(self, kind)(row) if hasattr(self, kind) else {"outcome": "unknown_kind"}
             shown = row | {name: value for name, value in answer.items() if value is not None}
-            results.append((kind, number, arrival, *map(shown.get, ("outcome", "flight_id", "employee_id", "airstrip_id"))))
+            results.append((kind, number, arrival, *map(shown.get, columns)))
         return results
 
     def rows(self, table: str) -> list[tuple]:
@@ -318,10 +318,13 @@ def load_bundles(tables: dict[str, list[dict]]) -> list[tuple]:
         times = {name: convert(name, bundle[name]) for name in FLIGHT_TIMES}
         positions = [row | {"airliner_id": bundle["airliner_id"]} for row in converted_positions(bundle)]
         people = [person or defaultdict(lambda: None) for person in bundle["passengers"] or []]
-        strips, crew = [bundle["takeoff_airstrip_id"], bundle["landing_airstrip_id"]], [bundle[role] for role in BUNDLE_CREW]
-        claims = [person["passport_number"] for person in people] + [(row["airliner_id"], row["time"]) for row in positions]
+        strips = [bundle["takeoff_airstrip_id"], bundle["landing_airstrip_id"]]
+        crew = [bundle[role] for role in BUNDLE_CREW]
+        claims = [person["passport_number"] for person in people]
+        claims += [(row["airliner_id"], row["time"]) for row in positions]
         needed = [bundle["airliner_id"], times[DEPARTURE], times[ARRIVAL], *strips, *crew]
-        needed += [person[name] for person in people for name in ("lastname", "firstname", "passport_number", "citizenship")]
+        needed += [person[name] for person in people for name in PASSENGER_DETAILS if name != "patronymic"]
+        parents = [([bundle["airliner_id"]], airline.airliner), (strips, airline.airstrip), (crew, airline.employee)]
         if any(FAILED in row.values() for row in [times, *positions]):
             reason = "bad_value"
         elif (
@@ -331,14 +334,15 @@ def load_bundles(tables: dict[str, list[dict]]) -> list[tuple]:
             or (times[ARRIVED] and not (times[DEPARTED] and times[DEPARTED] < times[ARRIVED]))
         ):
             reason = "row_rule"
-        elif bundle["airliner_id"] not in airline.airliner or strips - airline.airstrip.keys() or crew - airline.employee.keys():
+        elif any(set(ids) - set(table) for ids, table in parents):
             reason = "reference"
         elif any(len(set(values)) < len(values) for values in (strips, crew, claims)) or taken.intersection(claims):
             reason = "duplicate"
         else:
             taken.update(claims)
             flight_id += 1
-            results.append((bundle["bundle_id"], None, flight_id, len(people), max(0, (bundle["tickets_num"] or 0) - len(people))))
+            empty = max(0, (bundle["tickets_num"] or 0) - len(people))
+            results.append((bundle["bundle_id"], None, flight_id, len(people), empty))
             continue
         results.append((bundle["bundle_id"], reason, None, None, None))
     return results
