@@ -22,6 +22,10 @@ AS_IF_LARGE = {
 }
 
 
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption("--seed", type=int, default=1, help="draw the awkward tables from another seed")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in a zone with summer time, which no result may depend on."""
@@ -53,9 +57,9 @@ def sample() -> Path:
 
 
 @pytest.fixture(scope="session")
-def awkward(tmp_path_factory: pytest.TempPathFactory) -> Path:
+def awkward(tmp_path_factory: pytest.TempPathFactory, pytestconfig: pytest.Config) -> Path:
     """A few hundred rows that are dense in ties, limits, nulls, repeats and orphans."""
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(pytestconfig.getoption("seed")))
 
 
 @pytest.fixture(params=["sample", "awkward"])
