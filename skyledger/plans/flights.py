@@ -146,7 +146,7 @@ def daily_double_bookings(spark: SparkSession, source: Source) -> DataFrame:
         flight_resources(db, db.flight, PILOT)
         .selectExpr("*", "date(scheduled_departure_time) AS flight_date")
         .groupBy(keys)
-        .agg(F.expr(f"collect_list({span}) AS spans"))
+        .agg(F.expr(f"collect_set({span}) AS spans"))
         .where("size(spans) > 1")
         .selectExpr(
             *keys,

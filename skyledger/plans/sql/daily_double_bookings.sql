@@ -1,7 +1,7 @@
 WITH booking AS (
     SELECT *, scheduled_departure_time::DATE AS flight_date FROM (
         SELECT 'airliner' AS resource_type, airliner_id AS resource_id, * FROM flight
-        UNION ALL
+        UNION
         SELECT 'pilot', employee_id, f.*
         FROM flight f JOIN flight_employee USING (flight_id) JOIN employee USING (employee_id) WHERE title = 'pilot'
     )

@@ -11,7 +11,7 @@ from skyledger.schema import AIRLINER_STATUSES, BUNDLE_CREW
 from tests.building import at, flight, link
 
 # Two airports 17 km apart, two astride the date line, one by the pole, one beyond it, and one far from all.
-_SITES = [(50, 10), (50.15, 10), (-17, 179.95), (-17, -179.9), (89.9, 40), (90.1, 220), (0, -100)]
+_SITES = [(50, 10), (50.15, 10), (-17, 179.95), (-17, -179.9), (89.9, 40), (90.15, 220), (0, -100)]
 _NAMES = ["Adler", " adler", "Ёлкина", 'say "hi", \\n', "two\r\nlines\n", "", "NULL", "Zoë", "\U0001d49c", "\uff5a"]
 _NAN = float("nan")
 _REPORT_FAULTS = [{"status": "taxiing"}, {"altitude": 20000}, {"longitude": 181}]
