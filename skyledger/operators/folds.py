@@ -2,7 +2,7 @@
 
 from collections import namedtuple
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain, groupby, islice
+from itertools import chain, groupby, islice, repeat
 from operator import attrgetter
 
 import pyarrow as pa
@@ -47,17 +47,19 @@ def _records(batch: pa.RecordBatch) -> Iterator[tuple]:
 
 
 def _values(column: pa.Array) -> Iterator:
-    """A column's Python values. Most columns are sparse, and numbers convert far faster by way of NumPy."""
-    present = column.drop_null().cast(_with_integer_times(column.type))
-    is_flat = not pa.types.is_nested(column.type)
-    values = iter(present.to_numpy(zero_copy_only=False).tolist() if is_flat else present.to_pylist())
+    """A column's Python values. Skipping nulls and going by way of NumPy is several times faster than ``to_pylist``."""
+    present = column.drop_null()
+    if pa.types.is_struct(column.type):
+        names = [field.name for field in column.type]
+        values = (dict(zip(names, fields)) for fields in zip(*map(_values, present.flatten())))
+    elif pa.types.is_list(column.type):
+        items = _values(present.flatten())
+        values = (list(islice(items, length)) for length in _values(present.value_lengths()))
+    else:
+        plain = present.cast(pa.int64()) if pa.types.is_timestamp(column.type) else present
+        values = iter(plain.to_numpy(zero_copy_only=False).tolist())
     if not column.null_count:
         return values
-    validity = column.is_valid().to_numpy(zero_copy_only=False).tolist()
-    return (next(values) if is_valid else None for is_valid in validity)
-
-
-def _with_integer_times(kind: pa.DataType) -> pa.DataType:
-    if pa.types.is_struct(kind):
-        return pa.struct([pa.field(field.name, _with_integer_times(field.type)) for field in kind])
-    return pa.int64() if pa.types.is_timestamp(kind) else kind
+    if not len(present):
+        return repeat(None, len(column))
+    return (next(values) if is_valid else None for is_valid in _values(column.is_valid()))

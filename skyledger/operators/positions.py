@@ -77,11 +77,14 @@ def with_previous_position(kept: DataFrame, *columns: str) -> DataFrame:
     return with_previous(slice_by_time(kept), ["airliner_id"], ["time"], columns)
 
 
-def with_freshness(kept: DataFrame) -> DataFrame:
-    """Add ``is_fresh``: true if the position was the first to arrive of all from its time onward."""
-    sliced = slice_by_time(kept.selectExpr("*", "report_id AS first_arrival"), newest_first=True)
-    scanned = with_running(sliced, ["airliner_id"], [F.desc("time")], first_arrival=F.min)
-    return scanned.selectExpr(*kept.columns, "report_id = first_arrival AS is_fresh")
+def with_freshness(valid: DataFrame) -> DataFrame:
+    """The kept positions with ``is_fresh``: true if one was the first to arrive of all from its time onward."""
+    kept, outline = (
+        slice_by_time(rows.selectExpr("*", "report_id AS first_arrival"), newest_first=True)
+        for rows in (first_reports(valid), valid)
+    )
+    scanned = with_running(kept, ["airliner_id"], [F.desc("time")], outline, first_arrival=F.min)
+    return scanned.selectExpr(*valid.columns, "report_id = first_arrival AS is_fresh")
 
 
 def status_runs(kept: DataFrame) -> DataFrame:

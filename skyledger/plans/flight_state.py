@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.flights import routed_flights
 from skyledger.operators.inspections import judge_inspections, status_rows
 from skyledger.operators.joins import stack, update_by_key
-from skyledger.operators.positions import POSITION_KEY, invalid_reports, kept_positions, with_freshness
+from skyledger.operators.positions import POSITION_KEY, invalid_reports, kept_positions, valid_positions, with_freshness
 from skyledger.operators.replay import approach_zones, replay
 from skyledger.operators.requests import requests_of
 from skyledger.operators.status_rules import (
@@ -143,7 +143,7 @@ def repair_late_positions(spark: SparkSession, source: Source, output: Folder |
     """
     warehouse = Warehouse(spark, output, source)
     db = warehouse.base
-    moves = with_freshness(kept_positions(db).select("report_id", *_MOTION)).where(MAY_CAUSE_EVENT)
+    moves = with_freshness(valid_positions(db).select("report_id", *_MOTION)).where(MAY_CAUSE_EVENT)
     both_ways = "explode(array(true, false)) AS is_live"
     judged = replay(
         materialize(moves).selectExpr("*", both_ways).where("is_fresh OR NOT is_live"),

@@ -41,6 +41,11 @@ def _within(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def _predicted_minutes(minutes: str) -> Column:
+    """In hundredths, so that the order in which a fit adds up its partitions does not show in the result."""
+    return F.expr(f"rint({minutes} * 100) / 100 AS predicted_minutes")
+
+
 def _split_flights(db: Database, test_days: int) -> DataFrame:
     """The completed flights that arrived before the cutoff (``is_past``) or were due to depart after it."""
     flights = routed_flights(db).where(IS_COMPLETED)
@@ -86,8 +91,7 @@ def predict_arrival_delay(
     ]
     train_model(warehouse, "arrival_delay", stages, flights.where("is_past").withColumn("label", lost))
     scored = load_model(warehouse, "arrival_delay").transform(flights.where("is_held_out"))
-    predicted = "round(coalesce(departure_delay + prediction, 0), 2) AS predicted_minutes"
-    return scored.selectExpr("flight_id", "delay_minutes", predicted)
+    return scored.select("flight_id", "delay_minutes", _predicted_minutes("coalesce(departure_delay + prediction, 0)"))
 
 
 def predict_time_to_arrival(
@@ -138,8 +142,7 @@ def predict_time_to_arrival(
     training = pairs.where(f"is_past AND minutes_left <= {_LONGEST_FLIGHT_MINUTES}")
     train_model(warehouse, "time_to_arrival", stages, training)
     scored = load_model(warehouse, "time_to_arrival").transform(pairs.where("is_held_out"))
-    predicted = "round(greatest(prediction, 0), 2) AS predicted_minutes"
-    return scored.selectExpr("flight_id", "time", "minutes_left", predicted)
+    return scored.select("flight_id", "time", "minutes_left", _predicted_minutes("greatest(prediction, 0)"))
 
 
 def predict_position_status(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.joins import stack
-from skyledger.operators.positions import IS_VALID, POSITION_KEY, first_reports, latest_reports, with_freshness
+from skyledger.operators.positions import IS_VALID, POSITION_KEY, latest_reports, with_freshness
 from skyledger.schema import TABLES
 from skyledger.session import materialize
 from skyledger.sources.feeds import deliver_archive, read_feed
@@ -87,6 +87,6 @@ class FeedJob(ABC):
         for last in self.stored(LAST_FIX):
             heard = valid.join(last.selectExpr("airliner_id", "time AS heard_until"), "airliner_id", "left")
             valid = heard.where("heard_until IS NULL OR time > heard_until").drop("heard_until")
-        fresh = materialize(with_freshness(first_reports(valid)).where("is_fresh").drop("is_fresh"))
+        fresh = materialize(with_freshness(valid).where("is_fresh").drop("is_fresh"))
         draft.replace(LAST_FIX, latest_reports(stack([fresh.select(fix), *self.stored(LAST_FIX)])))
         return fresh
