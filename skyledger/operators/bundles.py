@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.text import convert_sql, literals, unconvertible_sql
 from skyledger.operators.claims import losing_claimants
-from skyledger.operators.joins import stack
+from skyledger.operators.joins import Lookup, salted_join, stack
 from skyledger.operators.ordered import count_out, next_id, with_consecutive_ids
 from skyledger.operators.positions import POSITION_KEY, valid_positions
 from skyledger.operators.rules import ARRIVES_AFTER_DEPARTING, checks_of, passes_sql
@@ -84,6 +84,12 @@ def _with_converted_times(bundles: DataFrame) -> DataFrame:
     return bundles.withColumns({name: F.expr(convert_sql(name, TIME)) for name in FLIGHT_TIMES})
 
 
+def _already_held(items: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
+    """The items whose key a much larger table holds. That table is only scanned unless the items are many."""
+    held = Lookup(items.select(key).distinct(), *key).attach(table, table.columns[0], "left_semi")
+    return salted_join(items, held.select(key).distinct(), key, "bundle_id", "left_semi")
+
+
 def _faults(db: Database, bundles: DataFrame) -> DataFrame:
     """The first ``reason`` against each bundle that fails even if it is the only one."""
     crew = f"array({', '.join(BUNDLE_CREW)})"
@@ -107,8 +113,8 @@ def _faults(db: Database, bundles: DataFrame) -> DataFrame:
         (bundles.join(db.airliner, "airliner_id", "left_anti"), "'reference'"),
         (_airstrips_of(bundles, "bundle_id").join(db.airstrip, "airstrip_id", "left_anti"), "'reference'"),
         (_crew_of(bundles, "bundle_id").join(db.employee, "employee_id", "left_anti"), "'reference'"),
-        (passengers.join(db.passenger.select("passport_number").distinct(), "passport_number"), "'duplicate'"),
-        (positions.join(valid_positions(db).select(POSITION_KEY), POSITION_KEY), "'duplicate'"),
+        (_already_held(passengers, db.passenger, ["passport_number"]), "'duplicate'"),
+        (_already_held(positions, valid_positions(db), POSITION_KEY), "'duplicate'"),
     ]
     reasons = f"array{literals(REASONS)}"
     ranks = stack(rows.selectExpr("bundle_id", f"array_position({reasons}, {why}) AS rank") for rows, why in findings)

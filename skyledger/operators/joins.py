@@ -35,19 +35,19 @@ def with_flag(rows: DataFrame, members: DataFrame, on: Sequence[str], name: str,
 
 
 class Lookup:
-    """A narrow derived table, computed once and counted, to be joined to much larger ones.
+    """A narrow derived table, computed once and measured, to be joined to much larger ones.
 
     It is broadcast if it has at most ``spark.skyledger.broadcastRows`` rows, and joined with salt otherwise.
     """
 
     def __init__(self, table: DataFrame, *on: str):
         self.table = materialize(table)
-        self.size = self.table.count()
+        self._is_small = self.table.offset(setting(table.sparkSession, BROADCAST_ROWS)).isEmpty()
         self._on = list(on)
 
     def attach(self, rows: DataFrame, spread: str, how: str = "left") -> DataFrame:
         """Join the table to rows. ``spread`` is an expression that varies among the rows of one key."""
-        if self.size <= setting(self.table.sparkSession, BROADCAST_ROWS):
+        if self._is_small:
             return rows.join(F.broadcast(self.table), self._on, how)
         return salted_join(rows, self.table, self._on, spread, how)
 

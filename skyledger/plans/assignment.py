@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import airstrips, controllers
 from skyledger.operators.airstrips import MARGIN
+from skyledger.operators.flights import flights_in_play
 from skyledger.operators.intervals import coverage
-from skyledger.operators.positions import POSITION_KEY, kept_positions
+from skyledger.operators.positions import POSITION_KEY, current_positions, kept_positions
 from skyledger.operators.requests import requests_of
 from skyledger.operators.spatial import airspace_entries
-from skyledger.schema import LANDING, TAKEOFF
+from skyledger.schema import FREE, LANDING, READY_FOR_TAKEOFF, TAKEOFF
 from skyledger.session import materialize
 from skyledger.sources.warehouse import Folder, Source, Warehouse, open_database
 
@@ -68,6 +69,21 @@ def assign_takeoff_airstrips(spark: SparkSession, source: Source, output: Folder
     return warehouse.read(log)
 
 
+def takeoff_clearance(spark: SparkSession, source: Source) -> DataFrame:
+    """For each airliner that is now ready for takeoff, its flight's takeoff airstrip and whether that is free."""
+    db = open_database(spark, source)
+    departures = flights_in_play(db).selectExpr(
+        "airliner_id", "takeoff_flight_id AS flight_id", "takeoff_airstrip_id AS airstrip_id"
+    )
+    return (
+        current_positions(db)
+        .where(f"status = '{READY_FOR_TAKEOFF}'")
+        .join(departures, "airliner_id", "left")
+        .join(db.airstrip, "airstrip_id", "left")
+        .selectExpr(*departures.columns, "current_status AS airstrip_status", f"current_status <=> '{FREE}' AS cleared")
+    )
+
+
 def preview_controller_assignments(spark: SparkSession, source: Source) -> DataFrame:
     """The answer that each controller request would get if it were the only one. Nothing is changed."""
     db = open_database(spark, source)

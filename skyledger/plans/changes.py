@@ -96,14 +96,14 @@ def merge_flight_times(spark: SparkSession, source: Source, output: Folder | Non
         for kind in _CORRECTED_COLUMN
     )
     corrected = (f"IF({kind} IS NULL, {name}, {kind}.event_time) AS {name}" for kind, name in _CORRECTED_COLUMN.items())
-    verdicts = materialize(
+    decisions = materialize(
         db.flight.join(requests.groupBy("flight_id").agg(*latest), "flight_id")
         .selectExpr("flight_id", *corrected)
         .selectExpr("*", f"IF({ARRIVES_AFTER_DEPARTING}, 'updated', 'refused') AS action")
     )
-    actions = verdicts.select("flight_id", "action")
+    actions = decisions.select("flight_id", "action")
     unmerged = salted_join(requests, actions, ["flight_id"], "request_id").fillna("unmatched", "action")
-    changes = verdicts.where("action = 'updated'").drop("action")
+    changes = decisions.where("action = 'updated'").drop("action")
     with warehouse.update() as draft:
         draft.replace("flight", update_by_key(db.flight, changes, "flight_id"))
         draft.replace("unmerged_time_request", unmerged.where("action != 'updated'"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.text import literals
 from skyledger.functions.times import HOUR, TICK, exact_seconds, seconds_between
 from skyledger.operators.flights import staff
-from skyledger.operators.joins import as_of_join
+from skyledger.operators.joins import as_of_join, salted_join
 from skyledger.operators.positions import (
     anchor,
     current_positions,
@@ -100,16 +100,16 @@ def fleet_daily_status_time(spark: SparkSession, source: Source) -> DataFrame:
 def waiting_span_with_flights(spark: SparkSession, source: Source) -> DataFrame:
     """Each airliner's first and last report of waiting for a mechanic over all history, with all of its flights."""
     db = open_database(spark, source)
-    flights = db.flight.groupBy("airliner_id").agg(F.collect_list("flight_id").alias("flights"))
-    return (
+    spans = materialize(
         kept_positions(db)
         .where(f"status = '{WAITING}'")
         .groupBy("airliner_id")
         .agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"))
         .withColumn("span_seconds", seconds_between("first_time", "last_time"))
-        .join(flights, "airliner_id", "left")
-        .selectExpr("* EXCEPT (flights)", "coalesce(sort_array(flights), array()) AS flight_ids")
     )
+    flights = salted_join(db.flight, spans.select("airliner_id"), ["airliner_id"], "flight_id", "left_semi")
+    lists = flights.groupBy("airliner_id").agg(F.sort_array(F.collect_list("flight_id")).alias("flight_ids"))
+    return spans.join(lists, "airliner_id", "left").withColumn("flight_ids", F.coalesce("flight_ids", F.array()))
 
 
 def positions_last_arrival(spark: SparkSession, source: Source) -> DataFrame:

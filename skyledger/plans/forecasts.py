@@ -42,7 +42,7 @@ def _within(value: Column, low: float, high: float) -> Column:
 
 
 def _predicted_minutes(minutes: str) -> Column:
-    """In hundredths, so that the order in which a fit adds up its partitions does not show in the result."""
+    """A prediction, to the hundredth of a minute."""
     return F.expr(f"rint({minutes} * 100) / 100 AS predicted_minutes")
 
 
@@ -89,7 +89,10 @@ def predict_arrival_delay(
         FeatureHasher(inputCols=numbers + labels, categoricalCols=labels, numFeatures=512, outputCol="features"),
         LinearRegression(solver="normal", regParam=0.1, standardization=False),
     ]
-    train_model(warehouse, "arrival_delay", stages, flights.where("is_past").withColumn("label", lost))
+    # Whole numbers and sixteenths add up without error in any order, so every run fits the very same model.
+    exact = {name: F.rint(name) for name in numbers} | {"label": F.rint(lost * 16) / 16}
+    training = flights.where("is_past").withColumns(exact)
+    train_model(warehouse, "arrival_delay", stages, training)
     scored = load_model(warehouse, "arrival_delay").transform(flights.where("is_held_out"))
     return scored.select("flight_id", "delay_minutes", _predicted_minutes("coalesce(departure_delay + prediction, 0)"))
 

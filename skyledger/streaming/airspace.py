@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.text import literals
 from skyledger.functions.times import MINUTE, floor_time
 from skyledger.operators import controllers
+from skyledger.operators.flights import IS_OPEN
 from skyledger.operators.joins import stack
 from skyledger.operators.ordered import runs, slice_by_time
 from skyledger.operators.positions import IS_VALID, POSITION_KEY, with_previous_position
@@ -15,6 +16,7 @@ from skyledger.operators.requests import requests_of
 from skyledger.operators.spatial import Airspaces
 from skyledger.schema import AIRBORNE_STATUSES, READY_TO_LAND
 from skyledger.session import materialize
+from skyledger.sources.database import Database
 from skyledger.sources.warehouse import Draft, Folder, Source
 from skyledger.streaming.feed_job import DELIVERIES, LAST_FIX, FeedJob
 
@@ -67,7 +69,7 @@ class AirspaceTraffic(_AirspaceJob):
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         valid = batch.where(IS_VALID)
         late = valid.where(f"NOT {IS_TIMELY}").distinct()
-        draft.append("late_position", self.warehouse.unseen(late, "late_position", "report_id"))
+        draft.append("late_position", self.without_redeliveries(late, draft, "late_position"))
 
         window = ["airport_id", "window_start"]
         airborne = valid.where(f"{IS_TIMELY} AND status IN {literals(AIRBORNE_STATUSES)}")
@@ -94,12 +96,23 @@ class ControllerRequests(FeedJob):
 
     feed = "service_request"
 
+    @cached_property
+    def open_flights(self) -> DataFrame:
+        """Only these flights can be served, so no batch has to read the whole history."""
+        return materialize(self.warehouse.base.flight.where(IS_OPEN))
+
+    @cached_property
+    def stored_links(self) -> DataFrame:
+        return materialize(self.warehouse.base.flight_employee.join(self.open_flights, "flight_id", "left_semi"))
+
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        db, key = self.warehouse.db, ["employee_id", "airport_id"]
+        links = stack([self.stored_links, *map(controllers.new_links, self.stored("controller_outcome"))])
+        db = self.warehouse.base | Database.of(flight=self.open_flights, flight_employee=links)
+        key = ["employee_id", "airport_id"]
         if "controller_load" in self.warehouse:
-            loads = db.controller_load
+            loads = self.warehouse.read("controller_load")
         else:
-            loads = materialize(controllers.controller_loads(db).select(*key, "pending_flights"))
+            loads = materialize(controllers.controller_loads(self.warehouse.base).select(*key, "pending_flights"))
         requests = requests_of(self.without_redeliveries(batch, draft, "controller_outcome"), "assign_controller")
         served = controllers.serve_requests(db, requests, ["request_id"], loads)
         outcomes = materialize(served.selectExpr("*", f"{controllers.MESSAGE} AS message"))

@@ -78,7 +78,7 @@ class FeedJob(ABC):
         if seen is None or lowest > seen:
             return batch
         held = stack(self.warehouse.read(name).select(key) for name in ledgers).where(f"{key} >= {lowest}")
-        return batch.join(held, key, "left_anti").select(batch.columns)
+        return batch.dropDuplicates([key]).join(held, key, "left_anti").select(batch.columns)
 
     def fresh_positions(self, batch: DataFrame, draft: Draft, *columns: str) -> DataFrame:
         """The batch's valid reports that are later than all before them, with these columns. Advances ``last_fix``."""

@@ -75,7 +75,7 @@ class FlightState(FeedJob):
         batch = self.without_redeliveries(batch, draft, POSITIONS, QUARANTINE)
         fresh = self.fresh_positions(batch, draft, *REPORT_COLUMNS)
         judged = materialize(replay(fresh, flights, self.zones))
-        stale = batch.where(IS_VALID).join(fresh, "report_id", "left_anti").distinct()
+        stale = batch.where(IS_VALID).dropDuplicates(["report_id"]).join(fresh, "report_id", "left_anti")
         sorted_out = [
             judged.selectExpr("*", OUTCOME_IF_REJECTED),
             stale.selectExpr("*", "'out_of_order' AS outcome"),

@@ -23,9 +23,9 @@ class UniquePositions(FeedJob):
         kept = first_reports(valid)
         for history in self.stored(POSITIONS):
             dates = valid.agg(F.collect_set(F.expr("date(time)"))).first()[0]
-            taken = history.where(history.position_date.isin(dates)).join(valid, POSITION_KEY, "left_semi")
+            taken = history.where(history.position_date.isin(dates)).join(kept, POSITION_KEY, "left_semi")
             kept = kept.join(taken, POSITION_KEY, "left_anti")
-        invalid = self.warehouse.unseen(invalid_reports(batch), QUARANTINE, "report_id")
+        invalid = self.without_redeliveries(invalid_reports(batch), draft, QUARANTINE)
         store_or_quarantine(draft, stack([kept, invalid]))
 
     def result(self) -> DataFrame:
