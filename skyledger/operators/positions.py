@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import literals
-from skyledger.operators.joins import Lookup
-from skyledger.operators.ordered import runs, slice_by_time, with_previous, with_running
+from skyledger.operators.joins import Lookup, as_of_join, stack
+from skyledger.operators.ordered import SLICE, runs, slice_by_time, with_previous, with_running
 from skyledger.operators.rules import checks_of, first_broken_sql, passes_sql
 from skyledger.schema import AIRLINER_STATUSES, TABLES
+from skyledger.session import materialize
 from skyledger.sources.database import Database
 
 POSITION_KEY = ["airliner_id", "time"]
@@ -60,11 +61,12 @@ def anchor(db: Database) -> Column:
     return valid_positions(db).agg(F.max("time")).scalar()
 
 
-def latest_reports(valid: DataFrame) -> DataFrame:
+def latest_reports(valid: DataFrame, *within: str) -> DataFrame:
     """Each airliner's report with the latest time, then the lowest ``report_id``. It works on streams too."""
-    values = ", ".join(column for column in valid.columns if column != "airliner_id")
+    keys = ["airliner_id", *within]
+    values = ", ".join(column for column in valid.columns if column not in keys)
     latest = F.expr(f"max_by(struct({values}), struct(time, ~report_id)) AS latest")
-    return valid.groupBy("airliner_id").agg(latest).select("airliner_id", "latest.*")
+    return valid.groupBy(keys).agg(latest).select(*keys, "latest.*")
 
 
 def current_positions(db: Database, *columns: str) -> DataFrame:
@@ -77,6 +79,18 @@ def with_previous_position(kept: DataFrame, *columns: str) -> DataFrame:
     return with_previous(slice_by_time(kept), ["airliner_id"], ["time"], columns)
 
 
+def with_last_position(moments: DataFrame, valid: DataFrame, *columns: str) -> DataFrame:
+    """Add ``seen_at`` and these columns of the airliner's latest kept position at or before each row's ``time``.
+
+    That position lies in the row's own time slice or is the last of an earlier one, so no others are shuffled.
+    """
+    sliced = slice_by_time(valid.select(*POSITION_KEY, "report_id", "status", *columns))
+    asked = Lookup(slice_by_time(moments).select("airliner_id", SLICE).distinct(), "airliner_id", SLICE)
+    candidates = stack([first_reports(asked.attach(sliced, "time", "left_semi")), latest_reports(sliced, SLICE)])
+    history = materialize(candidates.selectExpr("airliner_id", "time AS seen_at", *columns))
+    return as_of_join(moments, history, ["airliner_id"], "time", "seen_at")
+
+
 def with_freshness(valid: DataFrame) -> DataFrame:
     """The kept positions with ``is_fresh``: true if one was the first to arrive of all from its time onward."""
     kept, outline = (

@@ -66,8 +66,8 @@ def first_broken_sql(table: str) -> str:
 
 
 def row_key_sql(table: str) -> str:
-    """A row's key as text, with a slash between the parts of a composite key."""
-    return f"concat_ws('/', {', '.join(f'string({column})' for column in TABLES[table].key)})"
+    """A row's key as text, with a slash between the parts of a composite key; null if a part is."""
+    return " || '/' || ".join(f"string({column})" for column in TABLES[table].key)
 
 
 def violations(rows: DataFrame, checks: list[Check], row_key: str) -> DataFrame:

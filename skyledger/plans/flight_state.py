@@ -169,7 +169,7 @@ def apply_inspections(spark: SparkSession, source: Source, output: Folder | None
     with warehouse.update() as draft:
         if POSITIONS not in draft:
             store_positions(draft, kept_positions(db))
-        outcomes = materialize(judge_inspections(requests, kept_positions(db)))
+        outcomes = materialize(judge_inspections(requests, valid_positions(db)))
         store_positions(draft, status_rows(outcomes))
         draft.append("inspection_outcome", outcomes)
     return warehouse.read("inspection_outcome")

@@ -29,6 +29,27 @@ def audit_row_rules(spark: SparkSession, source: Source) -> DataFrame:
     return stack(rows.selectExpr(f"'{name}' AS table_name", "*") for name, rows in found.items()).distinct()
 
 
+def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
+    """For each stored table, the rows without a key and the keys that repeat. The other jobs assume there are none."""
+    db = open_database(spark, source)
+    stored = (name for name in RULED_TABLES if name != "airliner_position")
+    keyed = [db[name].selectExpr(f"'{name}' AS table_name", f"{row_key_sql(name)} AS row_key") for name in stored]
+    hangars = db.airport.selectExpr("explode(hangars.hangar_id) AS id")
+    findings = [
+        "sum(count) AS row_count",
+        "sum(IF(row_key IS NULL, count, 0)) AS keyless_rows",
+        "count(IF(count > 1, row_key, NULL)) AS repeated_keys",
+        "min(IF(count > 1, row_key, NULL)) AS example_key",
+    ]
+    return (
+        stack([*keyed, hangars.selectExpr("'hangar' AS table_name", "string(id) AS row_key")])
+        .groupBy("table_name", "row_key")
+        .count()
+        .groupBy("table_name")
+        .agg(*map(F.expr, findings))
+    )
+
+
 def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The passport numbers, and the pairs of airliner and time among position reports, that occur more than once."""
     db = open_database(spark, source)

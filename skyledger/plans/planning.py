@@ -4,14 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.flights import HAS_BOTH_ENDS, staff
-from skyledger.operators.planning import (
-    PILOTS_PER_FLIGHT,
-    draw_resources,
-    flight_slots,
-    planned_days,
-    pool_members,
-    route_plans,
-)
+from skyledger.operators.planning import PILOTS_PER_FLIGHT, draw_schedule, planned_days, route_plans
 from skyledger.schema import PILOT
 from skyledger.sources.warehouse import Folder, Source, Warehouse, open_database
 
@@ -24,10 +17,9 @@ def plan_flight_schedule(spark: SparkSession, source: Source, output: Folder | N
     """
     warehouse = Warehouse(spark, output, source)
     db = warehouse.db
-    plans = route_plans(db)
     with warehouse.update() as draft:
-        draft.replace("unplanned_request", plans.where(f"NOT ({HAS_BOTH_ENDS})"))
-        draft.replace("schedule", draw_resources(flight_slots(planned_days(plans)), pool_members(db), seed))
+        draft.replace("unplanned_request", route_plans(db).where(f"NOT ({HAS_BOTH_ENDS})"))
+        draft.replace("schedule", draw_schedule(db, seed))
     return warehouse.read("schedule")
 
 

@@ -55,7 +55,8 @@ def least_used_airstrips(spark: SparkSession, source: Source, period: str = "7 d
     """Of all airstrips that were used in the last week, those tied for the fewest flights."""
     db = open_database(spark, source)
     used = materialize(flight_counts(db, recent_flights(db, period)).where("flight_num > 0"))
-    return used.where(F.col("flight_num") == used.agg(F.min("flight_num")).scalar())
+    fewest = used.agg(F.min("flight_num")).scalar()
+    return used.where(F.col("flight_num") == fewest).orderBy("airport_id", "airstrip_id")
 
 
 def least_used_airstrips_per_airport(spark: SparkSession, source: Source, period: str = "7 days") -> DataFrame:
@@ -77,7 +78,7 @@ def overdue_inspections(spark: SparkSession, source: Source, hours: int = OVERDU
         .groupBy("airliner_id")
         .agg(F.expr("max_by(flight_id, struct(actual_arrival_time, flight_id)) AS flight_id"))
     )
-    return overdue.join(last_flights, "airliner_id", "left")
+    return overdue.join(last_flights, "airliner_id", "left").orderBy(F.desc("status_fixation_time"), "airliner_id")
 
 
 def top_selling_flights(spark: SparkSession, source: Source, k: int = 10, period: str | None = "1 month") -> DataFrame:

@@ -5,11 +5,16 @@ import re
 import pytest
 
 from skyledger.catalog import jobs
+from skyledger.operators import replay
+from skyledger.operators.flights import routed_flights
+from skyledger.operators.folds import fold_in_order
 from skyledger.operators.joins import Lookup
 from skyledger.operators.ordered import SLICE
 from skyledger.plans.telemetry import position_history, read_position_history
 from skyledger.session import BROADCAST_ROWS
-from tests.building import read_tables
+from skyledger.sources.warehouse import open_database
+from tests.building import at, flight, link, read_tables, write_tables
+from tests.comparing import assert_same_rows
 from tests.one_at_a_time import kept
 
 
@@ -49,6 +54,35 @@ def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, final_plan, size, joi
     assert join in final_plan(Lookup(spark.range(size), "id").attach(spark.range(100), "id"))
 
 
+def test_a_chatty_airliner_sends_only_a_few_positions_through_the_sequential_step(spark, tmp_path, monkeypatch):
+    folder = write_tables(
+        tmp_path,
+        airport=[dict(airport_id=1), dict(airport_id=2, latitude=5)],
+        airstrip=[dict(airstrip_id=number, airport_id=number) for number in (1, 2)],
+        flight=[flight(1, 7, 0, 100)],
+        flight_airstrip=[link(1, 1, "takeoff"), link(1, 2, "landing")],
+    )
+    db, followed = open_database(spark, folder), []
+    climb_then_stand = spark.range(100_000).selectExpr(
+        "7L AS airliner_id",
+        f"TIMESTAMP_NTZ '{at(0)}' + id * INTERVAL 100 MILLISECONDS AS time",
+        "IF(id < 50000, 0, 5) AS latitude",
+        "0 AS longitude",
+        "smallint(IF(id < 50000, id div 10, 0)) AS altitude",
+        "IF(id < 50000, 450, 0) AS velocity",
+        "'ready_for_takeoff' AS status",
+    )
+
+    def counting_fold(rows, *arguments):
+        followed.append(rows.count())
+        return fold_in_order(rows, *arguments)
+
+    monkeypatch.setattr(replay, "fold_in_order", counting_fold)
+    judged = replay.replay(climb_then_stand, routed_flights(db), replay.approach_zones(db.airport))
+    assert_same_rows(judged.groupBy("event").count(), [("takeoff", 49_000), ("landing", 1), (None, 50_999)])
+    assert sum(followed) < 20
+
+
 def test_one_airliners_history_is_read_from_its_bucket_alone(spark, awkward, tmp_path, final_plan):
     position_history(spark, awkward, tmp_path, buckets=4)
     history = read_position_history(spark, tmp_path, 6)
