@@ -86,8 +86,8 @@ def _with_converted_times(bundles: DataFrame) -> DataFrame:
 
 def _already_held(items: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
     """The items whose key a much larger table holds. That table is only scanned unless the items are many."""
-    held = Lookup(items.select(key).distinct(), *key).attach(table, table.columns[0], "left_semi")
-    return salted_join(items, held.select(key).distinct(), key, "bundle_id", "left_semi")
+    held = Lookup(items.select(key).distinct(), *key).attach(table.select(key).distinct(), key[-1], "left_semi")
+    return salted_join(items, held, key, "bundle_id", "left_semi")
 
 
 def _faults(db: Database, bundles: DataFrame) -> DataFrame:

@@ -84,9 +84,10 @@ def with_last_position(moments: DataFrame, valid: DataFrame, *columns: str) -> D
 
     That position lies in the row's own time slice or is the last of an earlier one, so no others are shuffled.
     """
-    sliced = slice_by_time(valid.select(*POSITION_KEY, "report_id", "status", *columns))
+    valid = valid.select(*POSITION_KEY, "report_id", "status", *columns)
     asked = Lookup(slice_by_time(moments).select("airliner_id", SLICE).distinct(), "airliner_id", SLICE)
-    candidates = stack([first_reports(asked.attach(sliced, "time", "left_semi")), latest_reports(sliced, SLICE)])
+    nearby = asked.attach(slice_by_time(first_reports(valid)), "time", "left_semi")
+    candidates = stack([nearby, latest_reports(slice_by_time(valid), SLICE)])
     history = materialize(candidates.selectExpr("airliner_id", "time AS seen_at", *columns))
     return as_of_join(moments, history, ["airliner_id"], "time", "seen_at")
 
@@ -109,10 +110,8 @@ def status_runs(kept: DataFrame) -> DataFrame:
 def final_runs(db: Database, status: str) -> DataFrame:
     """The airliners whose current status is this one, with the ``start`` of its unbroken run.
 
-    Airliners in another status are dropped before their reports are deduplicated.
+    Airliners in another status are dropped before their histories are put in order.
     """
     in_status = Lookup(current_positions(db).where(f"status = '{status}'").select("airliner_id"), "airliner_id")
-    reports = valid_positions(db).select(*POSITION_KEY, "report_id", "status")
-    reports = in_status.attach(reports, "time", "left_semi")
-    kept = reports if "position" in db else first_reports(reports)
+    kept = in_status.attach(kept_positions(db), "time", "left_semi")
     return status_runs(kept).where("end IS NULL").select("airliner_id", "start")

@@ -11,6 +11,7 @@ from skyledger.session import SLICE_SECONDS, setting
 
 # Shorter than nearly any flight, so that a flight holds the start or the end of every slice that it touches.
 _LONGEST_SLICE = 15 * MINUTE
+_SLICES_PER_ERA = 50_000
 
 _FIX = "struct(time, double(latitude) AS latitude, double(longitude) AS longitude) AS fix"
 _MEASURES = {
@@ -25,7 +26,8 @@ _MEASURES = {
 
 def _by_slice(flights: DataFrame, kept: DataFrame, seconds: int) -> DataFrame:
     """Each flight once per time slice that it touches while its airliner reports, so a wrong year costs nothing."""
-    heard = kept.groupBy("airliner_id").agg(F.min("time").alias("first_heard"), F.max("time").alias("last_heard"))
+    era = F.expr(f"{period_sql('time', seconds)} div {_SLICES_PER_ERA} AS era")
+    heard = kept.groupBy("airliner_id", era).agg(F.min("time").alias("first_heard"), F.max("time").alias("last_heard"))
     start, end = "greatest(actual_departure_time, first_heard)", "least(actual_arrival_time, last_heard)"
     slices = f"explode(sequence({period_sql(start, seconds)}, {period_sql(end, seconds)})) AS {SLICE}"
     spans = Lookup(heard, "airliner_id").attach(flights, "flight_id", "inner").where(f"{start} <= {end}")

@@ -32,6 +32,7 @@ from skyledger.operators.status_rules import (
 from skyledger.schema import ACTUAL_TIMES, IN_FLIGHT, TIME, WAITING
 from skyledger.session import materialize
 from skyledger.sources.database import Database
+from skyledger.sources.flight_table import store_flights
 from skyledger.sources.position_table import (
     POSITIONS,
     QUARANTINE,
@@ -140,6 +141,7 @@ def repair_late_positions(spark: SparkSession, source: Source, output: Folder |
 
     The history is replayed with and without those reports. The flights that differ are returned, and merged into
     the ``flight`` table in ``output``: that of ``stream_flight_state``, or else the one that it would have made.
+    The source must hold the feed as far as that stream has read it, and the stream must be paused meanwhile.
     """
     warehouse = Warehouse(spark, output, source)
     db = warehouse.base
@@ -157,7 +159,8 @@ def repair_late_positions(spark: SparkSession, source: Source, output: Folder |
     to_repair = warehouse.read("flight") if "flight" in warehouse else live
     with warehouse.update() as draft:
         draft.replace("flight_correction", corrections)
-        draft.replace("flight", update_by_key(to_repair, draft.read("flight_correction"), "flight_id"))
+        draft.clear("flight")
+        store_flights(draft, update_by_key(to_repair, draft.read("flight_correction"), "flight_id"))
     return warehouse.read("flight_correction")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.operators.joins import stack
+from skyledger.operators.joins import salted_join, stack
 from skyledger.operators.positions import IS_VALID, POSITION_KEY, latest_reports, with_freshness
 from skyledger.schema import TABLES
 from skyledger.session import materialize
@@ -85,7 +85,7 @@ class FeedJob(ABC):
         fix = ["report_id", *POSITION_KEY, "latitude", "longitude", "status"]
         valid = batch.where(IS_VALID).select(*dict.fromkeys([*fix, *columns]))
         for last in self.stored(LAST_FIX):
-            heard = valid.join(last.selectExpr("airliner_id", "time AS heard_until"), "airliner_id", "left")
+            heard = salted_join(valid, last.selectExpr("airliner_id", "time AS heard_until"), ["airliner_id"], "time")
             valid = heard.where("heard_until IS NULL OR time > heard_until").drop("heard_until")
         fresh = materialize(with_freshness(valid).where("is_fresh").drop("is_fresh"))
         draft.replace(LAST_FIX, latest_reports(stack([fresh.select(fix), *self.stored(LAST_FIX)])))

@@ -19,8 +19,9 @@ from skyledger.operators.status_rules import (
     stamp_flights,
     stored_flights_lookup,
 )
-from skyledger.schema import ACTUAL_TIMES, WAITING
+from skyledger.schema import ACTUAL_TIMES, TABLES, WAITING
 from skyledger.session import materialize
+from skyledger.sources.flight_table import store_flights, stored_open_flights
 from skyledger.sources.position_table import POSITIONS, QUARANTINE, store_or_quarantine
 from skyledger.sources.warehouse import Draft, Folder, Source
 from skyledger.streaming.feed_job import DELIVERIES, LAST_FIX, FeedJob
@@ -66,7 +67,7 @@ class FlightState(FeedJob):
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         db = self.warehouse.db
         if "flight" in self.warehouse:
-            times = self.warehouse.read("flight", "open").select("flight_id", *ACTUAL_TIMES)
+            times = stored_open_flights(self.warehouse).select("flight_id", *ACTUAL_TIMES)
             flights = self.routes.drop(*ACTUAL_TIMES).join(times, "flight_id")
         else:
             draft.replace("flight", db.flight.where(f"NOT {IS_OPEN}"))
@@ -84,10 +85,8 @@ class FlightState(FeedJob):
         store_or_quarantine(draft, stack(sorted_out))
 
         events = judged.where("event IS NOT NULL")
-        stamped = stamp_flights(flights.select(db.flight.columns), events)
         draft.append("flight_event", events.select(*POSITION_KEY, "event", "flight_id"))
-        draft.append("flight", stamped.where(f"NOT {IS_OPEN}"))
-        draft.append("flight", stamped.where(IS_OPEN), section="open")
+        store_flights(draft, stamp_flights(flights.select(*TABLES["flight"].columns), events))
         draft.replace("airstrip", free_airstrips(db.airstrip, events))
 
     def result(self) -> DataFrame:

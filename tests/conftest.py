@@ -59,7 +59,7 @@ def sample() -> Path:
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory: pytest.TempPathFactory, pytestconfig: pytest.Config) -> Path:
     """A few hundred rows that are dense in ties, limits, nulls, repeats and orphans."""
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(pytestconfig.getoption("seed")))
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(pytestconfig.getoption("seed", 1)))
 
 
 @pytest.fixture(params=["sample", "awkward"])

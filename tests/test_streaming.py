@@ -4,11 +4,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger.plain_sql import stated_jobs, statement
+from skyledger.plans.flight_state import repair_late_positions
 from skyledger.schema import TABLES
 from skyledger.sources.warehouse import open_database
 from skyledger.streaming.airspace import AirspaceTraffic, AirspaceVisits
 from skyledger.streaming.follow import FEED_JOBS, follow_feed
-from tests.building import read_tables, write_table
+from tests.building import at, flight, link, read_tables, reports, write_table, write_tables
 from tests.comparing import assert_same_rows, run_sql
 from tests.one_at_a_time import HALF_HOUR, broken_rule
 
@@ -27,6 +28,29 @@ def test_batches_may_be_empty_and_may_repeat_the_end_of_the_one_before(spark, aw
         assert_same_rows(result, FEED_JOBS[name](spark, awkward).backfill(deliveries=1))
 
 
+def test_the_live_rules_go_on_from_a_repaired_flight(spark, tmp_path):
+    origin, destination = (0, 0), (5, 0)
+    feed = reports(
+        (7, 20, (2, 0), 9000, 800, "in_flight"),
+        (7, 1, origin, 150, 450, "ready_for_takeoff"),
+        (7, 60, destination, 0, 5, "in_flight"),
+    )
+    source = write_tables(
+        tmp_path / "source",
+        airport=[dict(airport_id=1, latitude=origin[0]), dict(airport_id=2, latitude=destination[0])],
+        airstrip=[dict(airstrip_id=number, airport_id=number) for number in (1, 2)],
+        flight=[flight(1, 7, 0, 60)],
+        flight_airstrip=[link(1, 1, "takeoff"), link(1, 2, "landing")],
+        airliner_position=feed[:2],
+    )
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    write_table(inbox / "0.parquet", "airliner_position", feed[:2])
+    assert follow_feed(spark, "flight_state", source, inbox, output).isEmpty()
+    assert_same_rows(repair_late_positions(spark, source, output), [(1, at(1), None)])
+    write_table(inbox / "1.parquet", "airliner_position", feed[2:])
+    assert_same_rows(follow_feed(spark, "flight_state", source, inbox, output), [(7, at(60), "landing", 1)])
+
+
 def test_a_batch_that_was_published_just_before_a_stop_is_not_applied_again(spark, awkward, tmp_path):
     class StopsAfterPublishing(AirspaceVisits):
         def commit(self, batch, batch_id):
