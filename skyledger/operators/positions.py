@@ -110,8 +110,13 @@ def status_runs(kept: DataFrame) -> DataFrame:
 def final_runs(db: Database, status: str) -> DataFrame:
     """The airliners whose current status is this one, with the ``start`` of its unbroken run.
 
-    Airliners in another status are dropped before their histories are put in order.
+    The run is whatever follows the last position in another status, so two aggregates find it without any sort.
     """
-    in_status = Lookup(current_positions(db).where(f"status = '{status}'").select("airliner_id"), "airliner_id")
-    kept = in_status.attach(kept_positions(db), "time", "left_semi")
-    return status_runs(kept).where("end IS NULL").select("airliner_id", "start")
+    last_other = F.expr(f"max(IF(status = '{status}', NULL, time)) AS last_other")
+    interruptions = Lookup(kept_positions(db).groupBy("airliner_id").agg(last_other), "airliner_id")
+    return (
+        interruptions.attach(valid_positions(db).where(f"status = '{status}'"), "time", "inner")
+        .where("last_other IS NULL OR time > last_other")
+        .groupBy("airliner_id")
+        .agg(F.min("time").alias("start"))
+    )

@@ -71,14 +71,13 @@ def overdue_inspections(spark: SparkSession, source: Source, hours: int = OVERDU
     """The airliners whose present wait for a mechanic began over 12 hours ago, with the flight that led to it."""
     db = open_database(spark, source)
     overdue = final_runs(db, WAITING).where(F.expr(f"start + INTERVAL {hours} HOURS") < anchor(db))
-    overdue = materialize(overdue.selectExpr("airliner_id", "start AS status_fixation_time"))
-    last_flights = (
-        salted_join(db.flight, overdue, ["airliner_id"], "flight_id", "inner")
-        .where("actual_arrival_time <= status_fixation_time")
-        .groupBy("airliner_id")
-        .agg(F.expr("max_by(flight_id, struct(actual_arrival_time, flight_id)) AS flight_id"))
+    arrival = "IF(actual_arrival_time <= start, struct(actual_arrival_time, flight_id), NULL)"
+    return (
+        salted_join(db.flight, overdue, ["airliner_id"], "flight_id", "right")
+        .groupBy("airliner_id", F.col("start").alias("status_fixation_time"))
+        .agg(F.expr(f"max_by(flight_id, {arrival}) AS flight_id"))
+        .orderBy(F.desc("status_fixation_time"), "airliner_id")
     )
-    return overdue.join(last_flights, "airliner_id", "left").orderBy(F.desc("status_fixation_time"), "airliner_id")
 
 
 def top_selling_flights(spark: SparkSession, source: Source, k: int = 10, period: str | None = "1 month") -> DataFrame:
