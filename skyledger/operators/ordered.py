@@ -25,7 +25,7 @@ Combine = Callable[[str], Column]
 def slice_by_time(
     rows: DataFrame, time: str = "time", seconds: int | None = None, newest_first: bool = False
 ) -> DataFrame:
-    """Cut a time order into equal periods. It costs nothing and suits rows that arrive at a finite rate."""
+    """Cut a time order into equal periods. A slice then grows with a key's rate of rows, not with its history."""
     period = period_sql(time, seconds or setting(rows.sparkSession, SLICE_SECONDS))
     return rows.withColumn(SLICE, F.expr(f"-{period}" if newest_first else period))
 
