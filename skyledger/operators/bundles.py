@@ -149,16 +149,22 @@ def with_new_keys(db: Database, accepted: DataFrame) -> DataFrame:
     )
 
 
+def flight_rows(flights: DataFrame) -> dict[str, DataFrame]:
+    """The flight and link rows of new flights that name their airstrips and crew in the columns of a bundle."""
+    rows = {
+        "flight": flights,
+        "flight_airstrip": _airstrips_of(flights, "flight_id"),
+        "flight_employee": _crew_of(flights, "flight_id"),
+    }
+    return {name: added.select(*TABLES[name].columns) for name, added in rows.items()}
+
+
 def table_rows(keyed: DataFrame) -> dict[str, DataFrame]:
     """The rows that bundles with keys add to the flight, link, passenger and ticket tables."""
-    passenger_id = "first_passenger_id + seat_no - 1"
+    holder = "first_passenger_id + seat_no - 1"
     passengers = passengers_of(keyed, "first_passenger_id")
     tickets = seats_of(keyed, "flight_id", "first_passenger_id")
-    rows = {
-        "flight": _with_converted_times(keyed),
-        "flight_airstrip": _airstrips_of(keyed, "flight_id"),
-        "flight_employee": _crew_of(keyed, "flight_id"),
-        "passenger": passengers.selectExpr("*", f"{passenger_id} AS passenger_id"),
-        "flight_ticket": tickets.selectExpr("*", f"IF(sold, {passenger_id}, NULL) AS passenger_id"),
+    return flight_rows(_with_converted_times(keyed)) | {
+        "passenger": passengers.selectExpr(f"{holder} AS passenger_id", *PASSENGER_DETAILS),
+        "flight_ticket": tickets.selectExpr("ticket_number", "flight_id", f"IF(sold, {holder}, NULL) AS passenger_id"),
     }
-    return {name: added.select(*TABLES[name].columns) for name, added in rows.items()}

@@ -3,9 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.bundles import flight_rows
 from skyledger.operators.flights import HAS_BOTH_ENDS, staff
-from skyledger.operators.planning import PILOTS_PER_FLIGHT, draw_schedule, planned_days, route_plans
-from skyledger.schema import PILOT
+from skyledger.operators.ordered import count_out, next_id, with_consecutive_ids
+from skyledger.operators.planning import (
+    PILOTS_PER_FLIGHT,
+    SLOT_KEY,
+    draw_schedule,
+    planned_days,
+    route_plans,
+    with_scheduled_times,
+)
+from skyledger.schema import ACTUAL_TIMES, FIRST_TICKET_NUMBER, PILOT, TIME
+from skyledger.session import materialize
 from skyledger.sources.warehouse import Folder, Source, Warehouse, open_database
 
 
@@ -23,6 +33,35 @@ def plan_flight_schedule(spark: SparkSession, source: Source, output: Folder | N
     return warehouse.read("schedule")
 
 
+def book_planned_flights(
+    spark: SparkSession, source: Source, output: Folder | None = None, seats: int = 50, seed: int = 0
+) -> DataFrame:
+    """Enter the schedule's complete slots as flights, with their times, airstrips, crew and unsold tickets.
+
+    Returns ``booked_slot``, which names each slot's flight; slots in it are not booked again. A route from an airport
+    to itself is left out.
+    """
+    warehouse = Warehouse(spark, output, source)
+    db, log = warehouse.db, "booked_slot"
+    slots = draw_schedule(db, seed).where("complete AND origin_id != destination_id").drop("complete")
+    booked = materialize(
+        with_consecutive_ids(
+            with_scheduled_times(warehouse.unseen(slots, log, SLOT_KEY), db.airport, seed),
+            SLOT_KEY,
+            flight_id=(next_id("flight_id", db.flight), "1"),
+            first_ticket_number=(next_id("ticket_number", db.flight_ticket, first=FIRST_TICKET_NUMBER), str(seats)),
+        )
+    )
+    tickets = count_out(booked.select("flight_id", "first_ticket_number"), "seat", "0", str(seats - 1)).selectExpr(
+        "first_ticket_number + seat AS ticket_number", "flight_id", "bigint(NULL) AS passenger_id"
+    )
+    unflown = booked.withColumns(dict.fromkeys(ACTUAL_TIMES, F.lit(None).cast(TIME)))
+    with warehouse.update() as draft:
+        for name, rows in (flight_rows(unflown) | {"flight_ticket": tickets, log: booked}).items():
+            draft.append(name, rows)
+    return warehouse.read(log)
+
+
 def schedule_capacity_shortfall(spark: SparkSession, source: Source) -> DataFrame:
     """For each airport and date, how many planned departures exceed what its airliners and pilots can fly."""
     db = open_database(spark, source)

@@ -1,13 +1,14 @@
 """The laws of the schedule. Which member a slot draws is left to chance."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import time, timedelta
 
-from skyledger.plans.planning import plan_flight_schedule
+from skyledger.plans.planning import book_planned_flights, plan_flight_schedule
+from skyledger.schema import BUNDLE_CREW, USAGE_TYPES
 from skyledger.sources.warehouse import open_database
 from tests.building import at, read_tables, requests, write_tables
 from tests.comparing import assert_same_rows
-from tests.one_at_a_time import in_id_order
+from tests.one_at_a_time import Airline, distance, in_id_order
 
 SHARED_DRAWS = [
     ("takeoff_airstrip_id", "airstrip", "origin_id"),
@@ -46,6 +47,28 @@ def test_every_planned_flight_gets_a_slot_and_draws_from_the_right_pools(spark,
         assert slot.complete == (None not in tuple(slot))
 
 
+def test_complete_slots_become_flights_with_links_and_unsold_tickets(spark, folder, tmp_path):
+    airline = Airline(read_tables(folder))
+    booked = sorted(book_planned_flights(spark, folder, tmp_path, seats=3).collect(), key=lambda slot: slot[:3])
+    bookable = plan_flight_schedule(spark, folder).where("complete AND origin_id != destination_id").drop("complete")
+    assert_same_rows([slot[: len(bookable.columns)] for slot in booked], bookable)
+    assert booked
+
+    expected = {name: airline.rows(name) for name in ("flight", "flight_airstrip", "flight_employee")}
+    tickets = expected["flight_ticket"] = sorted(tuple(row.values()) for row in airline.tables["flight_ticket"])
+    for flight_id, slot in enumerate(booked, max(airline.flight) + 1):
+        departure, arrival = slot.scheduled_departure_time, slot.scheduled_arrival_time
+        flying = timedelta(hours=distance(airline.airport[slot.origin_id], airline.airport[slot.destination_id]) / 750)
+        assert departure.date() == slot.flight_date and time(6) <= departure.time() <= time(20)
+        assert timedelta(minutes=20) <= arrival - departure - flying < timedelta(minutes=25)
+        expected["flight"].append((flight_id, slot.airliner_id, departure, arrival, None, None))
+        expected["flight_airstrip"] += [(slot[f"{usage}_airstrip_id"], flight_id, usage) for usage in USAGE_TYPES]
+        expected["flight_employee"] += [(slot[role], flight_id) for role in BUNDLE_CREW]
+        tickets += [(tickets[-1][0] + seat, flight_id, None) for seat in (1, 2, 3)]
+    for name, rows in expected.items():
+        assert_same_rows(open_database(spark, tmp_path)[name], rows)
+
+
 def test_all_members_are_drawn_about_equally_often(spark, tmp_path):
     plan = dict(departure_airport_name="A", arrival_airport_name="A", number_of_days=1500, flights_per_day=2)
     titles = ["pilot", "flight_controller"] * 6
