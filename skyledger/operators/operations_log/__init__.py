@@ -9,6 +9,6 @@ know whether they grant its requests. It assumes the likely answer. The airports
 answers, and both run again until no assumption is contradicted. An answer depends only on earlier turns, so each
 pass settles the earliest wrong assumptions for good. Two or three passes are the rule.
 
-``inputs`` prepares the desks' rows with joins and windows. Reports reach a desk only where something about them
-changes; ``stretch`` labels the rest afterwards, in parallel, and turns the desks' notes into tables.
+``inputs`` prepares the desks' rows with joins and windows, and ``thinning`` keeps most reports away from them.
+``stretch`` runs the desks, labels all reports in parallel from their notes, and turns the notes into tables.
 """
