@@ -28,9 +28,11 @@ def first_reports(valid: DataFrame) -> DataFrame:
     read. The status travels as a number, because a text value would turn the hash aggregate into a sort.
     """
     statuses = f"array{literals(AIRLINER_STATUSES)}"
-    picks = {column: f"min_by({column}, report_id)" for column in valid.columns if column not in POSITION_KEY}
+    # A stored row that no feed delivered has no id, and is alone with its key.
+    arrival = "coalesce(report_id, 0)"
+    picks = {column: f"min_by({column}, {arrival})" for column in valid.columns if column not in POSITION_KEY}
     picks["report_id"] = "min(report_id)"
-    picks["status"] = f"element_at({statuses}, min_by(int(array_position({statuses}, status)), report_id))"
+    picks["status"] = f"element_at({statuses}, min_by(int(array_position({statuses}, status)), {arrival}))"
     return valid.groupBy(POSITION_KEY).agg(*(F.expr(f"{pick} AS {column}") for column, pick in picks.items()))
 
 

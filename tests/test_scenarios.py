@@ -130,6 +130,18 @@ def test_one_long_stop_closes_any_number_of_forgotten_flights(spark, airline):
     assert_same_rows(stamped, [(at(40 - number), number) for number in range(1, 41)] + [(at(0), 41)])
 
 
+def test_an_inspection_takes_its_place_from_one_that_an_earlier_run_appended(spark, airline, tmp_path):
+    positions = reports((24, 0, NORTH, 192, 0, WAITING), (24, 50, SOUTH, 27, 0, READY_FOR_TAKEOFF))
+    log = requests(
+        dict(kind="inspection", airliner_id=24, event_time=at(10), new_state="started"),
+        dict(kind="inspection", airliner_id=24, event_time=at(20), new_state="failed"),
+    )
+    for so_far in (log[:1], log):
+        folder = airline(airliner_position=positions, service_request=so_far)
+        result = flight_state.apply_inspections(spark, folder, tmp_path / "output")
+    assert_same_rows(result.select("status", "altitude"), [(UNDER_CHECK, 192), (FAULTY, 192)])
+
+
 def test_a_month_before_the_31st_of_march_is_the_end_of_february(spark, airline):
     now, month_ago = DAY, -30 * DAY
     departures = [month_ago - 1, month_ago, now, now + 1]
