@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.ordered import SLICE, slice_by_time, with_running
-from skyledger.session import BROADCAST_ROWS, SALTS, materialize, setting
+from skyledger.session import BROADCAST_ROWS, SALTS, materialize_and_measure, setting
+
+_ROW_BYTES = 64
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -38,11 +40,13 @@ class Lookup:
     """A narrow derived table, computed once and measured, to be joined to much larger ones.
 
     It is broadcast if it has at most ``spark.skyledger.broadcastRows`` rows, and joined with salt otherwise.
+    Where rows hold texts or lists, ``extra_bytes`` is an expression for their size; 64 bytes count as one more row.
     """
 
-    def __init__(self, table: DataFrame, *on: str):
-        self.table = materialize(table)
-        self._is_small = self.table.offset(setting(table.sparkSession, BROADCAST_ROWS)).isEmpty()
+    def __init__(self, table: DataFrame, *on: str, extra_bytes: str = "0"):
+        self.table, weight = materialize_and_measure(table, f"sum(1 + ({extra_bytes}) / {_ROW_BYTES})")
+        self.is_empty = weight is None
+        self._is_small = self.is_empty or weight <= setting(table.sparkSession, BROADCAST_ROWS)
         self._on = list(on)
 
     def attach(self, rows: DataFrame, spread: str, how: str = "left") -> DataFrame:

@@ -5,9 +5,11 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_ROWS = "spark.skyledger.broadcastRows"
@@ -62,6 +64,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_measure(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+    """Materialize rows, and take the value of one aggregate expression over them in the same pass."""
+    observation = Observation()
+    pinned = materialize(rows.observe(observation, F.expr(aggregate).alias("value")))
+    return pinned, observation.get["value"]
+
+
 @contextmanager
 def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Give a ``start(action, *arguments)`` that runs independent Spark actions at the same time.

@@ -25,6 +25,10 @@ class Files:
         if self.exists(target) or not self._system.rename(self._path(path), self._path(target)):
             raise OSError(f"Cannot move {path} to {target}; is another writer at work?")
 
+    def names(self, folder: str) -> list[str]:
+        """The names of what lies in a folder, in alphabetical order."""
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+
     def last_match(self, pattern: str) -> str | None:
         """The alphabetically last path that matches a glob."""
         matches = self._system.globStatus(self._path(pattern))
