@@ -8,36 +8,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.folds import fold_in_order
-from skyledger.operators.joins import salted_join, stack
-from skyledger.operators.ordered import SLICE, slice_by_range
-from skyledger.session import TASK_ROWS, materialize, setting
+from skyledger.operators.graphs import connected_components
+from skyledger.operators.joins import salted_join
+from skyledger.session import materialize, materialize_and_measure
 
 
 def losing_claimants(claims: DataFrame) -> DataFrame:
     """The claimants that share a claim with a lower one that wins, from distinct (``claimant``, ``claim``) rows.
 
-    Only contested claims matter. If they fit ``spark.skyledger.taskRows``, one task settles them in order.
-    Until then each pass removes, in parallel, the rivals of claimants that are first on all their claims. It also
-    settles the lowest slice of claimants in order, so that one long chain of rivals shrinks quickly too.
+    Whoever is first on all their claims wins, and a join removes their rivals, however many. The claimants that
+    are still in doubt form connected groups of rivals, which are settled side by side, each in order.
     """
-    limit = setting(claims.sparkSession, TASK_ROWS)
-    losers = []
-    while True:
-        rivalries = claims.groupBy("claim").agg(F.min("claimant").alias("first"), F.count("*").alias("rivals"))
-        contested = materialize(salted_join(claims, rivalries.where("rivals > 1"), ["claim"], "claimant", "inner"))
-        if contested.count() <= limit:
-            return stack([*losers, _settle(contested)])
-        behind = contested.where("claimant > first")
-        unsure = behind.selectExpr("claimant AS first").distinct()
-        beaten = salted_join(behind, unsure, ["first"], "claimant", "left_anti").select("claimant")
-        lowest = slice_by_range(contested, "claimant").where(f"{SLICE} = 0")
-        losers.append(materialize(beaten.union(_settle(lowest)).distinct()))
-        claims = contested.join(losers[-1], "claimant", "left_anti").select("claimant", "claim")
-
-
-def _settle(lowest_claims: DataFrame) -> DataFrame:
-    together = lowest_claims.selectExpr("0 AS task", "claimant", "claim")
-    return fold_in_order(together, ["task"], ["claimant"], _losers_in_order, "claimant bigint").drop("task")
+    contested = materialize(_contested(claims))
+    behind = contested.where("claimant > first")
+    unsure = behind.selectExpr("claimant AS first").distinct()
+    beaten = salted_join(behind, unsure, ["first"], "claimant", "left_anti").select("claimant").distinct()
+    remaining = contested.join(beaten, "claimant", "left_anti").select("claimant", "claim")
+    doubtful, count = materialize_and_measure(_contested(remaining), "count(*)")
+    if not count:
+        return beaten
+    rivalries = doubtful.where("claimant > first").selectExpr("claimant", "first AS component")
+    grouped = doubtful.join(connected_components(rivalries, "claimant"), "claimant", "left").selectExpr(
+        "coalesce(component, claimant) AS group", "claimant", "claim"
+    )
+    settled = fold_in_order(grouped, ["group"], ["claimant"], _losers_in_order, "claimant bigint")
+    return beaten.union(settled.select("claimant"))
+
+
+def _contested(claims: DataFrame) -> DataFrame:
+    """The claims that several make, each with the ``first`` of them."""
+    rivalries = claims.groupBy("claim").agg(F.min("claimant").alias("first"), F.count("*").alias("rivals"))
+    return salted_join(claims, rivalries.where("rivals > 1"), ["claim"], "claimant", "inner")
 
 
 def _losers_in_order(claims: Iterator) -> Iterator[dict]:

@@ -1,12 +1,12 @@
-"""Iterative searches over routes and chains of flights. Every pass is checkpointed, so lineage stays short."""
+"""Iterative searches over routes, chains and groups. Every pass is checkpointed, so lineage stays short."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import stack
-from skyledger.session import materialize
+from skyledger.operators.joins import salted_join, stack
+from skyledger.session import materialize, materialize_and_measure
 
 
 def cheapest_paths(
@@ -47,3 +47,28 @@ def roots(links: DataFrame) -> DataFrame:
         )
         pointers = materialize(pointers.where("arrived").union(jumped).repartition("node"))
     return pointers.drop("arrived")
+
+
+def connected_components(links: DataFrame, node: str) -> DataFrame:
+    """Close links (``node``, a lower ``component``): each linked node's lowest reachable one, unless that is itself.
+
+    In a pass a node's lowest link skips ahead to that neighbour's lowest, and its other links are handed to that
+    neighbour. Chains halve, so passes grow with the logarithm of their length, and links never multiply.
+    """
+    edges, moving = materialize_and_measure(links.distinct(), "count(*)")
+    while moving:
+        lowest = edges.groupBy(node).agg(F.min("component").alias("lowest"))
+        onward = lowest.selectExpr(f"{node} AS component", "lowest AS onward")
+        moved = (
+            salted_join(edges.join(lowest, node), onward, ["component"], node)
+            .selectExpr(
+                f"IF(component = lowest, {node}, lowest) AS one",
+                "coalesce(onward, component) AS other",
+                "component != lowest OR onward IS NOT NULL AS moved",
+            )
+            .where("one != other")
+            .groupBy(F.greatest("one", "other").alias(node), F.least("one", "other").alias("component"))
+            .agg(F.bool_or("moved").alias("moved"))
+        )
+        edges, moving = materialize_and_measure(moved, "count_if(moved)")
+    return edges.select(node, "component")

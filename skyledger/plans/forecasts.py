@@ -25,10 +25,6 @@ from skyledger.sources.database import Database
 from skyledger.sources.models import load_model, train_model
 from skyledger.sources.warehouse import Folder, Source, Warehouse
 
-# Inputs are held within these bounds, so that one absurd record cannot tilt a least-squares fit.
-_LONGEST_FLIGHT_MINUTES = 1_200
-_MOST_MINUTES_LOST = 45
-
 _TYPICAL_KM_PER_MINUTE = 9
 _TOP_KM_PER_MINUTE = 17
 _FLYING_VELOCITY = 350
@@ -37,12 +33,22 @@ _FLYING_VELOCITY = 350
 _MISSING = -1e6
 
 
-def _within(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+def _with_robust_weight(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Add a ``weight`` under which every row is learned from, and no absurd one can tilt a least-squares fit.
+
+    A column's spread is the width of its middle 90%. A row that lies d spreads from a median weighs 1 / d squared,
+    so that it pulls no harder than a row one spread away.
+    """
+    quantiles = rows.selectExpr(*(f"percentile(rint({name}), array(0.05, 0.5, 0.95))" for name in columns)).first()
+    distances = (
+        F.abs(F.col(name) - median) / max(high - low, 1)
+        for name, (low, median, high) in zip(columns, (found or (0, 0, 0) for found in quantiles))
+    )
+    return rows.withColumn("weight", F.greatest(F.lit(1.0), *distances) ** -2)
 
 
 def _predicted_minutes(minutes: str) -> Column:
-    """A prediction, to the hundredth of a minute."""
+    """A prediction, to the hundredth of a minute, which the order of a fit's additions does not reach."""
     return F.expr(f"rint({minutes} * 100) / 100 AS predicted_minutes")
 
 
@@ -50,11 +56,10 @@ def _split_flights(db: Database, test_days: int) -> DataFrame:
     """The completed flights that arrived before the cutoff (``is_past``) or were due to depart after it."""
     flights = routed_flights(db).where(IS_COMPLETED)
     latest = db.flight.where(IS_COMPLETED).agg(F.max("scheduled_departure_time")).scalar()
-    planned = minutes_between("scheduled_departure_time", "scheduled_arrival_time")
     return flights.withColumns(
         {
             "cutoff": latest - F.expr(f"INTERVAL {test_days} DAYS"),
-            "planned_minutes": _within(planned, 0, _LONGEST_FLIGHT_MINUTES),
+            "planned_minutes": minutes_between("scheduled_departure_time", "scheduled_arrival_time"),
             "route_km": distance_km(point("origin_"), point("destination_")),
         }
     ).selectExpr("*", "actual_arrival_time < cutoff AS is_past", "scheduled_departure_time >= cutoff AS is_held_out")
@@ -84,15 +89,12 @@ def predict_arrival_delay(
         )
         .select("flight_id", "is_past", "is_held_out", "departure_delay", "delay_minutes", *numbers, *labels)
     )
-    lost = _within(F.expr("delay_minutes - departure_delay"), -_MOST_MINUTES_LOST, _MOST_MINUTES_LOST)
     stages = [
         FeatureHasher(inputCols=numbers + labels, categoricalCols=labels, numFeatures=512, outputCol="features"),
-        LinearRegression(solver="normal", regParam=0.1, standardization=False),
+        LinearRegression(weightCol="weight", solver="normal", regParam=0.1, standardization=False),
     ]
-    # Whole numbers and sixteenths add up without error in any order, so every run fits the very same model.
-    exact = {name: F.rint(name) for name in numbers} | {"label": F.rint(lost * 16) / 16}
-    training = flights.where("is_past").withColumns(exact)
-    train_model(warehouse, "arrival_delay", stages, training)
+    training = flights.where("is_past").selectExpr("*", "delay_minutes - departure_delay AS label")
+    train_model(warehouse, "arrival_delay", stages, _with_robust_weight(training, [*numbers, "label"]))
     scored = load_model(warehouse, "arrival_delay").transform(flights.where("is_held_out"))
     return scored.select("flight_id", "delay_minutes", _predicted_minutes("coalesce(departure_delay + prediction, 0)"))
 
@@ -126,7 +128,7 @@ def predict_time_to_arrival(
             {
                 "minutes_left": minutes_between("time", "actual_arrival_time"),
                 "measured_km": distance_km(point(), point("destination_")),
-                "planned_left": _within(planned_left, 0, _LONGEST_FLIGHT_MINUTES),
+                "planned_left": F.greatest(planned_left, F.lit(0)),
             }
         )
         .selectExpr(
@@ -140,9 +142,9 @@ def predict_time_to_arrival(
     )
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="features"),
-        LinearRegression(labelCol="minutes_left", solver="normal", regParam=0.001),
+        LinearRegression(labelCol="minutes_left", weightCol="weight", solver="normal", regParam=0.001),
     ]
-    training = pairs.where(f"is_past AND minutes_left <= {_LONGEST_FLIGHT_MINUTES}")
+    training = _with_robust_weight(pairs.where("is_past"), [*features, "minutes_left"])
     train_model(warehouse, "time_to_arrival", stages, training)
     scored = load_model(warehouse, "time_to_arrival").transform(pairs.where("is_held_out"))
     return scored.select("flight_id", "time", "minutes_left", _predicted_minutes("greatest(prediction, 0)"))
