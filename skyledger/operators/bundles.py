@@ -7,7 +7,7 @@ from skyledger.functions.text import convert_sql, literals, unconvertible_sql
 from skyledger.operators.claims import losing_claimants
 from skyledger.operators.joins import Lookup, salted_join, stack
 from skyledger.operators.ordered import count_out, next_id, with_consecutive_ids
-from skyledger.operators.positions import POSITION_KEY, valid_positions
+from skyledger.operators.positions import POSITION_KEY, known_positions
 from skyledger.operators.rules import ARRIVES_AFTER_DEPARTING, checks_of, passes_sql
 from skyledger.schema import (
     BUNDLE_CREW,
@@ -114,7 +114,7 @@ def _faults(db: Database, bundles: DataFrame) -> DataFrame:
         (_airstrips_of(bundles, "bundle_id").join(db.airstrip, "airstrip_id", "left_anti"), "'reference'"),
         (_crew_of(bundles, "bundle_id").join(db.employee, "employee_id", "left_anti"), "'reference'"),
         (_already_held(passengers, db.passenger, ["passport_number"]), "'duplicate'"),
-        (_already_held(positions, valid_positions(db), POSITION_KEY), "'duplicate'"),
+        (_already_held(positions, known_positions(db), POSITION_KEY), "'duplicate'"),
     ]
     reasons = f"array{literals(REASONS)}"
     ranks = stack(rows.selectExpr("bundle_id", f"array_position({reasons}, {why}) AS rank") for rows, why in findings)

@@ -15,6 +15,7 @@ from skyledger.operators.rules import checks_of, first_broken_sql, passes_sql
 from skyledger.schema import AIRLINER_STATUSES, TABLES
 from skyledger.session import materialize
 from skyledger.sources.database import Database
+from skyledger.sources.position_table import OUT_OF_ORDER, POSITIONS, QUARANTINE, as_reported
 
 POSITION_KEY = ["airliner_id", "time"]
 REPORT_COLUMNS = list(TABLES["airliner_position"].columns)
@@ -49,13 +50,20 @@ def invalid_reports(feed: DataFrame) -> DataFrame:
 
 
 def valid_positions(db: Database) -> DataFrame:
-    """The valid reports, for work that repeats cannot disturb. A loaded ``position`` table stands in for the feed."""
-    return db.position.select(REPORT_COLUMNS) if "position" in db else db.airliner_position.where(IS_VALID)
+    """The valid reports, for work that repeats cannot disturb. A loaded history stands in for the feed."""
+    return as_reported(db) if POSITIONS in db else db.airliner_position.where(IS_VALID)
+
+
+def known_positions(db: Database) -> DataFrame:
+    """The valid reports of the loaded history and of the feed as it is now, with repeats."""
+    feed = db.airliner_position.where(IS_VALID)
+    return stack([feed, as_reported(db)]) if POSITIONS in db else feed
 
 
 def kept_positions(db: Database) -> DataFrame:
-    """One position per airliner and time. This costs no shuffle once the feed has been loaded."""
-    return valid_positions(db) if "position" in db else first_reports(valid_positions(db))
+    """One position per airliner and time. A loaded history needs no shuffle, unless it holds overtaken reports."""
+    has_overtaken = QUARANTINE in db and not db[QUARANTINE].where(f"outcome = '{OUT_OF_ORDER}'").isEmpty()
+    return valid_positions(db) if POSITIONS in db and not has_overtaken else first_reports(valid_positions(db))
 
 
 def anchor(db: Database) -> Column:

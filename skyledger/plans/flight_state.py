@@ -9,8 +9,18 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.flights import routed_flights
 from skyledger.operators.inspections import judge_inspections, status_rows
+from skyledger.operators.integrity import judge_new_reports
 from skyledger.operators.joins import stack, update_by_key
-from skyledger.operators.positions import POSITION_KEY, invalid_reports, kept_positions, valid_positions, with_freshness
+from skyledger.operators.positions import (
+    IS_VALID,
+    POSITION_KEY,
+    first_reports,
+    invalid_reports,
+    kept_positions,
+    known_positions,
+    valid_positions,
+    with_freshness,
+)
 from skyledger.operators.replay import approach_zones, replay
 from skyledger.operators.requests import requests_of
 from skyledger.operators.status_rules import (
@@ -21,7 +31,6 @@ from skyledger.operators.status_rules import (
     LANDS,
     MAY_CAUSE_EVENT,
     OUTCOME_IF_REJECTED,
-    REJECTED,
     TAKEOFF_COLUMNS,
     TAKES_OFF,
     apply_approach_rule,
@@ -34,15 +43,19 @@ from skyledger.session import materialize
 from skyledger.sources.database import Database
 from skyledger.sources.flight_table import store_flights
 from skyledger.sources.position_table import (
+    IS_UNAPPLIED,
     POSITIONS,
     QUARANTINE,
+    REJECTED,
     recorded_positions,
     store_or_quarantine,
     store_positions,
+    unrecorded_reports,
 )
 from skyledger.sources.warehouse import Folder, Source, Warehouse, open_database
 
 _MOTION = (*POSITION_KEY, "latitude", "longitude", "altitude", "velocity", "status")
+_STAMPS = "replay_stamp"
 
 
 def _with_stored_flights(db: Database, *columns: str) -> DataFrame:
@@ -100,23 +113,37 @@ def release_airstrips(spark: SparkSession, source: Source, output: Folder | None
 def replay_positions(spark: SparkSession, source: Source, output: Folder | None = None) -> DataFrame:
     """Run all status rules over the history, and publish ``position``, ``flight`` and ``airstrip`` together.
 
-    Invalid reports and rejected landings go to ``position_quarantine``. A run always starts from the source, so
-    running it again gives the same tables. Returns every position's resulting status, event and stamped flight.
+    Invalid reports and rejected landings go to ``position_quarantine``. A run starts from the statuses as reported
+    and takes back the stamps of an earlier one, which ``replay_stamp`` records. So running it again, also in place,
+    gives the same tables. Returns every position's resulting status, event and stamped flight.
     """
     warehouse = Warehouse(spark, output, source)
-    db = warehouse.base
-    judged = replay(kept_positions(db), routed_flights(db), approach_zones(db.airport))
-    set_aside = db[QUARANTINE] if QUARANTINE in db else invalid_reports(db.airliner_position)
+    db = _without_replay_stamps(warehouse.base)
+    arrived = unrecorded_reports(db)
+    history = first_reports(stack([arrived.where(IS_VALID), *([valid_positions(db)] if POSITIONS in db else [])]))
+    judged = replay(history, routed_flights(db), approach_zones(db.airport))
+    set_aside = [invalid_reports(arrived), *([db[QUARANTINE].where(f"NOT {IS_UNAPPLIED}")] if QUARANTINE in db else [])]
     with warehouse.update() as draft:
         draft.clear(POSITIONS, QUARANTINE)
-        store_or_quarantine(draft, stack([judged.selectExpr("*", OUTCOME_IF_REJECTED), set_aside]))
+        store_or_quarantine(draft, stack([judged.selectExpr("*", OUTCOME_IF_REJECTED), *set_aside]))
         stamps = draft.read(POSITIONS).where("flight_id IS NOT NULL")
-        draft.replace("flight", stamp_flights(db.flight, stamps))
+        times = F.struct(*ACTUAL_TIMES)
+        flights = stamp_flights(db.flight.withColumn("before", times), stamps).withColumn("after", times)
+        draft.replace("flight", flights.select(db.flight.columns))
+        draft.replace(_STAMPS, flights.where("before != after").select("flight_id", "before", "after"))
         draft.replace("airstrip", free_airstrips(db.airstrip, stamps))
     results = recorded_positions(warehouse.db).where(f"outcome IS NULL OR outcome = '{REJECTED}'")
     return results.select(*POSITION_KEY, "status", "event", "flight_id")
 
 
+def _without_replay_stamps(db: Database) -> Database:
+    """The flights as they were before the last replay, except where something else has changed their times since."""
+    if _STAMPS not in db:
+        return db
+    untouched = db[_STAMPS].join(db.flight, "flight_id").where(F.col("after") == F.struct(*ACTUAL_TIMES))
+    return db | Database.of(flight=update_by_key(db.flight, untouched.select("flight_id", "before.*"), "flight_id"))
+
+
 def rebuild_flight_times(
     spark: SparkSession, source: Source, output: Folder | None = None, notice_minutes: int = 15
 ) -> DataFrame:
@@ -165,14 +192,16 @@ def repair_late_positions(spark: SparkSession, source: Source, output: Folder |
 
 
 def apply_inspections(spark: SparkSession, source: Source, output: Folder | None = None) -> DataFrame:
-    """Append a status row to ``position`` for each mechanic's report, and log them all in ``inspection_outcome``."""
+    """Append a status row to ``position`` for each mechanic's report, and log them all in ``inspection_outcome``.
+
+    The feed's new reports are taken in first, as by ``ingest_positions``.
+    """
     warehouse = Warehouse(spark, output, source)
     db = warehouse.db
     requests = warehouse.unseen(requests_of(db.service_request, "inspection"), "inspection_outcome", "request_id")
     with warehouse.update() as draft:
-        if POSITIONS not in draft:
-            store_positions(draft, kept_positions(db))
-        outcomes = materialize(judge_inspections(requests, valid_positions(db)))
+        store_or_quarantine(draft, judge_new_reports(db))
+        outcomes = materialize(judge_inspections(requests, known_positions(db)))
         store_positions(draft, status_rows(outcomes))
         draft.append("inspection_outcome", outcomes)
     return warehouse.read("inspection_outcome")

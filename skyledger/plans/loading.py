@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import bundles
-from skyledger.operators.integrity import judge_reports, judge_rows
+from skyledger.operators.integrity import judge_new_reports, judge_rows
 from skyledger.operators.joins import stack, with_flag
 from skyledger.operators.ordered import next_id, with_consecutive_ids
-from skyledger.operators.positions import kept_positions
 from skyledger.schema import BUNDLE_POSITION_FIELDS, FIRST_TICKET_NUMBER, PASSENGER_DETAILS, TABLES
 from skyledger.session import materialize, side_by_side
 from skyledger.sources.csv_files import read_csv, write_csv
-from skyledger.sources.position_table import POSITIONS, recorded_positions, store_or_quarantine, store_positions
+from skyledger.sources.position_table import recorded_positions, store_or_quarantine, store_positions
 from skyledger.sources.warehouse import Draft, Folder, Source, Warehouse, open_database
 
 # The master tables, airports first, each with a text and a number that show a record in the load report.
@@ -85,8 +84,9 @@ def ingest_positions(spark: SparkSession, source: Source, output: Folder | None
     warehouse = Warehouse(spark, output, source)
     db = warehouse.db
     with warehouse.update() as draft:
-        store_or_quarantine(draft, judge_reports(db.airliner_position, db.get, "duplicate", recorded_positions(db)))
-    loaded = recorded_positions(warehouse.db).where("deliveries IS NOT NULL")
+        store_or_quarantine(draft, judge_new_reports(db))
+    deliveries = db.airliner_position.groupBy("report_id").agg(F.count("*").alias("deliveries"))
+    loaded = deliveries.join(recorded_positions(warehouse.db), "report_id")
     return loaded.selectExpr("report_id", "coalesce(outcome, 'stored') AS outcome", "deliveries", "position_date")
 
 
@@ -99,13 +99,12 @@ def load_flight_bundles(spark: SparkSession, source: Source, output: Folder | No
     """Load each bundle into the flight, link, position, passenger and ticket tables, whole or not at all.
 
     Rejected bundles go to ``bundle_quarantine``. Returns ``bundle_outcome``: each bundle's new flight or the reason
-    against it.
+    against it. The feed's new reports are taken in first, as by ``ingest_positions``.
     """
     warehouse = Warehouse(spark, output, source)
     db, log = warehouse.db, "bundle_outcome"
     with warehouse.update() as draft:
-        if POSITIONS not in draft:
-            store_positions(draft, kept_positions(db))
+        store_or_quarantine(draft, judge_new_reports(db))
         arrived = materialize(warehouse.unseen(bundles.distinct_bundles(db.flight_bundle), log, "bundle_id"))
         rejected = materialize(bundles.rejections(db, arrived))
         draft.append("bundle_quarantine", arrived.select(db.flight_bundle.columns).join(rejected, "bundle_id"))

@@ -1,4 +1,11 @@
-"""The stored position history: one row per airliner and time, in one folder per date."""
+"""The stored position history: one row per airliner and time, in one folder per date.
+
+``position`` holds the reports that a job has accepted so far, and the rows that jobs added themselves. Where a status
+rule has run, ``reported_status`` keeps what the airliner said. ``position_quarantine`` holds the reports that were
+set aside. Every job that writes here first takes in the feed's reports that neither table has seen.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +17,10 @@ from skyledger.sources.warehouse import Draft
 POSITIONS = "position"
 QUARANTINE = "position_quarantine"
 
+# The outcomes of valid reports that the status rules set aside. They still count as positions of their airliner.
+REJECTED, OUT_OF_ORDER = "rejected", "out_of_order"
+IS_UNAPPLIED = f"outcome IN ('{REJECTED}', '{OUT_OF_ORDER}')"
+
 _DATE = "position_date"
 
 
@@ -33,6 +44,21 @@ def recorded_positions(db: Database) -> DataFrame | None:
     return stored.unionByName(db[QUARANTINE], allowMissingColumns=True) if QUARANTINE in db else stored
 
 
+def unrecorded_reports(db: Database) -> DataFrame:
+    """The rows of the feed whose report is neither in the history nor in the quarantine."""
+    recorded = recorded_positions(db)
+    return db.airliner_position if recorded is None else db.airliner_position.join(recorded, "report_id", "left_anti")
+
+
+def as_reported(db: Database) -> DataFrame:
+    """The history and the unapplied reports in the feed's columns, as they were before any status rule."""
+    tables = [db[POSITIONS], *([db[QUARANTINE].where(IS_UNAPPLIED)] if QUARANTINE in db else [])]
+    rows = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+    if "reported_status" in rows.columns:
+        rows = rows.withColumn("status", F.coalesce("reported_status", "status"))
+    return rows.select(*TABLES["airliner_position"].columns)
+
+
 def _by_date(positions: DataFrame, date: str) -> DataFrame:
     """Gather each date's rows into few files; the rebalance splits a busy date over as many tasks as it needs."""
     columns = TABLES["airliner_position"].columns

@@ -22,7 +22,7 @@ from skyledger.operators.status_rules import (
 from skyledger.schema import ACTUAL_TIMES, TABLES, WAITING
 from skyledger.session import materialize
 from skyledger.sources.flight_table import store_flights, stored_open_flights
-from skyledger.sources.position_table import POSITIONS, QUARANTINE, store_or_quarantine
+from skyledger.sources.position_table import OUT_OF_ORDER, POSITIONS, QUARANTINE, store_or_quarantine
 from skyledger.sources.warehouse import Draft, Folder, Source
 from skyledger.streaming.feed_job import DELIVERIES, LAST_FIX, FeedJob
 
@@ -79,7 +79,7 @@ class FlightState(FeedJob):
         stale = batch.where(IS_VALID).dropDuplicates(["report_id"]).join(fresh, "report_id", "left_anti")
         sorted_out = [
             judged.selectExpr("*", OUTCOME_IF_REJECTED),
-            stale.selectExpr("*", "'out_of_order' AS outcome"),
+            stale.selectExpr("*", f"'{OUT_OF_ORDER}' AS outcome"),
             invalid_reports(batch),
         ]
         store_or_quarantine(draft, stack(sorted_out))
