@@ -32,6 +32,7 @@ _IS_SOUND_POSITION = passes_sql(
 _IS_SOUND_FLIGHT = f"{passes_sql(checks_of('flight_bundle'))} AND ({ARRIVES_AFTER_DEPARTING})"
 
 SEATS = "sold_tickets + empty_tickets"
+ISSUED_TICKETS = "issued_ticket"
 
 
 def distinct_bundles(feed: DataFrame) -> DataFrame:
@@ -138,6 +139,12 @@ def rejections(db: Database, bundles: DataFrame) -> DataFrame:
     return faults.union(losing_claimants(claims).selectExpr("claimant", "'duplicate'"))
 
 
+def next_ticket_number(db: Database) -> int:
+    """The number after every ticket that is stored with a flight or has been issued for a bundle."""
+    numbered = (db[name] for name in ("flight_ticket", ISSUED_TICKETS) if name in db)
+    return next_id("ticket_number", *numbered, first=FIRST_TICKET_NUMBER)
+
+
 def with_new_keys(db: Database, accepted: DataFrame) -> DataFrame:
     """Add each bundle's ``flight_id``, ``first_passenger_id`` and ``first_ticket_number``, after the stored ones."""
     return with_consecutive_ids(
@@ -145,7 +152,7 @@ def with_new_keys(db: Database, accepted: DataFrame) -> DataFrame:
         ["bundle_id"],
         flight_id=(next_id("flight_id", db.flight), "1"),
         first_passenger_id=(next_id("passenger_id", db.passenger), "sold_tickets"),
-        first_ticket_number=(next_id("ticket_number", db.flight_ticket, first=FIRST_TICKET_NUMBER), SEATS),
+        first_ticket_number=(next_ticket_number(db), SEATS),
     )
 
 

@@ -9,7 +9,7 @@ from skyledger.operators import bundles
 from skyledger.operators.integrity import judge_new_reports, judge_rows
 from skyledger.operators.joins import stack, with_flag
 from skyledger.operators.ordered import next_id, with_consecutive_ids
-from skyledger.schema import BUNDLE_POSITION_FIELDS, FIRST_TICKET_NUMBER, PASSENGER_DETAILS, TABLES
+from skyledger.schema import BUNDLE_POSITION_FIELDS, PASSENGER_DETAILS, TABLES
 from skyledger.session import materialize, side_by_side
 from skyledger.sources.csv_files import read_csv, write_csv
 from skyledger.sources.position_table import recorded_positions, store_or_quarantine, store_positions
@@ -119,15 +119,14 @@ def load_flight_bundles(spark: SparkSession, source: Source, output: Folder | No
 def issue_tickets(spark: SparkSession, source: Source, output: Folder | None = None) -> DataFrame:
     """Publish ``issued_ticket``: for each bundle, a ticket per passenger and then per empty seat, without gaps."""
     warehouse = Warehouse(spark, output, source)
-    db, table = warehouse.db, "issued_ticket"
+    db, table = warehouse.db, bundles.ISSUED_TICKETS
     waiting = warehouse.unseen(bundles.distinct_bundles(db.flight_bundle), table, "bundle_id").selectExpr(
         "bundle_id",
         "sold_tickets",
         "empty_tickets",
         "transform(passengers.passport_number, passport_number -> struct(passport_number)) AS passengers",
     )
-    numbered = (db[name] for name in ("flight_ticket", table) if name in db)
-    first = next_id("ticket_number", *numbered, first=FIRST_TICKET_NUMBER)
+    first = bundles.next_ticket_number(db)
     keyed = with_consecutive_ids(waiting, ["bundle_id"], first_ticket_number=(first, bundles.SEATS))
     with warehouse.update() as draft:
         draft.append(table, bundles.seats_of(keyed))

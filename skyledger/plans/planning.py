@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.bundles import flight_rows
+from skyledger.operators.bundles import flight_rows, next_ticket_number
 from skyledger.operators.flights import HAS_BOTH_ENDS, staff
 from skyledger.operators.ordered import count_out, next_id, with_consecutive_ids
 from skyledger.operators.planning import (
     PILOTS_PER_FLIGHT,
     SLOT_KEY,
     draw_schedule,
+    judge_slots,
     planned_days,
     route_plans,
-    with_scheduled_times,
 )
-from skyledger.schema import ACTUAL_TIMES, FIRST_TICKET_NUMBER, PILOT, TIME
+from skyledger.schema import ACTUAL_TIMES, PILOT, TIME
 from skyledger.session import materialize
 from skyledger.sources.warehouse import Folder, Source, Warehouse, open_database
 
@@ -36,20 +36,22 @@ def plan_flight_schedule(spark: SparkSession, source: Source, output: Folder | N
 def book_planned_flights(
     spark: SparkSession, source: Source, output: Folder | None = None, seats: int = 50, seed: int = 0
 ) -> DataFrame:
-    """Enter the schedule's complete slots as flights, with their times, airstrips, crew and unsold tickets.
+    """Enter the slots of ``schedule`` as flights, with their times, airstrips, crew and unsold tickets.
 
-    Returns ``booked_slot``, which names each slot's flight; slots in it are not booked again. A route from an airport
-    to itself is left out.
+    Without a published schedule, one is drawn by ``seed``. Times come from the route's stored flights. Slots that
+    cannot be booked go to ``unbooked_slot`` with a reason (see ``operators.planning.judge_slots``), and are tried again
+    by the next run. Returns ``booked_slot``, which names each slot's flight; slots in it are not booked again.
     """
     warehouse = Warehouse(spark, output, source)
     db, log = warehouse.db, "booked_slot"
-    slots = draw_schedule(db, seed).where("complete AND origin_id != destination_id").drop("complete")
+    schedule = db.schedule if "schedule" in db else materialize(draw_schedule(db, seed))
+    judged = materialize(judge_slots(db, warehouse.unseen(schedule, log, SLOT_KEY)))
     booked = materialize(
         with_consecutive_ids(
-            with_scheduled_times(warehouse.unseen(slots, log, SLOT_KEY), db.airport, seed),
+            judged.where("reason IS NULL").drop("complete", "reason"),
             SLOT_KEY,
             flight_id=(next_id("flight_id", db.flight), "1"),
-            first_ticket_number=(next_id("ticket_number", db.flight_ticket, first=FIRST_TICKET_NUMBER), str(seats)),
+            first_ticket_number=(next_ticket_number(db), str(seats)),
         )
     )
     tickets = count_out(booked.select("flight_id", "first_ticket_number"), "seat", "0", str(seats - 1)).selectExpr(
@@ -59,6 +61,7 @@ def book_planned_flights(
     with warehouse.update() as draft:
         for name, rows in (flight_rows(unflown) | {"flight_ticket": tickets, log: booked}).items():
             draft.append(name, rows)
+        draft.replace("unbooked_slot", judged.where("reason IS NOT NULL").select(*SLOT_KEY, "reason"))
     return warehouse.read(log)
 
 
