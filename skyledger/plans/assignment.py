@@ -50,7 +50,7 @@ def assign_landing_airstrips(spark: SparkSession, source: Source, output: Folder
     warehouse = Warehouse(spark, output, source)
     db, log = warehouse.db, "landing_outcome"
     requests = warehouse.unseen(requests_of(db.service_request, "assign_landing"), log, "request_id")
-    outcomes = materialize(airstrips.serve_landing_requests(db, requests, db.get(log)))
+    outcomes = materialize(airstrips.serve_landing_requests(db, requests))
     with warehouse.update() as draft:
         draft.append(log, outcomes)
         draft.append("flight_airstrip", airstrips.new_links(outcomes, LANDING))

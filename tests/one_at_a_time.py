@@ -164,7 +164,7 @@ class Airline:
         choices = [(loads[row["airstrip_id"]], row["airstrip_id"]) for row in self._at(self.airstrip, request)]
         if not choices:
             return {"outcome": "no_airstrip"}
-        if min(choices)[1] in linked or request.get("was_duplicate"):
+        if min(choices)[1] in linked:
             return {"outcome": "duplicate"}
         linked[min(choices)[1]] = usage
         return {"outcome": "assigned", "airstrip_id": min(choices)[1]}
