@@ -7,7 +7,9 @@ an airliner (its flights and status) or to an airport (its controllers and airst
 The two kinds of desk depend on each other. An airliner's desk tells airports what its flights do, and needs to
 know whether they grant its requests. It assumes the likely answer. The airports' desks then give the real
 answers, and both run again until no assumption is contradicted. An answer depends only on earlier turns, so each
-pass settles the earliest wrong assumptions for good. Two or three passes are the rule.
+pass settles the earliest wrong assumptions for good. Requests that an assumed grant makes pointless still go to
+their airport as *trials*, so however often a refused request is repeated, one pass corrects all the assumptions.
+A later pass runs only the desks whose input has changed.
 
 ``inputs`` prepares the desks' rows with joins and windows, and ``thinning`` keeps most reports away from them.
 ``stretch`` runs the desks, labels all reports in parallel from their notes, and turns the notes into tables.
