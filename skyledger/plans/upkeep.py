@@ -14,3 +14,16 @@ def compact_table(spark: SparkSession, folder: Folder, table: str) -> None:
     """Write the many small parts that appends have left as one. Run it while no job writes to the warehouse."""
     with Warehouse(spark, folder).update() as draft:
         draft.compact(table)
+
+
+def expired_folders(spark: SparkSession, folder: Folder, keep_versions: int = 1) -> DataFrame:
+    """The table folders that none of the newest versions reads, for a retention tool to remove.
+
+    Erased rows stay on disk until it does. List them while no job writes, or a part in the making is among them.
+    """
+    newest = Warehouse(spark, folder)
+    older = range(max(newest.version - keep_versions, 0) + 1, newest.version)
+    needed = newest.folders().union(*(Warehouse(spark, folder, version=version).folders() for version in older))
+    tables = [f"{newest.root}/tables/{name}" for name in newest.files.names(f"{newest.root}/tables")]
+    parts = {f"{table}/{part}" for table in tables for part in newest.files.names(table)}
+    return spark.createDataFrame(zip(sorted(parts - needed)), "folder string")

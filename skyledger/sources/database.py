@@ -9,9 +9,13 @@ from skyledger.schema import TABLES, ddl
 
 
 class Database(Mapping[str, DataFrame]):
-    """DataFrames by table name, as ``db.flight`` or ``db["flight"]``. A table is opened on first use."""
+    """DataFrames by table name, as ``db.flight`` or ``db["flight"]``. A table is opened on first use.
 
-    def __init__(self, openers: Mapping[str, Callable[[], DataFrame]]):
+    ``paths`` names the tables that are nothing but a Parquet file or folder.
+    """
+
+    def __init__(self, openers: Mapping[str, Callable[[], DataFrame]], paths: Mapping[str, str] | None = None):
+        self.paths = paths or {}
         self._openers = {name: cache(opener) for name, opener in openers.items()}
 
     @classmethod
@@ -22,11 +26,12 @@ class Database(Mapping[str, DataFrame]):
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> "Database":
         """The tables ``<folder>/<name>.parquet``, read with their declared schemas."""
+        paths = {name: f"{folder}/{name}.parquet" for name in TABLES}
 
         def read(name: str) -> DataFrame:
-            return spark.read.schema(ddl(TABLES[name].columns)).parquet(f"{folder}/{name}.parquet")
+            return spark.read.schema(ddl(TABLES[name].columns)).parquet(paths[name])
 
-        return cls({name: partial(read, name) for name in TABLES})
+        return cls({name: partial(read, name) for name in paths}, paths)
 
     def __or__(self, other: "Database") -> "Database":
         """These tables, with those of the other database in place of their namesakes."""

@@ -3,7 +3,8 @@
 A job writes only new folders, ``tables/<name>/part=<id>``, and then one small file,
 ``versions/<n>.json``, that lists the folders of every table. Readers follow the newest such file, so
 they see all of a change or none of it, and a job that stops halfway has changed nothing. No file is
-ever overwritten or removed. A warehouse has one writer at a time.
+ever overwritten or removed. A warehouse has one writer at a time. A table that only adds rows to one of a
+plain source folder lists that folder too, instead of copying it.
 """
 
 import copy
@@ -11,7 +12,7 @@ import json
 import os
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
 from functools import partial
@@ -27,6 +28,8 @@ from skyledger.sources.files import Files
 Folder = str | os.PathLike
 Source = Folder | Database
 
+_PARTS_PER_TIER = 8
+
 
 class Snapshot:
     """The tables of a warehouse at one version, and its ``marks``: small values such as how far a feed was read."""
@@ -48,17 +51,30 @@ class Snapshot:
 
     def read(self, name: str, section: str | None = None) -> DataFrame:
         """A table that was written here, or one named section of it."""
-        return self._open(name, self._tables[name], section)
+        return self.read_sections(name, [section]) if section else self._open(name, self._tables[name])
+
+    def read_sections(self, name: str, sections: Iterable[object]) -> DataFrame:
+        """Those of these sections that a table has. Its other folders are not even listed."""
+        table = self._tables[name]
+        parts = {label: table["parts"][label] for label in map(str, sections) if label in table["parts"]}
+        return self._open(name, {"columns": table["columns"], "parts": parts})
+
+    def folders(self) -> set[str]:
+        """The folders under ``tables`` that this version reads."""
+        return {self._folder(name, part) for name, table in self._tables.items() for part in table["parts"].values()}
 
     def unseen(self, rows: DataFrame, name: str, key: str | list[str]) -> DataFrame:
         """The rows whose key a table does not hold yet, which is all of them before its first write."""
         held = self.db.get(name)
         return rows if held is None else rows.join(held, key, "left_anti").select(rows.columns)
 
-    def _open(self, name: str, table: dict, section: str | None = None) -> DataFrame:
-        parts = [table["parts"][section]] if section else table["parts"].values()
-        reader = self.spark.read.schema(ddl(table["columns"])).option("basePath", f"{self.root}/tables/{name}")
-        return reader.parquet(*(self._folder(name, part) for part in parts)).selectExpr(*table["columns"])
+    def _open(self, name: str, table: dict) -> DataFrame:
+        schema, folders = ddl(table["columns"]), [self._folder(name, part) for part in table["parts"].values()]
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/tables/{name}")
+        own = reader.parquet(*folders).selectExpr(*table["columns"])
+        return self.spark.read.schema(schema).parquet(table["inherits"]).union(own) if "inherits" in table else own
 
     def _folder(self, name: str, part: str) -> str:
         return f"{self.root}/tables/{name}/part={part}"
@@ -84,19 +100,19 @@ class Draft(Snapshot):
         self.append(name, rows, partition_by)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), section: str | None = None) -> None:
-        """Add rows to a table, which starts as a copy of the source's table of that name, if there is one.
+        """Add rows to a table, which starts with the rows of the source's table of that name, if there is one.
 
         Rows given a ``section`` take the place of that section's earlier rows. That keeps the few rows
         that still change apart from the many that are final, which are never written again.
         """
-        self._copy_from_source(name, partition_by)
+        self._start_from_source(name, partition_by)
         folder = self._add_part(name, rows, partition_by, section)
         self._write([name], lambda: rows.write.parquet(folder, partitionBy=list(partition_by)))
 
     def split(self, rows: DataFrame, condition: str, name: str, others: str, partition_by: Sequence[str] = ()) -> None:
         """Append the rows that meet a condition to one table and the rest to another, in a single pass."""
-        self._copy_from_source(name, partition_by)
-        self._copy_from_source(others, partition_by)
+        self._start_from_source(name, partition_by)
+        self._start_from_source(others, partition_by)
         staging = f"{self.root}/staging/{uuid.uuid4().hex}"
         targets = {table: self._add_part(table, rows, partition_by) for table in (name, others)}
 
@@ -109,39 +125,78 @@ class Draft(Snapshot):
 
         self._write([name, others], write)
 
+    def replace_sections(self, name: str, rows: DataFrame, section: str) -> None:
+        """Make rows the whole content of the sections that the expression ``section`` names, in a single pass."""
+        staging = f"{self.root}/staging/{uuid.uuid4().hex}"
+        routed = rows.selectExpr("*", f"string({section}) AS section").hint("rebalance", "section")
+        routed.write.parquet(staging, partitionBy=["section"])
+        self._declare(name, rows, ())
+        for folder in self._files.names(staging):
+            if folder.startswith("section="):
+                self._files.move(f"{staging}/{folder}", self._add_part(name, rows, (), folder.removeprefix("section=")))
+
     def compact(self, name: str) -> None:
-        """Write a table's appended parts again as one. Its named sections stay as they are."""
+        """Write a table's appended parts and inherited rows again as one part. Its named sections stay as they are."""
         table = self._tables[name]
-        appended = {label: table["parts"].pop(label) for label, part in [*table["parts"].items()] if label == part}
+        appended = [label for label, part in table["parts"].items() if label == part]
         if appended:
-            rows = self._open(name, table | {"parts": appended}).hint("rebalance", *table["partition_by"])
-            self.append(name, rows, table["partition_by"])
+            inherited = {"inherits": table.pop("inherits")} if "inherits" in table else {}
+            self._merge(name, appended, inherited)
+
+    def merge_small_parts(self) -> None:
+        """Merge every eight appended parts of one tier into a part of the next.
+
+        After n appends a table then has about log n parts, and each row has been written about log n times.
+        """
+        for name, table in self._tables.items():
+            tiers = defaultdict(list)
+            for label, part in table["parts"].items():
+                if label == part:
+                    tiers[table.get("tiers", {}).get(part, 0)].append(part)
+            for parts in tiers.values():
+                if len(parts) >= _PARTS_PER_TIER:
+                    self._merge(name, parts, {})
+
+    def _merge(self, name: str, parts: list[str], inherited: dict) -> None:
+        table = self._tables[name]
+        tiers = table.setdefault("tiers", {})
+        merged = {"columns": table["columns"], "parts": {part: table["parts"].pop(part) for part in parts}} | inherited
+        self.append(name, self._open(name, merged).hint("rebalance", *table["partition_by"]), table["partition_by"])
+        tiers[next(reversed(table["parts"]))] = 1 + max(tiers.pop(part, 0) for part in parts)
 
     def hide(self, name: str, *columns: str) -> None:
         """Leave working columns out of what readers see of a table."""
         for column in columns:
             del self._tables[name]["columns"][column]
 
-    def _open(self, name: str, table: dict, section: str | None = None) -> DataFrame:
+    def _open(self, name: str, table: dict) -> DataFrame:
         for write in self._writes[name]:
             write.result()
-        return super()._open(name, table, section)
-
-    def _copy_from_source(self, name: str, partition_by: Sequence[str]) -> None:
-        if name not in self and name in self.base:
+        return super()._open(name, table)
+
+    def _start_from_source(self, name: str, partition_by: Sequence[str]) -> None:
+        if name in self or name not in self.base:
+            return
+        if name in self.base.paths and not partition_by:
+            self._tables[name] = {"columns": dict(self.base[name].dtypes), "parts": {}, "inherits": self.base.paths[name]}
+        else:
             self.replace(name, self.base[name], partition_by)
 
     def _add_part(self, name: str, rows: DataFrame, partition_by: Sequence[str], section: str | None = None) -> str:
-        """Note a new part and return its folder. It may bring new columns, which are null in the other parts."""
+        """Note a new part and return its folder."""
         part = f"p{uuid.uuid4().hex}"
+        self._declare(name, rows, partition_by)["parts"][section or part] = part
+        return self._folder(name, part)
+
+    def _declare(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> dict:
+        """The listing of a table that takes these rows. They may bring new columns, which are null in other parts."""
         table = self._tables.setdefault(name, {"columns": {}, "parts": {}})
         if table.setdefault("partition_by", list(partition_by)) != list(partition_by):
             raise ValueError(f"{name} is partitioned by {table['partition_by']}, not {list(partition_by)}.")
         for column, kind in rows.dtypes:
             if table["columns"].setdefault(column, kind) != kind:
                 raise ValueError(f"{name}.{column} is {table['columns'][column]}, not {kind}.")
-        table["parts"][section or part] = part
-        return self._folder(name, part)
+        return table
 
     def _write(self, names: list[str], write: Callable[[], None]) -> None:
         running = self._start(write)
@@ -150,12 +205,15 @@ class Draft(Snapshot):
 
 
 class Warehouse(Snapshot):
-    """The newest published version of an output folder, laid over the source that it started from."""
+    """The newest (or a given) version of an output folder, laid over the source that it started from."""
 
-    def __init__(self, spark: SparkSession, root: Folder | None = None, source: Source | None = None):
+    def __init__(
+        self, spark: SparkSession, root: Folder | None = None, source: Source | None = None, version: int | None = None
+    ):
         """Without a ``source`` the last one is used. If it is the folder itself, jobs start from its own tables."""
         self.files = Files(spark, os.fspath(root) if root else new_folder(spark))
-        newest = self.files.last_match(f"{self.files.folder}/versions/*.json")
+        wanted = "*" if version is None else f"{version:012d}"
+        newest = self.files.last_match(f"{self.files.folder}/versions/{wanted}.json")
         listing = json.loads(self.files.read_text(newest)) if newest else {}
         self.version: int = listing.get("version", 0)
         named = Files(spark, os.fspath(source)).folder if isinstance(source, Folder) else None

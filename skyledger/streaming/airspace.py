@@ -15,7 +15,7 @@ from skyledger.operators.positions import IS_VALID, POSITION_KEY, with_previous_
 from skyledger.operators.requests import requests_of
 from skyledger.operators.spatial import Airspaces
 from skyledger.schema import AIRBORNE_STATUSES, READY_TO_LAND
-from skyledger.session import materialize
+from skyledger.session import TASK_ROWS, materialize, materialize_and_measure, setting
 from skyledger.sources.database import Database
 from skyledger.sources.warehouse import Draft, Folder, Source
 from skyledger.streaming.feed_job import DELIVERIES, LAST_FIX, FeedJob
@@ -23,6 +23,9 @@ from skyledger.streaming.feed_job import DELIVERIES, LAST_FIX, FeedJob
 TRAFFIC_WINDOW = 10 * MINUTE
 IS_TIMELY = "received_at <= time + INTERVAL 1 HOUR"
 
+_WINDOW_DATE = "date(window_start)"
+_OPEN_LINKS = "open_flight_employee"
+
 
 class _AirspaceJob(FeedJob):
     @cached_property
@@ -63,7 +66,8 @@ class AirspaceVisits(_AirspaceJob):
 class AirspaceTraffic(_AirspaceJob):
     """Keeps ``airspace_traffic``. Reports that come over an hour late go to ``late_position``.
 
-    ``sighting`` remembers which airliners each window has counted, so a batch only adds its new ones to the counts.
+    ``sighting`` remembers which airliners each window has seen, so that none is counted twice.
+    Both tables have a section per date, and a batch reads and replaces only the dates that it brings.
     """
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
@@ -76,23 +80,25 @@ class AirspaceTraffic(_AirspaceJob):
         airborne = airborne.withColumn("window_start", floor_time("time", TRAFFIC_WINDOW))
         tallies = f"explode(IF(status = '{READY_TO_LAND}', array(false, true), array(false))) AS as_landing"
         sightings = self.airspaces.around(airborne).selectExpr(*window, "airliner_id", tallies).distinct()
-        for counted in self.stored("sighting"):
-            recent = counted.where(F.col("window_start") >= airborne.agg(F.min("window_start")).scalar())
-            sightings = sightings.join(recent, sightings.columns, "left_anti")
-        sightings = materialize(sightings)
-        draft.append("sighting", sightings)
+        sightings, dates = materialize_and_measure(sightings, f"collect_set(string({_WINDOW_DATE}))")
+        earlier = self.stored_sections("sighting", dates)
+        for counted in earlier:
+            sightings = sightings.join(counted, sightings.columns, "left_anti")
+        draft.replace_sections("sighting", stack([sightings, *earlier]), _WINDOW_DATE)
 
-        counts = {"airliners": "NOT as_landing", "landing_airliners": "as_landing"}
-        increments = sightings.selectExpr(*window, *(f"bigint({test}) AS {name}" for name, test in counts.items()))
-        traffic = stack([increments, *self.stored("airspace_traffic")]).groupBy(window)
-        draft.replace("airspace_traffic", traffic.agg(*(F.sum(name).alias(name) for name in counts)))
+        counts = [F.expr("count_if(NOT as_landing) AS airliners"), F.expr("count_if(as_landing) AS landing_airliners")]
+        traffic = draft.read_sections("sighting", dates).groupBy(window).agg(*counts)
+        draft.replace_sections("airspace_traffic", traffic, _WINDOW_DATE)
 
     def result(self) -> DataFrame:
         return self.warehouse.read("airspace_traffic")
 
 
 class ControllerRequests(FeedJob):
-    """Serves controller requests, keeping ``flight_employee``, ``controller_load`` and ``controller_outcome``."""
+    """Serves controller requests, keeping ``flight_employee``, ``controller_load`` and ``controller_outcome``.
+
+    The links of the open flights are also kept in buckets by flight, and a batch opens only the buckets that it names.
+    """
 
     feed = "service_request"
 
@@ -101,19 +107,29 @@ class ControllerRequests(FeedJob):
         """Only these flights can be served, so no batch has to read the whole history."""
         return materialize(self.warehouse.base.flight.where(IS_OPEN))
 
-    @cached_property
-    def stored_links(self) -> DataFrame:
-        return materialize(self.warehouse.base.flight_employee.join(self.open_flights, "flight_id", "left_semi"))
+    def _bucket_sql(self, draft: Draft) -> str:
+        """A flight's bucket. The first batch files the stored links, in buckets that each suit one task."""
+        if _OPEN_LINKS in draft:
+            return draft.marks["link_bucket"]
+        stored = self.warehouse.base.flight_employee.join(self.open_flights, "flight_id", "left_semi")
+        stored, count = materialize_and_measure(stored, "count(*)")
+        bucket = f"pmod(hash(flight_id), {count // setting(self.warehouse.spark, TASK_ROWS) + 1})"
+        draft.replace_sections(_OPEN_LINKS, stored, bucket)
+        draft.marks["link_bucket"] = bucket
+        return bucket
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        links = stack([self.stored_links, *map(controllers.new_links, self.stored("controller_outcome"))])
+        requests = requests_of(self.without_redeliveries(batch, draft, "controller_outcome"), "assign_controller")
+        bucket = self._bucket_sql(draft)
+        asked = controllers.with_active_flight(requests, self.open_flights, "request_id")
+        named = asked.where("flight_id IS NOT NULL").selectExpr(f"collect_set({bucket})").first()[0]
+        links = draft.read_sections(_OPEN_LINKS, named)
         db = self.warehouse.base | Database.of(flight=self.open_flights, flight_employee=links)
         key = ["employee_id", "airport_id"]
         if "controller_load" in self.warehouse:
             loads = self.warehouse.read("controller_load")
         else:
             loads = materialize(controllers.controller_loads(self.warehouse.base).select(*key, "pending_flights"))
-        requests = requests_of(self.without_redeliveries(batch, draft, "controller_outcome"), "assign_controller")
         served = controllers.serve_requests(db, requests, ["request_id"], loads)
         outcomes = materialize(served.selectExpr("*", f"{controllers.MESSAGE} AS message"))
         raised = outcomes.where("outcome = 'assigned'").selectExpr(*key, "load_after AS pending_flights")
@@ -121,6 +137,7 @@ class ControllerRequests(FeedJob):
         draft.append("controller_outcome", outcomes)
         draft.append("flight_employee", controllers.new_links(outcomes))
         draft.replace("controller_load", stack([loads, raised]).groupBy(key).agg(highest))
+        draft.replace_sections(_OPEN_LINKS, stack([links, controllers.new_links(outcomes)]), bucket)
 
     def result(self) -> DataFrame:
         granted = self.warehouse.read("controller_outcome").where("outcome = 'assigned'")

@@ -48,6 +48,7 @@ class FeedJob(ABC):
         """Apply and publish a micro-batch, unless that has been done before."""
         if batch_id > self.warehouse.marks.get("batch_id", -1):
             with self.warehouse.update(batch_id=batch_id) as draft:
+                draft.merge_small_parts()
                 self.apply(batch, draft)
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
@@ -67,6 +68,10 @@ class FeedJob(ABC):
         """A table of this job as a list for ``stack``, which is empty before the first batch."""
         return [self.warehouse.read(name, section)] if name in self.warehouse else []
 
+    def stored_sections(self, name: str, sections: list) -> list[DataFrame]:
+        """As ``stored``, for some sections only."""
+        return [self.warehouse.read_sections(name, sections)] if name in self.warehouse else []
+
     def without_redeliveries(self, batch: DataFrame, draft: Draft, *ledgers: str) -> DataFrame:
         """Drop the rows whose id one of these tables holds. They are read only if the batch reaches back to old ids."""
         key = TABLES[self.feed].key[0]
