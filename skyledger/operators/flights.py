@@ -65,9 +65,9 @@ def flights_in_play(db: Database) -> DataFrame:
     return routed_flights(db).where(IS_OPEN).groupBy("airliner_id").agg(*map(F.expr, picks))
 
 
-def recent_flights(db: Database, period: str) -> DataFrame:
+def recent_flights(db: Database, period: str, as_of: str | None = None) -> DataFrame:
     """The flights scheduled to depart in the ``period`` up to the anchor, such as "1 month", both ends included."""
-    now: Column = anchor(db)
+    now: Column = anchor(db, as_of)
     return db.flight.where(F.col("scheduled_departure_time").between(now - F.expr(f"INTERVAL {period}"), now))
 
 

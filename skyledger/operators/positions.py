@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import literals
-from skyledger.operators.joins import Lookup, as_of_join, stack
+from skyledger.operators.joins import Lookup, as_of_join, salted_join, stack
 from skyledger.operators.ordered import SLICE, runs, slice_by_time, with_previous, with_running
 from skyledger.operators.rules import checks_of, first_broken_sql, passes_sql
-from skyledger.schema import AIRLINER_STATUSES, TABLES
+from skyledger.schema import AIRLINER_STATUSES, TABLES, TIME
 from skyledger.session import materialize
 from skyledger.sources.database import Database
 from skyledger.sources.position_table import OUT_OF_ORDER, POSITIONS, QUARANTINE, as_reported
@@ -66,13 +66,23 @@ def kept_positions(db: Database) -> DataFrame:
     return valid_positions(db) if POSITIONS in db and not has_overtaken else first_reports(valid_positions(db))
 
 
-def anchor(db: Database) -> Column:
-    """The latest time of any valid position, as a scalar subquery; null without positions."""
-    return valid_positions(db).agg(F.max("time")).scalar()
+def kept_positions_where(db: Database, condition: str) -> DataFrame:
+    """The kept positions that meet a rare condition. Only they and the reports that share their keys are shuffled."""
+    valid = valid_positions(db)
+    keys = Lookup(valid.where(condition).select(POSITION_KEY).distinct(), *POSITION_KEY)
+    return first_reports(keys.attach(valid, "report_id", "left_semi")).where(condition)
+
+
+def anchor(db: Database, as_of: str | None = None) -> Column:
+    """The latest time of any valid position, as a scalar subquery; null without positions.
+
+    A time given ``as_of`` takes its place. It costs no scan, and bounds that follow from it reach the scans.
+    """
+    return F.lit(as_of).cast(TIME) if as_of else valid_positions(db).agg(F.max("time")).scalar()
 
 
 def latest_reports(valid: DataFrame, *within: str) -> DataFrame:
-    """Each airliner's report with the latest time, then the lowest ``report_id``. It works on streams too."""
+    """Each airliner's report with the latest time, then the lowest ``report_id``, in one pass. It works on streams."""
     keys = ["airliner_id", *within]
     values = ", ".join(column for column in valid.columns if column not in keys)
     latest = F.expr(f"max_by(struct({values}), struct(time, ~report_id)) AS latest")
@@ -80,8 +90,13 @@ def latest_reports(valid: DataFrame, *within: str) -> DataFrame:
 
 
 def current_positions(db: Database, *columns: str) -> DataFrame:
-    """Each airliner's latest position, with its time, its status and these further columns."""
-    return latest_reports(valid_positions(db).select("airliner_id", "report_id", "time", "status", *columns))
+    """Each airliner's latest position, with its time, its status and these further columns.
+
+    Finding the latest times first keeps both passes in hash aggregates, where picking whole rows would sort the feed.
+    """
+    valid = valid_positions(db).select("airliner_id", "report_id", "time", "status", *columns)
+    latest = Lookup(valid.groupBy("airliner_id").agg(F.max("time").alias("time")), *POSITION_KEY)
+    return first_reports(latest.attach(valid, "report_id", "left_semi")).select(valid.columns)
 
 
 def with_previous_position(kept: DataFrame, *columns: str) -> DataFrame:
@@ -118,15 +133,21 @@ def status_runs(kept: DataFrame) -> DataFrame:
 
 
 def final_runs(db: Database, status: str) -> DataFrame:
-    """The airliners whose current status is this one, with the ``start`` of its unbroken run.
+    """The airliners whose current status is this one, with the ``start`` of its unbroken run and the anchor as ``now``.
 
-    The run is whatever follows the last position in another status, so two aggregates find it without any sort.
+    One aggregate finds the airliners that last reported it, and only their reports are shuffled. The run is
+    whatever follows the last position in another status, so it takes no sort.
     """
-    last_other = F.expr(f"max(IF(status = '{status}', NULL, time)) AS last_other")
-    interruptions = Lookup(kept_positions(db).groupBy("airliner_id").agg(last_other), "airliner_id")
+    valid, has_status = valid_positions(db).select("report_id", *POSITION_KEY, "status"), f"status = '{status}'"
+    last_times = [F.max("time").alias("last"), F.expr(f"max(IF({has_status}, time, NULL)) AS last_in_status")]
+    heard = materialize(valid.groupBy("airliner_id").agg(*last_times))
+    likely = Lookup(heard.where("last = last_in_status").select("airliner_id"), "airliner_id")
+    kept = first_reports(likely.attach(valid, "time", "left_semi"))
+    interruptions = kept.groupBy("airliner_id").agg(F.expr(f"max(IF({has_status}, NULL, time)) AS last_other"))
     return (
-        interruptions.attach(valid_positions(db).where(f"status = '{status}'"), "time", "inner")
-        .where("last_other IS NULL OR time > last_other")
+        salted_join(kept, interruptions, ["airliner_id"], "time", "inner")
         .groupBy("airliner_id")
-        .agg(F.min("time").alias("start"))
+        .agg(F.expr(f"min(IF({has_status} AND (time > last_other) IS NOT FALSE, time, NULL)) AS start"))
+        .where("start IS NOT NULL")
+        .withColumn("now", heard.agg(F.max("last")).scalar())
     )

@@ -17,6 +17,7 @@ from skyledger.operators.positions import (
     first_reports,
     invalid_reports,
     kept_positions,
+    kept_positions_where,
     known_positions,
     valid_positions,
     with_freshness,
@@ -27,6 +28,7 @@ from skyledger.operators.status_rules import (
     APPROACH_COLUMNS,
     CAN_CLOSE,
     HEIGHT,
+    IS_SPEEDING_OFF,
     LANDING_COLUMNS,
     LANDS,
     MAY_CAUSE_EVENT,
@@ -39,7 +41,7 @@ from skyledger.operators.status_rules import (
     stored_flights_lookup,
 )
 from skyledger.schema import ACTUAL_TIMES, IN_FLIGHT, TIME, WAITING
-from skyledger.session import materialize
+from skyledger.session import materialize, side_by_side
 from skyledger.sources.database import Database
 from skyledger.sources.flight_table import store_flights
 from skyledger.sources.position_table import (
@@ -58,20 +60,24 @@ _MOTION = (*POSITION_KEY, "latitude", "longitude", "altitude", "velocity", "stat
 _STAMPS = "replay_stamp"
 
 
-def _with_stored_flights(db: Database, *columns: str) -> DataFrame:
-    return stored_flights_lookup(db, *columns).attach(kept_positions(db), "time")
+def _with_stored_flights(db: Database, condition: str, *columns: str) -> DataFrame:
+    """The kept positions that meet a rare condition, with these columns of their airliner's flights in play."""
+    with side_by_side(db.flight.sparkSession) as start:
+        flights, positions = start(stored_flights_lookup, db, *columns), start(kept_positions_where, db, condition)
+    return flights.result().attach(positions.result(), "time")
 
 
 def mark_approach(spark: SparkSession, source: Source) -> DataFrame:
     """Every position with its distance to the destination; within 20 km its status becomes ``ready_to_land``."""
-    marked = apply_approach_rule(_with_stored_flights(open_database(spark, source), *APPROACH_COLUMNS))
+    db = open_database(spark, source)
+    marked = apply_approach_rule(stored_flights_lookup(db, *APPROACH_COLUMNS).attach(kept_positions(db), "time"))
     changed = "status != reported_status AS changed"
     return marked.selectExpr(*POSITION_KEY, "approach_flight_id AS flight_id", "distance_km", "status", changed)
 
 
 def detect_takeoffs(spark: SparkSession, source: Source) -> DataFrame:
     """The positions, still reported as ready for takeoff, that are fast enough and 100 m above the origin."""
-    takeoffs = _with_stored_flights(open_database(spark, source), *TAKEOFF_COLUMNS).where(TAKES_OFF)
+    takeoffs = _with_stored_flights(open_database(spark, source), IS_SPEEDING_OFF, *TAKEOFF_COLUMNS).where(TAKES_OFF)
     return takeoffs.selectExpr(
         *POSITION_KEY,
         "takeoff_flight_id AS flight_id",
@@ -83,7 +89,7 @@ def detect_takeoffs(spark: SparkSession, source: Source) -> DataFrame:
 
 def detect_landings(spark: SparkSession, source: Source) -> DataFrame:
     """The positions, still reported as ready to land, that have come to a stop, and whether their flight can close."""
-    landings = _with_stored_flights(open_database(spark, source), *LANDING_COLUMNS).where(LANDS)
+    landings = _with_stored_flights(open_database(spark, source), LANDS, *LANDING_COLUMNS)
     return landings.selectExpr(
         *POSITION_KEY,
         "landing_flight_id AS flight_id",
@@ -98,7 +104,7 @@ def release_airstrips(spark: SparkSession, source: Source, output: Folder | None
     warehouse = Warehouse(spark, output, source)
     db = warehouse.db
     movements = materialize(
-        _with_stored_flights(db, *TAKEOFF_COLUMNS, *LANDING_COLUMNS)
+        _with_stored_flights(db, f"({IS_SPEEDING_OFF}) OR ({LANDS})", *TAKEOFF_COLUMNS, *LANDING_COLUMNS)
         .where(f"({TAKES_OFF}) OR ({LANDS})")
         .groupBy(F.expr(f"IF({LANDS}, landing_airstrip_id, takeoff_airstrip_id) AS airstrip_id"))
         .agg(F.expr(f"count_if({TAKES_OFF}) AS takeoffs"), F.expr(f"count_if({LANDS}) AS landings"))

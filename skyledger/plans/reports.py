@@ -1,4 +1,7 @@
-"""The management reports: busiest controllers, approaches, quiet airstrips, overdue checks and ticket sales."""
+"""The management reports: busiest controllers, approaches, quiet airstrips, overdue checks and ticket sales.
+
+A report over a period ends it at the anchor, or at ``as_of``, such as "2025-03-31 18:00:00". That reads no positions.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +23,7 @@ from skyledger.operators.flights import (
 from skyledger.operators.inspections import OVERDUE_HOURS
 from skyledger.operators.joins import salted_join
 from skyledger.operators.ordered import top_k
-from skyledger.operators.positions import anchor, current_positions, final_runs
+from skyledger.operators.positions import current_positions, final_runs
 from skyledger.operators.status_rules import APPROACH_KM
 from skyledger.schema import CONTROLLER, IN_FLIGHT, WAITING
 from skyledger.session import materialize
@@ -30,10 +33,12 @@ from skyledger.sources.warehouse import Source, open_database
 ON_TIME_MINUTES = 15
 
 
-def busiest_controllers(spark: SparkSession, source: Source, k: int = 5, period: str = "1 month") -> DataFrame:
+def busiest_controllers(
+    spark: SparkSession, source: Source, k: int = 5, period: str = "1 month", as_of: str | None = None
+) -> DataFrame:
     """The controllers with the most flights scheduled to depart in the last month, ties to the lowest id."""
     db = open_database(spark, source)
-    links = db.flight_employee.join(recent_flights(db, period), "flight_id", "left_semi")
+    links = db.flight_employee.join(recent_flights(db, period, as_of), "flight_id", "left_semi")
     counts = links.groupBy("employee_id").agg(F.count("*").alias("flight_num"))
     leaders = top_k(counts.join(staff(db, CONTROLLER), "employee_id"), [F.desc("flight_num"), "employee_id"], k)
     return leaders.select("place", "employee_id", "lastname", "firstname", "patronymic", "flight_num")
@@ -51,26 +56,31 @@ def approaching_airliners(spark: SparkSession, source: Source, km: float = APPRO
     )
 
 
-def least_used_airstrips(spark: SparkSession, source: Source, period: str = "7 days") -> DataFrame:
+def least_used_airstrips(
+    spark: SparkSession, source: Source, period: str = "7 days", as_of: str | None = None
+) -> DataFrame:
     """Of all airstrips that were used in the last week, those tied for the fewest flights."""
     db = open_database(spark, source)
-    used = materialize(flight_counts(db, recent_flights(db, period)).where("flight_num > 0"))
+    used = materialize(flight_counts(db, recent_flights(db, period, as_of)).where("flight_num > 0"))
     fewest = used.agg(F.min("flight_num")).scalar()
     return used.where(F.col("flight_num") == fewest).orderBy("airport_id", "airstrip_id")
 
 
-def least_used_airstrips_per_airport(spark: SparkSession, source: Source, period: str = "7 days") -> DataFrame:
+def least_used_airstrips_per_airport(
+    spark: SparkSession, source: Source, period: str = "7 days", as_of: str | None = None
+) -> DataFrame:
     """Each airport's airstrips with the fewest flights in the last week, idle ones included, and its total."""
     db = open_database(spark, source)
     airport = Window.partitionBy("airport_id")
     totals = {"airport_flight_num": F.sum("flight_num").over(airport), "fewest": F.min("flight_num").over(airport)}
-    return flight_counts(db, recent_flights(db, period)).withColumns(totals).where("flight_num = fewest").drop("fewest")
+    counts = flight_counts(db, recent_flights(db, period, as_of))
+    return counts.withColumns(totals).where("flight_num = fewest").drop("fewest")
 
 
 def overdue_inspections(spark: SparkSession, source: Source, hours: int = OVERDUE_HOURS) -> DataFrame:
     """The airliners whose present wait for a mechanic began over 12 hours ago, with the flight that led to it."""
     db = open_database(spark, source)
-    overdue = final_runs(db, WAITING).where(F.expr(f"start + INTERVAL {hours} HOURS") < anchor(db))
+    overdue = final_runs(db, WAITING).where(f"start + INTERVAL {hours} HOURS < now")
     arrival = "IF(actual_arrival_time <= start, struct(actual_arrival_time, flight_id), NULL)"
     return (
         salted_join(db.flight, overdue, ["airliner_id"], "flight_id", "right")
@@ -80,10 +90,12 @@ def overdue_inspections(spark: SparkSession, source: Source, hours: int = OVERDU
     )
 
 
-def top_selling_flights(spark: SparkSession, source: Source, k: int = 10, period: str | None = "1 month") -> DataFrame:
+def top_selling_flights(
+    spark: SparkSession, source: Source, k: int = 10, period: str | None = "1 month", as_of: str | None = None
+) -> DataFrame:
     """The flights of the last month that sold the most tickets, with both airports. No period means all flights."""
     db = open_database(spark, source)
-    flights = recent_flights(db, period) if period else db.flight
+    flights = recent_flights(db, period, as_of) if period else db.flight
     sales = ticket_counts(db.flight_ticket).join(flights, "flight_id", "left_semi")
     leaders = materialize(top_k(sales.select("flight_id", "sold"), [F.desc("sold"), "flight_id"], k))
     their_links = Database.of(flight_airstrip=db.flight_airstrip.join(leaders, "flight_id", "left_semi"))
