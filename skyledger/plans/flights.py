@@ -57,7 +57,8 @@ def flight_crew(spark: SparkSession, source: Source) -> DataFrame:
         f"collect_set(IF(title = '{CONTROLLER}', airport_id, NULL)) AS towers",
         f"count_if((title IN ('{PILOT}', '{CONTROLLER}')) IS NOT TRUE) AS others",
     ]
-    crews = db.flight_employee.join(db.employee, "employee_id", "left").groupBy("flight_id").agg(*map(F.expr, lists))
+    members = db.flight_employee.distinct().join(db.employee, "employee_id", "left")
+    crews = members.groupBy("flight_id").agg(*map(F.expr, lists))
     is_full = f"""array_size(pilots) >= {PILOTS_PER_FLIGHT}
         AND array_contains(towers, origin_id) AND array_contains(towers, destination_id)"""
     return (

@@ -5,5 +5,6 @@ SELECT flight_id,
     count(*) FILTER (title = 'pilot') >= 2
         AND count(*) FILTER (title = 'flight_controller' AND airport_id = origin_id) > 0
         AND count(*) FILTER (title = 'flight_controller' AND airport_id = destination_id) > 0 AS fully_crewed
-FROM routed LEFT JOIN flight_employee USING (flight_id) LEFT JOIN employee USING (employee_id)
+FROM routed LEFT JOIN (SELECT DISTINCT * FROM flight_employee) USING (flight_id)
+LEFT JOIN employee USING (employee_id)
 GROUP BY flight_id
