@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import numbers, offsets_of, portions, spread, to_batch
 from skyledger.llm.frames import arrow_schema, stored
-from skyledger.llm.pruned_graph import GraphShape, build_graph, on_equator, on_sphere, search_graph
+from skyledger.llm.pruned_graph import GraphShape, build_graph, search_graph, single_precision
 from skyledger.operators.joins import Lookup
 from skyledger.session import materialize, materialize_and_measure
 
@@ -47,7 +47,7 @@ def build_index(
             "node": np.arange(len(distinct)),
             "vec_ids": pa.ListArray.from_arrays(offsets_of(np.bincount(nodes)), ids),
             "embedding": _lists(distinct),
-            "edges": _lists(build_graph(on_sphere(distinct), shape)),
+            "edges": _lists(build_graph(single_precision(distinct), shape)),
         }
         return pa.table(to_batch(columns, schema))
 
@@ -106,7 +106,7 @@ def _search_shard(nodes: pa.Table, block: pa.Table, k: int, beam: int) -> list[d
     embeddings, queries, query_ids = _matrix(nodes["embedding"]), _matrix(block["embedding"]), numbers(block["vec_id"])
     members = nodes["vec_ids"].combine_chunks()
     ids, copies = numbers(members.flatten()), numbers(members.value_lengths())
-    beams = search_graph(on_sphere(embeddings), _matrix(nodes["edges"]), on_equator(queries), beam)
+    beams = search_graph(single_precision(embeddings), _matrix(nodes["edges"]), single_precision(queries), beam)
     found = []
     for part in portions(np.full(len(queries), beam * queries.shape[1]), _NUMBERS_AT_ONCE):
         query, place = np.nonzero(beams[part] < len(embeddings))

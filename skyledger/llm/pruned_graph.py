@@ -1,6 +1,7 @@
 """The search graph of one shard, after Subramanya et al., "DiskANN" (NeurIPS 2019), built and searched in batches.
 
-Points lie on the unit sphere, where ``1 - a . b`` is half the squared distance. ``edges`` has a row of out-neighbours
+Nearness is the inner product, so edges lead to the long vectors that most answers hold. Pruning needs a true
+distance, and takes that between directions. For unit vectors the two agree. ``edges`` has a row of out-neighbours
 per point, padded with the number of points.
 """
 
@@ -20,17 +21,10 @@ class GraphShape(NamedTuple):
     alpha: float = 1.2
 
 
-def on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Add a coordinate that evens out the lengths. For a query with 0 there, nearest means largest inner product."""
-    scaled = vectors / np.abs(vectors).max()
-    squares = np.square(scaled).sum(axis=1)
-    return (np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())).astype(np.float32)
-
-
-def on_equator(queries: np.ndarray) -> np.ndarray:
-    """Queries as unit vectors with 0 in the added coordinate."""
-    scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-    return np.pad(scaled / np.linalg.norm(scaled, axis=1, keepdims=True), [(0, 0), (0, 1)]).astype(np.float32)
+def single_precision(vectors: np.ndarray) -> np.ndarray:
+    """Vectors scaled to a typical size of 1, and held so near to it that no product overflows or vanishes."""
+    sizes = np.abs(vectors).max(axis=1, keepdims=True)
+    return (vectors / sizes * np.clip(sizes / np.median(sizes), 1e-9, 1e9)).astype(np.float32)
 
 
 def build_graph(points: np.ndarray, shape: GraphShape) -> np.ndarray:
@@ -55,13 +49,17 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
     """Keep each node's nearest candidate, drop those that lie ``alpha`` times nearer to it than to the node, repeat."""
     size, rows = len(points), np.arange(len(nodes))
     vectors = points.take(candidates, axis=0, mode="clip")
-    distances = np.where((candidates < size) & (candidates != nodes[:, None]), _distances(vectors, points[nodes]), np.inf)
+    is_open = (candidates < size) & (candidates != nodes[:, None])
+    nearness = np.where(is_open, _products(vectors, points[nodes]), -np.inf)
+    # Between directions, one less the inner product is half the squared distance.
+    directions = _directions(vectors)
+    from_node = 1 - _products(directions, _directions(points[nodes]))
     kept = np.full((len(nodes), shape.degree), size, np.int32)
     for column in kept.T:
-        nearest = distances.argmin(axis=1)
-        column[:] = np.where(distances[rows, nearest] < np.inf, candidates[rows, nearest], size)
-        covered = shape.alpha**2 * _distances(vectors, vectors[rows, nearest]) <= distances
-        distances[covered | (candidates == column[:, None])] = np.inf
+        nearest = nearness.argmax(axis=1)
+        column[:] = np.where(nearness[rows, nearest] > -np.inf, candidates[rows, nearest], size)
+        covered = shape.alpha**2 * (1 - _products(directions, directions[rows, nearest])) <= from_node
+        nearness[covered | (candidates == column[:, None])] = -np.inf
     return kept
 
 
@@ -86,21 +84,21 @@ def _beam_search(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Start each beam from the first points, and expand its nearest entries until it holds none that is new.
 
-    Returns the beams and the trails of expanded points. An entry packs distance, point and an expanded bit into one
+    Returns the beams and the trails of expanded points. An entry packs nearness, point and an expanded bit into one
     integer, so that a plain sort keeps the beam in order.
     """
     size, active = len(points), np.arange(len(queries))
     seen = np.zeros((len(queries), size + 1), bool)
     seen[:, size] = True
-    blank = np.int64(2**62 | size << 1 | 1)
+    blank = np.int64(0x7FFFFFFF << 32 | size << 1 | 1)
     beams, trail = np.full((len(queries), width), blank), []
     met = np.tile(np.arange(min(width, present)), (len(queries), 1))
     while len(active):
         met.sort(axis=1)
         is_new = ~seen[active[:, None], met] & (np.diff(met, prepend=-1) > 0)
         seen[active[:, None], met] = True
-        distances = _distances(points.take(met, axis=0, mode="clip"), queries[active])
-        entries = np.where(is_new, distances.view(np.int32).astype(np.int64) << 32 | met << 1, blank)
+        nearness = _products(points.take(met, axis=0, mode="clip"), queries[active])
+        entries = np.where(is_new, _ordinals(-nearness) << 32 | met << 1, blank)
         beams[active] = np.sort(np.hstack([beams[active], entries]))[:, :width]
 
         active = active[(beams[active] & 1 == 0).any(axis=1)]
@@ -113,9 +111,19 @@ def _beam_search(
     return (beams & 0xFFFFFFFF) >> 1, np.hstack(trail)
 
 
-def _distances(vectors: np.ndarray, origins: np.ndarray) -> np.ndarray:
-    """From each origin to its own row of vectors."""
-    return np.maximum(1 - (vectors @ origins[:, :, None])[:, :, 0], 0)
+def _products(vectors: np.ndarray, origins: np.ndarray) -> np.ndarray:
+    """Of each origin with its own row of vectors."""
+    return (vectors @ origins[:, :, None])[:, :, 0]
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.sqrt(np.einsum("...d,...d", vectors, vectors))[..., None]
+
+
+def _ordinals(values: np.ndarray) -> np.ndarray:
+    """Integers of 32 bits that sort as these single-precision numbers do."""
+    bits = values.view(np.int32)
+    return (bits ^ (bits >> 31 & 0x7FFFFFFF)).astype(np.int64)
 
 
 def _batches(count: int, points: np.ndarray) -> list[slice]:
