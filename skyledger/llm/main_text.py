@@ -93,7 +93,8 @@ class ArticleReader:
             return False
         tags = {_words(inner)[0] for inner in part.parts()}
         is_title = in_article and names == {"header"} and not tags.isdisjoint(["h1", "h2"])
-        is_frame = not tags.isdisjoint(["h1", "main"]) and "p" in tags and 2 * _prose(part) > self._all_prose
+        holds_most = {"h1", "p"} <= tags and 2 * _prose(part) > self._all_prose
+        is_frame = holds_most or "main" in tags or {"article", "h1"} <= tags
         return not (is_title or is_frame)
 
 
