@@ -8,7 +8,6 @@ A source's documents are laid end to end in a seeded order and cut into blocks,
 blocks up to its quota. A source that runs out starts its next *epoch*. Blocks are counted, never listed.
 """
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -130,7 +129,7 @@ def _apportion(targets: DataFrame, block_words: int, shard_blocks: int) -> DataF
         return f"least(greatest(floor(target / {words!r}D * ({house}) + 0.5), 0) + {more}, ceil(most / {block_words}))"
 
     contested = (
-        count_out(parties, "shard", "0", str(math.ceil(total / shard_blocks) - 1))
+        count_out(parties, "shard", "0", str(max(total - 1, 0) // shard_blocks))
         .selectExpr("*", f"least((shard + 1L) * {shard_blocks}, {total}) AS house")
         .selectExpr("*", f"{seats_in(f'house - {count}', 0)} AS safe", f"{seats_in(f'house + {count}', 1)} AS best")
         .selectExpr("*", "explode(sequence(safe, best)) AS seat")
