@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import numbers, whole_groups
 from skyledger.llm.frames import map_batches
-from skyledger.operators.joins import Lookup, salted_join
+from skyledger.operators.graphs import connected_components
+from skyledger.operators.joins import Lookup
 from skyledger.session import materialize, materialize_and_measure
 
 # Takes rows and the number of each one's tile; returns a test of which pairs of those rows are linked.
@@ -20,31 +21,6 @@ _TILE = ["group", "pivot_block", "target_block"]
 _WEIGHT_AT_ONCE = 8
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Close links (``doc_id``, a lower ``component``): each linked document's lowest reachable id, unless its own.
-
-    In a pass a document's lowest link skips ahead to that neighbour's lowest, and its other links are handed to
-    that neighbour. Chains halve, so passes grow with the logarithm of their length, and links never multiply.
-    """
-    edges, moving = materialize_and_measure(links.distinct(), "count(*)")
-    while moving:
-        lowest = edges.groupBy("doc_id").agg(F.min("component").alias("lowest"))
-        onward = lowest.selectExpr("doc_id AS component", "lowest AS onward")
-        moved = (
-            salted_join(edges.join(lowest, "doc_id"), onward, ["component"], "doc_id")
-            .selectExpr(
-                "IF(component = lowest, doc_id, lowest) AS one",
-                "coalesce(onward, component) AS other",
-                "component != lowest OR onward IS NOT NULL AS moved",
-            )
-            .where("one != other")
-            .groupBy(F.greatest("one", "other").alias("doc_id"), F.least("one", "other").alias("component"))
-            .agg(F.bool_or("moved").alias("moved"))
-        )
-        edges, moving = materialize_and_measure(moved, "count_if(moved)")
-    return edges.select("doc_id", "component")
-
-
 def connect_groups(members: DataFrame, payloads: DataFrame, linker: Linker, block_weight: int) -> DataFrame:
     """The components of all links that ``linker`` finds between members (``group``, ``doc_id``, ``weight``) of a group.
 
@@ -60,13 +36,13 @@ def connect_groups(members: DataFrame, payloads: DataFrame, linker: Linker, bloc
     diagonal = large.attach(members, "doc_id").selectExpr(
         "*", "doc_id AS component", *(f"{block} AS {name}" for name in ("block", "pivot_block", "target_block"))
     )
-    components = connected_components(_spanning_links(diagonal, payloads, linker, block_weight))
+    components = connected_components(_spanning_links(diagonal, payloads, linker, block_weight), "doc_id")
     if large.is_empty:
         return components
     labelled = large.attach(members, "doc_id", "left_semi").join(components, "doc_id", "left")
     tiles = _outsider_tiles(labelled.withColumn("component", F.coalesce("component", "doc_id")), block_weight)
     links, found = materialize_and_measure(_spanning_links(tiles, payloads, linker, block_weight), "count(*)")
-    return connected_components(components.union(links)) if found else components
+    return connected_components(components.union(links), "doc_id") if found else components
 
 
 def _outsider_tiles(labelled: DataFrame, block_weight: int) -> DataFrame:
