@@ -38,7 +38,7 @@ class ArticleReader:
         self._weigh(wrapper, in_article=False)
 
     def read(self, page: Token) -> str:
-        """The article's blocks, led by the page's own headline if that stands outside it. The wrapper covers the page."""
+        """The article of a page that the wrapper covers, led by its headline if that stands outside it."""
         paths = list(self._paths(self.wrapper, page, ()))
         best = max(paths, key=lambda path: self._merits.get(id(path[-1][0]), -1))
         holders = [depth for depth, (part, _) in enumerate(best) if _words(part)[0] == "article"]

@@ -142,8 +142,9 @@ def _retained(rule: Resemblance, sizes: np.ndarray, sketches: np.ndarray) -> Cal
     threshold = rule.collisions
 
     def test(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-        comparable = 100 * np.minimum(sizes[ones], sizes[others]) >= rule.percent * np.maximum(sizes[ones], sizes[others])
-        return comparable & (np.count_nonzero(sketches[ones] == sketches[others], axis=1) >= threshold)
+        smaller, larger = np.minimum(sizes[ones], sizes[others]), np.maximum(sizes[ones], sizes[others])
+        collisions = np.count_nonzero(sketches[ones] == sketches[others], axis=1)
+        return (collisions >= threshold) & (100 * smaller >= rule.percent * larger)
 
     return test
 

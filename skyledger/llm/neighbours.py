@@ -102,7 +102,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _search_shard(nodes: pa.Table, block: pa.Table, k: int, beam: int) -> list[dict]:
-    """Score the beams exactly, and keep each query's best ``k``. Only a node's ``k + 1`` lowest ids can be among them."""
+    """Each query's best ``k`` of its beam, by exact score. Only a node's ``k + 1`` lowest ids can be among them."""
     embeddings, queries, query_ids = _matrix(nodes["embedding"]), _matrix(block["embedding"]), numbers(block["vec_id"])
     members = nodes["vec_ids"].combine_chunks()
     ids, copies = numbers(members.flatten()), numbers(members.value_lengths())

@@ -76,8 +76,8 @@ def document_scores(spark: SparkSession, folder: str, vocabulary_file: str | Non
     documents, held_out = _table(spark, folder, "documents"), _fold(10) == 0
     counts = scoring.count_tokens(documents.where(~held_out))
     scores = scoring.score_documents(documents, scoring.adapt(vocabulary, counts), counts)
-    train_tokens = F.lit(counts.tokens).cast("long").alias("train_tokens")
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = scores.withColumns({"held_out": held_out, "train_tokens": F.lit(counts.tokens).cast("long")})
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -108,8 +108,8 @@ def quarantine_log(spans: DataFrame) -> DataFrame:
 def catalogue(spans: DataFrame) -> DataFrame:
     """List the responses and revisits that ``read_archives`` recovered, with each revisit resolved.
 
-    Returns ``page_id``, ``payload_bytes`` and ``payload_digest`` (for a revisit those of its response), ``record_type``,
-    ``refers_to`` (that response's page id) and ``url``. A revisit whose response is lost has nulls for these three.
+    Returns ``page_id``, ``payload_bytes`` and ``payload_digest`` (for a revisit those of its response),
+    ``record_type``, ``refers_to`` (that response's page id) and ``url``. What a lost response would give is null.
     """
     captures = materialize(
         spans.where("record_type IN ('response', 'revisit')").selectExpr(

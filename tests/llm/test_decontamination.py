@@ -55,7 +55,7 @@ def index(spark, rows, tmp_path_factory) -> PositionalIndex:
 @pytest.mark.parametrize("slop", [0, 2])
 def test_search_finds_every_phrase_and_proximity_match(spark, rows, index, slop):
     phrases = ["a", "a a", "b c é", "7 É a b", "a b a b a", "a unseen"]
-    found = index.search(spark.createDataFrame([(phrase,) for phrase in [*phrases, "a a", "", None]], "phrase string"), slop)
+    found = index.search(spark.createDataFrame(zip([*phrases, "a a", "", None]), "phrase string"), slop)
     expected = [
         (doc_id, phrase, *span)
         for doc_id, text in rows
@@ -76,7 +76,8 @@ def test_hits_equal_those_of_a_scan(spark, as_if_large, rows, index, slop):
 
 
 def test_a_window_never_runs_from_one_document_into_the_next(spark):
-    index = PositionalIndex.build(texts(spark, [(1, "x one two"), (2, "three y one two three, one two three")]).coalesce(1))
+    neighbours = texts(spark, [(1, "x one two"), (2, "three y one two three, one two three")])
+    index = PositionalIndex.build(neighbours.coalesce(1))
     found = find_contamination(index, spark.createDataFrame([(5, "One two three.")], "item_id long, text string"))
     assert_same_rows(found.select("doc_id", "spans"), [(1, []), (2, [{"first": 2, "last": 7}])])
 

@@ -24,7 +24,8 @@ LAYOUTS = {
         <div class="ad">{filler}</div><script>document.write("<p>no</p>")</script></article>
         <section class="comments">{comments}</section></main><aside><p>{filler}</p></aside></div>
         <form><label>Name</label><button>Send</button></form><footer>{filler}</footer>""",
-    "nameless.example": """<div><div>{menu}</div><div><h1>{title}</h1><div>{body}<div>Thanks for reading.</div></div></div>
+    "nameless.example": """<div><div>{menu}</div>
+        <div><h1>{title}</h1><div>{body}<div>Thanks for reading.</div></div></div>
         <div>{comments}</div><div>All rights are reserved by the makers of this site.</div></div>""",
     "tables.example": """<table><tr><td class=x1>{menu}<td class=y2><h1>{title}</h1>{body}
         <tr><td class=z3>Imprint and terms</table>""",
@@ -41,7 +42,9 @@ def site_page(chance: random.Random, layout: str) -> tuple[str, str]:
         title=title,
         body="".join(f"<{tag}>{block}</{tag}>" for tag, block in zip(tags, blocks)),
         menu="<ul>" + "".join(f"<li><a href='/x'>{sentence(1, 3)}</a>" for _ in range(chance.randint(3, 9))) + "</ul>",
-        comments="".join(f"<div><b>{sentence(1, 1)}</b><p>{sentence(5, 50)}</p></div>" for _ in range(chance.randrange(9))),
+        comments="".join(
+            f"<div><b>{sentence(1, 1)}</b><p>{sentence(5, 50)}</p></div>" for _ in range(chance.randrange(9))
+        ),
         filler=sentence(5, 15),
     )
     return html, "\n".join([title, *blocks])
@@ -59,7 +62,7 @@ def stream(token: Token) -> str:
 def site_pages() -> list[tuple]:
     chance = random.Random(1)
     hosts = chance.choices(list(LAYOUTS), [4, 1, 1], k=90)
-    return [(number, f"https://{host}/{number}", *site_page(chance, LAYOUTS[host])) for number, host in enumerate(hosts)]
+    return [(n, f"https://{host}/{n}", *site_page(chance, LAYOUTS[host])) for n, host in enumerate(hosts)]
 
 
 def test_articles_come_out_whole_and_alone(spark, as_if_large, site_pages):

@@ -11,7 +11,10 @@ from tests.comparing import assert_same_rows, rows_of
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.benchmark_overlap, statements.BENCHMARK_OVERLAP), (queries.deduplicated_lines, statements.DEDUPLICATED_LINES)],
+    [
+        (queries.benchmark_overlap, statements.BENCHMARK_OVERLAP),
+        (queries.deduplicated_lines, statements.DEDUPLICATED_LINES),
+    ],
     ids=["benchmark_overlap", "deduplicated_lines"],
 )
 def test_a_query_returns_what_its_statement_says(spark, sample, query, statement):
@@ -32,7 +35,8 @@ def test_every_source_comes_within_a_block_of_its_target(spark, sample):
 
 
 def test_held_out_languages_are_recognised(spark, sample):
-    judged = queries.document_languages(spark, str(sample)).join(spark.read.parquet(f"{sample}/documents.parquet"), "doc_id")
+    documents = spark.read.parquet(f"{sample}/documents.parquet")
+    judged = queries.document_languages(spark, str(sample)).join(documents, "doc_id")
     right, rejected = judged.where("held_out").selectExpr("avg(int(lang = lang_pred))", "avg(int(rejected))").first()
     assert right > 0.97 and rejected < 0.03
 

@@ -40,7 +40,7 @@ def test_the_vocabulary_is_a_distribution_that_can_spell_anything(vocabulary, ch
 
 
 def test_expected_counts_weigh_every_segmentation(vocabulary, chances):
-    words, expected = {"there": 3, "añо": 1, "a": 2}, Counter()
+    words, expected = {"there": 3, "año": 1, "a": 2}, Counter()
     for word, times in words.items():
         for pieces in segmentations(f" {word}".encode(), chances):
             for piece in pieces:
@@ -73,8 +73,8 @@ def test_scores_equal_those_by_hand(spark, as_if_large, vocabulary, chances, com
         tokens = Counter([*words_of(text), None])
         known = sum(times for token, times in tokens.items() if token in counts)
         base = sum(times * math.log10((counts[token] + 0.1) / total) for token, times in tokens.items())
-        score = sum(times * math.log10(marginal(token, chances) if token else chances[END]) for token, times in tokens.items())
-        expected.append((doc_id, tokens.total(), known, base, score))
+        score = sum(times * math.log10(marginal(token, chances)) for token, times in tokens.items() if token)
+        expected.append((doc_id, tokens.total(), known, base, score + math.log10(chances[END])))
     assert_same_rows(scores, expected)
 
 
@@ -85,7 +85,8 @@ def test_adapting_makes_held_out_text_likelier_than_foreign_text(spark, vocabula
     held_out = texts(spark, [(1, native), (2, native[::-1])])
     adapted = adapt(vocabulary, counts)
     before, after = (
-        dict(score_documents(held_out, model, counts).select("doc_id", "score").collect()) for model in (vocabulary, adapted)
+        dict(score_documents(held_out, model, counts).select("doc_id", "score").collect())
+        for model in (vocabulary, adapted)
     )
     assert np.exp(adapted.log_probabilities).sum() == pytest.approx(1)
     assert after[1] > before[1] and after[1] > after[2]

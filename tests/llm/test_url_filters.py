@@ -14,7 +14,7 @@ ENTRIES = "pattern string, action string, category string, listed_at timestamp_n
 COVERED_BY = {
     "http://site.example": ["site.example"],
     "HTTPS://user:made-up@WWW.Site.Example.:8080/#top": ["www.site.example", "site.example"],
-    "http://site.example/a//b/?q=1#part": ["site.example/a/b?q=1", "site.example/a/b", "site.example/a", "site.example"],
+    "//site.example/a//b/?q=1#part": ["site.example/a/b?q=1", "site.example/a/b", "site.example/a", "site.example"],
     "site.example/a/b/c?q=1": ["site.example/a/b", "site.example/a", "site.example"],
     "http://site.example/ab": ["site.example"],
     "http://www.site.example/a": ["www.site.example", "site.example"],
@@ -63,7 +63,10 @@ def test_entries_become_disjoint_intervals(spark):
         (None, "block", None, hour(1), None),
         ("", "block", None, hour(1), None),
     ]
-    expected = [("site.example", hour(1), hour(3), "block", "spam"), ("site.example", hour(5), hour(7), "block", "malware")]
+    expected = [
+        ("site.example", hour(1), hour(3), "block", "spam"),
+        ("site.example", hour(5), hour(7), "block", "malware"),
+    ]
     assert_same_rows(validity_intervals(spark.createDataFrame(entries, ENTRIES)), expected)
 
 

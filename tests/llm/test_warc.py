@@ -1,6 +1,8 @@
 """Web archives: exact round trips, and salvage from files that the tests damage on purpose."""
 
+import base64
 import gzip
+import hashlib
 import random
 from datetime import datetime
 from itertools import accumulate, pairwise
@@ -16,11 +18,12 @@ from tests.llm.corpus import with_clashes
 
 PAGES = "page_id long, url string, html string"
 CAPTURED = datetime(2024, 5, 6, 7, 8, 9)
+DATE_LINE = "WARC-Date: 2024-05-06T07:08:09Z"
 
 
 def record(number: int, block: bytes) -> bytes:
     head = (
-        f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID:\r\n <urn:x:{number}>\r\nWARC-Date: 2024-05-06T07:08:09Z\r\n"
+        f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID:\r\n <urn:x:{number}>\r\n{DATE_LINE}\r\n"
         f"WARC-Block-Digest: sha1:{base32_digest(block)}\r\ncontent-length: {len(block)}\r\n\r\n"
     )
     return head.encode() + block + b"\r\n\r\n"
@@ -41,15 +44,15 @@ def test_round_trip_with_revisits(spark, as_if_large, tmp_path):
 
     spans = read_archives(spark, f"{tmp_path}/out")
     originals = {**dict.fromkeys(range(10, 19), 19), 1: 2}
-    expected = [
-        (page_id, len(payload), base32_digest(payload), "revisit" if page_id in originals else "response", originals.get(page_id))
-        for page_id, _, html in rows
-        for payload in [(html or "").encode()]
-    ]
+    expected = []
+    for page_id, _, html in rows:
+        payload, kind = (html or "").encode(), "revisit" if page_id in originals else "response"
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.append((page_id, len(payload), digest, kind, originals.get(page_id)))
     assert_same_rows(catalogue(spans).drop("url"), expected)
     assert quarantine_log(spans).isEmpty()
     unzipped = [gzip.decompress(path.read_bytes()) for path in (tmp_path / "out").glob("*.warc.gz")]
-    assert len(unzipped) > 3 and sum(content.count(b"WARC-Date: 2024-05-06T07:08:09Z") for content in unzipped) == len(rows)
+    assert len(unzipped) > 3 and sum(content.count(DATE_LINE.encode()) for content in unzipped) == len(rows)
 
 
 def test_small_payloads_can_be_spared_from_revisits(spark, tmp_path):
@@ -87,7 +90,8 @@ def test_gaps_are_logged_and_later_records_recovered(spark, tmp_path):
     for name, parts in files.items():
         (tmp_path / name).write_bytes(b"".join(content for content, _ in parts))
         offsets = accumulate((len(content) for content, _ in parts), initial=0)
-        expected += [(f"file:{tmp_path}/{name}", at, len(content), why) for at, (content, why) in zip(offsets, parts) if why]
+        gaps = ((offset, len(content), why) for offset, (content, why) in zip(offsets, parts) if why)
+        expected += [(f"file:{tmp_path}/{name}", *gap) for gap in gaps]
     spans = read_archives(spark, str(tmp_path), max_member_bytes=10_000)
     assert_same_rows(quarantine_log(spans), expected)
     recovered = spans.where("problem IS NULL").select("record_id", "payload")
