@@ -81,7 +81,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each one's result is written to a folder of its name in ``output``."""
+    """Apply the stages to the ``documents`` table. Each result is written to ``<output>/<name of the stage>``."""
     output = output or new_folder(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
