@@ -46,11 +46,13 @@ def book_planned_flights(
     db, log = warehouse.db, "booked_slot"
     schedule = db.schedule if "schedule" in db else materialize(draw_schedule(db, seed))
     judged = materialize(judge_slots(db, warehouse.unseen(schedule, log, SLOT_KEY)))
+    # Orphaned links and tickets count too, or a new flight would inherit them.
+    linked = db.flight, db.flight_airstrip, db.flight_employee, db.flight_ticket
     booked = materialize(
         with_consecutive_ids(
             judged.where("reason IS NULL").drop("complete", "reason"),
             SLOT_KEY,
-            flight_id=(next_id("flight_id", db.flight), "1"),
+            flight_id=(next_id("flight_id", *linked), "1"),
             first_ticket_number=(next_ticket_number(db), str(seats)),
         )
     )

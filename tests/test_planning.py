@@ -1,14 +1,15 @@
 """The laws of the schedule. Which member a slot draws is left to chance."""
 
 from collections import Counter, defaultdict
-from datetime import time, timedelta
+from datetime import datetime, timedelta
 
+from skyledger.plans.flights import daily_double_bookings
 from skyledger.plans.planning import book_planned_flights, plan_flight_schedule
 from skyledger.schema import BUNDLE_CREW, USAGE_TYPES
 from skyledger.sources.warehouse import open_database
 from tests.building import at, read_tables, requests, write_tables
 from tests.comparing import assert_same_rows
-from tests.one_at_a_time import Airline, distance, in_id_order
+from tests.one_at_a_time import ARRIVAL, DEPARTURE, Airline, in_id_order
 
 SHARED_DRAWS = [
     ("takeoff_airstrip_id", "airstrip", "origin_id"),
@@ -47,20 +48,45 @@ def test_every_planned_flight_gets_a_slot_and_draws_from_the_right_pools(spark,
         assert slot.complete == (None not in tuple(slot))
 
 
-def test_complete_slots_become_flights_with_links_and_unsold_tickets(spark, folder, tmp_path):
+def judge(airline: Airline, slot) -> tuple:
+    """The reason against a slot, and the latest stored flight of its route."""
+
+    def end(flight: dict, usage: str) -> int | None:
+        return (airline.airstrip_for(flight, usage) or {}).get("airport_id")
+
+    flights = airline.flight.values()
+    on_route = [row for row in flights if (end(row, "takeoff"), end(row, "landing")) == slot[3:5]]
+    timed = [row for row in on_route if row[DEPARTURE] < row[ARRIVAL]]
+    taken = {row["flight_id"] for row in airline.flights_of[slot.airliner_id]}
+    taken |= airline.crews[slot.first_pilot_id] | airline.crews[slot.second_pilot_id]
+    faults = {
+        "incomplete": not slot.complete,
+        "same_airport": slot.origin_id == slot.destination_id,
+        "no_timetable": not timed,
+        "double_booking": slot.flight_date in {row[DEPARTURE].date() for row in flights if row["flight_id"] in taken},
+    }
+    latest = max(timed, key=lambda row: (row[DEPARTURE], row["flight_id"]), default=None)
+    return next((reason for reason, applies in faults.items() if applies), None), latest
+
+
+def test_free_slots_of_the_schedule_become_flights_with_links_and_unsold_tickets(spark, folder, tmp_path):
     airline = Airline(read_tables(folder))
-    booked = sorted(book_planned_flights(spark, folder, tmp_path, seats=3).collect(), key=lambda slot: slot[:3])
-    bookable = plan_flight_schedule(spark, folder).where("complete AND origin_id != destination_id").drop("complete")
-    assert_same_rows([slot[: len(bookable.columns)] for slot in booked], bookable)
+    schedule = plan_flight_schedule(spark, folder, tmp_path, seed=5).collect()
+    booked = sorted(book_planned_flights(spark, tmp_path, tmp_path, seats=3).collect(), key=lambda slot: slot[:3])
+    verdicts = {slot[:3]: judge(airline, slot) for slot in schedule}
     assert booked
+    assert_same_rows([slot[:12] for slot in booked], [slot[:12] for slot in schedule if not verdicts[slot[:3]][0]])
+    unbooked = [(*key, reason) for key, (reason, _) in verdicts.items() if reason]
+    assert_same_rows(open_database(spark, tmp_path).unbooked_slot, unbooked)
+    assert_same_rows(daily_double_bookings(spark, tmp_path), daily_double_bookings(spark, folder))
 
     expected = {name: airline.rows(name) for name in ("flight", "flight_airstrip", "flight_employee")}
     tickets = expected["flight_ticket"] = sorted(tuple(row.values()) for row in airline.tables["flight_ticket"])
-    for flight_id, slot in enumerate(booked, max(airline.flight) + 1):
-        departure, arrival = slot.scheduled_departure_time, slot.scheduled_arrival_time
-        flying = timedelta(hours=distance(airline.airport[slot.origin_id], airline.airport[slot.destination_id]) / 750)
-        assert departure.date() == slot.flight_date and time(6) <= departure.time() <= time(20)
-        assert timedelta(minutes=20) <= arrival - departure - flying < timedelta(minutes=25)
+    used_ids = (row["flight_id"] for name in expected for row in airline.tables[name])
+    for flight_id, slot in enumerate(booked, max(used_ids) + 1):
+        model = verdicts[slot[:3]][1]
+        departure = datetime.combine(slot.flight_date, model[DEPARTURE].time())
+        arrival = departure + (model[ARRIVAL] - model[DEPARTURE])
         expected["flight"].append((flight_id, slot.airliner_id, departure, arrival, None, None))
         expected["flight_airstrip"] += [(slot[f"{usage}_airstrip_id"], flight_id, usage) for usage in USAGE_TYPES]
         expected["flight_employee"] += [(slot[role], flight_id) for role in BUNDLE_CREW]
