@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import literals
+from skyledger.functions.times import period_sql
 from skyledger.operators.joins import Lookup, as_of_join, salted_join, stack
 from skyledger.operators.ordered import SLICE, runs, slice_by_time, with_previous, with_running
 from skyledger.operators.rules import checks_of, first_broken_sql, passes_sql
@@ -117,6 +118,28 @@ def with_last_position(moments: DataFrame, valid: DataFrame, *columns: str) -> D
     return as_of_join(moments, history, ["airliner_id"], "time", "seen_at")
 
 
+def with_nearest_position(moments: DataFrame, valid: DataFrame, seconds: int) -> DataFrame:
+    """Add ``fix_time`` and the place of the kept position nearest to each row's ``time``, if within ``seconds``.
+
+    Ties go to the earlier position. Only the positions in the short periods around the rows are shuffled.
+    """
+    reach, period, airliner = f"INTERVAL {seconds} SECONDS", 2 * seconds + 1, ["airliner_id"]
+    edges = ", ".join(period_sql(f"time {side} {reach}", period) for side in "-+")
+    asked = Lookup(moments.selectExpr(*airliner, f"explode(array({edges})) AS {SLICE}").distinct(), *airliner, SLICE)
+    fixes = first_reports(asked.attach(slice_by_time(valid, seconds=period), "time", "left_semi"))
+    fixes = materialize(fixes.selectExpr(*POSITION_KEY, "struct(time AS fix_time, latitude, longitude) AS fix"))
+    forwards = slice_by_time(stack([moments, fixes.selectExpr("*", "fix AS before", "fix AS after")]))
+    forwards = materialize(with_running(forwards, airliner, ["time", F.desc("fix")], before=F.max))
+    both_ways = with_running(slice_by_time(forwards, newest_first=True), airliner, [F.desc("time")], after=F.min)
+    nearest = "IF(before IS NULL OR after.fix_time - time < time - before.fix_time, after, before)"
+    return (
+        both_ways.where("fix IS NULL")
+        .withColumn("fix", F.expr(nearest))
+        .withColumn("fix", F.expr(f"IF(abs(fix.fix_time - time) <= {reach}, fix, NULL)"))
+        .select(*moments.columns, "fix.*")
+    )
+
+
 def with_freshness(valid: DataFrame) -> DataFrame:
     """The kept positions with ``is_fresh``: true if one was the first to arrive of all from its time onward."""
     kept, outline = (

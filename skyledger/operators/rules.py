@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from skyledger.functions.text import literals
-from skyledger.schema import AIRLINER_STATUSES, AIRSTRIP_STATUSES, JOB_TITLES, TABLES, USAGE_TYPES
+from skyledger.schema import AIRLINER_STATUSES, AIRSTRIP_STATUSES, TABLES, USAGE_TYPES
 
 
 class Check(NamedTuple):
@@ -26,16 +26,13 @@ COORDINATES = (
 )
 ON_THE_GLOBE = " AND ".join(check.holds for check in COORDINATES)
 ARRIVES_AFTER_DEPARTING = "actual_arrival_time IS NULL OR (actual_departure_time < actual_arrival_time) IS TRUE"
-KNOWN_TITLE = f"title IN {literals(JOB_TITLES)}"
+TITLE_LENGTH = Check("range", "title", "length(title) >= 2 AND length(title) <= 50")
 
 # The limits on each table's values, in the order in which they are judged.
 _VALUE_CHECKS = {
     "airport": (Check("range", "altitude", "altitude < 2000"), *COORDINATES),
     "airstrip": (_one_of("current_status", AIRSTRIP_STATUSES), *COORDINATES),
-    "employee": (
-        Check("range", "title", "length(title) >= 2 AND length(title) <= 50"),
-        Check("range", "age", "age > 18 AND age < 80"),
-    ),
+    "employee": (TITLE_LENGTH, Check("range", "age", "age > 18 AND age < 80")),
     "passenger": (Check("range", "passport_number", "length(passport_number) <= 20"),),
     "flight": (Check("times", "actual_arrival_time", ARRIVES_AFTER_DEPARTING),),
     "flight_airstrip": (_one_of("usage_type", USAGE_TYPES),),

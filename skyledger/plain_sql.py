@@ -24,5 +24,9 @@ def stated_jobs() -> list[str]:
 def statement(job: str) -> str:
     """A job's statement as one self-contained query over views named after the tables."""
     (path,) = _PACKAGE.glob(f"*/sql/{job}.sql")
-    query = f"{(_PACKAGE / 'terms.sql').read_text()}SELECT * FROM (\n{path.read_text()})"
-    return _DISTANCE_CALL.sub(_HAVERSINE, query)
+    return with_terms(path.read_text())
+
+
+def with_terms(query: str) -> str:
+    """A query together with the common table expressions and the distance function that it may use."""
+    return _DISTANCE_CALL.sub(_HAVERSINE, f"{(_PACKAGE / 'terms.sql').read_text()}SELECT * FROM (\n{query})")

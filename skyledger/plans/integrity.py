@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import time_text
-from skyledger.operators.integrity import judge_passengers, judge_reports, judge_rows, orphans, repeated_values
-from skyledger.operators.joins import stack
-from skyledger.operators.rules import (
-    ARRIVES_AFTER_DEPARTING,
-    COORDINATES,
-    KNOWN_TITLE,
-    checks_of,
-    row_key_sql,
-    violations,
+from skyledger.operators.integrity import (
+    job_titles,
+    judge_passengers,
+    judge_reports,
+    judge_rows,
+    orphans,
+    repeated_values,
 )
+from skyledger.operators.joins import stack
+from skyledger.operators.rules import ARRIVES_AFTER_DEPARTING, COORDINATES, checks_of, row_key_sql, violations
 from skyledger.schema import ACTUAL_TIMES, FOREIGN_KEYS, RULED_TABLES, foreign_keys_of
 from skyledger.sources.database import Database
 from skyledger.sources.warehouse import Draft, Folder, Source, Warehouse, open_database
@@ -76,7 +76,8 @@ def check_flight_times(spark: SparkSession, source: Source) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Every id or job title that is used but does not exist, with the number of rows that use it."""
     db = open_database(spark, source)
-    titles = db.employee.where(f"NOT {KNOWN_TITLE}").groupBy("title").agg(F.count("*").alias("row_count"))
+    held = db.employee.where("title IS NOT NULL").groupBy("title").agg(F.count("*").alias("row_count"))
+    titles = held.join(job_titles(spark, db.get), "title", "left_anti")
     found = [(link.child, link.column, orphans(db, link)) for link in FOREIGN_KEYS] + [("employee", "title", titles)]
     return stack(
         rows.selectExpr(
@@ -118,5 +119,6 @@ def _judge_table(db: Database, name: str, draft: Draft) -> DataFrame:
                           struct('unique' AS outcome, IF(outcome IS NULL, deliveries - 1, 0) AS copies))"""
         reports = judge_reports(db[name], draft.read, "unique")
         return reports.selectExpr(*db[name].columns, f"inline({shares})").where("copies > 0")
-    judged = judge_passengers(db[name], draft.read) if name == "passenger" else judge_rows(db[name], name, draft.read)
+    parents = draft.db.get
+    judged = judge_passengers(db[name], parents) if name == "passenger" else judge_rows(db[name], name, parents)
     return judged.selectExpr("*", "1L AS copies")

@@ -63,7 +63,7 @@ def _judge_records(spark: SparkSession, path: str, name: str, draft: Draft) -> D
     key, columns = TABLES[name].key[0], TABLES[name].columns
     records = materialize(read_csv(spark, path, {column: columns[column] for column in columns if column != "model"}))
     repeated = records.groupBy(key).count().where("count > 1")
-    judged = judge_rows(with_flag(records, repeated, [key], "is_repeated"), name, draft.read)
+    judged = judge_rows(with_flag(records, repeated, [key], "is_repeated"), name, draft.db.get)
     reason = "IF(size(bad_values) > 0, 'bad_value', coalesce(outcome, IF(is_repeated, 'unique', NULL))) AS reason"
     return judged.selectExpr(*records.columns, reason)
 

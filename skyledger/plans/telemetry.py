@@ -10,9 +10,12 @@ from skyledger.operators.flights import IS_COMPLETED
 from skyledger.operators.ordered import slice_by_time, with_running
 from skyledger.operators.positions import POSITION_KEY, kept_positions, with_previous_position
 from skyledger.operators.proximity import close_neighbours
+from skyledger.operators.simplification import retained_positions
 from skyledger.operators.spatial import airspace_entries
 from skyledger.operators.tracks import track_summaries
 from skyledger.schema import AIRBORNE_STATUSES
+from skyledger.session import materialize
+from skyledger.sources.position_table import store_positions
 from skyledger.sources.warehouse import Folder, Source, Warehouse, open_database
 
 # An airborne airliner reports every 30 seconds: a gap is three missed beats, a jump is faster than it can fly.
@@ -21,6 +24,7 @@ JUMP_KM = 5
 JUMP_VELOCITY = 1_500
 
 HISTORY = "position_history"
+ARCHIVE = "position_archive"
 
 
 def position_history(spark: SparkSession, source: Source, output: Folder | None = None, buckets: int = 16) -> DataFrame:
@@ -48,6 +52,21 @@ def read_position_history(spark: SparkSession, folder: Folder, airliner_id: int)
     return history.drop("bucket").orderBy("recency")
 
 
+def archive_position_tracks(
+    spark: SparkSession, source: Source, output: Folder | None = None, tolerance_km: float = 1.0
+) -> DataFrame:
+    """Publish ``position_archive`` by date: every status change, and enough positions to keep each track within 1 km.
+
+    ``positions`` counts an archived position and those dropped after it. The history itself is left as it is.
+    """
+    warehouse = Warehouse(spark, output, source)
+    kept = materialize(kept_positions(warehouse.db))
+    with warehouse.update() as draft:
+        draft.clear(ARCHIVE)
+        store_positions(draft, kept.join(retained_positions(kept, tolerance_km), POSITION_KEY), ARCHIVE)
+    return warehouse.read(ARCHIVE).select(*POSITION_KEY, "latitude", "longitude", "status", "positions")
+
+
 def telemetry_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The places where an airborne airliner's next report came too late, or from impossibly far away."""
     fix = ["time", "latitude", "longitude", "status"]

@@ -18,6 +18,10 @@ FREE, NOT_FREE = AIRSTRIP_STATUSES = ("free", "not_free")
 TAKEOFF, LANDING = USAGE_TYPES = ("takeoff", "landing")
 PILOT, CONTROLLER, MECHANIC = JOB_TITLES = ("pilot", "flight_controller", "mechanic")
 
+# The one table that a source may lack. Without it, the job titles are the three above.
+TITLE_TABLE = "employees_position"
+TITLE_COLUMNS = {"title": "string", "work_responsibilities_list": "array<string>"}
+
 FIRST_TICKET_NUMBER = 100_000_000
 
 ID = "bigint"

@@ -5,7 +5,8 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.schema import TABLES, ddl
+from skyledger.schema import TABLES, TITLE_COLUMNS, TITLE_TABLE, ddl
+from skyledger.sources.files import Files
 
 
 class Database(Mapping[str, DataFrame]):
@@ -26,10 +27,13 @@ class Database(Mapping[str, DataFrame]):
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> "Database":
         """The tables ``<folder>/<name>.parquet``, read with their declared schemas."""
-        paths = {name: f"{folder}/{name}.parquet" for name in TABLES}
+        columns = {name: table.columns for name, table in TABLES.items()}
+        if Files(spark, folder).exists(f"{folder}/{TITLE_TABLE}.parquet"):
+            columns[TITLE_TABLE] = TITLE_COLUMNS
+        paths = {name: f"{folder}/{name}.parquet" for name in columns}
 
         def read(name: str) -> DataFrame:
-            return spark.read.schema(ddl(TABLES[name].columns)).parquet(paths[name])
+            return spark.read.schema(ddl(columns[name])).parquet(paths[name])
 
         return cls({name: partial(read, name) for name in paths}, paths)
 

@@ -24,9 +24,9 @@ IS_UNAPPLIED = f"outcome IN ('{REJECTED}', '{OUT_OF_ORDER}')"
 _DATE = "position_date"
 
 
-def store_positions(draft: Draft, positions: DataFrame) -> None:
+def store_positions(draft: Draft, positions: DataFrame, table: str = POSITIONS) -> None:
     """Append positions. Report columns that they lack, such as the id of a row that no feed delivered, are null."""
-    draft.append(POSITIONS, _by_date(positions, "date(time)"), [_DATE])
+    draft.append(table, _by_date(positions, "date(time)"), [_DATE])
 
 
 def store_or_quarantine(draft: Draft, judged: DataFrame) -> None:

@@ -177,8 +177,8 @@ class Draft(Snapshot):
     def _start_from_source(self, name: str, partition_by: Sequence[str]) -> None:
         if name in self or name not in self.base:
             return
-        if name in self.base.paths and not partition_by:
-            self._tables[name] = {"columns": dict(self.base[name].dtypes), "parts": {}, "inherits": self.base.paths[name]}
+        if (path := self.base.paths.get(name)) and not partition_by:
+            self._tables[name] = {"columns": dict(self.base[name].dtypes), "parts": {}, "inherits": path}
         else:
             self.replace(name, self.base[name], partition_by)
 
