@@ -11,7 +11,7 @@ from skyledger.plans.forecasts import predict_arrival_delay, predict_position_st
 from skyledger.schema import AIRBORNE_STATUSES, AIRLINER_STATUSES
 from skyledger.sources.database import Database
 from skyledger.sources.warehouse import open_database
-from tests.building import at, read_tables
+from tests.building import at, flight, link, read_tables, reports, write_tables
 from tests.comparing import assert_same_rows
 from tests.one_at_a_time import ARRIVAL, ARRIVED, DEPARTED, DEPARTURE, Airline, broken_rule, kept
 
@@ -54,6 +54,28 @@ def test_time_to_arrival_halves_the_error_of_the_schedule(spark, sample):
     assert fmean(abs(row.minutes_left - row.predicted_minutes) for row in result) <= naive / 2
 
 
+def test_a_steady_loss_of_two_hours_is_predicted_despite_an_absurd_record(spark, tmp_path):
+    flights = [flight(hour, 7, 60 * hour, 60 * hour + 90, 60 * hour, 60 * hour + 210) for hour in range(600)]
+    absurd = [flight(600, 7, -(10**8), 90, 0, 210), flight(601, 7, 0, 90, -(10**7), 210)]
+    result = predict_arrival_delay(spark, write_tables(tmp_path, flight=flights + absurd)).collect()
+    assert result and all(abs(row.predicted_minutes - 120) < 1 for row in result)
+
+
+def test_flights_of_twenty_two_hours_are_learned_from(spark, tmp_path):
+    starts, minutes = [1440 * day for day in range(20)], 22 * 60
+    track = [(start + flown, (0, (minutes - flown) / 8)) for start in starts for flown in (0, 30, 60)]
+    folder = write_tables(
+        tmp_path,
+        airport=[dict(airport_id=1)],
+        airstrip=[dict(airstrip_id=1, airport_id=1)],
+        flight=[flight(start, 7, start, start + minutes, start, start + minutes) for start in starts],
+        flight_airstrip=[link(start, 1, "landing") for start in starts],
+        airliner_position=reports(*((7, minute, place, 9000, 800, "in_flight") for minute, place in track)),
+    )
+    result = predict_time_to_arrival(spark, folder).collect()
+    assert result and all(abs(row.predicted_minutes - row.minutes_left) < 1 for row in result)
+
+
 def test_status_is_wrong_half_as_often_as_the_commonest_one(spark, sample):
     feed = read_tables(sample)["airliner_position"]
     history = kept(feed)

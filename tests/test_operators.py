@@ -1,6 +1,6 @@
 """The general operators against their plain counterparts, on inputs with one hot key."""
 
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 from random import Random
 
 import pytest
@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.claims import losing_claimants
-from skyledger.operators.graphs import roots
+from skyledger.operators.graphs import connected_components, roots
 from skyledger.operators.joins import as_of_join, salted_join
 from skyledger.operators.ordered import (
     count_out,
@@ -96,6 +96,14 @@ def test_roots_of_a_long_chain_and_a_star(spark):
     assert_same_rows(roots(spark.createDataFrame(links, "node bigint, parent bigint")), expected)
 
 
+def test_components_of_a_shuffled_chain_and_a_star(spark):
+    nodes = Random(1).sample(range(1000), 140)
+    chain, star = nodes[:60], nodes[60:]
+    links = [(max(link), min(link)) for link in [*pairwise(chain), *((star[0], node) for node in star[1:])]]
+    expected = [(node, min(group)) for group in (chain, star) for node in group if node != min(group)]
+    assert_same_rows(connected_components(spark.createDataFrame(links, "node long, component long"), "node"), expected)
+
+
 def test_every_second_claimant_of_a_chain_loses_and_all_but_one_of_a_crowd(spark):
     chain = [(number, f"link {number + side}") for number in range(9) for side in (0, 1)]
     crowd = [(number, "popular") for number in range(100, 140)]

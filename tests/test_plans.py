@@ -47,6 +47,29 @@ def test_validity_reaches_the_scan_and_unused_columns_are_not_read(spark, awkwar
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+@pytest.mark.parametrize("job", ["detect_takeoffs", "detect_landings", "overdue_inspections", "approaching_airliners"])
+def test_for_a_small_answer_the_feed_is_thinned_before_it_is_shuffled_or_sorted(spark, awkward, final_plan, job):
+    plan = final_plan(jobs()[job](spark, awkward))
+    *above_scans, _ = plan.split("FileScan parquet [report_id")
+    stages = [text.rpartition("Exchange ")[2] for text in above_scans]
+    assert stages and all("LeftSemi" in stage and "Sort" not in stage for stage in stages)
+
+
+def test_a_given_time_reaches_the_scan_of_flights_and_spares_the_feed(spark, awkward, final_plan):
+    now = max(row["time"] for row in kept(read_tables(awkward)["airliner_position"]))
+    result = jobs()["busiest_controllers"](spark, awkward, as_of=str(now))
+    assert_same_rows(result, jobs()["busiest_controllers"](spark, awkward))
+    plan = final_plan(result)
+    assert "GreaterThanOrEqual(scheduled_departure_time" in plan and "report_id" not in plan
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_long_texts_count_towards_the_broadcast_limit(spark, final_plan):
+    spark.conf.set(BROADCAST_ROWS, "10")
+    wide = Lookup(spark.range(2).selectExpr("id", "repeat('x', 1000) AS text"), "id", extra_bytes="length(text)")
+    assert "SortMergeJoin" in final_plan(wide.attach(spark.range(100), "id"))
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("size, join", [(10, "BroadcastHashJoin"), (11, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, final_plan, size, join):

@@ -9,7 +9,7 @@ from skyledger.cli import main
 from skyledger.plain_sql import statement
 from skyledger.plans.exports import export_flight_bundles, read_flight_export
 from skyledger.plans.loading import export_master_csv, import_master_csv
-from skyledger.plans.upkeep import compact_table, read_table
+from skyledger.plans.upkeep import compact_table, expired_folders, read_table
 from skyledger.schema import FLIGHT_TIMES, TABLES
 from skyledger.session import shared_folder
 from skyledger.sources.csv_files import read_csv, write_csv
@@ -60,6 +60,30 @@ def test_compaction_merges_appended_parts_and_keeps_sections(spark, tmp_path):
     assert rows_of(warehouse.read("numbers", "open")) == [(-21,)]
 
 
+def test_parts_stay_few_under_many_appends_and_the_merged_ones_expire(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    for number in range(17):
+        with warehouse.update() as draft:
+            draft.merge_small_parts()
+            draft.append("numbers", spark.range(number, number + 1, numPartitions=1))
+    assert len(warehouse.folders()) == 3
+    assert_same_rows(warehouse.read("numbers"), spark.range(17))
+    expired = {row.folder for row in expired_folders(spark, tmp_path).collect()}
+    assert len(expired) == 16 and expired.isdisjoint(warehouse.folders())
+    assert expired_folders(spark, tmp_path, keep_versions=2).count() == 8
+
+
+def test_an_append_lists_the_source_table_until_compaction_copies_it(spark, awkward, tmp_path):
+    links = open_database(spark, awkward).flight_employee
+    with Warehouse(spark, tmp_path, awkward).update() as draft:
+        draft.append("flight_employee", links.where("flight_id < 5"))
+    for is_listed in (True, False):
+        table = read_table(spark, tmp_path, "flight_employee")
+        assert (links.inputFiles()[0] in table.inputFiles()) == is_listed
+        assert_same_rows(table, links.union(links.where("flight_id < 5")))
+        compact_table(spark, tmp_path, "flight_employee")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -6,10 +6,10 @@ from pyspark.errors import StreamingQueryException
 from skyledger.plain_sql import stated_jobs, statement
 from skyledger.plans.flight_state import repair_late_positions
 from skyledger.schema import TABLES
-from skyledger.sources.warehouse import open_database
-from skyledger.streaming.airspace import AirspaceTraffic, AirspaceVisits
+from skyledger.sources.warehouse import Snapshot, open_database
+from skyledger.streaming.airspace import AirspaceTraffic, AirspaceVisits, ControllerRequests
 from skyledger.streaming.follow import FEED_JOBS, follow_feed
-from tests.building import at, flight, link, read_tables, reports, write_table, write_tables
+from tests.building import at, flight, link, read_tables, reports, requests, write_table, write_tables
 from tests.comparing import assert_same_rows, run_sql
 from tests.one_at_a_time import HALF_HOUR, broken_rule
 
@@ -28,6 +28,45 @@ def test_batches_may_be_empty_and_may_repeat_the_end_of_the_one_before(spark, aw
         assert_same_rows(result, FEED_JOBS[name](spark, awkward).backfill(deliveries=1))
 
 
+def folders_opened(job, batch, batch_id: int, monkeypatch) -> set[str]:
+    """Commit a batch, and return those folders from before it that it has listed or read."""
+    before, named, name_folder = job.warehouse.folders(), set(), Snapshot._folder
+    with monkeypatch.context() as patched:
+        patched.setattr(Snapshot, "_folder", lambda *part: named.add(name_folder(*part)) or name_folder(*part))
+        job.commit(batch, batch_id)
+    return before & named
+
+
+def test_traffic_of_past_dates_is_neither_read_nor_written_again(spark, tmp_path, monkeypatch):
+    feed = reports(*((number, 1440 * (number // 2) + 5, (0, 0), 900, 700, "in_flight") for number in range(10)))
+    source = write_tables(tmp_path / "source", airport=[dict(airport_id=1, airspace_radius=50)], airliner_position=feed)
+    job, finished = AirspaceTraffic(spark, source, tmp_path / "output"), set()
+    for number in range(10):
+        batch = open_database(spark, source).airliner_position.where(f"airliner_id = {number}")
+        assert finished.isdisjoint(folders_opened(job, batch, number, monkeypatch))
+        assert finished <= job.warehouse.folders()
+        if number % 2:
+            finished = {folder for folder in job.warehouse.folders() if "late_position" not in folder}
+    assert len(finished) == 10 and len(job.warehouse.folders() - finished) == 3
+    assert_same_rows(job.result(), [(1, at(1440 * day), 2, 0) for day in range(5)])
+
+
+def test_a_batch_of_requests_opens_only_the_links_of_its_flights(spark, as_if_large, tmp_path, monkeypatch):
+    source = write_tables(
+        tmp_path / "source",
+        employee=[dict(employee_id=1, airport_id=1, title="flight_controller")],
+        flight=[flight(number, number, 0, 90) for number in range(40)],
+        flight_employee=[dict(employee_id=2, flight_id=number) for number in range(40)],
+        service_request=requests(*[dict(kind="assign_controller", airliner_id=7, airport_id=1)] * 2),
+    )
+    job, log = ControllerRequests(spark, source, tmp_path / "output"), open_database(spark, source).service_request
+    job.commit(log.where("request_id = 1"), 0)
+    assert sum("open_flight_employee" in folder for folder in job.warehouse.folders()) > 5
+    opened = folders_opened(job, log.where("request_id = 2"), 1, monkeypatch)
+    assert sorted(folder.split("/")[-2] for folder in opened) == ["controller_load", "open_flight_employee"]
+    assert_same_rows(job.warehouse.read("controller_outcome").select("outcome"), [("assigned",), ("duplicate",)])
+
+
 def test_the_live_rules_go_on_from_a_repaired_flight(spark, tmp_path):
     origin, destination = (0, 0), (5, 0)
     feed = reports(
