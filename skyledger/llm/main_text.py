@@ -26,6 +26,9 @@ _TEMPLATE_WEIGHT = 0.1
 _NESTED_WEIGHT = 0.4
 _NAMED_WEIGHT = 2.0
 
+# The tokens from a page's root down to one of them, each with the part that matches it.
+Path = tuple[tuple[Wrapper, Token], ...]
+
 
 class ArticleReader:
     """A wrapper whose parts have been weighed."""
@@ -40,26 +43,34 @@ class ArticleReader:
     def read(self, page: Token) -> str:
         """The article of a page that the wrapper covers, led by its headline if that stands outside it."""
         paths = list(self._paths(self.wrapper, page, ()))
-        best = max(paths, key=lambda path: self._merits.get(id(path[-1][0]), -1))
-        holders = [depth for depth, (part, _) in enumerate(best) if _words(part)[0] == "article"]
-        depth = holders[-1] if holders else len(best) - 1
-        while depth and best[depth][0].repeated:
-            depth -= 1
-        article, element = best[depth]
+        *above, (article, element) = self._article_path(paths)
         # Where most of the article itself never changes, the pages are copies and it is no template.
         is_copy = 2 * sum(part.characters for part in article.parts() if self._is_template(part)) > _prose(article)
         blocks = []
         for path in paths:
             part, token = path[-1]
-            if token.label == TEXT:
-                inside = len(path) > depth and path[depth][1] is element
-                is_headline = not blocks and not holders and path[-2][0].label == "h1"
-                if (inside and is_copy) or ((inside or is_headline) and not self._is_template(part)):
-                    blocks.append(token.text)
+            if token.label != TEXT:
+                continue
+            is_headline, varies = path[-2][0].label == "h1", not self._is_template(part)
+            if len(path) > len(above) and path[len(above)][1] is element:
+                belongs = varies or is_headline or is_copy
+            else:
+                belongs = varies and is_headline and not blocks and _words(article)[0] != "article"
+            if belongs:
+                blocks.append(token.text)
         return "\n".join(blocks)
 
-    def _paths(self, part: Wrapper, token: Token, above: tuple) -> Iterator[tuple[tuple[Wrapper, Token], ...]]:
-        """For each token that is not left out, in page order, the (part, token) pairs from the root down to it."""
+    def _article_path(self, paths: list[Path]) -> Path:
+        """The element of the highest merit, widened to its ``article`` tag and past any group that it repeats in."""
+        best = max(paths, key=lambda path: self._merits.get(id(path[-1][0]), -1))
+        tagged = (depth for depth, (part, _) in enumerate(best) if _words(part)[0] == "article")
+        depth = max(tagged, default=len(best) - 1)
+        while depth and best[depth][0].repeated:
+            depth -= 1
+        return best[: depth + 1]
+
+    def _paths(self, part: Wrapper, token: Token, above: Path) -> Iterator[Path]:
+        """The path to each token that is not left out, in page order."""
         path = (*above, (part, token))
         yield path
         for inner, child in part.match(token):
@@ -70,9 +81,10 @@ class ArticleReader:
         """Note the merit of an element and of those inside it, and return the prose that it lends to its parent."""
         words = _words(part)
         in_article |= words[0] in ("article", "main")
+        may_be_link = words[0] == "h1" or (in_article and words[0] in _DIVISIONS - {"li"})
         prose = 0.0
         for child in part.children:
-            if self._is_furniture(child, in_article) or (2 * child.linked > child.characters and words[0] != "h1"):
+            if self._is_furniture(child, in_article) or (2 * child.linked > child.characters and not may_be_link):
                 self._left_out.add(id(child))
             elif child.label == TEXT:
                 prose += _prose(child) * (_TEMPLATE_WEIGHT if self._is_template(child) else 1)
