@@ -24,17 +24,20 @@ _WEIGHT_AT_ONCE = 8
 def connect_groups(members: DataFrame, payloads: DataFrame, linker: Linker, block_weight: int) -> DataFrame:
     """The components of all links that ``linker`` finds between members (``group``, ``doc_id``, ``weight``) of a group.
 
-    Groups are dealt into blocks of about ``block_weight``, and each block is connected within itself. That joins
-    nearly all of a group of copies in linear time. Whatever then lies outside a group's largest component is tried
-    against every block of the group, two blocks to a tile, so no link is lost and no task holds more than a tile.
+    Groups are dealt into blocks of about ``block_weight``, and each block is connected within itself. A group of
+    several blocks is dealt twice, so that the blocks of one deal tie those of the other together. That joins nearly
+    all of a group of copies in linear time. Whatever then lies outside a group's largest component is tried against
+    every block of the group, two blocks to a tile, so no link is lost and no task holds more than a tile.
     ``payloads`` has the columns that ``linker`` reads, and is joined on the columns that it shares with ``members``.
     """
     members = materialize(members)
     sizes = members.groupBy("group").agg(F.expr(f"ceil(sum(weight) / {block_weight}) AS blocks"))
     large = Lookup(sizes.where("blocks > 1"), "group")
-    block = "pmod(xxhash64(group, doc_id), coalesce(blocks, 1))"
-    diagonal = large.attach(members, "doc_id").selectExpr(
-        "*", "doc_id AS component", *(f"{block} AS {name}" for name in ("block", "pivot_block", "target_block"))
+    deals = "transform(array(0, 1), deal -> deal * blocks + pmod(xxhash64(deal, group, doc_id), blocks))"
+    diagonal = (
+        large.attach(members, "doc_id")
+        .withColumn("block", F.expr(f"explode(IF(blocks IS NULL, array(0L), {deals}))"))
+        .selectExpr("*", "doc_id AS component", "block AS pivot_block", "block AS target_block")
     )
     components = connected_components(_spanning_links(diagonal, payloads, linker, block_weight), "doc_id")
     if large.is_empty:
