@@ -62,22 +62,22 @@ def adapt(vocabulary: SubwordModel, counts: TokenCounts, passes: int = 2, prior_
 
 
 def score_documents(
-    documents: DataFrame, model: SubwordModel, counts: TokenCounts, smoothing: float = 0.1, common_words: int = 100_000
+    documents: DataFrame, model: SubwordModel, counts: TokenCounts, smoothing: float = 0.1, one_in: int = 1_000_000
 ) -> DataFrame:
     """Score every row (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens that were counted), ``base_score`` (the log10 probability
     under the counts with additive ``smoothing``) and ``score`` (the model's marginal log10 probability).
 
-    ``score`` needs no shuffle. For the baseline, the ``common_words`` most frequent short words are broadcast, which
-    takes every hot key out of the join that looks up all other words.
+    ``score`` needs no shuffle. For the baseline, the short words that are commoner than one in ``one_in`` are
+    broadcast. There can be no more than that many, and they take every hot key out of the join for the other words.
 
     A null or empty text is just the end token; long texts and words are scored whole. Every row gets a result, also
     without an id or when repeated. Other columns are ignored. With nothing counted no token is known and
     ``base_score`` is 0. No rows give no rows.
     """
-    frequent = counts.table.where(f"length(token) <= {_COMMON_WORD_BYTES}").orderBy(F.desc("count"), "token")
-    shared = documents.sparkSession.sparkContext.broadcast((*model, frequent.limit(common_words).toArrow()))
+    frequent = counts.table.where(f"count > {counts.tokens // one_in} AND length(token) <= {_COMMON_WORD_BYTES}")
+    shared = documents.sparkSession.sparkContext.broadcast((*model, frequent.toArrow()))
     end_count = counts.documents
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -58,13 +58,13 @@ def test_a_very_long_word_does_not_underflow():
     assert lattice.log_likelihoods(np.log([0.1, 0.1, 0.1, 0.01])) == pytest.approx([expected])
 
 
-@pytest.mark.parametrize(("common_words", "trained"), [(3, 40), (1000, 40), (1000, 0)])
-def test_scores_equal_those_by_hand(spark, as_if_large, vocabulary, chances, common_words, trained):
+@pytest.mark.parametrize(("one_in", "trained"), [(10_000, 40), (10**6, 40), (10**6, 0)])
+def test_scores_equal_those_by_hand(spark, as_if_large, vocabulary, chances, one_in, trained):
     chance = random.Random(1)
     rows = [(0, None), (1, ""), (None, "É\tthe THE ▁ 😀\n"), (2, "long text " * 30_000), (3, "twice"), (3, "twice")]
     rows += [(doc_id, " ".join(invented_words(chance, doc_id, "a Th e é"))) for doc_id in range(4, 60)]
     documents = with_clashes(texts(spark, rows), "score", "token", "count")
-    scores = score_documents(documents, vocabulary, count_tokens(texts(spark, rows[:trained])), 0.1, common_words)
+    scores = score_documents(documents, vocabulary, count_tokens(texts(spark, rows[:trained])), 0.1, one_in)
 
     counts = Counter(token for _, text in rows[:trained] for token in [*words_of(text), None])
     total = counts.total() + 0.1 * (len(counts) + 1)
