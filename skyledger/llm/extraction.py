@@ -76,10 +76,10 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
         def read(html: bytes | None, wrapper: str | None) -> str:
             page = tokenize((html or b"").decode(errors="replace"))
-            if wrapper and reader_of(wrapper).wrapper.covers(page):
-                return reader_of(wrapper).read(page)
-            own = Wrapper.of(page)
-            return ArticleReader(Wrapper.from_json(wrapper).align(own) if wrapper else own).read(page)
+            reader = reader_of(wrapper) if wrapper else ArticleReader(Wrapper.of(page))
+            if not reader.wrapper.covers(page):
+                reader = ArticleReader(reader.wrapper.excerpt([page]).align(Wrapper.of(page)))
+            return reader.read(page)
 
         for columns in batches:
             yield pa.array((read(html.as_py(), wrapper.as_py()) for html, wrapper in zip(*columns)), pa.string())

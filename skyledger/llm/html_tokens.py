@@ -22,6 +22,7 @@ _IMPLIED_ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
+_BOXES = frozenset("div section table td tr".split())
 # Elements whose content is never shown as prose.
 _OPAQUE = "button|iframe|noscript|script|select|style|svg|template|textarea|title"
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
@@ -31,6 +32,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|(\S+))""")
+_NAME_WORD = re.compile("(?<![a-z0-9])([a-z]+)[0-9]*(?![a-z0-9])")
 _HIDDEN = re.compile(r"""(?:^|["'])\s+hidden(?![\w-])|display:\s*none|aria-hidden=.?true""")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{20,};?")
 _MAX_DEPTH = 100
@@ -39,7 +41,8 @@ _MAX_DEPTH = 100
 class Token(NamedTuple):
     """An element with the tokens inside it, or a ``TEXT`` block, of which ``linked`` characters stand in links.
 
-    An element's label is its tag and the words of its class, id and role, without their digits.
+    An element's label is its tag and the words of its class, id and role, without their numbers: ``div.post``. Boxes
+    often have no telling name, so theirs ends in the tag that their first text stands in: ``div.post:h1``.
     """
 
     label: str
@@ -74,14 +77,24 @@ def tokenize(page: str) -> Token:
             while tags[-1] == "p" or tags[-1] in _IMPLIED_ENDS.get(tag, ()):
                 del elements[-1], tags[-1]
             if len(tags) < _MAX_DEPTH:
-                elements[-1].children.append(Token(_label(tag, attributes.lower()) if attributes else tag, []))
+                elements[-1].children.append(Token(_label(tag, attributes) if attributes else tag, []))
                 elements.append(elements[-1].children[-1])
                 tags.append(tag)
-    return root
+    return _with_leads(root)[0]
+
+
+def _with_leads(token: Token) -> tuple[Token, str]:
+    """An element with the labels of its boxes completed, and the tag that its first text stands in."""
+    tag, lead = token.label.partition(".")[0], ""
+    for place, child in enumerate(token.children):
+        token.children[place], child_lead = (child, tag) if child.label == TEXT else _with_leads(child)
+        lead = lead or child_lead
+    return Token(f"{token.label}:{lead}", token.children) if tag in _BOXES else token, lead
 
 
 def _label(tag: str, attributes: str) -> str:
     """Headings go by their tag alone, because their ids tend to repeat their text."""
+    attributes = re.sub("(?<=[a-z])(?=[A-Z][a-z])", "-", attributes).lower()
     names = "" if re.fullmatch("h[1-6]", tag) else " ".join(map("".join, _NAMING.findall(attributes)))
-    words = {*re.findall("[a-z]+", names), *(["hidden"] if _HIDDEN.search(attributes) else [])}
+    words = {*_NAME_WORD.findall(names), *(["hidden"] if _HIDDEN.search(attributes) else [])}
     return ".".join([tag, *sorted(words)])

@@ -24,7 +24,8 @@ _DIVISIONS = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6
 _PAGES_FOR_TEMPLATE = 3
 _TEMPLATE_WEIGHT = 0.1
 _NESTED_WEIGHT = 0.4
-_NAMED_WEIGHT = 2.0
+# For each of two signs of an article: its name, and a headline of its own.
+_SIGN_WEIGHT = 2.0
 
 # The tokens from a page's root down to one of them, each with the part that matches it.
 Path = tuple[tuple[Wrapper, Token], ...]
@@ -61,11 +62,11 @@ class ArticleReader:
         return "\n".join(blocks)
 
     def _article_path(self, paths: list[Path]) -> Path:
-        """The element of the highest merit, widened to its ``article`` tag and past any group that it repeats in."""
+        """The element of the highest merit, widened to its ``article`` tag and to the whole that it is one instalment of."""
         best = max(paths, key=lambda path: self._merits.get(id(path[-1][0]), -1))
         tagged = (depth for depth, (part, _) in enumerate(best) if _words(part)[0] == "article")
         depth = max(tagged, default=len(best) - 1)
-        while depth and best[depth][0].repeated:
+        while depth and _is_instalment(best[depth][0], best[depth - 1][0]):
             depth -= 1
         return best[: depth + 1]
 
@@ -92,7 +93,8 @@ class ArticleReader:
                 prose += self._weigh(child, in_article)
         if words[0] in _DIVISIONS or (part.repeated and all(child.label == TEXT for child in part.children)):
             return prose
-        self._merits[id(part)] = prose / part.seen * (1 if _ARTICLE.isdisjoint(words) else _NAMED_WEIGHT)
+        signs = (not _ARTICLE.isdisjoint(words)) + any(child.label == "h1" for child in part.children)
+        self._merits[id(part)] = prose / part.seen * _SIGN_WEIGHT**signs
         return prose * _NESTED_WEIGHT
 
     def _is_template(self, part: Wrapper) -> bool:
@@ -111,7 +113,13 @@ class ArticleReader:
 
 
 def _words(part: Wrapper) -> list[str]:
-    return part.label.split(".")
+    return part.label.partition(":")[0].split(".")
+
+
+def _is_instalment(part: Wrapper, parent: Wrapper) -> bool:
+    """Whether an element occurs more often than its parent, or is one of several sections of the same name."""
+    namesakes = sum(_words(sibling) == _words(part) for sibling in parent.children)
+    return part.seen > parent.seen or (_words(part)[0] == "section" and namesakes > 1)
 
 
 def _prose(part: Wrapper) -> int:

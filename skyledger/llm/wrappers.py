@@ -7,9 +7,9 @@ differs becomes a repeated group, together with whatever stands between its occu
 
 import json
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from difflib import SequenceMatcher
 from itertools import groupby
 
@@ -45,11 +45,12 @@ class Wrapper:
     def to_json(self) -> str:
         return json.dumps(self, default=vars, separators=(",", ":"))
 
-    def parts(self) -> Iterator["Wrapper"]:
-        """This part and all inside it."""
-        yield self
-        for child in self.children:
-            yield from child.parts()
+    def parts(self) -> list["Wrapper"]:
+        """This part and all inside it, the outer ones first."""
+        found = [self]
+        for part in found:
+            found += part.children
+        return found
 
     def align(self, other: "Wrapper") -> "Wrapper":
         """Widen this wrapper to match the other's pages too. The other is used up."""
@@ -80,6 +81,15 @@ class Wrapper:
         """Whether every token inside this one has a part."""
         return all(part is not None and part.covers(child) for part, child in self.match(token))
 
+    def excerpt(self, tokens: list[Token]) -> "Wrapper":
+        """A copy with only the parts whose labels occur in these tokens, which this part matches."""
+        inner = defaultdict(list)
+        for token in tokens:
+            for child in token.children:
+                inner[child.label].append(child)
+        present = (part for part in self.children if part.label in inner)
+        return replace(self, children=[part.excerpt(inner[part.label]) for part in present])
+
     def shrink(self, max_parts: int) -> "Wrapper":
         """Forget the rarest parts, if there are too many."""
         parts = sorted(self.parts(), key=lambda part: -part.seen)

@@ -27,6 +27,10 @@ LAYOUTS = {
     "nameless.example": """<div><div>{menu}</div>
         <div><h1>{title}</h1><div>{body}<div>Thanks for reading.</div></div></div>
         <div>{comments}</div><div>All rights are reserved by the makers of this site.</div></div>""",
+    "shifting.example": """<div>{menu}</div>{banner}<div><h1>{title}</h1>{body}</div><div><p>{filler}<p>{filler}</div>
+        {banner}<div>{filler}</div>""",
+    "scrambled.example": """<div class="{name} mainMenu">{filler}</div><div class="x{name}"><h1>{title}</h1>
+        {sections}</div><div class="{name}y">{filler}</div>""",
     "tables.example": """<table><tr><td class=x1>{menu}<td class=y2><h1>{title}</h1>{body}
         <tr><td class=z3>Imprint and terms</table>""",
 }
@@ -46,6 +50,9 @@ def site_page(chance: random.Random, layout: str) -> tuple[str, str]:
             f"<div><b>{sentence(1, 1)}</b><p>{sentence(5, 50)}</p></div>" for _ in range(chance.randrange(9))
         ),
         filler=sentence(5, 15),
+        banner=chance.choice(["", f"<div>{sentence(5, 15)}</div>"]),
+        sections="".join(f"<section><p>{block}</section>" for block in blocks),
+        name=sentence(1, 1),
     )
     return html, "\n".join([title, *blocks])
 
@@ -61,7 +68,7 @@ def stream(token: Token) -> str:
 @pytest.fixture(scope="module")
 def site_pages() -> list[tuple]:
     chance = random.Random(1)
-    hosts = chance.choices(list(LAYOUTS), [4, 1, 1], k=90)
+    hosts = chance.choices(list(LAYOUTS), [4, 1, 1, 1, 1], k=150)
     return [(n, f"https://{host}/{n}", *site_page(chance, LAYOUTS[host])) for n, host in enumerate(hosts)]
 
 
@@ -82,7 +89,7 @@ def test_mismatches_become_slots_options_and_repeats():
         "<h1>Books</h1><p>Ann</p><ul><li>a</li></ul>", "<h1>Books</h1><p>Bob</p><div>new</div><ul><li>b<li>c</ul>"
     )
     assert str(wrapper) == (
-        "<html><h1>#literal</h1><p>#slot</p>(<div>#literal</div>)?<ul>(<li>#slot</li>)+</ul></html>"
+        "<html><h1>#literal</h1><p>#slot</p>(<div:div>#literal</div:div>)?<ul>(<li>#slot</li>)+</ul></html>"
     )
     assert Wrapper.from_json(wrapper.to_json()) == wrapper
 
