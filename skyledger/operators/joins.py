@@ -56,7 +56,9 @@ class Lookup:
         return salted_join(rows, self.table, self._on, spread, how)
 
 
-def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, since: str) -> DataFrame:
+def as_of_join(
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, since: str, slice_seconds: int | None = None
+) -> DataFrame:
     """Give each row the columns of its key's latest history row with ``since`` at or before its ``time``.
 
     Ties go to the greatest of the history's other columns, in their order. Rows without a match get nulls.
@@ -64,8 +66,8 @@ def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], time: s
     """
     carried = [since, *(column for column in history.columns if column not in (*keys, since))]
     entries = history.selectExpr(*keys, f"{since} AS {time}", f"struct({', '.join(carried)}) AS _latest")
-    entries = slice_by_time(entries.where(f"{time} IS NOT NULL"), time)
-    probes = slice_by_time(rows, time)
+    entries = slice_by_time(entries.where(f"{time} IS NOT NULL"), time, slice_seconds)
+    probes = slice_by_time(rows, time, slice_seconds)
     outline = stack([probes.select(*keys, SLICE).distinct(), entries])
     entries_first = [time, F.expr("_latest IS NULL")]
     merged = stack([probes.withColumn("_probe", F.lit(True)), entries])

@@ -127,7 +127,7 @@ def replay_positions(spark: SparkSession, source: Source, output: Folder | None
     db = _without_replay_stamps(warehouse.base)
     arrived = unrecorded_reports(db)
     history = first_reports(stack([arrived.where(IS_VALID), *([valid_positions(db)] if POSITIONS in db else [])]))
-    judged = replay(history, routed_flights(db), approach_zones(db.airport))
+    judged = replay(materialize(history), routed_flights(db), approach_zones(db.airport))
     set_aside = [invalid_reports(arrived), *([db[QUARANTINE].where(f"NOT {IS_UNAPPLIED}")] if QUARANTINE in db else [])]
     with warehouse.update() as draft:
         draft.clear(POSITIONS, QUARANTINE)
