@@ -65,7 +65,8 @@ def find_near_duplicates(documents: DataFrame, rule: Resemblance = Resemblance()
     originals = copies.attach(linkable, "row", "left_anti")
 
     sketches = originals.select("row", "n_shingles", "sketch")
-    neighbours = connect_groups(_prefixes(originals, rule), sketches, partial(_collide, rule), block_size)
+    postings = _distinct_lists(_prefixes(originals, rule)).join(originals.select("row", "doc_id"), "row")
+    neighbours = connect_groups(postings.withColumn("weight", F.lit(1)), sketches, partial(_collide, rule), block_size)
     neighbourhoods = neighbours.selectExpr("explode(array(doc_id, component)) AS doc_id", "component AS group")
     suspects = materialize(Lookup(neighbourhoods.distinct(), "doc_id").attach(texts, "doc_id", "inner"))
     weight = F.expr(f"max(octet_length(text)) DIV {_BYTES_PER_WEIGHT} + 1 AS weight")
@@ -128,15 +129,21 @@ def _prefixes(originals: DataFrame, rule: Resemblance) -> DataFrame:
     # Materialized, so that both sides of the join have an exchange and adaptive execution can split a long list.
     lengths = materialize(postings.groupBy("group").agg(F.count("*").alias("length")).where("length > 1"))
     longest_first = Window.partitionBy("row").orderBy(F.desc("length"), "group")
-    return (
+    return materialize(
         postings.join(lengths, "group")
         .withColumn("place", F.row_number().over(longest_first))
         .where(f"place >= {rule.collisions}")
-        .join(originals.select("row", "doc_id"), "row")
-        .selectExpr("group", "row", "doc_id", "1 AS weight")
+        .select("group", "row")
     )
 
 
+def _distinct_lists(postings: DataFrame) -> DataFrame:
+    """Near copies meet in dozens of lists. Keep one of all lists with the same members, if they have several."""
+    lists = postings.groupBy("group").agg(F.bit_xor(F.xxhash64("row")).alias("members"), F.count("*").alias("length"))
+    kept = lists.where("length > 1").groupBy("members", "length").agg(F.min("group").alias("group"))
+    return Lookup(kept.select("group"), "group").attach(postings, "row", "left_semi")
+
+
 def _retained(rule: Resemblance, sizes: np.ndarray, sketches: np.ndarray) -> Callable:
     """Equal values have equal bytes, so counting on sketches can retain a pair too many but never lose one."""
     threshold = rule.collisions
