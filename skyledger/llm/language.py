@@ -1,5 +1,6 @@
 """Language identification by compression: a text is in the language whose dictionary shrinks it most."""
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.frames import packed, unpacked
+from skyledger.llm.words import BLANKS
 from skyledger.operators.joins import Lookup
 
 UNDETERMINED = "und"
@@ -18,11 +20,14 @@ _FRAME_BYTES = 4096
 _PASSAGE_CHARACTERS = 200
 _MODEL_BYTES = 64 * 2**20
 
+_TO_SPACES = bytes.maketrans(BLANKS, b" " * len(BLANKS))
+_SIGNS = (string.digits + string.punctuation).encode()
+
 
 def train_dictionaries(
     labelled: DataFrame, sample_texts: int = 1000, dictionary_bytes: int = 2**17, seed: int = 0
 ) -> dict[str, bytes]:
-    """A raw-content dictionary per ``lang``: passages drawn from at most ``sample_texts`` distinct texts of it.
+    """A raw-content dictionary per ``lang``, the commonest first: passages of at most ``sample_texts`` of its texts.
 
     The draws are hashes of the text, so they depend on no other column and on no partitioning, and copies weigh
     nothing. Rows with a null ``lang`` or a ``text`` without letters teach nothing. The dictionaries are broadcast
@@ -31,25 +36,31 @@ def train_dictionaries(
     texts = labelled.where(F.isnotnull("lang") & F.expr(_has_letter("text"))).selectExpr(
         "lang", "text", f"xxhash64({seed}, text) AS draw"
     )
-    by_draw = Window.partitionBy("lang").orderBy("draw")
-    # Each task keeps only its own lowest draws before the shuffle, so a dominant language floods no task.
-    lowest = texts.select("lang", "draw").distinct().withColumn("place", F.row_number().over(by_draw))
-    cuts = lowest.where(f"place <= {sample_texts}").groupBy("lang").agg(F.max("draw").alias("last_draw"))
-    cuts = Lookup(cuts, "lang", extra_bytes="octet_length(lang)")
-    if cuts.table.count() * dictionary_bytes > _MODEL_BYTES:
+    sizes = texts.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
+    sizes = Lookup(sizes, "lang", extra_bytes="octet_length(lang)")
+    if sizes.table.count() * dictionary_bytes > _MODEL_BYTES:
         raise ValueError("Too many languages for dictionaries of this size; lower dictionary_bytes.")
+    by_draw = Window.partitionBy("lang").orderBy("draw")
+    passages = f"regexp_extract_all(text, '(?s).{{1,{_PASSAGE_CHARACTERS}}}', 0)"
+    drawn = f"transform({passages}, passage -> struct(xxhash64({seed}, passage) AS draw, passage))"
+    # Every sampled text offers equally many passages, three times as many as needed, so long ones do not dominate.
+    per_text = f"int(ceil({3 * dictionary_bytes / _PASSAGE_CHARACTERS} / least(texts, {sample_texts})))"
+    # Draws are uniform, so the lowest lie under a cut that about twice as many pass, however large the language.
     dictionaries = (
-        cuts.attach(texts, "draw", "inner")
-        .where("draw <= last_draw")
-        .selectExpr("lang", f"explode(regexp_extract_all(text, '(?s).{{1,{_PASSAGE_CHARACTERS}}}', 0)) AS passage")
+        sizes.attach(texts, "draw", "inner")
+        .where(f"(draw / pow(2, 64) + 0.5) * texts <= {2 * sample_texts + 20}")
+        .distinct()
+        .withColumn("place", F.row_number().over(by_draw))
+        .where(f"place <= {sample_texts}")
+        .selectExpr("lang", "texts", f"inline(slice(sort_array({drawn}), 1, {per_text}))")
         .distinct()
-        .withColumn("draw", F.xxhash64(F.lit(seed), "passage"))
         .withColumn("before", F.sum(F.octet_length("passage")).over(by_draw) - F.octet_length("passage"))
         .where(f"before < {dictionary_bytes}")
-        .groupBy("lang")
+        .groupBy("lang", "texts")
         .agg(F.expr("binary(array_join(sort_array(collect_list(struct(draw, passage))).passage, ''))"))
     )
-    return {lang: bytes(content[:dictionary_bytes]) for lang, content in dictionaries.collect()}
+    commonest_first = sorted(dictionaries.collect(), key=lambda row: (-row.texts, row.lang))
+    return {lang: bytes(content[:dictionary_bytes]) for lang, _, content in commonest_first}
 
 
 def identify_languages(documents: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.02) -> DataFrame:
@@ -59,19 +70,19 @@ def identify_languages(documents: DataFrame, dictionaries: dict[str, bytes], min
     0 to 1) and ``rejected`` (the margin is under ``min_margin``). Columns of these names are replaced.
 
     A text that is null, empty or without a letter is ``und`` with score 0 and rejected, as is every text when there
-    is no dictionary. A lone dictionary has no rival and scores 1. A tie goes to the lowest language, with score 0.
+    is no dictionary. A lone dictionary has no rival and scores 1. A tie goes to the first dictionary, with score 0.
     No other column is read, so repeated rows get the same answer. No rows give no rows.
     """
-    languages = sorted(dictionaries)
+    languages = list(dictionaries)
     contents = documents.sparkSession.sparkContext.broadcast([dictionaries[lang] for lang in languages])
 
     @F.arrow_udf("struct<lang: string, margin: double>")
     def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compressors = [_compressor(content) for content in contents.value]
+        compressors = [_compressor(_letters(content)) for content in contents.value]
         for texts in batches:
             sizes = np.full((len(texts), len(languages) + 2), np.inf)
             for row, text in zip(sizes, texts.cast(pa.large_binary())):
-                row[: len(languages)] = _compressed_sizes(text.as_py() or b" ", compressors)
+                row[: len(languages)] = _compressed_sizes(_letters(text.as_py() or b""), compressors)
             best, second = np.nan_to_num(np.sort(sizes)[:, :2]).T
             winners = pa.array([*languages, UNDETERMINED]).take(sizes.argmin(axis=1))
             yield pa.StructArray.from_arrays([winners, pa.array(1 - best / second)], ["lang", "margin"])
@@ -89,6 +100,11 @@ def _has_letter(text: str) -> str:
     return rf"coalesce({text} RLIKE r'\p{{L}}', false)"
 
 
+def _letters(text: bytes) -> bytes:
+    """Case, digits and ASCII punctuation would match a dictionary's style and not its language, so they go."""
+    return b" %b " % text.decode(errors="ignore").lower().encode().translate(_TO_SPACES, _SIGNS)
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     """Level 5 with four-byte matches finds the short words and syllables that tell languages apart."""
     parameters = zstandard.ZstdCompressionParameters.from_level(

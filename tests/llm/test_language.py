@@ -32,12 +32,14 @@ def test_held_out_texts_of_any_length_are_recognised(spark, dictionaries):
     chance = random.Random(2)
     rows = [(lang, sentence(chance, lang, count)) for lang in SYLLABLES for count in [*range(15, 40), 50_000]]
     rows.append(("bb", sentence(chance, "aa", 2_000) + " " + sentence(chance, "bb", 20_000)))
+    rows.append(("cc", sentence(chance, "cc", 40).upper().replace(" ", "!!1 ")))
     judged = identify_languages(spark.createDataFrame(rows, LABELLED), dictionaries).drop("text").collect()
     assert all(row.lang_pred == row.lang and 0 < row.score < 1 and not row.rejected for row in judged)
 
 
 def test_the_sample_is_bounded_and_ignores_copies_and_partitioning(as_if_large, labelled, dictionaries):
     assert {lang: len(content) for lang, content in dictionaries.items()} == dict.fromkeys(SYLLABLES, 8192)
+    assert next(iter(dictionaries)) == "aa"
     assert train_dictionaries(labelled.union(labelled).repartition(5), 30, 8192) == dictionaries
     with pytest.raises(ValueError, match="Too many languages"):
         train_dictionaries(labelled, dictionary_bytes=2**25)
@@ -51,7 +53,7 @@ def test_unreadable_and_foreign_texts_are_rejected(spark, dictionaries):
 
 
 @pytest.mark.parametrize(
-    ("languages", "expected"), [([], ("und", 0.0, True)), (["y"], ("y", 1.0, False)), (["y", "x"], ("x", 0.0, True))]
+    ("languages", "expected"), [([], ("und", 0.0, True)), (["y"], ("y", 1.0, False)), (["y", "x"], ("y", 0.0, True))]
 )
 def test_no_rival_and_a_tie(spark, dictionaries, languages, expected):
     judged = identify_languages(texts(spark, [(1, "kalo mi")]), dict.fromkeys(languages, dictionaries["aa"]))
