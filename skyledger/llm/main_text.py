@@ -62,7 +62,7 @@ class ArticleReader:
         return "\n".join(blocks)
 
     def _article_path(self, paths: list[Path]) -> Path:
-        """The element of the highest merit, widened to its ``article`` tag and to the whole that it is one instalment of."""
+        """The element of the highest merit, widened to its ``article`` tag and from an instalment to the whole."""
         best = max(paths, key=lambda path: self._merits.get(id(path[-1][0]), -1))
         tagged = (depth for depth, (part, _) in enumerate(best) if _words(part)[0] == "article")
         depth = max(tagged, default=len(best) - 1)

@@ -37,8 +37,8 @@ MEMBERS = [gzip.compress(content, mtime=0) for content in RECORDS]
 def test_round_trip_with_revisits(spark, as_if_large, tmp_path):
     tricky = "é\r\n\r\nWARC/1.1\r\n\0"
     rows = [(number, f"http://a.example/{number}", "copied") for number in range(10, 20)]
-    rows += [(1, None, None), (2, "", ""), (3, "http://a.example/ x\r\nWARC-Type: forged", tricky), (None, None, tricky)]
-    rows += [(4, "http://a.example", "long " * 3_500_000), rows[0], rows[9]]
+    rows += [(1, None, None), (2, "", ""), (3, "http://a.example/ x\r\nWARC-Type: forged", tricky)]
+    rows += [(4, "http://a.example", "long " * 3_500_000), (None, None, tricky), rows[0], rows[9]]
     pages = with_clashes(spark.createDataFrame(rows, PAGES), "payload", "content")
     write_archives(pages, f"{tmp_path}/out", CAPTURED, records_per_file=4)
 
