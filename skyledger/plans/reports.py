@@ -14,7 +14,6 @@ from skyledger.operators.flights import (
     HAS_BOTH_ENDS,
     IS_COMPLETED,
     flight_ends,
-    flights_in_play,
     recent_flights,
     routed_flights,
     staff,
@@ -24,9 +23,9 @@ from skyledger.operators.inspections import OVERDUE_HOURS
 from skyledger.operators.joins import salted_join
 from skyledger.operators.ordered import top_k
 from skyledger.operators.positions import current_positions, final_runs
-from skyledger.operators.status_rules import APPROACH_KM
+from skyledger.operators.status_rules import APPROACH_COLUMNS, APPROACH_KM, stored_flights_lookup
 from skyledger.schema import CONTROLLER, IN_FLIGHT, WAITING
-from skyledger.session import materialize
+from skyledger.session import materialize, side_by_side
 from skyledger.sources.database import Database
 from skyledger.sources.warehouse import Source, open_database
 
@@ -47,10 +46,12 @@ def busiest_controllers(
 def approaching_airliners(spark: SparkSession, source: Source, km: float = APPROACH_KM) -> DataFrame:
     """The airliners that still report ``in_flight`` less than 20 km from the destination of their latest flight."""
     db = open_database(spark, source)
+    with side_by_side(spark) as start:
+        flights = start(stored_flights_lookup, db, *APPROACH_COLUMNS)
+        flying = current_positions(db, "latitude", "longitude").where(f"status = '{IN_FLIGHT}'")
     return (
-        current_positions(db, "latitude", "longitude")
-        .where(f"status = '{IN_FLIGHT}'")
-        .join(flights_in_play(db), "airliner_id")
+        flights.result()
+        .attach(flying, "time", "inner")
         .select("airliner_id", "latitude", "longitude", distance_km(point(), point("approach_")).alias("distance_km"))
         .where(f"distance_km < {km}")
     )
