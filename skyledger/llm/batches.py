@@ -26,6 +26,12 @@ def to_batch(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([column(field) for field in schema], schema=schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps its Python workers, which would hold their peak while idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values end to end, and the offsets at which they begin and end. Null counts as empty."""
     values = texts.cast(pa.large_binary()).fill_null(b"")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skyledger.llm.batches import to_batch
+from skyledger.llm.batches import release_memory, to_batch
 from skyledger.session import new_folder
 
 
@@ -43,4 +43,9 @@ def arrow_schema(schema: str) -> pa.Schema:
 def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str) -> DataFrame:
     """``mapInArrow`` for a generator that yields its batches as dicts of columns, as ``to_batch`` takes them."""
     fields = arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (to_batch(columns, fields) for columns in work(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (to_batch(columns, fields) for columns in work(batches))
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
