@@ -9,6 +9,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.llm.batches import release_memory
 from skyledger.llm.frames import packed, unpacked
 from skyledger.llm.words import BLANKS
 from skyledger.operators.joins import Lookup
@@ -86,10 +87,13 @@ def identify_languages(documents: DataFrame, dictionaries: dict[str, bytes], min
             best, second = np.nan_to_num(np.sort(sizes)[:, :2]).T
             winners = pa.array([*languages, UNDETERMINED]).take(sizes.argmin(axis=1))
             yield pa.StructArray.from_arrays([winners, pa.array(1 - best / second)], ["lang", "margin"])
+        release_memory()
 
     readable = _has_letter("row.text") if languages else "false"
+    # Otherwise a filter on the result gets a copy of the call, and every text is compressed twice by two workers.
+    verdict = classify.asNondeterministic()("row.text")
     return unpacked(
-        packed(documents).select("row", classify("row.text").alias("verdict"), F.expr(readable).alias("readable")),
+        packed(documents).select("row", verdict.alias("verdict"), F.expr(readable).alias("readable")),
         lang_pred=F.expr(f"IF(readable, verdict.lang, '{UNDETERMINED}')"),
         score=F.expr("IF(readable, verdict.margin, 0D)"),
         rejected=~F.col("readable") | (F.col("verdict.margin") < min_margin),

@@ -60,6 +60,11 @@ def test_no_rival_and_a_tie(spark, dictionaries, languages, expected):
     assert_same_rows(judged.drop("doc_id", "text"), [expected])
 
 
+def test_a_filter_on_the_result_does_not_compress_twice(labelled, dictionaries, capsys):
+    identify_languages(labelled, dictionaries).where("NOT rejected").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_empty_and_tiny_tables(spark, labelled, dictionaries):
     assert train_dictionaries(labelled.limit(0)) == {}
     assert identify_languages(texts(spark, []), dictionaries).collect() == []
