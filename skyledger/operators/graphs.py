@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import salted_join, stack
-from skyledger.session import materialize, materialize_and_measure
+from skyledger.session import TASK_ROWS, materialize, materialize_and_measure, setting
 
 
 def cheapest_paths(
@@ -56,6 +56,7 @@ def connected_components(links: DataFrame, node: str) -> DataFrame:
     neighbour. Chains halve, so passes grow with the logarithm of their length, and links never multiply.
     """
     edges, moving = materialize_and_measure(links.distinct(), "count(*)")
+    tasks = moving // setting(links.sparkSession, TASK_ROWS) + links.sparkSession.sparkContext.defaultParallelism
     while moving:
         lowest = edges.groupBy(node).agg(F.min("component").alias("lowest"))
         onward = lowest.selectExpr(f"{node} AS component", "lowest AS onward")
@@ -70,5 +71,5 @@ def connected_components(links: DataFrame, node: str) -> DataFrame:
             .groupBy(F.greatest("one", "other").alias(node), F.least("one", "other").alias("component"))
             .agg(F.bool_or("moved").alias("moved"))
         )
-        edges, moving = materialize_and_measure(moved, "count_if(moved)")
+        edges, moving = materialize_and_measure(moved.coalesce(tasks), "count_if(moved)")
     return edges.select(node, "component")
