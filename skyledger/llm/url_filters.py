@@ -12,6 +12,7 @@ Scheme, user, port, fragment, the case of the host and repeated or trailing slas
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.times import DAY
 from skyledger.llm.frames import packed, unpacked
 from skyledger.operators.joins import Lookup, as_of_join
 from skyledger.operators.ordered import slice_by_time, with_previous
@@ -69,9 +70,9 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     rules = Lookup(intervals.select("rule").distinct(), "rule", extra_bytes="octet_length(rule)")
     probes = materialize(rules.attach(_covering_rules(keyed, rules.table), "url, fetched_at", "left_semi"))
 
-    # However many captures a busy host has in one moment, they ask the list once.
+    # However many captures a busy host has in one moment, they ask the list once, and each day asks on its own.
     moments = probes.select("rule", "fetched_at").distinct()
-    active = as_of_join(moments, intervals, ["rule"], "fetched_at", "valid_from").where(
+    active = as_of_join(moments, intervals, ["rule"], "fetched_at", "valid_from", DAY).where(
         "valid_from IS NOT NULL AND (valid_to IS NULL OR fetched_at < valid_to)"
     )
     text_bytes = "octet_length(concat_ws('', {}))"
