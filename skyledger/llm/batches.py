@@ -100,5 +100,5 @@ def whole_groups(
 
 
 def _run_bounds(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
-    changes = np.any([np.diff(numbers(rows[key])) != 0 for key in keys], axis=0)
+    changes = np.any([numbers(pc.not_equal(rows[key][1:], rows[key][:-1])) for key in keys], axis=0)
     return np.flatnonzero(np.concatenate([[True], changes, [True]]))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import text_portions
+from skyledger.llm.byte_streams import file_streams, read_pieces
 from skyledger.llm.frames import arrow_schema
 from skyledger.llm.warc_salvage import Span, base32_digest, salvage
 from skyledger.operators.joins import Lookup
@@ -75,7 +76,10 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, path: str, max_member_bytes: int = 2**30) -> DataFrame:
-    """The records and the gaps of the ``*.warc`` and ``*.warc.gz`` files at a path. A task holds one file at a time.
+    """The records and the gaps of the ``*.warc`` and ``*.warc.gz`` files at a path.
+
+    A file of any size streams through one task, which holds a record at a time. A gzip member or a plain record of
+    over ``max_member_bytes`` is quarantined, so that a damaged length cannot exhaust the task's memory.
 
     Each row has ``path``, ``offset`` and ``length``. A record has passed the checks of its gzip member, header, length
     and block digest, and has ``record_type``, ``record_id``, ``url``, ``headers`` (names in lower case),
@@ -86,18 +90,16 @@ def read_archives(spark: SparkSession, path: str, max_member_bytes: int = 2**30)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for batch in batches:
-            for name, archive in zip(batch["path"].to_pylist(), batch["content"]):
-                for span in salvage(archive.as_py(), max_member_bytes):
-                    rows.append({"path": name} | _columns(span))
-                    held += len(span.block or b"") + 1024
-                    if held >= _PORTION_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, held = [], 0
+        for name, chunks in file_streams(batches):
+            for span in salvage(chunks, max_member_bytes):
+                rows.append({"path": name} | _columns(span))
+                held += len(span.block or b"") + 1024
+                if held >= _PORTION_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    archives = spark.read.format("binaryFile").load(path, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return archives.select("path", "content").mapInArrow(decode, _SPANS)
+    return read_pieces(spark, path, [".warc", ".warc.gz"]).mapInArrow(decode, _SPANS)
 
 
 def quarantine_log(spans: DataFrame) -> DataFrame:

@@ -1,20 +1,24 @@
-"""Walking the bytes of one web archive, past any damage in it."""
+"""Walking the byte stream of one web archive, past any damage in it."""
 
 import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+from skyledger.llm.byte_streams import Lookahead
+
 _GZIP = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
-_RESTART = re.compile(re.escape(_GZIP) + rb"|WARC/[01]\.\d+\r\n")
-_HEAD = re.compile(rb"WARC/[01]\.\d+\r\n((?:[\w-]+:[^\r\n]*+\r\n(?:[ \t][^\r\n]*+\r\n)*+)++)\r\n")
+_VERSION = rb"WARC/[01]\.\d{1,2}\r\n"
+_RESTART = re.compile(re.escape(_GZIP) + b"|" + _VERSION)
+_RESTART_BYTES = len(b"WARC/0.18\r\n")
+_HEAD = re.compile(_VERSION + rb"((?:[\w-]+:[^\r\n]*+\r\n(?:[ \t][^\r\n]*+\r\n)*+)*+)")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _MANDATORY = frozenset(["warc-type", "warc-record-id", "warc-date", "content-length"])
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
-_INFLATE_STEP = 2**14
+_STEP = 2**14
 
 
 class Span(NamedTuple):
@@ -36,39 +40,47 @@ def base32_digest(content: bytes, algorithm: str = "sha1") -> str:
     return base64.b32encode(hashlib.new(algorithm, content).digest()).decode()
 
 
-def salvage(archive: bytes, max_member_bytes: int) -> Iterator[Span]:
+def salvage(chunks: Iterable[bytes], max_bytes: int) -> Iterator[Span]:
     """The records that pass their checks and the gaps between them, which together cover every byte.
 
     After a failed check the walk goes on at the next gzip member or version line at which all checks pass.
-    Records and gaps inside a sound gzip member have that member's place.
+    Records and gaps inside a sound gzip member have that member's place. Only the record or member under test is
+    held, and one of over ``max_bytes`` fails. How the archive is cut into chunks makes no difference.
     """
-    position, gap = 0, None
-    while position < len(archive):
+    return _walk(Lookahead(chunks), max_bytes, in_member=False)
+
+
+def _walk(archive: Lookahead, max_bytes: int, in_member: bool) -> Iterator[Span]:
+    gap = None
+    while opening := archive.peek(0, len(_GZIP)):
+        start = archive.position
         try:
-            if archive.startswith(_GZIP, position):
-                content, end = _inflate(archive, position, max_member_bytes)
-                spans = (span._replace(start=position, end=end) for span in salvage(content, 0))
+            if opening == _GZIP and not in_member:
+                content, end = _inflate(archive, max_bytes)
+                inner = _walk(Lookahead([content]), max_bytes, in_member=True)
+                spans = (span._replace(start=start, end=end) for span in inner)
             else:
-                record = _record(archive, position)
+                record = _record(archive, max_bytes)
                 spans, end = [record], record.end
         except _Damage as damage:
-            gap = gap or Span(position, len(archive), problem=str(damage))
-            restart = _RESTART.search(archive, position + 1)
-            position = restart.start() if restart else len(archive)
+            gap = gap or Span(start, start, problem=str(damage))
+            archive.skip(1)
+            archive.skip_to(_RESTART, _RESTART_BYTES)
             continue
+        archive.skip(end - start)
         if gap:
-            yield gap._replace(end=position)
+            yield gap._replace(end=start)
         yield from spans
-        position, gap = end, None
+        gap = None
     if gap:
-        yield gap
+        yield gap._replace(end=archive.position)
 
 
-def _inflate(archive: bytes, position: int, max_bytes: int) -> tuple[bytes, int]:
-    """The content of the gzip member at a position, checked against its CRC and length, and where it ends."""
-    inflater, content = zlib.decompressobj(wbits=31), bytearray()
+def _inflate(archive: Lookahead, max_bytes: int) -> tuple[bytearray, int]:
+    """The content of the gzip member that comes next, checked against its CRC and length, and where it ends."""
+    inflater, content, read = zlib.decompressobj(wbits=31), bytearray(), 0
     while not inflater.eof:
-        step = archive[position : position + _INFLATE_STEP]
+        step = archive.peek(read, _STEP)
         if not step:
             raise _Damage("truncated_member")
         try:
@@ -77,25 +89,38 @@ def _inflate(archive: bytes, position: int, max_bytes: int) -> tuple[bytes, int]
             raise _Damage("corrupt_member") from error
         if len(content) > max_bytes:
             raise _Damage("oversized_member")
-        position += len(step)
-    return bytes(content), position - len(inflater.unused_data)
+        read += len(step)
+    return content, archive.position + read - len(inflater.unused_data)
 
 
-def _record(archive: bytes, position: int) -> Span:
-    head = _HEAD.match(archive, position)
-    if not head:
+def _record(archive: Lookahead, max_bytes: int) -> Span:
+    headers, head_bytes = _head(archive, max_bytes)
+    length = int(headers["content-length"])
+    if length > max_bytes:
+        raise _Damage("oversized_record")
+    if archive.peek(head_bytes + length, len(_BLANK_LINE)) != _BLANK_LINE:
+        raise _Damage("bad_length")
+    block = archive.peek(head_bytes, length)
+    if not _has_digest(block, headers.get("warc-block-digest", "")):
+        raise _Damage("bad_digest")
+    return Span(archive.position, archive.position + head_bytes + length + len(_BLANK_LINE), headers, block)
+
+
+def _head(archive: Lookahead, max_bytes: int) -> tuple[dict[str, str], int]:
+    """The fields of the header that comes next, and its length. It is read up to the first line that is no field."""
+    ahead = archive.peek(0, _STEP)
+    while (head := _HEAD.match(ahead)) and ahead.find(b"\n", head.end()) < 0:
+        further = archive.peek(0, min(2 * len(ahead), max_bytes))
+        if len(further) <= len(ahead):
+            break
+        ahead = further
+    if not head or not ahead.startswith(b"\r\n", head.end()):
         raise _Damage("bad_header")
     fields = (line.partition(":") for line in _FOLD.sub(" ", head[1].decode(errors="replace")).split("\r\n")[:-1])
     headers = {name.lower(): value.strip(" \t") for name, _, value in fields}
     if not _MANDATORY <= headers.keys() or not re.fullmatch("[0-9]{1,18}", headers["content-length"]):
         raise _Damage("bad_header")
-    end = head.end() + int(headers["content-length"])
-    if not archive.startswith(_BLANK_LINE, end):
-        raise _Damage("bad_length")
-    block = archive[head.end() : end]
-    if not _has_digest(block, headers.get("warc-block-digest", "")):
-        raise _Damage("bad_digest")
-    return Span(position, end + len(_BLANK_LINE), headers, block)
+    return headers, head.end() + len(b"\r\n")
 
 
 def _has_digest(block: bytes, labelled: str) -> bool:

@@ -4,8 +4,10 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
+from collections import Counter
 from datetime import datetime
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise, repeat
 
 import pytest
 from hypothesis import given, settings
@@ -29,6 +31,10 @@ def record(number: int, block: bytes) -> bytes:
     return head.encode() + block + b"\r\n\r\n"
 
 
+def in_chunks(archive: bytes, size: int) -> list[bytes]:
+    return [archive[start : start + size] for start in range(0, len(archive), size)]
+
+
 BLOCKS = [random.Random(number).randbytes(150).hex().encode() + b"\r\nWARC/1.0\r\n\x1f\x8b\x08" for number in range(6)]
 RECORDS = [record(number, block) for number, block in enumerate(BLOCKS)]
 MEMBERS = [gzip.compress(content, mtime=0) for content in RECORDS]
@@ -99,17 +105,34 @@ def test_gaps_are_logged_and_later_records_recovered(spark, tmp_path):
 
 
 def test_one_member_may_hold_many_records():
-    assert [span.block for span in salvage(gzip.compress(b"".join(RECORDS)), 2**20)] == BLOCKS
+    assert [span.block for span in salvage([gzip.compress(b"".join(RECORDS))], 2**20)] == BLOCKS
+
+
+def test_a_long_header_is_read_whole_and_an_overlong_record_is_quarantined():
+    long_header = RECORDS[0].replace(b"WARC-Type", b"WARC-Target-URI: " + b"x" * 100_000 + b"\r\nWARC-Type")
+    spans = salvage(in_chunks(long_header + record(9, bytes(300_000)) + RECORDS[1], 999), 200_000)
+    assert [span.problem or span.block for span in spans] == [BLOCKS[0], "oversized_record", BLOCKS[1]]
+
+
+def test_memory_does_not_grow_with_the_archive():
+    large = record(1, bytes(2**18))
+    chunks = chain(repeat(large, 200), repeat(bytes(2**18), 200), [large])
+    tracemalloc.start()
+    problems = Counter(span.problem for span in salvage(chunks, 2**20))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert problems == {None: 201, "bad_header": 1} and peak < 2**22
 
 
 @pytest.mark.parametrize("parts", [RECORDS, MEMBERS], ids=["plain", "members"])
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(share=st.floats(0, 1), cut=st.integers(0, 400), noise=st.binary(max_size=40))
-def test_damage_costs_only_the_records_that_it_touches(parts, share, cut, noise):
+@given(share=st.floats(0, 1), cut=st.integers(0, 400), noise=st.binary(max_size=40), chunk=st.integers(1, 700))
+def test_damage_costs_only_the_records_that_it_touches(parts, share, cut, noise, chunk):
     whole = b"".join(parts)
     start = int(share * len(whole))
     archive = whole[:start] + noise + whole[start + cut :]
-    spans = list(salvage(archive, 2**20))
+    spans = list(salvage([archive], 2**20))
+    assert list(salvage(in_chunks(archive, chunk), 2**20)) == spans
     assert [span.start for span in spans] + [len(archive)] == [0] + [span.end for span in spans]
     places = pairwise(accumulate(map(len, parts), initial=0))
     untouched = {block for block, (opens, closes) in zip(BLOCKS, places) if closes <= start or opens >= start + cut}
