@@ -11,6 +11,7 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark nobr picture q rp rt "
     "ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
+_EMPTY_INLINE = frozenset("img input source wbr".split())
 # Elements that hold nothing, or whose tags may be left out. They only end a block.
 _BREAKS = frozenset("area base body br col embed head hr html link meta param track".split())
 # The open elements that a start tag closes, besides a paragraph.
@@ -34,6 +35,9 @@ _MARKUP = re.compile(
 _NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|(\S+))""")
 _NAME_WORD = re.compile("(?<![a-z0-9])([a-z]+)[0-9]*(?![a-z0-9])")
 _HIDDEN = re.compile(r"""(?:^|["'])\s+hidden(?![\w-])|display:\s*none|aria-hidden=.?true""")
+_ADVERT = re.compile(r"""\sclass\s*=\s*(?:["'][^"']*?)?\b(?:ads?|adsbygoogle|advert\w*|sponsored)\b""")
+# Classes that tell what an element has or is about, such as "has-sidebar" or "tag-cookies", and not what it is.
+_MODIFIER = re.compile(r"(?<![a-z0-9])(?:category|has|no|tag|topic|with|without)[-_]\S+")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{20,};?")
 _MAX_DEPTH = 100
 
@@ -52,24 +56,31 @@ class Token(NamedTuple):
 
 
 def tokenize(page: str) -> Token:
-    """Read any string, however broken. Elements nested too deep count as breaks, and keep their text."""
+    """Read any string, however broken. Elements nested too deep count as breaks, and keep their text.
+
+    Inline elements that are hidden or are adverts give no text, up to their end tag or else the end of the block.
+    """
     root = Token("html", [])
     elements, tags = [root], [""]
-    runs, linked, in_link = [], 0, False
+    runs, linked, in_link, muted = [], 0, False, []
     pieces = _MARKUP.split(page) + [None, "/", "html", ""]
     for run, closing, tag, attributes in zip(pieces[0::5], pieces[2::5], pieces[3::5], pieces[4::5]):
-        if run:
+        if run and not muted:
             runs.append(html.unescape(_OVERLONG_REFERENCE.sub("�", run)) if "&" in run else run)
             linked += in_link * len(runs[-1].strip())
         tag = tag and tag.lower()
         if tag == "a":
             in_link = not closing and "href" in attributes.lower()
+        if tag in muted:
+            muted = muted[1:] if closing else [tag, *muted]
+        elif attributes and not muted and _is_muted(tag, attributes):
+            muted = [tag]
         if not tag or tag in _INLINE:
             continue
         if text := " ".join("".join(runs).split()):
             elements[-1].children.append(Token(TEXT, [], text, min(linked, len(text))))
             in_link = False
-        runs, linked = [], 0
+        runs, linked, muted = [], 0, []
         if closing and tag in tags:
             depth = len(tags) - 1 - tags[::-1].index(tag)
             del elements[depth:], tags[depth:]
@@ -83,6 +94,11 @@ def tokenize(page: str) -> Token:
     return _with_leads(root)[0]
 
 
+def _is_muted(tag: str, attributes: str) -> bool:
+    holds_text = tag in _INLINE and tag not in _EMPTY_INLINE and not attributes.endswith("/")
+    return holds_text and bool(_HIDDEN.search(attributes) or _ADVERT.search(attributes))
+
+
 def _with_leads(token: Token) -> tuple[Token, str]:
     """An element with the labels of its boxes completed, and the tag that its first text stands in."""
     tag, lead = token.label.partition(".")[0], ""
@@ -96,5 +112,5 @@ def _label(tag: str, attributes: str) -> str:
     """Headings go by their tag alone, because their ids tend to repeat their text."""
     attributes = re.sub("(?<=[a-z])(?=[A-Z][a-z])", "-", attributes).lower()
     names = "" if re.fullmatch("h[1-6]", tag) else " ".join(map("".join, _NAMING.findall(attributes)))
-    words = {*_NAME_WORD.findall(names), *(["hidden"] if _HIDDEN.search(attributes) else [])}
+    words = {*_NAME_WORD.findall(_MODIFIER.sub("", names)), *(["hidden"] if _HIDDEN.search(attributes) else [])}
     return ".".join([tag, *sorted(words)])

@@ -4,17 +4,23 @@ The evidence is the wrapper's: a text that never changes between pages is templa
 is a menu, and the article is the element whose own slots hold the most prose. Names only confirm or rule out.
 """
 
+import re
 from collections.abc import Iterator
 
 from skyledger.llm.html_tokens import TEXT, Token
 from skyledger.llm.wrappers import Wrapper
 
 # Tags, and words of classes, ids and roles, that mark what surrounds an article.
-_FURNITURE = frozenset(
-    "ad ads advert advertisement advertising aside banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright dialog discussion footer form header hidden masthead menu modal "
-    "nav navbar navigation newsletter notice pagination popup promo related replies reply share sharing sidebar "
-    "social sponsor sponsored subscribe widget".split()
+_FURNITURE_WORDS = (
+    "ad ads advert advertisement advertising alert alertdialog aside banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog discussion disqus footer form gdpr header "
+    "hidden masthead menu modal nav navigation newsletter notice pager pagination popup promo related replies reply "
+    "respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget"
+)
+# Such a word may be run together with one for a place or for a box: "topnav", "commentlist".
+_FURNITURE = re.compile(
+    f"(?:bottom|left|main|page|right|site|top)?(?:{_FURNITURE_WORDS.replace(' ', '|')})"
+    "(?:area|bar|block|box|container|links|list|section|slot|unit|wrap|wrapper)?"
 )
 # The same for the article itself.
 _ARTICLE = frozenset("article content entry main post story".split())
@@ -24,7 +30,9 @@ _DIVISIONS = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6
 _PAGES_FOR_TEMPLATE = 3
 _TEMPLATE_WEIGHT = 0.1
 _NESTED_WEIGHT = 0.4
-# For each of two signs of an article: its name, and a headline of its own.
+# For a box whose heading never changes, as those of comments and teasers do.
+_CAPTIONED_WEIGHT = 0.25
+# For each of three signs of an article: its name, a headline of its own, and several paragraphs beside that.
 _SIGN_WEIGHT = 2.0
 
 # The tokens from a page's root down to one of them, each with the part that matches it.
@@ -37,26 +45,34 @@ class ArticleReader:
     def __init__(self, wrapper: Wrapper):
         self.wrapper = wrapper
         self._all_prose = _prose(wrapper)
+        # Where the first rank of headings is missing or holds the site's name, headlines have the second.
+        has_first_rank = any(part.label == "h1" and not self._is_fixed(part) for part in wrapper.parts())
+        self._headlines = {"h1"} if has_first_rank else {"h1", "h2"}
         self._merits: dict[int, float] = {}
         self._left_out: set[int] = set()
         self._weigh(wrapper, in_article=False)
 
     def read(self, page: Token) -> str:
-        """The article of a page that the wrapper covers, led by its headline if that stands outside it."""
+        """The article of a page that the wrapper covers, with its headline and lead if they stand before it."""
         paths = list(self._paths(self.wrapper, page, ()))
         *above, (article, element) = self._article_path(paths)
         # Where most of the article itself never changes, the pages are copies and it is no template.
         is_copy = 2 * sum(part.characters for part in article.parts() if self._is_template(part)) > _prose(article)
-        blocks = []
+        blocks, headline_box, has_begun = [], None, _words(article)[0] == "article"
         for path in paths:
             part, token = path[-1]
             if token.label != TEXT:
                 continue
-            is_headline, varies = path[-2][0].label == "h1", not self._is_template(part)
+            holder, box = _words(path[-2][0])[0], path[-3:][0][1]
+            is_headline, varies = holder in self._headlines, not self._is_template(part)
             if len(path) > len(above) and path[len(above)][1] is element:
-                belongs = varies or is_headline or is_copy
+                belongs, has_begun = varies or holder == "h1" or is_copy, True
+            elif has_begun or not varies:
+                belongs = False
+            elif is_headline and not blocks and (holder == "h1" or any(box is outer for _, outer in above)):
+                belongs, headline_box = True, box
             else:
-                belongs = varies and is_headline and not blocks and _words(article)[0] != "article"
+                belongs = holder == "p" and box is headline_box and box is not page
             if belongs:
                 blocks.append(token.text)
         return "\n".join(blocks)
@@ -83,35 +99,57 @@ class ArticleReader:
         words = _words(part)
         in_article |= words[0] in ("article", "main")
         may_be_link = words[0] == "h1" or (in_article and words[0] in _DIVISIONS - {"li"})
+        # An article without paragraphs outside its threads, such as a live report, consists of them.
+        threads = {id(child) for child in part.children if words[0] == "article" and _is_thread(child)}
+        others = (inner for child in part.children if id(child) not in threads for inner in child.parts())
+        comments = threads if threads and any(_words(inner)[0] == "p" for inner in others) else ()
         prose = 0.0
         for child in part.children:
-            if self._is_furniture(child, in_article) or (2 * child.linked > child.characters and not may_be_link):
+            is_menu = 2 * child.linked > child.characters and not may_be_link
+            if is_menu or id(child) in comments or self._is_furniture(child, in_article):
                 self._left_out.add(id(child))
             elif child.label == TEXT:
                 prose += _prose(child) * (_TEMPLATE_WEIGHT if self._is_template(child) else 1)
             else:
                 prose += self._weigh(child, in_article)
+        if words[0] == "li" and len(part.children) > 1:
+            return prose * _NESTED_WEIGHT
         if words[0] in _DIVISIONS or (part.repeated and all(child.label == TEXT for child in part.children)):
             return prose
-        signs = (not _ARTICLE.isdisjoint(words)) + any(child.label == "h1" for child in part.children)
+        if part.children and re.fullmatch("h[2-6]", part.children[0].label) and self._is_fixed(part.children[0]):
+            prose *= _CAPTIONED_WEIGHT
+        has_headline = any(child.label in self._headlines for child in part.children)
+        paragraphs = sum(child.seen for child in part.children if _words(child)[0] == "p") / part.seen
+        signs = (not _ARTICLE.isdisjoint(words)) + has_headline + (has_headline and paragraphs > 2)
         self._merits[id(part)] = prose / part.seen * _SIGN_WEIGHT**signs
         return prose * _NESTED_WEIGHT
 
     def _is_template(self, part: Wrapper) -> bool:
         return part.literal is not None and min(part.seen, self.wrapper.seen) >= _PAGES_FOR_TEMPLATE
 
+    def _is_fixed(self, element: Wrapper) -> bool:
+        return all(self._is_template(part) for part in element.parts() if part.label == TEXT)
+
     def _is_furniture(self, part: Wrapper, in_article: bool) -> bool:
         """Named as furniture, and neither the article's own header nor a frame around the whole page."""
-        names = _FURNITURE.intersection(_words(part))
+        names = set(filter(_FURNITURE.fullmatch, _words(part)))
         if not names:
             return False
         tags = {_words(inner)[0] for inner in part.parts()}
         is_title = in_article and names == {"header"} and not tags.isdisjoint(["h1", "h2"])
-        holds_most = {"h1", "p"} <= tags and 2 * _prose(part) > self._all_prose
+        is_titled = "h1" in tags or (names == {"form"} and not tags.isdisjoint(self._headlines))
+        holds_most = is_titled and "p" in tags and 2 * _prose(part) > self._all_prose
         is_frame = holds_most or "main" in tags or {"article", "h1"} <= tags
         return not (is_title or is_frame)
 
 
+def _is_thread(part: Wrapper) -> bool:
+    """Whether a part of an article is mostly a run of further articles, which is how HTML marks up comments."""
+    nested = [inner for inner in part.parts() if _words(inner)[0] == "article"]
+    is_run = len(nested) > 1 or any(inner.repeated for inner in nested)
+    return is_run and 2 * sum(map(_prose, nested)) > _prose(part)
+
+
 def _words(part: Wrapper) -> list[str]:
     return part.label.partition(":")[0].split(".")
 

@@ -35,6 +35,22 @@ LAYOUTS = {
         <tr><td class=z3>Imprint and terms</table>""",
 }
 
+MISLEADING_LAYOUTS = {
+    "comments_as_articles": "<article><h1>{title}</h1>{body}<section><h2>{name}</h2>{replies}</section></article>",
+    "articles_as_sections": "<article><h1>{title}</h1><div>{updates}</div></article><div>{filler}</div>",
+    "page_in_a_form": "<form>{menu}<div><h2>{title}</h2>{body}</div><div class=footer>{filler}</div></form>",
+    "modifier_classes": """<div class="post with-sidebar tag-cookies category-{name}"><h2>{title}</h2>{body}</div>
+        <div class=sidebar><h2>{name}</h2>{comments}</div>""",
+    "inline_furniture": """<article><h1>{title}<span hidden><span>a</span> b</span></h1><img class=ad>{body}
+        <span class=ad>{filler}</span><ins class="wide adsbygoogle">{filler}</ins></article>""",
+    "compound_names": """<div><div role=alert>{filler}</div><h1>{title}</h1>{body}<div class=adbox>{filler}</div>
+        <div class=commentlist>{comments}</div></div>""",
+    "second_rank_headline": "<h1>Our site</h1><div><h2>{name}</h2></div><div><h2>{title}</h2><div>{body}</div></div>",
+    "lead_outside": "<div><h1>{title}</h1><p class=x>{lead}</p><div class=content>{rest}</div></div><p>{filler}",
+    "captioned_comments": "<div><h1>{title}</h1>{body}</div><div><h3>Your views</h3>{remarks}</div>",
+    "listed_comments": "<div><h1>{title}</h1>{body}</div><div><ul>{listed}</ul></div>",
+}
+
 
 def site_page(chance: random.Random, layout: str) -> tuple[str, str]:
     def sentence(least: int, most: int) -> str:
@@ -42,6 +58,7 @@ def site_page(chance: random.Random, layout: str) -> tuple[str, str]:
 
     title, blocks = sentence(3, 6), [sentence(20, 60) for _ in range(chance.randint(2, 7))]
     tags = ["p", *chance.choices(["p", "p", "p", "h2", "blockquote"], k=len(blocks))]
+    remarks = [sentence(20, 120) for _ in range(chance.randrange(18))]
     html = layout.format(
         title=title,
         body="".join(f"<{tag}>{block}</{tag}>" for tag, block in zip(tags, blocks)),
@@ -52,6 +69,12 @@ def site_page(chance: random.Random, layout: str) -> tuple[str, str]:
         filler=sentence(5, 15),
         banner=chance.choice(["", f"<div>{sentence(5, 15)}</div>"]),
         sections="".join(f"<section><p>{block}</section>" for block in blocks),
+        updates="".join(f"<article><p>{block}</article>" for block in blocks),
+        lead=blocks[0],
+        rest="".join(f"<p>{block}" for block in blocks[1:]),
+        remarks="".join(f"<p>{remark}" for remark in remarks),
+        replies="".join(f"<article><p>{remark}</article>" for remark in remarks),
+        listed="".join(f"<li><b>{sentence(1, 1)}</b><p>{remark}" for remark in remarks),
         name=sentence(1, 1),
     )
     return html, "\n".join([title, *blocks])
@@ -84,6 +107,14 @@ def test_pages_that_no_wrapper_covers_lose_no_text(spark, site_pages):
         assert_same_rows(extract_main_text(pages, wrappers).select("text"), [page[3:] for page in named])
 
 
+@pytest.mark.parametrize("layout", MISLEADING_LAYOUTS)
+def test_misleading_layouts(layout):
+    chance = random.Random(1)
+    pages, articles = zip(*(site_page(chance, MISLEADING_LAYOUTS[layout]) for _ in range(40)))
+    reader = ArticleReader(wrapper_of(*pages))
+    assert tuple(reader.read(tokenize(page)) for page in pages) == articles
+
+
 def test_mismatches_become_slots_options_and_repeats():
     wrapper = wrapper_of(
         "<h1>Books</h1><p>Ann</p><ul><li>a</li></ul>", "<h1>Books</h1><p>Bob</p><div>new</div><ul><li>b<li>c</ul>"
@@ -116,8 +147,9 @@ def test_a_wrapper_matches_every_page_that_went_into_it(pages):
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
         ("<nav>menu</nav><footer>only furniture</footer>", ""),
+        ("<p>a<span hidden>never closed<p>b <span class='comment lead'>c</span>", "a\nb c"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_text_of_a_lone_page(html, text):
     assert ArticleReader(wrapper_of(html)).read(tokenize(html)) == text
