@@ -62,25 +62,26 @@ def tokenize(page: str) -> Token:
     """
     root = Token("html", [])
     elements, tags = [root], [""]
-    runs, linked, in_link, muted = [], 0, False, []
+    runs, linked, in_link = [], 0, False
+    muted_tag, muted_depth = "", 0
     pieces = _MARKUP.split(page) + [None, "/", "html", ""]
     for run, closing, tag, attributes in zip(pieces[0::5], pieces[2::5], pieces[3::5], pieces[4::5]):
-        if run and not muted:
+        if run and not muted_depth:
             runs.append(html.unescape(_OVERLONG_REFERENCE.sub("�", run)) if "&" in run else run)
             linked += in_link * len(runs[-1].strip())
         tag = tag and tag.lower()
         if tag == "a":
             in_link = not closing and "href" in attributes.lower()
-        if tag in muted:
-            muted = muted[1:] if closing else [tag, *muted]
-        elif attributes and not muted and _is_muted(tag, attributes):
-            muted = [tag]
+        if muted_depth and tag == muted_tag:
+            muted_depth += -1 if closing else 1
+        elif attributes and not muted_depth and _is_muted(tag, attributes):
+            muted_tag, muted_depth = tag, 1
         if not tag or tag in _INLINE:
             continue
         if text := " ".join("".join(runs).split()):
             elements[-1].children.append(Token(TEXT, [], text, min(linked, len(text))))
             in_link = False
-        runs, linked, muted = [], 0, []
+        runs, linked, muted_depth = [], 0, 0
         if closing and tag in tags:
             depth = len(tags) - 1 - tags[::-1].index(tag)
             del elements[depth:], tags[depth:]

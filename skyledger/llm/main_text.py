@@ -145,11 +145,19 @@ class ArticleReader:
 
 def _is_thread(part: Wrapper) -> bool:
     """Whether a part of an article is mostly a run of further articles, which is how HTML marks up comments."""
-    nested = [inner for inner in part.parts() if _words(inner)[0] == "article"]
+    nested = list(_outermost_articles(part))
     is_run = len(nested) > 1 or any(inner.repeated for inner in nested)
     return is_run and 2 * sum(map(_prose, nested)) > _prose(part)
 
 
+def _outermost_articles(part: Wrapper) -> Iterator[Wrapper]:
+    if _words(part)[0] == "article":
+        yield part
+    else:
+        for child in part.children:
+            yield from _outermost_articles(child)
+
+
 def _words(part: Wrapper) -> list[str]:
     return part.label.partition(":")[0].split(".")
 

@@ -148,8 +148,10 @@ def test_a_wrapper_matches_every_page_that_went_into_it(pages):
         ("<p>&#" + "9" * 5000 + ";", "�"),
         ("<nav>menu</nav><footer>only furniture</footer>", ""),
         ("<p>a<span hidden>never closed<p>b <span class='comment lead'>c</span>", "a\nb c"),
+        ("<p>a" + "<span hidden>" * 60_000 + "b" + "</span>" * 60_000 + "c", "ac"),
+        ("<article><p>never closed</p>" * 4, "\n".join(["never closed"] * 4)),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_text_of_a_lone_page(html, text):
     assert ArticleReader(wrapper_of(html)).read(tokenize(html)) == text
