@@ -50,9 +50,14 @@ class Lookup:
         self._on = list(on)
 
     def attach(self, rows: DataFrame, spread: str, how: str = "left") -> DataFrame:
-        """Join the table to rows. ``spread`` is an expression that varies among the rows of one key."""
+        """Join the table to rows. ``spread`` is an expression that varies among the rows of one key.
+
+        Where keys hardly repeat, name one of them as ``spread``. Salt would then only multiply the table.
+        """
         if self._is_small:
             return rows.join(F.broadcast(self.table), self._on, how)
+        if spread in self._on:
+            return rows.join(self.table, self._on, how)
         return salted_join(rows, self.table, self._on, spread, how)
 
 

@@ -77,6 +77,15 @@ def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, final_plan, size, joi
     assert join in final_plan(Lookup(spark.range(size), "id").attach(spark.range(100), "id"))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("spread, is_copied", [("id", True), ("key", False)])
+def test_a_large_lookup_is_copied_only_where_salt_spreads_a_key(spark, final_plan, spread, is_copied):
+    table = Lookup(spark.range(3).selectExpr("id AS key", "-id AS value"), "key")
+    joined = table.attach(spark.range(10).selectExpr("id % 5 AS key", "id"), spread)
+    assert ("Generate explode" in final_plan(joined)) == is_copied
+    assert_same_rows(joined, [(row % 5, row, -(row % 5) if row % 5 < 3 else None) for row in range(10)])
+
+
 def test_a_chatty_airliner_sends_only_a_few_positions_through_the_sequential_step(spark, tmp_path, monkeypatch):
     folder = write_tables(
         tmp_path,
