@@ -19,7 +19,7 @@ from skyledger.schema import (
     TIME,
     USAGE_TYPES,
 )
-from skyledger.session import materialize
+from skyledger.session import materialize, side_by_side
 from skyledger.sources.database import Database
 
 # Why a bundle can be rejected; the first that applies is reported.
@@ -100,6 +100,9 @@ def _faults(db: Database, bundles: DataFrame) -> DataFrame:
            < array_size(positions)"""
     bad_times = " OR ".join(unconvertible_sql(name, TIME) for name in FLIGHT_TIMES)
     positions, passengers = positions_of(bundles), passengers_of(bundles)
+    with side_by_side(bundles.sparkSession) as start:
+        held_passports = start(_already_held, passengers, db.passenger, ["passport_number"])
+        held_positions = start(_already_held, positions, known_positions(db), POSITION_KEY)
     findings = [
         (
             _with_converted_times(bundles.selectExpr("*", f"{bad_times} AS has_bad_times")),
@@ -114,8 +117,8 @@ def _faults(db: Database, bundles: DataFrame) -> DataFrame:
         (bundles.join(db.airliner, "airliner_id", "left_anti"), "'reference'"),
         (_airstrips_of(bundles, "bundle_id").join(db.airstrip, "airstrip_id", "left_anti"), "'reference'"),
         (_crew_of(bundles, "bundle_id").join(db.employee, "employee_id", "left_anti"), "'reference'"),
-        (_already_held(passengers, db.passenger, ["passport_number"]), "'duplicate'"),
-        (_already_held(positions, known_positions(db), POSITION_KEY), "'duplicate'"),
+        (held_passports.result(), "'duplicate'"),
+        (held_positions.result(), "'duplicate'"),
     ]
     reasons = f"array{literals(REASONS)}"
     ranks = stack(rows.selectExpr("bundle_id", f"array_position({reasons}, {why}) AS rank") for rows, why in findings)
@@ -147,12 +150,16 @@ def next_ticket_number(db: Database) -> int:
 
 def with_new_keys(db: Database, accepted: DataFrame) -> DataFrame:
     """Add each bundle's ``flight_id``, ``first_passenger_id`` and ``first_ticket_number``, after the stored ones."""
+    with side_by_side(accepted.sparkSession) as start:
+        flight_id = start(next_id, "flight_id", db.flight)
+        passenger_id = start(next_id, "passenger_id", db.passenger)
+        ticket_number = start(next_ticket_number, db)
     return with_consecutive_ids(
         accepted,
         ["bundle_id"],
-        flight_id=(next_id("flight_id", db.flight), "1"),
-        first_passenger_id=(next_id("passenger_id", db.passenger), "sold_tickets"),
-        first_ticket_number=(next_ticket_number(db), SEATS),
+        flight_id=(flight_id.result(), "1"),
+        first_passenger_id=(passenger_id.result(), "sold_tickets"),
+        first_ticket_number=(ticket_number.result(), SEATS),
     )
 
 
