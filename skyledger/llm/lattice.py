@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 
-from skyledger.llm.batches import byte_view, spread
+from skyledger.llm.batches import byte_view, offsets_of, spread
 from skyledger.llm.words import BLANKS
 
 # Every word is spelled with this byte before it. The empty piece ends a document.
@@ -45,12 +45,18 @@ def load_vocabulary(path: str) -> SubwordModel:
 
 
 class Trie:
-    """The pieces' prefixes, as a sorted array of steps ``node * 256 + byte``. Step ``i`` leads to node ``i + 1``."""
+    """The pieces' prefixes, as a bit for each step ``node * 256 + byte``. The n-th set bit leads to node n.
+
+    The set bits before every 64 are counted beforehand, so a step takes constant time in a vocabulary of any size.
+    """
 
     def __init__(self, pieces: list[bytes]):
         prefixes = sorted({piece[:end] for piece in pieces for end in range(len(piece) + 1)}, key=lambda p: (len(p), p))
         nodes = {prefix: node for node, prefix in enumerate(prefixes)}
-        self._steps = np.array([*(nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes[1:]), 2**62])
+        steps = np.array([nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes[1:]], np.uint64)
+        self._bits = np.zeros(len(nodes) * 256 // 64, np.uint64)
+        np.bitwise_or.at(self._bits, steps // 64, 1 << steps % 64)
+        self._bits_before = offsets_of(np.bitwise_count(self._bits))
         self._pieces = np.full(len(nodes), -1, np.int32)
         self._pieces[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
 
@@ -58,13 +64,15 @@ class Trie:
         """The start, end and piece of every piece that begins at one of ``starts`` and ends by that start's limit."""
         found, nodes = [], np.zeros(len(starts), np.int64)
         for length in count(1):
-            steps = nodes * 256 + data[starts + length - 1]
-            places = np.searchsorted(self._steps, steps)
-            alive = (self._steps[places] == steps) & (starts + length <= limits)
-            starts, limits, nodes = starts[alive], limits[alive], places[alive] + 1
+            letters = data[starts + (length - 1)]
+            places = nodes * 4 + (letters >> 6)
+            up_to_step = self._bits[places] << (~letters & 63)
+            alive = np.flatnonzero((up_to_step >= 2**63) & (starts + length <= limits))
+            starts, limits = starts[alive], limits[alive]
+            nodes = self._bits_before[places[alive]] + np.bitwise_count(up_to_step[alive])
             pieces = self._pieces[nodes]
-            complete = starts[pieces >= 0]
-            found.append((complete, complete + length, pieces[pieces >= 0]))
+            complete = np.flatnonzero(pieces >= 0)
+            found.append((starts[complete], starts[complete] + length, pieces[complete]))
             if not len(starts):
                 return [np.concatenate(column) for column in zip(*found)]
 

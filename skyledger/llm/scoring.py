@@ -69,20 +69,21 @@ def score_documents(
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens that were counted), ``base_score`` (the log10 probability
     under the counts with additive ``smoothing``) and ``score`` (the model's marginal log10 probability).
 
-    ``score`` needs no shuffle. For the baseline, the short words that are commoner than one in ``one_in`` are
-    broadcast. There can be no more than that many, and they take every hot key out of the join for the other words.
+    ``score`` needs no shuffle. The short words that are commoner than one in ``one_in`` are scored once and broadcast.
+    There can be no more than that many, and they take every hot key out of the baseline's join for the other words.
 
     A null or empty text is just the end token; long texts and words are scored whole. Every row gets a result, also
     without an id or when repeated. Other columns are ignored. With nothing counted no token is known and
     ``base_score`` is 0. No rows give no rows.
     """
     frequent = counts.table.where(f"count > {counts.tokens // one_in} AND length(token) <= {_COMMON_WORD_BYTES}")
-    shared = documents.sparkSession.sparkContext.broadcast((*model, frequent.toArrow()))
+    trie, log_probabilities = Trie(model.pieces), model.log_probabilities
+    spelled = _with_likelihoods(frequent, trie, log_probabilities)
+    shared = documents.sparkSession.sparkContext.broadcast(spelled.toArrow())
     end_count = counts.documents
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        pieces, log_probabilities, common = shared.value
-        trie = Trie(pieces)
+        common = shared.value
         for batch in text_portions(batches, _TEXT_BYTES, "text"):
             words = split_words(batch["text"])
             owners = words.owners
@@ -90,10 +91,10 @@ def score_documents(
             def per_text(values: np.ndarray) -> np.ndarray:
                 return np.bincount(owners, values[words.ids], len(batch))
 
-            likelihoods = np.zeros(len(words.vocabulary))
-            for part, lattice in _lattices(words.vocabulary, trie):
-                likelihoods[part] = lattice.log_likelihoods(log_probabilities)
-            seen = numbers(common["count"].take(pc.index_in(words.vocabulary, common["token"])).fill_null(0))
+            places = pc.index_in(words.vocabulary, common["token"])
+            seen = numbers(common["count"].take(places).fill_null(0))
+            likelihoods = numbers(common["likelihood"].take(places).fill_null(0)).copy()
+            likelihoods[seen == 0] = _log_likelihoods(words.vocabulary.filter(seen == 0), trie, log_probabilities)
             n_rare = per_text(seen == 0).astype(np.int64)
             rare = words.vocabulary.take(words.ids[seen[words.ids] == 0])
             yield {
@@ -126,12 +127,20 @@ def score_documents(
     )
 
 
+def _with_likelihoods(counted: DataFrame, trie: Trie, log_probabilities: np.ndarray) -> DataFrame:
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            likelihoods = _log_likelihoods(batch["token"], trie, log_probabilities)
+            yield {"token": batch["token"], "count": batch["count"], "likelihood": likelihoods}
+
+    return map_batches(counted, spell, "token binary, count long, likelihood double")
+
+
 def _expected_counts(model: SubwordModel, counts: TokenCounts) -> np.ndarray:
-    shared = counts.table.sparkSession.sparkContext.broadcast(tuple(model))
+    trie, log_probabilities = Trie(model.pieces), model.log_probabilities
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        pieces, log_probabilities = shared.value
-        trie, used = Trie(pieces), np.zeros(len(pieces))
+        used = np.zeros(len(log_probabilities))
         for batch in batches:
             for part, lattice in _lattices(batch["token"], trie):
                 used += lattice.expected_counts(log_probabilities, numbers(batch["count"])[part])
@@ -145,5 +154,9 @@ def _expected_counts(model: SubwordModel, counts: TokenCounts) -> np.ndarray:
     return used
 
 
+def _log_likelihoods(words: pa.Array, trie: Trie, log_probabilities: np.ndarray) -> np.ndarray:
+    return np.concatenate([[], *(lattice.log_likelihoods(log_probabilities) for _, lattice in _lattices(words, trie))])
+
+
 def _lattices(words: pa.Array, trie: Trie) -> Iterator[tuple[slice, Lattice]]:
     return ((part, Lattice(words[part], trie)) for part in portions(numbers(pc.binary_length(words)), _LATTICE_BYTES))

@@ -4,16 +4,22 @@ import math
 import os
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from skyledger.llm.lattice import END, Lattice, SubwordModel, Trie, load_vocabulary
 from skyledger.llm.scoring import adapt, count_tokens, score_documents
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import invented_words, texts, with_clashes, words_of
 
+# Short strings of the bytes at which one 64-bit word of the trie ends and the next begins.
+EDGE_BYTES = st.lists(st.sampled_from([0, 63, 64, 127, 128, 255]), max_size=5).map(bytes)
+
 
 def segmentations(rest: bytes, chances: dict[bytes, float]) -> list[list[bytes]]:
     heads = (rest[:end] for end in range(1, len(rest) + 1) if rest[:end] in chances)
@@ -39,6 +45,14 @@ def test_the_vocabulary_is_a_distribution_that_can_spell_anything(vocabulary, ch
     assert all(bytes([code]) in chances for code in range(256)) and chances[b" the"] > chances[b" theory"]
 
 
+@given(st.sets(EDGE_BYTES), EDGE_BYTES)
+def test_the_trie_finds_every_piece_at_every_start(others, text):
+    pieces, starts = sorted({END, *others}), np.arange(len(text) + 1)
+    found = Trie(pieces).arcs(np.frombuffer(text + b" ", np.uint8), starts, np.full(len(starts), len(text)))
+    spans = ((start, end) for start, end in combinations(starts, 2) if text[start:end] in pieces)
+    assert sorted(zip(*found)) == [(start, end, pieces.index(text[start:end])) for start, end in spans]
+
+
 def test_expected_counts_weigh_every_segmentation(vocabulary, chances):
     words, expected = {"there": 3, "año": 1, "a": 2}, Counter()
     for word, times in words.items():
