@@ -2,8 +2,8 @@
 
 Vectors (``vec_id``, ``embedding``) are dealt to shards by a hash of their id, so equal or clustered vectors crowd
 no shard. A row takes no part, as a query or as a candidate, if its id is null or its vector is null, empty, zero or
-holds a null or non-finite number. An id that repeats counts once, with its lowest vector. A query meets only the
-vectors of its own length. Other columns are ignored, and no rows give no rows.
+holds a null or non-finite number. A query meets only the vectors of its own length. An id that repeats among those,
+or among the queries, counts once, with its lowest vector. Other columns are ignored, and no rows give no rows.
 """
 
 import numpy as np
@@ -15,9 +15,9 @@ from skyledger.llm.batches import numbers, offsets_of, portions, spread, to_batc
 from skyledger.llm.frames import arrow_schema, stored
 from skyledger.llm.pruned_graph import GraphShape, build_graph, search_graph, single_precision
 from skyledger.operators.joins import Lookup
-from skyledger.session import materialize, materialize_and_measure
+from skyledger.session import materialize_and_measure
 
-_NODES = "dimensions int, shard long, node int, vec_ids array<long>, embedding array<double>, edges array<int>"
+_NODES = "dimensions int, shard long, node int, vec_ids array<long>, embedding {}, edges array<int>"
 _FOUND = "query_id long, vec_id long, score double"
 _NUMBERS_AT_ONCE = 2**21
 
@@ -28,15 +28,17 @@ def build_index(
     """Index every usable vector into a new Parquet folder, and return that table: a row per node of each shard's graph.
 
     Equal vectors of a shard share a node, which lists their ``vec_ids``. A task holds about ``shard_rows`` vectors.
+    Vectors are shuffled once, and those of single precision travel and are stored as such.
     """
-    usable = materialize(_usable(vectors))
+    usable = _usable(vectors)
     counts = usable.groupBy("dimensions").agg(F.expr(f"ceil(count(*) / {shard_rows}) AS shards"))
     dealt = Lookup(counts, "dimensions").attach(usable, "vec_id").withColumn("draw", F.xxhash64("vec_id"))
-    schema = arrow_schema(_NODES)
+    layout = _NODES.format(dict(usable.dtypes)["embedding"])
+    schema = arrow_schema(layout)
 
     def build(key: tuple, shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("vec_id")
-        embeddings = _matrix(shard["embedding"])
+        shard = _lowest_per_id(shard)
+        embeddings = _embeddings(shard)
         _, firsts, copy_of = np.unique(embeddings, axis=0, return_index=True, return_inverse=True)
         shuffled = np.argsort(numbers(shard["draw"])[firsts])
         distinct, nodes = embeddings[firsts[shuffled]], np.argsort(shuffled)[copy_of]
@@ -52,7 +54,7 @@ def build_index(
         return pa.table(to_batch(columns, schema))
 
     shards = dealt.withColumn("shard", F.pmod("draw", "shards")).groupBy("dimensions", "shard")
-    return stored(shards.applyInArrow(build, _NODES), folder)
+    return stored(shards.applyInArrow(build, layout), folder)
 
 
 def nearest_neighbours(
@@ -64,7 +66,8 @@ def nearest_neighbours(
     the original vectors in double precision, and ties go to the lower id. A wider ``beam`` buys recall with time;
     a shard that is no larger than the beam is searched exactly.
     """
-    asked, count = materialize_and_measure(_usable(queries), "count(*)")
+    distinct = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    asked, count = materialize_and_measure(distinct.withColumn("dimensions", F.size("embedding")), "count(*)")
     blocks = max(-(-count // block_rows), 1)
     shards = Lookup(index.groupBy("dimensions").agg(F.max("shard").alias("last_shard")), "dimensions")
     questions = shards.attach(asked, "vec_id", "inner").selectExpr(
@@ -92,18 +95,23 @@ def nearest_neighbours(
 
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
+    precision = "float" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "double"
     return (
-        vectors.selectExpr("bigint(vec_id)", "CAST(embedding AS array<double>)")
+        vectors.selectExpr("bigint(vec_id)", f"CAST(embedding AS array<{precision}>)")
         .where(f"vec_id IS NOT NULL AND {is_finite} AND exists(embedding, x -> x != 0)")
-        .groupBy("vec_id")
-        .agg(F.min("embedding").alias("embedding"))
         .withColumn("dimensions", F.size("embedding"))
     )
 
 
+def _lowest_per_id(shard: pa.Table) -> pa.Table:
+    """One row per id, in id order. The rows of an id are all dealt to one shard, so this needs no shuffle."""
+    by_vector = np.lexsort(_matrix(shard["embedding"]).T[::-1])
+    return shard.take(by_vector[np.unique(numbers(shard["vec_id"])[by_vector], return_index=True)[1]])
+
+
 def _search_shard(nodes: pa.Table, block: pa.Table, k: int, beam: int) -> list[dict]:
     """Each query's best ``k`` of its beam, by exact score. Only a node's ``k + 1`` lowest ids can be among them."""
-    embeddings, queries, query_ids = _matrix(nodes["embedding"]), _matrix(block["embedding"]), numbers(block["vec_id"])
+    embeddings, queries, query_ids = _embeddings(nodes), _embeddings(block), numbers(block["vec_id"])
     members = nodes["vec_ids"].combine_chunks()
     ids, copies = numbers(members.flatten()), numbers(members.value_lengths())
     beams = search_graph(single_precision(embeddings), _matrix(nodes["edges"]), single_precision(queries), beam)
@@ -121,6 +129,10 @@ def _search_shard(nodes: pa.Table, block: pa.Table, k: int, beam: int) -> list[d
     return found
 
 
+def _embeddings(rows: pa.Table) -> np.ndarray:
+    return _matrix(rows["embedding"]).astype(np.float64, copy=False)
+
+
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return numbers(lists.combine_chunks().flatten()).reshape(len(lists), -1)
 
