@@ -32,7 +32,9 @@ def build_index(
     """
     usable = _usable(vectors)
     counts = usable.groupBy("dimensions").agg(F.expr(f"ceil(count(*) / {shard_rows}) AS shards"))
-    dealt = Lookup(counts, "dimensions").attach(usable, "vec_id").withColumn("draw", F.xxhash64("vec_id"))
+    counts = Lookup(counts, "dimensions")
+    tasks = counts.table.agg(F.max("shards")).first()[0] or 1
+    dealt = counts.attach(usable, "vec_id").withColumn("draw", F.xxhash64("vec_id"))
     layout = _NODES.format(dict(usable.dtypes)["embedding"])
     schema = arrow_schema(layout)
 
@@ -53,8 +55,9 @@ def build_index(
         }
         return pa.table(to_batch(columns, schema))
 
-    shards = dealt.withColumn("shard", F.pmod("draw", "shards")).groupBy("dimensions", "shard")
-    return stored(shards.applyInArrow(build, layout), folder)
+    # A shard is few bytes and much work. Hashing or coalescing by size would queue several up behind one core.
+    shards = dealt.withColumn("shard", F.expr("int(pmod(draw, shards))")).repartitionById(tasks, "shard")
+    return stored(shards.groupBy("dimensions", "shard").applyInArrow(build, layout), folder)
 
 
 def nearest_neighbours(
