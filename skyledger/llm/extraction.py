@@ -4,8 +4,9 @@ Aligning works on wrappers as it does on pages. So every task aligns the pages t
 shuffled and aligned further, in two steps. A host with a third of all pages sends one wrapper per task.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,45 +16,51 @@ from skyledger.llm.batches import text_portions
 from skyledger.llm.frames import map_batches, packed, unpacked
 from skyledger.llm.html_tokens import tokenize
 from skyledger.llm.main_text import ArticleReader
-from skyledger.llm.wrappers import Wrapper
+from skyledger.llm.wrappers import Alignment, Wrapper
 from skyledger.operators.folds import fold_in_order
-from skyledger.operators.joins import Lookup
+from skyledger.operators.joins import Lookup, stack
+from skyledger.session import materialize_and_measure
 
 _HOST = r"lower(coalesce(regexp_extract({}, r'^(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)'), '')) AS host"
 _HTML_BYTES = 2**22
 _HOSTS_AT_ONCE = 256
 _FAN_IN = 1024
+_WRAPPER_SCHEMA = "wrapper string, pattern string, n_groups int"
 
 
 def infer_wrappers(pages: DataFrame, max_parts: int = 1024) -> DataFrame:
     """Align all pages (``url``, ``html``) of each ``host`` into a ``wrapper`` (JSON), also shown as a ``pattern``.
 
-    A wrapper of over ``max_parts`` forgets its rarest ones. No text is lost by that, see ``extract_main_text``.
+    A wrapper keeps all its parts and their counts. ``max_parts`` only decides how it meets its pages, and changes no
+    text: up to that size it is joined to each of them, and ``n_groups`` is 0. A larger one is sent once to each of
+    ``n_groups`` groups, into which its host's pages are shuffled.
     """
 
-    def widen(wrapper: Wrapper, other: Wrapper) -> Wrapper:
-        return wrapper.align(other).shrink(max_parts)
-
     def align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        wrappers: dict[str, Wrapper] = {}
+        alignments = defaultdict(Alignment)
         for batch in text_portions(batches, _HTML_BYTES, "html"):
             for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-                page = Wrapper.of(tokenize(html.decode(errors="replace")))
-                wrappers[host] = widen(wrappers[host], page) if host in wrappers else page.shrink(max_parts)
-                if len(wrappers) == _HOSTS_AT_ONCE:
-                    yield _drain(wrappers)
-        yield _drain(wrappers)
+                alignments[host].add(Wrapper.of(tokenize(html.decode(errors="replace"))))
+                if len(alignments) == _HOSTS_AT_ONCE:
+                    yield _drain(alignments)
+        yield _drain(alignments)
 
     def align_wrappers(rows: Iterator) -> Iterator[dict]:
-        wrapper = reduce(widen, (Wrapper.from_json(row.wrapper) for row in rows))
-        yield {"wrapper": wrapper.to_json(), "pattern": str(wrapper)}
+        alignment = Alignment()
+        for row in rows:
+            alignment.add(Wrapper.from_json(row.wrapper))
+        wrapper = alignment.finish()
+        parts, encoded = wrapper.parts(), wrapper.to_json()
+        # The further copies of a wrapper never outweigh the text that is read with them.
+        n_groups = 1 + sum(part.characters for part in parts) // max(len(encoded), _HTML_BYTES)
+        yield {"wrapper": encoded, "pattern": str(wrapper), "n_groups": n_groups if len(parts) > max_parts else 0}
 
     hosted = pages.where("html != ''").selectExpr(_HOST.format("url"), "binary(html)")
     partial = map_batches(hosted, align_pages, "host string, wrapper string")
     aligned = partial.withColumn("bundle", F.expr(f"spark_partition_id() DIV {_FAN_IN}"))
     for keys in (["host", "bundle"], ["host"]):
         rows = aligned.select(*keys, "wrapper")
-        aligned = fold_in_order(rows, keys, ["wrapper"], align_wrappers, "wrapper string, pattern string")
+        aligned = fold_in_order(rows, keys, ["wrapper"], align_wrappers, _WRAPPER_SCHEMA)
     return aligned
 
 
@@ -61,35 +68,68 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """Add each page's article as ``text``, and its ``n_chars``. Columns of these names are replaced.
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined by line
-    breaks. ``wrappers`` are inferred from the pages unless given. A page that its host's wrapper does not cover is
-    aligned with it first, and a page of an unknown host is its own wrapper.
+    breaks. ``wrappers`` are inferred from the pages unless given. A page that its host's wrapper does not cover
+    did not go into it, and is aligned with it first. A page of an unknown host is its own wrapper.
 
     A null or empty html gives an empty text, and a long or broken one is read to its end. Pages without a URL or
     host count as one host. Of elements with equal merit the first is the article. Repeated rows get the same text.
     No rows give no rows.
     """
-    known = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper")
+    known = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper", "n_groups")
+    known, has_large = materialize_and_measure(known, "bool_or(n_groups > 0)")
 
     @F.arrow_udf("string")
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        reader_of = lru_cache(_HOSTS_AT_ONCE)(lambda wrapper: ArticleReader(Wrapper.from_json(wrapper)))
-
-        def read(html: bytes | None, wrapper: str | None) -> str:
-            page = tokenize((html or b"").decode(errors="replace"))
-            reader = reader_of(wrapper) if wrapper else ArticleReader(Wrapper.of(page))
-            if not reader.wrapper.covers(page):
-                reader = ArticleReader(reader.wrapper.excerpt([page]).align(Wrapper.of(page)))
-            return reader.read(page)
-
+        reader_of = lru_cache(_HOSTS_AT_ONCE)(_reader)
         for columns in batches:
-            yield pa.array((read(html.as_py(), wrapper.as_py()) for html, wrapper in zip(*columns)), pa.string())
+            texts = (_read(html.as_py(), reader_of(wrapper.as_py())) for html, wrapper in zip(*columns))
+            yield pa.array(texts, pa.string())
 
     hosted = packed(pages).selectExpr("row", _HOST.format("row.url"))
-    wrapped = Lookup(known, "host", extra_bytes="octet_length(host || wrapper)").attach(hosted, "row.url")
-    extracted = wrapped.select("row", extract(F.expr("binary(row.html)"), "wrapper").alias("text"))
+    small = known.withColumn("wrapper", F.expr("IF(n_groups = 0, wrapper, '')"))
+    wrapped = Lookup(small, "host", extra_bytes="octet_length(host || wrapper)").attach(hosted, "row.url")
+    in_place = wrapped.where("coalesce(n_groups, 0) = 0")
+    extracted = in_place.select("row", extract(F.expr("binary(row.html)"), "wrapper").alias("text"))
+    if has_large:
+        extracted = stack([extracted, _read_in_groups(wrapped.where("n_groups > 0"), known.where("n_groups > 0"))])
     return unpacked(extracted, "text", n_chars=F.length("text").cast("long"))
 
 
-def _drain(wrappers: dict[str, Wrapper]) -> dict:
-    hosts = list(wrappers)
-    return {"host": hosts, "wrapper": [wrappers.pop(host).to_json() for host in hosts]}
+def _read_in_groups(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Each page's ``row`` and ``text``. The pages of a group stream past after a single copy of their wrapper."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = None
+        for batch in text_portions(batches, _HTML_BYTES, "html"):
+            texts = []
+            for html, wrapper in zip(batch["html"], batch["wrapper"]):
+                if wrapper.is_valid:
+                    reader = _reader(wrapper.as_py())
+                else:
+                    texts.append(_read(html.as_py(), reader))
+            rows = batch["row"].filter(batch["wrapper"].is_null())
+            yield pa.record_batch({"row": rows, "text": pa.array(texts, pa.string())})
+
+    dealt = pages.selectExpr("host", "pmod(hash(row.url, row.html), n_groups) AS lot", "row")
+    copies = wrappers.selectExpr("host", "explode(sequence(0, n_groups - 1)) AS lot", "wrapper")
+    ordered = stack([dealt, copies]).repartition("host", "lot").sortWithinPartitions("host", "lot", F.isnull("wrapper"))
+    schema = ordered.selectExpr("row", "wrapper AS text").schema
+    return ordered.selectExpr("row", "binary(row.html) AS html", "wrapper").mapInArrow(read, schema)
+
+
+def _reader(wrapper: str | None) -> ArticleReader | None:
+    return ArticleReader(Wrapper.from_json(wrapper)) if wrapper else None
+
+
+def _read(html: bytes | None, reader: ArticleReader | None) -> str:
+    page = tokenize((html or b"").decode(errors="replace"))
+    if reader is None:
+        reader = ArticleReader(Wrapper.of(page))
+    elif not reader.wrapper.covers(page):
+        reader = ArticleReader(reader.wrapper.excerpt([page]).align(Wrapper.of(page)))
+    return reader.read(page)
+
+
+def _drain(alignments: dict[str, Alignment]) -> dict:
+    hosts = list(alignments)
+    return {"host": hosts, "wrapper": [alignments.pop(host).finish().to_json() for host in hosts]}

@@ -5,6 +5,7 @@ is a menu, and the article is the element whose own slots hold the most prose. N
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 from skyledger.llm.html_tokens import TEXT, Token
@@ -50,14 +51,15 @@ class ArticleReader:
         self._headlines = {"h1"} if has_first_rank else {"h1", "h2"}
         self._merits: dict[int, float] = {}
         self._left_out: set[int] = set()
+        self._copies: dict[int, bool] = {}
+        self._namesakes: dict[int, Counter] = {}
         self._weigh(wrapper, in_article=False)
 
     def read(self, page: Token) -> str:
         """The article of a page that the wrapper covers, with its headline and lead if they stand before it."""
         paths = list(self._paths(self.wrapper, page, ()))
         *above, (article, element) = self._article_path(paths)
-        # Where most of the article itself never changes, the pages are copies and it is no template.
-        is_copy = 2 * sum(part.characters for part in article.parts() if self._is_template(part)) > _prose(article)
+        is_copy = self._is_copy(article)
         blocks, headline_box, has_begun = [], None, _words(article)[0] == "article"
         for path in paths:
             part, token = path[-1]
@@ -82,7 +84,7 @@ class ArticleReader:
         best = max(paths, key=lambda path: self._merits.get(id(path[-1][0]), -1))
         tagged = (depth for depth, (part, _) in enumerate(best) if _words(part)[0] == "article")
         depth = max(tagged, default=len(best) - 1)
-        while depth and _is_instalment(best[depth][0], best[depth - 1][0]):
+        while depth and self._is_instalment(best[depth][0], best[depth - 1][0]):
             depth -= 1
         return best[: depth + 1]
 
@@ -124,6 +126,20 @@ class ArticleReader:
         self._merits[id(part)] = prose / part.seen * _SIGN_WEIGHT**signs
         return prose * _NESTED_WEIGHT
 
+    def _is_copy(self, article: Wrapper) -> bool:
+        """Where most of the article itself never changes, the pages are copies and it is no template."""
+        if id(article) not in self._copies:
+            unchanging = sum(part.characters for part in article.parts() if self._is_template(part))
+            self._copies[id(article)] = 2 * unchanging > _prose(article)
+        return self._copies[id(article)]
+
+    def _is_instalment(self, part: Wrapper, parent: Wrapper) -> bool:
+        """Whether an element occurs more often than its parent, or is one of several sections of the same name."""
+        if id(parent) not in self._namesakes:
+            self._namesakes[id(parent)] = Counter(tuple(_words(sibling)) for sibling in parent.children)
+        namesakes = self._namesakes[id(parent)][tuple(_words(part))]
+        return part.seen > parent.seen or (_words(part)[0] == "section" and namesakes > 1)
+
     def _is_template(self, part: Wrapper) -> bool:
         return part.literal is not None and min(part.seen, self.wrapper.seen) >= _PAGES_FOR_TEMPLATE
 
@@ -162,11 +178,5 @@ def _words(part: Wrapper) -> list[str]:
     return part.label.partition(":")[0].split(".")
 
 
-def _is_instalment(part: Wrapper, parent: Wrapper) -> bool:
-    """Whether an element occurs more often than its parent, or is one of several sections of the same name."""
-    namesakes = sum(_words(sibling) == _words(part) for sibling in parent.children)
-    return part.seen > parent.seen or (_words(part)[0] == "section" and namesakes > 1)
-
-
 def _prose(part: Wrapper) -> int:
     return sum(inner.characters - inner.linked for inner in part.parts())

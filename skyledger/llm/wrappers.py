@@ -9,8 +9,9 @@ import json
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
+from functools import reduce
 from itertools import groupby
 
 from skyledger.llm.html_tokens import TEXT, Token
@@ -32,6 +33,7 @@ class Wrapper:
     seen: int = 1
     optional: bool = False
     repeated: bool = False
+    _by_label: dict[str, list["Wrapper"]] | None = field(default=None, init=False, repr=False, compare=False)
 
     @classmethod
     def of(cls, token: Token) -> "Wrapper":
@@ -43,7 +45,7 @@ class Wrapper:
         return json.loads(text, object_hook=lambda fields: cls(**fields))
 
     def to_json(self) -> str:
-        return json.dumps(self, default=vars, separators=(",", ":"))
+        return json.dumps(self, default=_public_fields, separators=(",", ":"))
 
     def parts(self) -> list["Wrapper"]:
         """This part and all inside it, the outer ones first."""
@@ -54,6 +56,7 @@ class Wrapper:
 
     def align(self, other: "Wrapper") -> "Wrapper":
         """Widen this wrapper to match the other's pages too. The other is used up."""
+        self._by_label = None
         self.seen += other.seen
         self.characters += other.characters
         self.linked += other.linked
@@ -70,12 +73,17 @@ class Wrapper:
 
     def match(self, token: Token) -> Iterator[tuple["Wrapper | None", Token]]:
         """Pair the children of a token with the parts that match them, or with None."""
-        waiting = {}
-        for part in reversed(self.children):
-            waiting.setdefault(part.label, []).append(part)
+        if self._by_label is None:
+            self._by_label = {}
+            for part in self.children:
+                self._by_label.setdefault(part.label, []).append(part)
+        used = {}
         for child in token.children:
-            parts = waiting.get(child.label)
-            yield (parts[-1] if parts[-1].repeated else parts.pop()) if parts else None, child
+            parts, place = self._by_label.get(child.label, ()), used.get(child.label, 0)
+            part = parts[place] if place < len(parts) else None
+            if part and not part.repeated:
+                used[child.label] = place + 1
+            yield part, child
 
     def covers(self, token: Token) -> bool:
         """Whether every token inside this one has a part."""
@@ -90,14 +98,6 @@ class Wrapper:
         present = (part for part in self.children if part.label in inner)
         return replace(self, children=[part.excerpt(inner[part.label]) for part in present])
 
-    def shrink(self, max_parts: int) -> "Wrapper":
-        """Forget the rarest parts, if there are too many."""
-        parts = sorted(self.parts(), key=lambda part: -part.seen)
-        if forgotten := {id(part) for part in parts[max_parts:]}:
-            for part in parts:
-                part.children = [child for child in part.children if id(child) not in forgotten]
-        return self
-
     def __str__(self) -> str:
         if self.label == TEXT:
             return "#slot" if self.literal is None else "#literal"
@@ -108,6 +108,26 @@ class Wrapper:
         return f"<{self.label}>{inner}</{self.label}>"
 
 
+class Alignment:
+    """Aligns many wrappers in pairs of like page counts, so that a large wrapper is not gone through for every page."""
+
+    def __init__(self):
+        self._pile: list[Wrapper] = []
+
+    def add(self, wrapper: Wrapper) -> None:
+        while self._pile and self._pile[-1].seen < 2 * wrapper.seen:
+            wrapper = self._pile.pop().align(wrapper)
+        self._pile.append(wrapper)
+
+    def finish(self) -> Wrapper:
+        """The wrapper that matches the pages of all that were added. The alignment is used up."""
+        return reduce(Wrapper.align, self._pile)
+
+
+def _public_fields(part: Wrapper) -> dict:
+    return {name: value for name, value in vars(part).items() if not name.startswith("_")}
+
+
 def _labels(parts: list[Wrapper]) -> list[str]:
     return [part.label for part in parts]
 

@@ -107,6 +107,32 @@ def test_pages_that_no_wrapper_covers_lose_no_text(spark, site_pages):
         assert_same_rows(extract_main_text(pages, wrappers).select("text"), [page[3:] for page in named])
 
 
+@pytest.mark.parametrize("max_parts", [5, 1024, 10**6])
+def test_long_pages_give_the_same_text_at_any_max_parts(spark, max_parts):
+    def page(host: str, title: str, body: str, blocks: list[str]) -> tuple[str, str, str]:
+        return f"https://{host}/{title}", f"<article><h1>{title}</h1>{body}</article>", "\n".join([title, *blocks])
+
+    lines = [f"line {number}" for number in range(900)]
+    made = [page("alone.example", "long", "<p>".join(["", *lines]), lines)] * 2
+    made += [page("busy.example", "list", "<li>".join(["<ul>", *lines[:600]]), lines[:600])] * 2
+    made += [page("busy.example", f"note{n}", f"<p>words {n}", [f"words {n}"]) for n in range(9)]
+    for n in range(4):
+        own = [f"{line} of {n}" for line in lines]
+        made.append(page("signed.example", f"essay{n}", "<p>".join(["", *own]) + "<div>Thanks for reading.</div>", own))
+    pages = spark.createDataFrame([(n, *row[:2]) for n, row in enumerate(made)], PAGES)
+    found = extract_main_text(with_clashes(pages, "wrapper"), infer_wrappers(pages, max_parts))
+    assert_same_rows(found.select("page_id", "text", "wrapper"), [(n, row[2], "extra") for n, row in enumerate(made)])
+
+
+def test_a_large_wrapper_reaches_every_group_of_its_pages(spark, as_if_large):
+    texts = [f"word{n}" * 40_000 for n in range(40)]
+    rows = [(n, "https://big.example", f"<article><p>{text}<div>Thanks.</div>") for n, text in enumerate(texts)]
+    pages = spark.createDataFrame([*rows, (40, "https://big.example", None)], PAGES)
+    wrappers = infer_wrappers(pages, max_parts=2)
+    assert wrappers.first().n_groups > 1
+    assert_same_rows(extract_main_text(pages, wrappers).select("page_id", "text"), list(enumerate([*texts, ""])))
+
+
 @pytest.mark.parametrize("layout", MISLEADING_LAYOUTS)
 def test_misleading_layouts(layout):
     chance = random.Random(1)
