@@ -1,9 +1,10 @@
 """Extracting the main text of web pages with wrappers that are inferred from the pages of each host.
 
-Aligning works on wrappers as it does on pages. So every task aligns the pages that it reads, and only wrappers are
-shuffled and aligned further, in two steps. A host with a third of all pages sends one wrapper per task.
+Aligning works on wrappers as it does on pages. So once copies are found, every task aligns the pages that it reads,
+and wrappers are shuffled and aligned further, in two steps. A host with a third of all pages sends one per task.
 """
 
+import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,7 +20,7 @@ from skyledger.llm.main_text import ArticleReader
 from skyledger.llm.wrappers import Alignment, Wrapper
 from skyledger.operators.folds import fold_in_order
 from skyledger.operators.joins import Lookup, stack
-from skyledger.session import materialize_and_measure
+from skyledger.session import materialize, materialize_and_measure
 
 _HOST = r"lower(coalesce(regexp_extract({}, r'^(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)'), '')) AS host"
 _HTML_BYTES = 2**22
@@ -34,13 +35,15 @@ def infer_wrappers(pages: DataFrame, max_parts: int = 1024) -> DataFrame:
     A wrapper keeps all its parts and their counts. ``max_parts`` only decides how it meets its pages, and changes no
     text: up to that size it is joined to each of them, and ``n_groups`` is 0. A larger one is sent once to each of
     ``n_groups`` groups, into which its host's pages are shuffled.
+
+    Copies count as one page, also where they differ in markup, menus or named furniture such as adverts.
     """
 
     def align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         alignments = defaultdict(Alignment)
         for batch in text_portions(batches, _HTML_BYTES, "html"):
-            for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-                alignments[host].add(Wrapper.of(tokenize(html.decode(errors="replace"))))
+            for host, html, is_copy in zip(*(batch[name].to_pylist() for name in ("host", "html", "is_copy"))):
+                alignments[host].add(Wrapper.of(tokenize(html.decode(errors="replace")), pages=0 if is_copy else 1))
                 if len(alignments) == _HOSTS_AT_ONCE:
                     yield _drain(alignments)
         yield _drain(alignments)
@@ -55,8 +58,7 @@ def infer_wrappers(pages: DataFrame, max_parts: int = 1024) -> DataFrame:
         n_groups = 1 + sum(part.characters for part in parts) // max(len(encoded), _HTML_BYTES)
         yield {"wrapper": encoded, "pattern": str(wrapper), "n_groups": n_groups if len(parts) > max_parts else 0}
 
-    hosted = pages.where("html != ''").selectExpr(_HOST.format("url"), "binary(html)")
-    partial = map_batches(hosted, align_pages, "host string, wrapper string")
+    partial = map_batches(_distinct_pages(pages), align_pages, "host string, wrapper string")
     aligned = partial.withColumn("bundle", F.expr(f"spark_partition_id() DIV {_FAN_IN}"))
     for keys in (["host", "bundle"], ["host"]):
         rows = aligned.select(*keys, "wrapper")
@@ -95,6 +97,35 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     return unpacked(extracted, "text", n_chars=F.length("text").cast("long"))
 
 
+def _distinct_pages(pages: DataFrame) -> DataFrame:
+    """Each ``html`` of a ``host`` once. Of those with the same content, all but one are marked by ``is_copy``.
+
+    Pages are compared by digests, so only html that occurs twice has to be brought together.
+    """
+
+    @F.arrow_udf("binary")
+    def content_digest(column: pa.Array) -> pa.Array:
+        return pa.array((_content_digest(html.as_py()) for html in column), pa.binary())
+
+    columns = ["url", _HOST.format("url"), "binary(html) AS html", "unhex(sha2(html, 256)) AS digest"]
+    hosted = pages.where("html != ''").selectExpr(*columns)
+    digests = hosted.select("host", "digest", content_digest("html").alias("content"))
+    versions = materialize(digests.groupBy(digests.columns).agg(F.expr("count(*) > 1 AS is_repeated")))
+    contents = versions.groupBy("host", "content").agg(F.min("digest").alias("original"), F.count("*").alias("size"))
+    judged = Lookup(contents.where("size > 1"), "host", "content", extra_bytes="64").attach(versions, "digest")
+    copies = judged.selectExpr("host", "digest", "is_repeated", "digest != original AS is_copy")
+    marked = Lookup(copies.where("is_repeated OR is_copy"), "host", "digest", extra_bytes="32").attach(hosted, "url")
+    kept = ["host", "html", "is_copy"]
+    once = marked.where("is_repeated").select(kept).distinct()
+    return stack([marked.where("is_repeated IS NOT TRUE").select(kept), once])
+
+
+def _content_digest(html: bytes) -> bytes:
+    page = tokenize(html.decode(errors="replace"))
+    content = "\n".join(ArticleReader(Wrapper.of(page)).content(page))
+    return hashlib.sha256(content.encode() or html).digest()
+
+
 def _read_in_groups(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """Each page's ``row`` and ``text``. The pages of a group stream past after a single copy of their wrapper."""
 
@@ -126,7 +157,7 @@ def _read(html: bytes | None, reader: ArticleReader | None) -> str:
     if reader is None:
         reader = ArticleReader(Wrapper.of(page))
     elif not reader.wrapper.covers(page):
-        reader = ArticleReader(reader.wrapper.excerpt([page]).align(Wrapper.of(page)))
+        reader = ArticleReader(reader.wrapper.excerpt([page]).align(Wrapper.of(page, pages=0)))
     return reader.read(page)
 
 

@@ -1,7 +1,8 @@
 """Telling which slots of a host's wrapper hold the article, and reading them out of a page.
 
-The evidence is the wrapper's: a text that never changes between pages is template, a slot filled mostly with links
-is a menu, and the article is the element whose own slots hold the most prose. Names only confirm or rule out.
+The evidence is the wrapper's: a text that stands unchanged on a good share of the distinct pages is template, a slot
+filled mostly with links is a menu, and the article is the element whose own slots hold the most prose. Names only
+confirm or rule out.
 """
 
 import re
@@ -28,7 +29,9 @@ _ARTICLE = frozenset("article content entry main post story".split())
 # Tags that divide an article rather than hold one.
 _DIVISIONS = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 
+# Template stands on at least this many of a host's distinct pages, and on at least this share of them.
 _PAGES_FOR_TEMPLATE = 3
+_SHARE_FOR_TEMPLATE = 1 / 3
 _TEMPLATE_WEIGHT = 0.1
 _NESTED_WEIGHT = 0.4
 # For a box whose heading never changes, as those of comments and teasers do.
@@ -79,6 +82,11 @@ class ArticleReader:
                 blocks.append(token.text)
         return "\n".join(blocks)
 
+    def content(self, page: Token) -> list[str]:
+        """All texts of a page that the wrapper covers, except those of its menus, comments and named furniture."""
+        tokens = (path[-1][1] for path in self._paths(self.wrapper, page, ()))
+        return [token.text for token in tokens if token.label == TEXT]
+
     def _article_path(self, paths: list[Path]) -> Path:
         """The element of the highest merit, widened to its ``article`` tag and from an instalment to the whole."""
         best = max(paths, key=lambda path: self._merits.get(id(path[-1][0]), -1))
@@ -141,10 +149,10 @@ class ArticleReader:
         return part.seen > parent.seen or (_words(part)[0] == "section" and namesakes > 1)
 
     def _is_template(self, part: Wrapper) -> bool:
-        return part.literal is not None and min(part.seen, self.wrapper.seen) >= _PAGES_FOR_TEMPLATE
+        return _recurs(part) and part.pages >= _SHARE_FOR_TEMPLATE * self.wrapper.pages
 
     def _is_fixed(self, element: Wrapper) -> bool:
-        return all(self._is_template(part) for part in element.parts() if part.label == TEXT)
+        return all(_recurs(part) for part in element.parts() if part.label == TEXT)
 
     def _is_furniture(self, part: Wrapper, in_article: bool) -> bool:
         """Named as furniture, and neither the article's own header nor a frame around the whole page."""
@@ -159,6 +167,11 @@ class ArticleReader:
         return not (is_title or is_frame)
 
 
+def _recurs(part: Wrapper) -> bool:
+    """Whether a text is the same on several distinct pages. That marks a caption, however few pages have its box."""
+    return part.literal is not None and part.pages >= _PAGES_FOR_TEMPLATE
+
+
 def _is_thread(part: Wrapper) -> bool:
     """Whether a part of an article is mostly a run of further articles, which is how HTML marks up comments."""
     nested = list(_outermost_articles(part))

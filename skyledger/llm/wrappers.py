@@ -22,7 +22,8 @@ class Wrapper:
     """An element or text of the expression, and what the ``seen`` tokens that it matched had in them.
 
     ``literal`` is the checksum of a text that never differed, and None for a slot. Neighbouring children that are
-    ``repeated`` form one group.
+    ``repeated`` form one group. ``pages`` counts the distinct pages that have the part, and none of them twice: where
+    siblings from the same pages are folded into a group, the greater of their counts holds.
     """
 
     label: str
@@ -30,15 +31,18 @@ class Wrapper:
     literal: int | None
     characters: int
     linked: int
+    pages: int
     seen: int = 1
     optional: bool = False
     repeated: bool = False
+    _other_pages: int = field(default=0, init=False, repr=False, compare=False)
     _by_label: dict[str, list["Wrapper"]] | None = field(default=None, init=False, repr=False, compare=False)
 
     @classmethod
-    def of(cls, token: Token) -> "Wrapper":
-        children = [cls.of(child) for child in token.children]
-        return cls(token.label, children, zlib.crc32(token.text.encode()), len(token.text), token.linked)
+    def of(cls, token: Token, pages: int = 1) -> "Wrapper":
+        """The wrapper of one page. With ``pages`` of 0 it widens others without counting as a further page."""
+        children = [cls.of(child, pages) for child in token.children]
+        return cls(token.label, children, zlib.crc32(token.text.encode()), len(token.text), token.linked, pages)
 
     @classmethod
     def from_json(cls, text: str) -> "Wrapper":
@@ -56,7 +60,17 @@ class Wrapper:
 
     def align(self, other: "Wrapper") -> "Wrapper":
         """Widen this wrapper to match the other's pages too. The other is used up."""
+        # The two sides have no page in common, but the parts of one side do, so their counts stay apart to the end.
+        for part in other.parts():
+            part.pages, part._other_pages = 0, part.pages
+        for part in self._merge(other).parts():
+            part.pages, part._other_pages = part.pages + part._other_pages, 0
+        return self
+
+    def _merge(self, other: "Wrapper") -> "Wrapper":
         self._by_label = None
+        self.pages = max(self.pages, other.pages)
+        self._other_pages = max(self._other_pages, other._other_pages)
         self.seen += other.seen
         self.characters += other.characters
         self.linked += other.linked
@@ -66,7 +80,7 @@ class Wrapper:
             self.literal = None
         if _labels(self.children) == _labels(other.children) and _groups(self.children) == _groups(other.children):
             for ours, theirs in zip(self.children, other.children):
-                ours.align(theirs)
+                ours._merge(theirs)
         else:
             self.children = _resolve_mismatch(self.children, other.children)
         return self
@@ -145,7 +159,7 @@ def _resolve_mismatch(ours: list[Wrapper], theirs: list[Wrapper]) -> list[Wrappe
     aligned = []
     for change, start, end, their_start, their_end in _edits(_labels(ours), _labels(theirs)):
         if change == "equal":
-            aligned += map(Wrapper.align, ours[start:end], theirs[their_start:their_end])
+            aligned += map(Wrapper._merge, ours[start:end], theirs[their_start:their_end])
             continue
         for part in ours[start:end] + theirs[their_start:their_end]:
             part.optional = True
@@ -167,7 +181,7 @@ def _fold(parts: list[Wrapper], repeated: set[str]) -> list[Wrapper]:
     folded, bodies, reach = [], {}, -1
     for place, part in enumerate(parts):
         if part.label in bodies:
-            bodies[part.label].align(part)
+            bodies[part.label]._merge(part)
             continue
         if part.label in repeated or place < reach:
             part.repeated, reach, bodies[part.label] = True, max(reach, last[part.label]), part

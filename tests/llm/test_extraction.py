@@ -80,6 +80,18 @@ def site_page(chance: random.Random, layout: str) -> tuple[str, str]:
     return html, "\n".join([title, *blocks])
 
 
+def signed_page(number: int, own: str = "", after: str = "") -> tuple[str, str]:
+    """A page that ends in nameless boilerplate. ``own`` is the markup of one more block of its article."""
+    blocks = [f"title {number}", f"the words that only page {number} has in it", *["a block of its own"] * bool(own)]
+    body = f"<h1>{blocks[0]}</h1><p>{blocks[1]}</p>{own.format(blocks[-1])}<div>Thanks.</div>"
+    return f"<article>{body}</article>{after}", "\n".join(blocks)
+
+
+def assert_extracted(spark, made: list[tuple[str, str]]) -> None:
+    pages = spark.createDataFrame([(n, f"https://one.example/{n}", page[0]) for n, page in enumerate(made)], PAGES)
+    assert_same_rows(extract_main_text(pages).select("page_id", "text"), [(n, page[1]) for n, page in enumerate(made)])
+
+
 def wrapper_of(*pages: str) -> Wrapper:
     return reduce(Wrapper.align, (Wrapper.of(tokenize(page)) for page in pages))
 
@@ -133,6 +145,38 @@ def test_a_large_wrapper_reaches_every_group_of_its_pages(spark, as_if_large):
     assert_same_rows(extract_main_text(pages, wrappers).select("page_id", "text"), list(enumerate([*texts, ""])))
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_copies_of_a_page_keep_the_elements_that_only_it_has(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    made = [signed_page(n) for n in range(3)] + [signed_page(3, "<table><tr><td>{}</table>")] * 12
+    made += [signed_page(4, "<blockquote>{}</blockquote>", f"<div class=ad>offer {n % 6}</div>") for n in range(12)]
+    assert_extracted(spark, made)
+
+
+def test_copies_do_not_thin_out_the_share_of_template(spark):
+    assert_extracted(spark, [signed_page(n) for n in range(3)] + [("<p>Not found</p>", "Not found")] * 30)
+
+
+@pytest.mark.parametrize(("quoting", "is_kept"), [(3, True), (9, True), (10, False), (30, False)])
+def test_template_stands_on_a_third_of_the_pages(quoting, is_kept):
+    pages = [signed_page(n, "<section id=own>{}</section>" * (n < quoting))[0] for n in range(30)]
+    text = ArticleReader(wrapper_of(*pages)).read(tokenize(pages[0]))
+    assert text == signed_page(0, "{}" * is_kept)[1]
+
+
+def test_a_text_that_repeats_within_a_page_stands_on_one_page():
+    refrains = ["<ul>" + "<li>{0}" * times + "</ul>" for times in (2, 3)]
+    pages = [signed_page(n, own)[0] for n, own in enumerate([*refrains, ""])]
+    assert ArticleReader(wrapper_of(*pages)).read(tokenize(pages[1])).count("a block of its own") == 3
+
+
+def test_an_element_that_moves_is_counted_on_all_its_pages():
+    first, last = "<h2>a</h2><p>b</p><div>c</div>", "<div>c</div><h2>a</h2><p>b</p>"
+    wrapper = wrapper_of(first, first).align(wrapper_of(last, last))
+    assert {part.pages for part in wrapper.parts()} == {4}
+
+
 @pytest.mark.parametrize("layout", MISLEADING_LAYOUTS)
 def test_misleading_layouts(layout):
     chance = random.Random(1)
