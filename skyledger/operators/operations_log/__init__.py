@@ -12,5 +12,6 @@ their airport as *trials*, so however often a refused request is repeated, one p
 A later pass runs only the desks whose input has changed.
 
 ``inputs`` prepares the desks' rows with joins and windows, and ``thinning`` keeps most reports away from them.
+``shortcuts`` settles airstrip statuses and most controller requests for departed flights without an airport's desk.
 ``stretch`` runs the desks, labels all reports in parallel from their notes, and turns the notes into tables.
 """

@@ -109,3 +109,37 @@ def test_fifty_refused_requests_settle_in_a_few_passes_that_leave_other_airports
     assert_same_rows(run_operations_log(spark, folder), Airline(read_tables(folder)).run_log())
     airport_passes = folds[1::2]
     assert len(airport_passes) <= 3 and sum(("airport_id", 4) in sizes for sizes in airport_passes) == 1
+
+
+def test_the_log_keeps_departed_flights_and_airstrip_statuses_from_a_hubs_fold(spark, as_if_large, tmp_path, folds):
+    callers = Random(1).choices(range(50), k=300)
+    asked = [dict(kind="assign_controller", airliner_id=number, airport_id=1) for number in callers]
+    asked += [dict(kind="set_airstrip_status", airstrip_id=10, new_state=state) for state in ["free", "not_free"] * 50]
+    folder = write_tables(
+        tmp_path,
+        **airfields(1),
+        employee=[dict(employee_id=number, airport_id=1, title="flight_controller") for number in range(5)],
+        flight=[flight(number, number, 0, 90, departed=None if number < 4 else 0) for number in range(50)],
+        service_request=requests(*asked),
+    )
+    assert_same_rows(run_operations_log(spark, folder), Airline(read_tables(folder)).run_log())
+    assert folds[1] == {("airport_id", 1): sum(number < 4 for number in callers) + 5 + 1}
+
+
+def test_a_departed_flights_controller_counts_for_a_later_dismissal_or_withdrawn_departure(spark, tmp_path):
+    def call(airliner_id: int, airport_id: int) -> dict:
+        return dict(kind="assign_controller", airliner_id=airliner_id, airport_id=airport_id)
+
+    dismissal = [call(1, 1), dict(kind="delete_employee", employee_id=10), call(1, 1), call(2, 1)]
+    withdrawal = [call(3, 2), dict(kind="set_departure", flight_id=3, event_time=None), call(2, 2)]
+    folder = write_tables(
+        tmp_path,
+        **airfields(1, 1),
+        employee=[dict(employee_id=n, airport_id=n // 10, title="flight_controller") for n in (10, 11, 20, 21)],
+        flight=[flight(number, number, 0, 90, departed=0) for number in (1, 2, 3)],
+        service_request=requests(*dismissal, *withdrawal),
+    )
+    result = run_operations_log(spark, folder)
+    assert_same_rows(result, Airline(read_tables(folder)).run_log())
+    granted = result.where("outcome = 'assigned'").select("flight_id", "employee_id")
+    assert_same_rows(granted, [(1, 10), (2, 10), (3, 20), (2, 21)])
