@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import period_sql
+from skyledger.operators.sizing import deal_out
 from skyledger.session import SLICE_SECONDS, TASK_ROWS, materialize, setting
 
 SLICE = "_slice"
@@ -81,11 +82,11 @@ def with_running(
     )
 
 
-def runs(sliced: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
+def runs(sliced: DataFrame, keys: Sequence[str], order: str, value: str, tasks: int | None = None) -> DataFrame:
     """Collapse each key's unbroken runs of one non-null value.
 
     Returns the keys, the value, ``start`` (the run's first ``order``), ``end`` (the next run's start, null
-    for the last run) and ``size`` (its number of rows).
+    for the last run) and ``size`` (its number of rows). The slices are stitched in ``tasks`` tasks.
     """
     whole_slice = Window.partitionBy(*keys, SLICE)
     in_slice = whole_slice.orderBy("start")
@@ -105,7 +106,7 @@ def runs(sliced: DataFrame, keys: Sequence[str], order: str, value: str) -> Data
     at_border = "_before IS NULL OR end IS NULL"
     across = Window.partitionBy(*keys).orderBy("start")
     stitched = (
-        pieces.where(at_border)
+        deal_out(pieces.where(at_border), tasks, *keys)
         .withColumns(
             {
                 "_before": F.coalesce("_before", F.lag(value).over(across)),

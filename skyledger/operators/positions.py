@@ -13,6 +13,7 @@ from skyledger.functions.times import period_sql
 from skyledger.operators.joins import Lookup, as_of_join, salted_join, stack
 from skyledger.operators.ordered import SLICE, runs, slice_by_time, with_previous, with_running
 from skyledger.operators.rules import checks_of, first_broken_sql, passes_sql
+from skyledger.operators.sizing import deal_out, tasks_for
 from skyledger.schema import AIRLINER_STATUSES, TABLES, TIME
 from skyledger.session import materialize
 from skyledger.sources.database import Database
@@ -23,19 +24,20 @@ REPORT_COLUMNS = list(TABLES["airliner_position"].columns)
 IS_VALID = passes_sql(checks_of("airliner_position"))
 
 
-def first_reports(valid: DataFrame) -> DataFrame:
+def first_reports(valid: DataFrame, *within: str) -> DataFrame:
     """The valid report with the lowest ``report_id`` for each airliner and time.
 
     Rows with one ``report_id`` are copies, so each column can be picked on its own, and unused ones are never
     read. The status travels as a number, because a text value would turn the hash aggregate into a sort.
+    ``within`` names columns that follow from airliner and time, and by which the rows are already dealt out.
     """
-    statuses = f"array{literals(AIRLINER_STATUSES)}"
+    keys, statuses = [*POSITION_KEY, *within], f"array{literals(AIRLINER_STATUSES)}"
     # A stored row that no feed delivered has no id, and is alone with its key.
     arrival = "coalesce(report_id, 0)"
-    picks = {column: f"min_by({column}, {arrival})" for column in valid.columns if column not in POSITION_KEY}
+    picks = {column: f"min_by({column}, {arrival})" for column in valid.columns if column not in keys}
     picks["report_id"] = "min(report_id)"
     picks["status"] = f"element_at({statuses}, min_by(int(array_position({statuses}, status)), {arrival}))"
-    return valid.groupBy(POSITION_KEY).agg(*(F.expr(f"{pick} AS {column}") for column, pick in picks.items()))
+    return valid.groupBy(keys).agg(*(F.expr(f"{pick} AS {column}") for column, pick in picks.items()))
 
 
 def distinct_reports(feed: DataFrame) -> DataFrame:
@@ -61,10 +63,20 @@ def known_positions(db: Database) -> DataFrame:
     return stack([feed, as_reported(db)]) if POSITIONS in db else feed
 
 
+def position_tasks(db: Database) -> int:
+    """The tasks for a shuffle of all positions. Invalid reports count too, so that no column of the feed is read."""
+    return tasks_for(as_reported(db) if POSITIONS in db else db.airliner_position)
+
+
 def kept_positions(db: Database) -> DataFrame:
     """One position per airliner and time. A loaded history needs no shuffle, unless it holds overtaken reports."""
+    valid = valid_positions(db)
+    return first_reports(deal_out(valid, position_tasks(db), *POSITION_KEY)) if _may_repeat(db) else valid
+
+
+def _may_repeat(db: Database) -> bool:
     has_overtaken = QUARANTINE in db and not db[QUARANTINE].where(f"outcome = '{OUT_OF_ORDER}'").isEmpty()
-    return valid_positions(db) if POSITIONS in db and not has_overtaken else first_reports(valid_positions(db))
+    return POSITIONS not in db or has_overtaken
 
 
 def kept_positions_where(db: Database, condition: str) -> DataFrame:
@@ -150,9 +162,19 @@ def with_freshness(valid: DataFrame) -> DataFrame:
     return scanned.selectExpr(*valid.columns, "report_id = first_arrival AS is_fresh")
 
 
-def status_runs(kept: DataFrame) -> DataFrame:
+def status_runs(kept: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each airliner's unbroken runs of one status, with ``start``, ``end`` (null while it lasts) and ``size``."""
-    return runs(slice_by_time(kept), ["airliner_id"], "time", "status")
+    return runs(_dealt_by_slice(kept, tasks), ["airliner_id"], "time", "status", tasks)
+
+
+def status_history(db: Database, tasks: int) -> DataFrame:
+    """The ``status_runs`` of all kept positions. One shuffle of the reports both drops the repeats and finds runs."""
+    valid = _dealt_by_slice(valid_positions(db), tasks)
+    return runs(first_reports(valid, SLICE) if _may_repeat(db) else valid, ["airliner_id"], "time", "status", tasks)
+
+
+def _dealt_by_slice(positions: DataFrame, tasks: int | None) -> DataFrame:
+    return deal_out(slice_by_time(positions), tasks, "airliner_id", SLICE)
 
 
 def final_runs(db: Database, status: str) -> DataFrame:

@@ -13,9 +13,12 @@ from skyledger.operators.positions import (
     anchor,
     current_positions,
     kept_positions,
+    position_tasks,
+    status_history,
     status_runs,
     with_previous_position,
 )
+from skyledger.operators.sizing import deal_out
 from skyledger.operators.spatial import with_nearest_airport
 from skyledger.schema import (
     FAULTY,
@@ -49,8 +52,8 @@ def current_position(spark: SparkSession, source: Source) -> DataFrame:
     return fleet.select("airliner_id", "airport_id", "time", *motion, "status", silence)
 
 
-def _episodes(db: Database) -> DataFrame:
-    return status_runs(kept_positions(db)).select(
+def _episodes(db: Database, runs: DataFrame) -> DataFrame:
+    return runs.select(
         "airliner_id",
         F.col("start").alias("start_time"),
         F.coalesce("end", anchor(db)).alias("end_time"),
@@ -63,7 +66,8 @@ def _episodes(db: Database) -> DataFrame:
 def status_episodes(spark: SparkSession, source: Source) -> DataFrame:
     """Each airliner's status history: one row per unbroken run of a status. The last run lasts until the anchor."""
     duration = seconds_between("start_time", "end_time").alias("duration_seconds")
-    episodes = _episodes(open_database(spark, source))
+    db = open_database(spark, source)
+    episodes = _episodes(db, status_runs(kept_positions(db)))
     return episodes.select("airliner_id", "start_time", "end_time", "status", duration, "positions", "is_current")
 
 
@@ -85,12 +89,17 @@ def fleet_daily_status_time(spark: SparkSession, source: Source) -> DataFrame:
     db = open_database(spark, source)
     midnight = "CAST(status_date AS timestamp_ntz)"
     on_that_date = exact_seconds(f"greatest(start_time, {midnight})", f"least(end_time, {midnight} + INTERVAL 1 DAY)")
-    return (
-        _episodes(db)
+    tasks = position_tasks(db)
+    daily = (
+        _episodes(db, status_history(db, tasks))
         .where("start_time < end_time")
         .selectExpr("*", f"explode(sequence(date(start_time), date(end_time - {TICK}))) AS status_date")
+        .select("airliner_id", "status_date", "status", on_that_date.alias("seconds"))
+    )
+    return (
+        deal_out(daily, tasks, "airliner_id", "status_date")
         .groupBy("airliner_id", "status_date", "status")
-        .agg(F.sum(on_that_date).alias("seconds"))
+        .agg(F.sum("seconds").alias("seconds"))
         .join(db.airliner, "airliner_id")
         .groupBy("airport_id", "status_date", "status")
         .agg(F.expr(f"double(sum(seconds)) / {HOUR} AS hours"), F.count("*").alias("airliners"))

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_ROWS = "spark.skyledger.broadcastRows"
 SALTS = "spark.skyledger.salts"
+SHUFFLE_ROWS = "spark.skyledger.shuffleRows"
 SLICE_SECONDS = "spark.skyledger.sliceSeconds"
 TASK_ROWS = "spark.skyledger.taskRows"
 
-_DEFAULTS = {BROADCAST_ROWS: 500_000, SALTS: 4, SLICE_SECONDS: 3_600, TASK_ROWS: 250_000}
+_DEFAULTS = {BROADCAST_ROWS: 500_000, SALTS: 4, SHUFFLE_ROWS: 250_000, SLICE_SECONDS: 3_600, TASK_ROWS: 250_000}
 _CONCURRENT_ACTIONS = 8
 
 _BROADCAST_THRESHOLDS = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
