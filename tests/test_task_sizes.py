@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 import pytest
 
 from skyledger.catalog import jobs
+from skyledger.operators.integrity import judge_rows
 from skyledger.operators.positions import kept_positions
 from skyledger.plain_sql import statement
 from skyledger.session import SHUFFLE_ROWS
@@ -64,3 +65,16 @@ def test_repeats_are_dropped_in_tasks_of_bounded_size(spark, long_feed):
 def test_daily_status_time_is_sorted_stitched_and_summed_in_sized_tasks(spark, long_feed, sized_stages):
     assert_as_stated(spark, long_feed, "fleet_daily_status_time")
     assert sized_stages() >= 3
+
+
+def test_a_snapshot_judges_reports_in_sized_tasks(spark, long_feed, sized_stages):
+    assert_as_stated(spark, long_feed, "publish_valid_snapshot")
+    assert sized_stages() >= 2
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_unsold_tickets_are_not_judged_in_one_task(spark):
+    tickets = spark.range(900).selectExpr("id AS ticket_number", "id AS flight_id", "bigint(NULL) AS passenger_id")
+    judged = judge_rows(tickets, "flight_ticket", lambda name: spark.range(900).toDF(f"{name}_id"))
+    sound = judged.where("outcome IS NULL")
+    assert sound.count() == 900 and largest_task(sound) < 450
