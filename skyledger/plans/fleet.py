@@ -15,7 +15,6 @@ from skyledger.operators.positions import (
     kept_positions,
     position_tasks,
     status_history,
-    status_runs,
     with_previous_position,
 )
 from skyledger.operators.sizing import deal_out
@@ -52,8 +51,8 @@ def current_position(spark: SparkSession, source: Source) -> DataFrame:
     return fleet.select("airliner_id", "airport_id", "time", *motion, "status", silence)
 
 
-def _episodes(db: Database, runs: DataFrame) -> DataFrame:
-    return runs.select(
+def _episodes(db: Database, tasks: int) -> DataFrame:
+    return status_history(db, tasks).select(
         "airliner_id",
         F.col("start").alias("start_time"),
         F.coalesce("end", anchor(db)).alias("end_time"),
@@ -67,7 +66,7 @@ def status_episodes(spark: SparkSession, source: Source) -> DataFrame:
     """Each airliner's status history: one row per unbroken run of a status. The last run lasts until the anchor."""
     duration = seconds_between("start_time", "end_time").alias("duration_seconds")
     db = open_database(spark, source)
-    episodes = _episodes(db, status_runs(kept_positions(db)))
+    episodes = _episodes(db, position_tasks(db))
     return episodes.select("airliner_id", "start_time", "end_time", "status", duration, "positions", "is_current")
 
 
@@ -91,7 +90,7 @@ def fleet_daily_status_time(spark: SparkSession, source: Source) -> DataFrame:
     on_that_date = exact_seconds(f"greatest(start_time, {midnight})", f"least(end_time, {midnight} + INTERVAL 1 DAY)")
     tasks = position_tasks(db)
     daily = (
-        _episodes(db, status_history(db, tasks))
+        _episodes(db, tasks)
         .where("start_time < end_time")
         .selectExpr("*", f"explode(sequence(date(start_time), date(end_time - {TICK}))) AS status_date")
         .select("airliner_id", "status_date", "status", on_that_date.alias("seconds"))

@@ -10,6 +10,7 @@ from skyledger.operators.inspections import OVERDUE_HOURS
 from skyledger.operators.joins import Lookup, stack
 from skyledger.operators.positions import IS_VALID, POSITION_KEY, REPORT_COLUMNS, invalid_reports, status_runs
 from skyledger.operators.replay import approach_zones, replay
+from skyledger.operators.sizing import tasks_for
 from skyledger.operators.spatial import Vicinities
 from skyledger.operators.status_rules import (
     APPROACH_COLUMNS,
@@ -98,7 +99,8 @@ class OverdueAlerts(FeedJob):
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         fresh = self.fresh_positions(batch, draft).select(*POSITION_KEY, "status")
-        runs = status_runs(stack([fresh, *self.stored("ongoing_wait")])).where(f"status = '{WAITING}'")
+        statuses = stack([fresh, *self.stored("ongoing_wait")])
+        runs = status_runs(statuses, tasks_for(fresh)).where(f"status = '{WAITING}'")
         waits = materialize(runs.selectExpr("airliner_id", "start AS waiting_since", "end AS ended_at"))
         ongoing = waits.where("ended_at IS NULL")
         deadline = F.expr(f"waiting_since + INTERVAL {OVERDUE_HOURS} HOURS")

@@ -1,5 +1,6 @@
 """A longer feed is given more tasks, not larger ones, whatever the session's shuffle partitions."""
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -78,3 +79,10 @@ def test_unsold_tickets_are_not_judged_in_one_task(spark):
     judged = judge_rows(tickets, "flight_ticket", lambda name: spark.range(900).toDF(f"{name}_id"))
     sound = judged.where("outcome IS NULL")
     assert sound.count() == 900 and largest_task(sound) < 450
+
+
+def test_episodes_are_sorted_and_stitched_in_sized_tasks(spark, long_feed, sized_stages):
+    assert_as_stated(spark, long_feed, "status_episodes")
+    assert sized_stages() >= 2
+    plan = jobs()["status_episodes"](spark, long_feed)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning.*ENSURE_REQUIREMENTS", plan)
