@@ -62,12 +62,18 @@ class Lookup:
 
 
 def as_of_join(
-    rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, since: str, slice_seconds: int | None = None
+    rows: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    since: str,
+    slice_seconds: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Give each row the columns of its key's latest history row with ``since`` at or before its ``time``.
 
     Ties go to the greatest of the history's other columns, in their order. Rows without a match get nulls.
-    No pairs are formed: both sides are merged in time order, slice by slice.
+    No pairs are formed: both sides are merged in time order, slice by slice, in ``tasks`` tasks.
     """
     carried = [since, *(column for column in history.columns if column not in (*keys, since))]
     entries = history.selectExpr(*keys, f"{since} AS {time}", f"struct({', '.join(carried)}) AS _latest")
@@ -76,7 +82,7 @@ def as_of_join(
     outline = stack([probes.select(*keys, SLICE).distinct(), entries])
     entries_first = [time, F.expr("_latest IS NULL")]
     merged = stack([probes.withColumn("_probe", F.lit(True)), entries])
-    matched = with_running(merged, keys, entries_first, outline, _latest=F.max)
+    matched = with_running(merged, keys, entries_first, outline, tasks, _latest=F.max)
     return matched.where("_probe").select(*rows.columns, "_latest.*")
 
 

@@ -54,12 +54,17 @@ def with_previous(sliced: DataFrame, keys: Sequence[str], order: Order, columns:
 
 
 def with_running(
-    sliced: DataFrame, keys: Sequence[str], order: Order, outline: DataFrame | None = None, **combines: Combine
+    sliced: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    outline: DataFrame | None = None,
+    tasks: int | None = None,
+    **combines: Combine,
 ) -> DataFrame:
     """Replace columns by their running ``F.sum``, ``F.min`` or ``F.max`` over the key's rows up to this one.
 
     Every slice gets a leading row that carries the totals of the slices before it. The totals come from
-    ``outline`` if the caller has a cheaper table with the same slices and totals.
+    ``outline`` if the caller has a cheaper table with the same slices and totals. Sorts run in ``tasks`` tasks.
     """
     totals = {column: combine(column) for column, combine in combines.items()}
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -67,6 +72,7 @@ def with_running(
         (sliced if outline is None else outline)
         .groupBy(*keys, SLICE)
         .agg(*(total.alias(column) for column, total in totals.items()))
+        .transform(deal_out, tasks, *keys)
         .withColumns({column: total.over(earlier) for column, total in totals.items()} | {"_carried": F.lit(True)})
     )
     so_far = (
@@ -75,7 +81,7 @@ def with_running(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        sliced.unionByName(carried, allowMissingColumns=True)
+        deal_out(sliced.unionByName(carried, allowMissingColumns=True), tasks, *keys, SLICE)
         .withColumns({column: total.over(so_far) for column, total in totals.items()})
         .where("_carried IS NULL")
         .drop(SLICE, "_carried")

@@ -7,7 +7,7 @@ from skyledger.functions.times import MINUTE, exact_seconds
 from skyledger.operators.flights import routed_flights
 from skyledger.operators.joins import as_of_join
 from skyledger.operators.ordered import slice_by_time, with_previous, with_running
-from skyledger.operators.positions import anchor, kept_positions, status_runs, valid_positions, with_nearest_position
+from skyledger.operators.positions import anchor, position_tasks, status_history, valid_positions, with_nearest_position
 from skyledger.operators.rules import ON_THE_GLOBE
 from skyledger.operators.spatial import Vicinities
 from skyledger.operators.status_rules import APPROACH_KM
@@ -26,6 +26,7 @@ def turnaround_times(spark: SparkSession, source: Source) -> DataFrame:
     airliner has a clock per status, which is read at both ends of a turnaround, so nothing is paired with positions.
     """
     db = open_database(spark, source)
+    tasks = position_tasks(db)
     still_to_run = F.greatest(exact_seconds("time", "end"), F.lit(0))
     readings = {
         phase: F.col("sign") * (F.col(phase) - F.when(F.col("status") == status, still_to_run).otherwise(0))
@@ -33,7 +34,7 @@ def turnaround_times(spark: SparkSession, source: Source) -> DataFrame:
     }
     measures = ["ground", *_GROUND_PHASES]
     totals = (
-        as_of_join(_turnaround_ends(db), _status_clocks(db), ["airliner_id"], "time", "start")
+        as_of_join(_turnaround_ends(db), _status_clocks(db, tasks), ["airliner_id"], "time", "start", tasks=tasks)
         .withColumns(readings)
         .groupBy("destination_id")
         .agg(F.count("ground").alias("turnarounds"), *(F.sum(name).alias(name) for name in measures))
@@ -59,15 +60,15 @@ def _turnaround_ends(db: Database) -> DataFrame:
     )
 
 
-def _status_clocks(db: Database) -> DataFrame:
+def _status_clocks(db: Database, tasks: int) -> DataFrame:
     """Each run of one status, with the seconds that its airliner has spent in each ground phase up to its ``end``."""
-    runs = materialize(status_runs(kept_positions(db)).withColumn("end", F.coalesce("end", anchor(db))))
+    runs = materialize(status_history(db, tasks).withColumn("end", F.coalesce("end", anchor(db))))
     seconds = {
         phase: F.when(F.col("status") == status, exact_seconds("start", "end")).otherwise(0)
         for phase, status in _GROUND_PHASES.items()
     }
     sliced = slice_by_time(runs.withColumns(seconds), "start")
-    return materialize(with_running(sliced, ["airliner_id"], ["start"], **dict.fromkeys(seconds, F.sum)))
+    return materialize(with_running(sliced, ["airliner_id"], ["start"], tasks=tasks, **dict.fromkeys(seconds, F.sum)))
 
 
 def reconcile_flight_airports(spark: SparkSession, source: Source, seconds: int = 30) -> DataFrame:

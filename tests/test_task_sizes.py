@@ -86,3 +86,8 @@ def test_episodes_are_sorted_and_stitched_in_sized_tasks(spark, long_feed, sized
     assert sized_stages() >= 2
     plan = jobs()["status_episodes"](spark, long_feed)._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning.*ENSURE_REQUIREMENTS", plan)
+
+
+def test_turnaround_clocks_are_built_and_read_in_sized_tasks(spark, long_feed, sized_stages):
+    assert_as_stated(spark, long_feed, "turnaround_times")
+    assert sized_stages() >= 6
