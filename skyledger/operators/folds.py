@@ -16,13 +16,19 @@ _BATCH_ROWS = 10_000
 
 
 def fold_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Order, decide: Callable[[Iterator], Iterator[dict]], schema: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    decide: Callable[[Iterator], Iterator[dict]],
+    schema: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Stream each key's rows, in order, through the generator ``decide``.
 
     Spark shuffles and sorts, spilling as needed, and the rows pass by one Arrow batch at a time, so a key's
     rows are never held together. ``decide`` gets named tuples and yields dicts of the columns in ``schema``;
-    the keys are added to them. Times are integers of microseconds in both directions.
+    the keys are added to them. Times are integers of microseconds in both directions. The keys are dealt out to
+    ``tasks`` tasks, or to as many as Spark chooses.
     """
     result = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(schema)]).toNullable()
     arrow_schema = to_arrow_schema(result)
@@ -39,7 +45,8 @@ def fold_in_order(
         while chunk := list(islice(pending, _BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, result)
+    dealt = rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+    return dealt.sortWithinPartitions(*keys, *order).mapInArrow(run, result)
 
 
 def _records(batch: pa.RecordBatch) -> Iterator[tuple]:

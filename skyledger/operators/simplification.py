@@ -12,21 +12,24 @@ from skyledger.functions.times import seconds_between
 from skyledger.operators.folds import fold_in_order
 from skyledger.operators.joins import Lookup, as_of_join, salted_join, stack
 from skyledger.operators.positions import POSITION_KEY, status_runs
-from skyledger.session import TASK_ROWS, materialize_and_measure, setting
+from skyledger.operators.sizing import deal_out
+from skyledger.session import TASK_ROWS, materialize, materialize_and_measure, setting
 
 _PIECE = ["airliner_id", "start"]
 _FIX = "struct(time, latitude, longitude)"
 
 
-def retained_positions(kept: DataFrame, tolerance_km: float) -> DataFrame:
+def retained_positions(kept: DataFrame, tolerance_km: float, tasks: int | None = None) -> DataFrame:
     """The keys of the positions that hold each run of one status within the tolerance, and its two ends.
 
     ``positions`` counts a retained position and those dropped after it. The rule cuts a piece of track at its worst
     position and goes on in both halves. Aggregates make the first cuts of a run, until each piece suits one task.
+    The steps that sort all positions run in ``tasks`` tasks.
     """
     limit = max(setting(kept.sparkSession, TASK_ROWS), 2)
     fixes = kept.selectExpr(*POSITION_KEY, "double(latitude) AS latitude", "double(longitude) AS longitude")
-    pieces = as_of_join(fixes, status_runs(kept).select(*_PIECE, "size"), ["airliner_id"], "time", "start")
+    runs = materialize(status_runs(kept, tasks).select(*_PIECE, "size"))
+    pieces = as_of_join(fixes, runs, ["airliner_id"], "time", "start", tasks=tasks)
     short, straight = [], []
     while True:
         pieces, longest = materialize_and_measure(pieces, "coalesce(max(size), 0)")
@@ -36,9 +39,10 @@ def retained_positions(kept: DataFrame, tolerance_km: float) -> DataFrame:
         pieces, ends = _cut_at_worst(pieces.where(f"size > {limit}"), tolerance_km)
         straight.append(ends)
     thin = partial(_thin_piece, tolerance_km)
-    thinned = fold_in_order(stack(short), _PIECE, ["time"], thin, "time timestamp_ntz, positions bigint")
+    thinned = fold_in_order(stack(short), _PIECE, ["time"], thin, "time timestamp_ntz, positions bigint", tasks)
     # A cut ends one piece and begins the next, where it stands for the positions dropped after it.
-    return stack([thinned, *straight]).groupBy(POSITION_KEY).agg(F.max("positions").alias("positions"))
+    retained = deal_out(stack([thinned, *straight]), tasks, *POSITION_KEY)
+    return retained.groupBy(POSITION_KEY).agg(F.max("positions").alias("positions"))
 
 
 def _cut_at_worst(pieces: DataFrame, tolerance_km: float) -> tuple[DataFrame, DataFrame]:

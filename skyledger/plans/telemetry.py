@@ -8,7 +8,7 @@ from skyledger.functions.text import literals
 from skyledger.functions.times import HOUR, MINUTE, floor_time, seconds_between
 from skyledger.operators.flights import IS_COMPLETED
 from skyledger.operators.ordered import slice_by_time, with_running
-from skyledger.operators.positions import POSITION_KEY, kept_positions, with_previous_position
+from skyledger.operators.positions import POSITION_KEY, kept_positions, position_tasks, with_previous_position
 from skyledger.operators.proximity import close_neighbours
 from skyledger.operators.simplification import retained_positions
 from skyledger.operators.spatial import airspace_entries
@@ -61,9 +61,10 @@ def archive_position_tracks(
     """
     warehouse = Warehouse(spark, output, source)
     kept = materialize(kept_positions(warehouse.db))
+    retained = retained_positions(kept, tolerance_km, position_tasks(warehouse.db))
     with warehouse.update() as draft:
         draft.clear(ARCHIVE)
-        store_positions(draft, kept.join(retained_positions(kept, tolerance_km), POSITION_KEY), ARCHIVE)
+        store_positions(draft, kept.join(retained, POSITION_KEY), ARCHIVE)
     return warehouse.read(ARCHIVE).select(*POSITION_KEY, "latitude", "longitude", "status", "positions")
 
 

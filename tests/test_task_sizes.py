@@ -9,11 +9,13 @@ import pytest
 from skyledger.catalog import jobs
 from skyledger.operators.integrity import judge_rows
 from skyledger.operators.positions import kept_positions
+from skyledger.operators.simplification import retained_positions
 from skyledger.plain_sql import statement
 from skyledger.session import SHUFFLE_ROWS
 from skyledger.sources.warehouse import open_database
 from tests.building import flight, link, reports, write_tables
 from tests.comparing import assert_same_rows, run_sql
+from tests.test_archive import archive
 
 REPORTS, TASKS = 1300, 13
 
@@ -91,3 +93,10 @@ def test_episodes_are_sorted_and_stitched_in_sized_tasks(spark, long_feed, sized
 def test_turnaround_clocks_are_built_and_read_in_sized_tasks(spark, long_feed, sized_stages):
     assert_as_stated(spark, long_feed, "turnaround_times")
     assert sized_stages() >= 6
+
+
+def test_tracks_are_thinned_in_sized_tasks(spark, long_feed, sized_stages):
+    assert_same_rows(jobs()["archive_position_tracks"](spark, long_feed), archive(long_feed))
+    assert sized_stages() >= 10
+    retained = retained_positions(kept_positions(open_database(spark, long_feed)), 1.0, TASKS)
+    assert largest_task(retained) < 1.5 * REPORTS / TASKS
