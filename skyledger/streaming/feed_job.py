@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.operators.joins import salted_join, stack
-from skyledger.operators.positions import IS_VALID, POSITION_KEY, latest_reports, with_freshness
+from skyledger.operators.joins import stack
+from skyledger.operators.positions import IS_VALID, POSITION_KEY, judge_arrivals, latest_reports
+from skyledger.operators.sizing import tasks_for
 from skyledger.schema import TABLES
 from skyledger.session import materialize
 from skyledger.sources.feeds import deliver_archive, read_feed
@@ -87,11 +88,12 @@ class FeedJob(ABC):
 
     def fresh_positions(self, batch: DataFrame, draft: Draft, *columns: str) -> DataFrame:
         """The batch's valid reports that are later than all before them, with these columns. Advances ``last_fix``."""
+        return self.arrivals(batch, draft, tasks_for(batch), *columns).where("is_fresh").drop("is_fresh")
+
+    def arrivals(self, batch: DataFrame, draft: Draft, tasks: int, *columns: str) -> DataFrame:
+        """The batch's valid reports, once each, with these columns and ``is_fresh``. Advances ``last_fix``."""
         fix = ["report_id", *POSITION_KEY, "latitude", "longitude", "status"]
         valid = batch.where(IS_VALID).select(*dict.fromkeys([*fix, *columns]))
-        for last in self.stored(LAST_FIX):
-            heard = salted_join(valid, last.selectExpr("airliner_id", "time AS heard_until"), ["airliner_id"], "time")
-            valid = heard.where("heard_until IS NULL OR time > heard_until").drop("heard_until")
-        fresh = materialize(with_freshness(valid).where("is_fresh").drop("is_fresh"))
-        draft.replace(LAST_FIX, latest_reports(stack([fresh.select(fix), *self.stored(LAST_FIX)])))
-        return fresh
+        judged = materialize(judge_arrivals(valid, self.stored(LAST_FIX), tasks))
+        draft.replace(LAST_FIX, latest_reports(stack([judged.where("is_fresh").select(fix), *self.stored(LAST_FIX)])))
+        return judged

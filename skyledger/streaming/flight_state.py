@@ -75,9 +75,10 @@ class FlightState(FeedJob):
             flights = self.routes
 
         batch = self.without_redeliveries(batch, draft, POSITIONS, QUARANTINE)
-        fresh = self.fresh_positions(batch, draft, *REPORT_COLUMNS)
-        judged = materialize(replay(fresh, flights, self.zones))
-        stale = batch.where(IS_VALID).dropDuplicates(["report_id"]).join(fresh, "report_id", "left_anti")
+        tasks = tasks_for(batch)
+        arrivals = self.arrivals(batch, draft, tasks, *REPORT_COLUMNS)
+        fresh, stale = (arrivals.where(condition).drop("is_fresh") for condition in ("is_fresh", "NOT is_fresh"))
+        judged = materialize(replay(fresh, flights, self.zones, tasks=tasks))
         sorted_out = [
             judged.selectExpr("*", OUTCOME_IF_REJECTED),
             stale.selectExpr("*", f"'{OUT_OF_ORDER}' AS outcome"),

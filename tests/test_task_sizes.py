@@ -13,6 +13,7 @@ from skyledger.operators.simplification import retained_positions
 from skyledger.plain_sql import statement
 from skyledger.session import SHUFFLE_ROWS
 from skyledger.sources.warehouse import open_database
+from skyledger.streaming import feed_job, flight_state
 from tests.building import flight, link, reports, write_tables
 from tests.comparing import assert_same_rows, run_sql
 from tests.test_archive import archive
@@ -100,3 +101,25 @@ def test_tracks_are_thinned_in_sized_tasks(spark, long_feed, sized_stages):
     assert sized_stages() >= 10
     retained = retained_positions(kept_positions(open_database(spark, long_feed)), 1.0, TASKS)
     assert largest_task(retained) < 1.5 * REPORTS / TASKS
+
+
+def test_late_and_repeated_reports_are_told_from_fresh_ones_without_a_join(spark, tmp_path, monkeypatch):
+    feed = reports(*((7, minute, (1, 1), 900, 700, "in_flight") for minute in (100, 100, 5, 300, 300, 200, 301)))
+    source = write_tables(tmp_path / "source", airliner_position=feed + feed)
+    job, plans = flight_state.FlightState(spark, source, tmp_path / "output"), []
+
+    def recording(step: Callable) -> Callable:
+        def run(*arguments):
+            plans.append(arguments[-1]._jdf.queryExecution().executedPlan().toString())
+            return step(*arguments)
+
+        return run
+
+    monkeypatch.setattr(feed_job, "materialize", recording(feed_job.materialize))
+    monkeypatch.setattr(flight_state, "store_or_quarantine", recording(flight_state.store_or_quarantine))
+    for number, ids in enumerate(["report_id = 1", "report_id > 1"]):
+        job.commit(job.warehouse.base.airliner_position.where(ids), number)
+    assert_same_rows(job.warehouse.read("position").select("report_id"), [(1,), (4,), (7,)])
+    late = job.warehouse.read("position_quarantine").select("report_id", "outcome")
+    assert_same_rows(late, [(number, "out_of_order") for number in (2, 3, 5, 6)])
+    assert len(plans) == 4 and not any("Join" in plan for plan in plans)
