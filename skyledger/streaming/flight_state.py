@@ -10,7 +10,7 @@ from skyledger.operators.inspections import OVERDUE_HOURS
 from skyledger.operators.joins import Lookup, stack
 from skyledger.operators.positions import IS_VALID, POSITION_KEY, REPORT_COLUMNS, invalid_reports, status_runs
 from skyledger.operators.replay import approach_zones, replay
-from skyledger.operators.sizing import tasks_for
+from skyledger.operators.sizing import deal_out, tasks_for
 from skyledger.operators.spatial import Vicinities
 from skyledger.operators.status_rules import (
     APPROACH_COLUMNS,
@@ -43,8 +43,9 @@ class ApproachMarker(FeedJob):
         marked = self.without_redeliveries(batch, draft, "marked_position")
         changes = marked.where("status != reported_status")
         changes = changes.select("report_id", *POSITION_KEY, "flight_id", "distance_km", "reported_status")
-        draft.append("marked_position", marked.distinct())
-        draft.append("status_change", changes.distinct())
+        tasks = tasks_for(batch)
+        draft.append("marked_position", deal_out(marked, tasks, "report_id").distinct())
+        draft.append("status_change", deal_out(changes, tasks, "report_id").distinct())
 
     def result(self) -> DataFrame:
         return self.warehouse.read("status_change")

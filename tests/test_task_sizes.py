@@ -123,3 +123,12 @@ def test_late_and_repeated_reports_are_told_from_fresh_ones_without_a_join(spark
     late = job.warehouse.read("position_quarantine").select("report_id", "outcome")
     assert_same_rows(late, [(number, "out_of_order") for number in (2, 3, 5, 6)])
     assert len(plans) == 4 and not any("Join" in plan for plan in plans)
+
+
+def test_a_large_batch_of_approaches_loses_its_copies_in_sized_tasks(spark, long_feed, tmp_path, sized_stages):
+    job = flight_state.ApproachMarker(spark, long_feed, tmp_path / "output")
+    feed = job.warehouse.base.airliner_position
+    job.commit(job.prepare(feed.union(feed)), 0)
+    assert sized_stages() >= 2
+    assert job.warehouse.read("marked_position").count() == REPORTS
+    assert_same_rows(job.result(), run_sql(long_feed, statement("stream_approach"))[1])
