@@ -5,6 +5,8 @@ time, the first to arrive. A kept position is *fresh* if no later one had arrive
 which reports treat as "now", is the latest time of any valid report.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from skyledger.operators.ordered import SLICE, running_in_slices, runs, slice_by
 from skyledger.operators.rules import checks_of, first_broken_sql, passes_sql
 from skyledger.operators.sizing import deal_out, tasks_for
 from skyledger.schema import AIRLINER_STATUSES, TABLES, TIME
-from skyledger.session import materialize
+from skyledger.session import materialize, materialize_and_measure
 from skyledger.sources.database import Database
 from skyledger.sources.position_table import OUT_OF_ORDER, POSITIONS, QUARANTINE, as_reported
 
@@ -162,21 +164,49 @@ def with_freshness(valid: DataFrame) -> DataFrame:
     return scanned.selectExpr(*valid.columns, "report_id = first_arrival AS is_fresh")
 
 
-def judge_arrivals(valid: DataFrame, heard: list[DataFrame], tasks: int) -> DataFrame:
-    """Each valid report once, with ``is_fresh``, in a single shuffle of the reports.
+class Outline(NamedTuple):
+    """Each airliner's ``first_arrival`` per time slice, the number of reports, and their lowest and highest id."""
+
+    slices: DataFrame
+    size: int
+    id_range: tuple[int | None, int | None]
+
+
+def outline_of(reports: DataFrame) -> Outline:
+    """All that must be known of reports before they are shuffled, in one pass over them."""
+    totals = ["count(*) AS size", "min(report_id) AS lowest", "max(report_id) AS highest"]
+    by_slice = _sliced_arrivals(reports).groupBy("airliner_id", SLICE)
+    slices = by_slice.agg(F.min("first_arrival").alias("first_arrival"), *map(F.expr, totals))
+    slices, (size, lowest, highest) = materialize_and_measure(slices, "array(sum(size), min(lowest), max(highest))")
+    return Outline(slices.select("airliner_id", SLICE, "first_arrival"), size or 0, (lowest, highest))
+
+
+def _sliced_arrivals(reports: DataFrame) -> DataFrame:
+    """Invalid reports overtake nothing. Those without a time are sliced by when they came, lest they fill one task."""
+    marked = reports.selectExpr("*", f"{IS_VALID} AS is_valid", "IF(is_valid, report_id, NULL) AS first_arrival")
+    return slice_by_time(marked, "coalesce(time, received_at)", newest_first=True)
+
+
+def judge_arrivals(reports: DataFrame, outline: Outline, heard: list[DataFrame], tasks: int) -> DataFrame:
+    """Each valid report once, with ``is_fresh``, in a single shuffle. Invalid ones all pass through with a null there.
 
     The tables in ``heard`` hold airliners and times that arrived before all of these, and so overtake them too.
     """
     earlier = [rows.selectExpr(*POSITION_KEY, "true AS is_overtaken") for rows in heard]
-    arrivals = stack([valid.selectExpr("*", "report_id AS first_arrival", "false AS is_overtaken"), *earlier])
-    sliced, order = slice_by_time(arrivals, newest_first=True), [F.desc("time"), F.asc_nulls_first("report_id")]
-    scanned = running_in_slices(sliced, ["airliner_id"], order, tasks=tasks, first_arrival=F.min, is_overtaken=F.max)
-    before = F.lag("report_id").over(Window.partitionBy("airliner_id", SLICE).orderBy(*order))
+    earlier = [slice_by_time(rows, newest_first=True) for rows in earlier]
+    sliced, totals = (
+        stack([rows.selectExpr("*", "false AS is_overtaken"), *earlier])
+        for rows in (_sliced_arrivals(reports), outline.slices)
+    )
+    totals, order = deal_out(totals, tasks, "airliner_id"), [F.desc("time"), F.asc_nulls_first("report_id")]
+    scanned = running_in_slices(sliced, ["airliner_id"], order, totals, tasks, first_arrival=F.min, is_overtaken=F.max)
+    valid_first = Window.partitionBy("airliner_id", SLICE).orderBy(*order, F.asc_nulls_last("is_fresh"))
     return (
-        scanned.where("report_id IS NOT NULL")
-        .withColumn("is_copy", before.eqNullSafe(F.col("report_id")))
-        .where("NOT is_copy")
-        .selectExpr(*valid.columns, "report_id = first_arrival AND NOT is_overtaken AS is_fresh")
+        scanned.where("is_valid IS NOT NULL")
+        .withColumn("is_fresh", F.expr("IF(is_valid, report_id = first_arrival AND NOT is_overtaken, NULL)"))
+        .withColumn("is_copy", F.lag("report_id").over(valid_first).eqNullSafe(F.col("report_id")))
+        .where("NOT is_copy OR is_fresh IS NULL")
+        .select(*reports.columns, "is_fresh")
     )
 
 

stream_flight_state: read each micro-batch twice, not five times

Symptom: Each batch was scanned for its id range, its size, its slice totals, its valid rows and its invalid rows, and four writes each picked the events out of all judged positions again.
Evidence: At 3 million reports the job read 21,668,099 rows in 26 scanning stages, with 48 exchanges and 1121 CPU seconds a GB.
Fix: One pass gives the id range, size and slice totals, invalid reports travel with the valid ones, and the events and stamped flights are computed once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1011 -> 1128 s, shuffle 5.53 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 2.96 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 369 -> 403 MB; at 6 GB of input CPU 4636 -> 4368 s, shuffle 33.67 -> 34.26 GB, spill 0.00 -> 0.00 GB, read 34.38 -> 17.76 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 1130 -> 1064 s, shuffle 5.35 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 2.97 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 403 MB.

@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 from skyledger.session import SHUFFLE_ROWS, setting
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """The tasks that these rows need at ``spark.skyledger.shuffleRows`` each, and at least one for every core."""
-    spark = rows.sparkSession
-    return max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / setting(spark, SHUFFLE_ROWS)))
+def tasks_for(rows: DataFrame, size: int | None = None) -> int:
+    """The tasks that these rows need at ``spark.skyledger.shuffleRows`` each, and at least one for every core.
+
+    The rows are counted, unless the caller knows their ``size`` already.
+    """
+    spark, size = rows.sparkSession, rows.count() if size is None else size
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / setting(spark, SHUFFLE_ROWS)))
 
 
 def deal_out(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:

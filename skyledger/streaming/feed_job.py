@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.joins import stack
-from skyledger.operators.positions import IS_VALID, POSITION_KEY, judge_arrivals, latest_reports
+from skyledger.operators.positions import IS_VALID, POSITION_KEY, Outline, judge_arrivals, latest_reports, outline_of
 from skyledger.operators.sizing import tasks_for
 from skyledger.schema import TABLES
 from skyledger.session import materialize
@@ -73,10 +73,15 @@ class FeedJob(ABC):
         """As ``stored``, for some sections only."""
         return [self.warehouse.read_sections(name, sections)] if name in self.warehouse else []
 
-    def without_redeliveries(self, batch: DataFrame, draft: Draft, *ledgers: str) -> DataFrame:
-        """Drop the rows whose id one of these tables holds. They are read only if the batch reaches back to old ids."""
+    def without_redeliveries(
+        self, batch: DataFrame, draft: Draft, *ledgers: str, id_range: tuple | None = None
+    ) -> DataFrame:
+        """Drop the rows whose id one of these tables holds. They are read only if the batch reaches back to old ids.
+
+        Otherwise the batch itself is returned. Giving its lowest and highest id as ``id_range`` saves a pass over it.
+        """
         key = TABLES[self.feed].key[0]
-        lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+        lowest, highest = id_range or batch.agg(F.min(key), F.max(key)).first()
         seen = draft.marks.get("highest_id")
         if lowest is None:
             return batch
@@ -88,12 +93,14 @@ class FeedJob(ABC):
 
     def fresh_positions(self, batch: DataFrame, draft: Draft, *columns: str) -> DataFrame:
         """The batch's valid reports that are later than all before them, with these columns. Advances ``last_fix``."""
-        return self.arrivals(batch, draft, tasks_for(batch), *columns).where("is_fresh").drop("is_fresh")
+        valid = batch.where(IS_VALID)
+        arrivals = self.arrivals(valid, outline_of(valid), draft, tasks_for(batch), *columns)
+        return arrivals.where("is_fresh").drop("is_fresh")
 
-    def arrivals(self, batch: DataFrame, draft: Draft, tasks: int, *columns: str) -> DataFrame:
-        """The batch's valid reports, once each, with these columns and ``is_fresh``. Advances ``last_fix``."""
+    def arrivals(self, batch: DataFrame, outline: Outline, draft: Draft, tasks: int, *columns: str) -> DataFrame:
+        """The batch as ``judge_arrivals`` leaves it, with these columns and ``is_fresh``. Advances ``last_fix``."""
         fix = ["report_id", *POSITION_KEY, "latitude", "longitude", "status"]
-        valid = batch.where(IS_VALID).select(*dict.fromkeys([*fix, *columns]))
-        judged = materialize(judge_arrivals(valid, self.stored(LAST_FIX), tasks))
+        judged = judge_arrivals(batch, outline, self.stored(LAST_FIX), tasks)
+        judged = materialize(judged.select(*dict.fromkeys([*fix, *columns]), "is_fresh"))
         draft.replace(LAST_FIX, latest_reports(stack([judged.where("is_fresh").select(fix), *self.stored(LAST_FIX)])))
         return judged

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from skyledger.operators.flights import IS_OPEN, routed_flights
 from skyledger.operators.inspections import OVERDUE_HOURS
 from skyledger.operators.joins import Lookup, stack
-from skyledger.operators.positions import IS_VALID, POSITION_KEY, REPORT_COLUMNS, invalid_reports, status_runs
+from skyledger.operators.positions import (
+    IS_VALID,
+    POSITION_KEY,
+    REPORT_COLUMNS,
+    invalid_reports,
+    outline_of,
+    status_runs,
+)
 from skyledger.operators.replay import approach_zones, replay
 from skyledger.operators.sizing import deal_out, tasks_for
 from skyledger.operators.spatial import Vicinities
@@ -70,27 +77,33 @@ class FlightState(FeedJob):
         db = self.warehouse.db
         if "flight" in self.warehouse:
             times = stored_open_flights(self.warehouse).select("flight_id", *ACTUAL_TIMES)
-            flights = self.routes.drop(*ACTUAL_TIMES).join(times, "flight_id")
+            flights = materialize(self.routes.drop(*ACTUAL_TIMES).join(times, "flight_id"))
         else:
             draft.replace("flight", db.flight.where(f"NOT {IS_OPEN}"))
             flights = self.routes
 
-        batch = self.without_redeliveries(batch, draft, POSITIONS, QUARANTINE)
-        tasks = tasks_for(batch)
-        arrivals = self.arrivals(batch, draft, tasks, *REPORT_COLUMNS)
-        fresh, stale = (arrivals.where(condition).drop("is_fresh") for condition in ("is_fresh", "NOT is_fresh"))
+        outline = outline_of(batch)
+        unseen = self.without_redeliveries(batch, draft, POSITIONS, QUARANTINE, id_range=outline.id_range)
+        if unseen is not batch:
+            unseen = materialize(unseen)
+            outline = outline_of(unseen)
+        tasks = tasks_for(unseen, outline.size)
+        arrivals = self.arrivals(unseen, outline, draft, tasks, *REPORT_COLUMNS)
+        fresh = arrivals.where("is_fresh").drop("is_fresh")
+        set_aside = materialize(arrivals.where("is_fresh IS NOT TRUE").drop("is_fresh"))
         judged = materialize(replay(fresh, flights, self.zones, tasks=tasks))
         sorted_out = [
             judged.selectExpr("*", OUTCOME_IF_REJECTED),
-            stale.selectExpr("*", f"'{OUT_OF_ORDER}' AS outcome"),
-            invalid_reports(batch),
+            set_aside.where(IS_VALID).selectExpr("*", f"'{OUT_OF_ORDER}' AS outcome"),
+            invalid_reports(set_aside),
         ]
         store_or_quarantine(draft, stack(sorted_out))
 
-        events = judged.where("event IS NOT NULL")
-        draft.append("flight_event", events.select(*POSITION_KEY, "event", "flight_id"))
-        store_flights(draft, stamp_flights(flights.select(*TABLES["flight"].columns), events))
+        logged = [*POSITION_KEY, "event", "flight_id"]
+        events = materialize(judged.where("event IS NOT NULL").select(*logged, "airstrip_id"))
+        draft.append("flight_event", events.select(logged))
         draft.replace("airstrip", free_airstrips(db.airstrip, events))
+        store_flights(draft, materialize(stamp_flights(flights.select(*TABLES["flight"].columns), events)))
 
     def result(self) -> DataFrame:
         return self.warehouse.read("flight_event")
