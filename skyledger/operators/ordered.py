stream_airspace_visits: drop the repeated passes over each batch

Symptom: Each batch was scanned once just to be counted, its positions went through the airspace index in two separate passes, and the rows that make up visits were sorted twice.
Evidence: At 3 million reports the job read 15,490,292 rows and 433 MB of shuffle, with 31 exchanges, 34 windows and 953 CPU seconds a GB.
Fix: Tasks are sized from the batch's slice totals, both ends of a step are looked up in one join, and runs inside and across time slices come from one sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 904 -> 799 s, shuffle 3.30 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 2.96 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 419 -> 235 MB; at 6 GB of input CPU 4048 -> 3143 s, shuffle 20.14 -> 20.15 GB, spill 0.00 -> 0.00 GB, read 23.26 -> 17.72 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 671 -> 738 MB; with hot keys, at 1 GB of input CPU 921 -> 961 s, shuffle 3.22 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 3.02 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 419 -> 319 MB.

@@ -121,10 +121,11 @@ def runs(sliced: DataFrame, keys: Sequence[str], order: str, value: str, tasks:
             {"end": F.lead("start").over(in_slice), "size": F.col("_rest") - F.lead("_rest", 1, 0).over(in_slice)}
         )
     )
-    at_border = "_before IS NULL OR end IS NULL"
-    across = Window.partitionBy(*keys).orderBy("start")
-    stitched = (
-        deal_out(pieces.where(at_border), tasks, *keys)
+    # The pieces at the borders meet per key. The others are whole runs, and pass through in a group for each slice.
+    grouped = pieces.withColumn(SLICE, F.expr(f"IF(_before IS NULL OR end IS NULL, NULL, {SLICE})"))
+    across = Window.partitionBy(*keys, SLICE).orderBy("start")
+    return (
+        deal_out(grouped, tasks, *keys, SLICE)
         .withColumns(
             {
                 "_before": F.coalesce("_before", F.lag(value).over(across)),
@@ -132,11 +133,10 @@ def runs(sliced: DataFrame, keys: Sequence[str], order: str, value: str, tasks:
             }
         )
         .withColumn("_run", F.expr(f"count_if(NOT _before <=> {value})").over(across))
-        .groupBy(*keys, "_run", value)
+        .groupBy(*keys, SLICE, "_run", value)
         .agg(F.min("start").alias("start"), F.max_by("end", "start").alias("end"), F.sum("size").alias("size"))
+        .select(*keys, value, "start", "end", "size")
     )
-    columns = [*keys, value, "start", "end", "size"]
-    return pieces.where(f"NOT ({at_border})").select(columns).union(stitched.select(columns))
 
 
 def with_consecutive_ids(rows: DataFrame, order: Sequence[str], **ranges: tuple[int, str]) -> DataFrame:

@@ -165,7 +165,10 @@ def with_freshness(valid: DataFrame) -> DataFrame:
 
 
 class Outline(NamedTuple):
-    """Each airliner's ``first_arrival`` per time slice, the number of reports, and their lowest and highest id."""
+    """Each airliner's ``first_arrival`` per time slice, and the lowest and highest id of the reports.
+
+    ``size`` is the number of rows that their shuffle holds: the reports, and a leading row for each slice.
+    """
 
     slices: DataFrame
     size: int
@@ -174,7 +177,7 @@ class Outline(NamedTuple):
 
 def outline_of(reports: DataFrame) -> Outline:
     """All that must be known of reports before they are shuffled, in one pass over them."""
-    totals = ["count(*) AS size", "min(report_id) AS lowest", "max(report_id) AS highest"]
+    totals = ["count(*) + 1 AS size", "min(report_id) AS lowest", "max(report_id) AS highest"]
     by_slice = _sliced_arrivals(reports).groupBy("airliner_id", SLICE)
     slices = by_slice.agg(F.min("first_arrival").alias("first_arrival"), *map(F.expr, totals))
     slices, (size, lowest, highest) = materialize_and_measure(slices, "array(sum(size), min(lowest), max(highest))")

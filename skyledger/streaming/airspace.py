@@ -39,13 +39,12 @@ class AirspaceVisits(_AirspaceJob):
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         pair, place = ["airliner_id", "airport_id"], ["latitude", "longitude"]
         fixes = stack([self.fresh_positions(batch, draft).selectExpr("*", "true AS is_new"), *self.stored(LAST_FIX)])
-        steps = with_previous_position(fixes.select(*POSITION_KEY, *place), *place)
+        steps = with_previous_position(fixes.select(*POSITION_KEY, *place, "is_new"), *place).where("is_new")
         unfinished = self.stored("airspace_visit", "open")
-        inside = self.airspaces.around(fixes.where("is_new"))
-        leaving = self.airspaces.around(steps, "previous.").where(f"NOT {Airspaces.holds_sql('')}")
+        # A step is inside the airspaces around its end, and leaves those around its start that do not hold its end.
+        touched = self.airspaces.around(_both_ends(steps), "probe_").where(f"inside OR NOT {Airspaces.holds_sql('')}")
         presence = [
-            inside.selectExpr(*pair, "time", "true AS inside"),
-            leaving.selectExpr(*pair, "time", "false AS inside"),
+            touched.select(*pair, "time", "inside"),
             *(visits.selectExpr(*pair, "entry_time AS time", "true AS inside") for visits in unfinished),
         ]
         stays = runs(slice_by_time(stack(presence)), pair, "time", "inside").where("inside")
@@ -63,6 +62,20 @@ class AirspaceVisits(_AirspaceJob):
         return self.warehouse.read("airspace_visit")
 
 
+def _both_ends(steps: DataFrame) -> DataFrame:
+    """Each step twice: with its end as the probe and ``inside`` true, and with its start and ``inside`` false.
+
+    The coordinates become doubles here, once, instead of in every term of every distance.
+    """
+    in_degrees = steps.selectExpr(
+        *POSITION_KEY,
+        *(f"double({axis}) AS {axis}" for axis in ("latitude", "longitude")),
+        *(f"double(previous.{axis}) AS start_{axis}" for axis in ("latitude", "longitude")),
+    )
+    ends = "stack(2, true, latitude, longitude, false, start_latitude, start_longitude)"
+    return in_degrees.selectExpr("*", f"{ends} AS (inside, probe_latitude, probe_longitude)")
+
+
 class AirspaceTraffic(_AirspaceJob):
     """Keeps ``airspace_traffic``. Reports that come over an hour late go to ``late_position``.
 

@@ -94,7 +94,8 @@ class FeedJob(ABC):
     def fresh_positions(self, batch: DataFrame, draft: Draft, *columns: str) -> DataFrame:
         """The batch's valid reports that are later than all before them, with these columns. Advances ``last_fix``."""
         valid = batch.where(IS_VALID)
-        arrivals = self.arrivals(valid, outline_of(valid), draft, tasks_for(batch), *columns)
+        outline = outline_of(valid)
+        arrivals = self.arrivals(valid, outline, draft, tasks_for(valid, outline.size), *columns)
         return arrivals.where("is_fresh").drop("is_fresh")
 
     def arrivals(self, batch: DataFrame, outline: Outline, draft: Draft, tasks: int, *columns: str) -> DataFrame:

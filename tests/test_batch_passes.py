@@ -4,10 +4,11 @@ from collections.abc import Callable
 
 import pytest
 
+from skyledger.operators.ordered import SLICE, runs
 from skyledger.operators.positions import judge_arrivals, outline_of
 from skyledger.session import materialize
 from skyledger.sources.warehouse import open_database
-from skyledger.streaming import flight_state
+from skyledger.streaming import airspace, feed_job, flight_state
 from tests.building import at, flight, link, reports, write_tables
 from tests.comparing import assert_same_rows
 from tests.test_task_sizes import largest_task
@@ -82,3 +83,41 @@ def test_reports_without_airliner_and_time_are_spread_over_tasks(spark, tmp_path
     batch = open_database(spark, write_tables(tmp_path, airliner_position=feed)).airliner_position
     judged = judge_arrivals(batch, outline_of(batch), [], 6)
     assert judged.count() == 900 and largest_task(judged) < 300
+
+
+def test_visits_read_a_batch_and_its_fresh_positions_twice(spark, tmp_path, monkeypatch, metered):
+    feed = reports(*((7, minute, (latitude, 0), 900, 700, "in_flight") for minute, latitude in enumerate([0, 0, 5])))
+    source = write_tables(tmp_path / "source", airport=[dict(airport_id=1, airspace_radius=50)], airliner_position=feed)
+    job, passes = airspace.AirspaceVisits(spark, source, tmp_path / "output"), {}
+
+    def pin(rows):
+        rows, passes["fresh"] = metered(materialize(rows))
+        return rows
+
+    monkeypatch.setattr(feed_job, "materialize", pin)
+    batch, passes["batch"] = metered(job.warehouse.base.airliner_position)
+    job.commit(batch, 0)
+    assert_same_rows(job.result(), [(7, 1, at(0), at(2), 2)])
+    assert {name: count() for name, count in passes.items()} == {"batch": 2, "fresh": 2}
+
+
+def test_a_visit_outlasts_empty_broken_and_repeated_batches(spark, tmp_path):
+    track = [(0, (0, 0)), (70, (0, 0)), (140, (5, 0)), (141, (0, 0))]
+    enters, stays, leaves, returns = reports(*((7, *fix, 900, 700, "in_flight") for fix in track))
+    # Made up for the test: reports that lack their airliner, their time or their place.
+    broken = [leaves | {"report_id": 0, column: None} for column in ("airliner_id", "time", "latitude")]
+    source = write_tables(tmp_path / "source", airport=[dict(airport_id=1, airspace_radius=50), dict(airport_id=2)])
+    job = airspace.AirspaceVisits(spark, source, tmp_path / "output")
+    for number, rows in enumerate([[enters, enters], [], broken, [enters, stays, leaves, returns]]):
+        delivery = write_tables(tmp_path / f"{number}", airliner_position=rows)
+        job.commit(open_database(spark, delivery).airliner_position, number)
+    assert_same_rows(job.result(), [(7, 1, at(0), at(140), 2), (7, 1, at(141), None, 1)])
+    assert_same_rows(job.warehouse.read("controller_request"), [(7, 1, at(0)), (7, 1, at(141))])
+
+
+def test_runs_inside_slices_and_across_them_come_from_one_pass(spark):
+    rows = [(7, place // 6, place, value) for place, value in enumerate("ababbaaaaaaaabab")]
+    found = runs(spark.createDataFrame(rows, ["key", SLICE, "place", "value"]), ["key"], "place", "value")
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    spans = [(0, 1, 1), (1, 2, 1), (2, 3, 1), (3, 5, 2), (5, 13, 8), (13, 14, 1), (14, 15, 1), (15, None, 1)]
+    assert_same_rows(found, [(7, value, *span) for value, span in zip("abababab", spans)])
