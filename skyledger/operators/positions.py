repair_late_positions: shuffle only what can change a flight's times

Symptom: Every valid report was shuffled twice with all its values to find the late ones, and every stop then went through both replays, even where it could not be a landing.
Evidence: At 3 million reports (0.09 GB) the job wrote and read 472 MB of shuffle, 311 MB of it in those two shuffles, and took 598 CPU seconds a GB.
Fix: Repeats and late reports are found in one shuffle, in which only takeoff runs and stops carry their measurements, and stops that cannot land an open flight are dropped before the replays.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 974 -> 891 s, shuffle 5.24 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 503 -> 436 MB; at 6 GB of input CPU 3208 -> 3310 s, shuffle 31.88 -> 13.19 GB, spill 0.00 -> 0.00 GB, read 10.25 -> 10.25 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 839 -> 738 MB; with hot keys, at 1 GB of input CPU 890 -> 908 s, shuffle 5.00 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -25,6 +25,9 @@ POSITION_KEY = ["airliner_id", "time"]
 REPORT_COLUMNS = list(TABLES["airliner_position"].columns)
 IS_VALID = passes_sql(checks_of("airliner_position"))
 
+# A task that sorts reports and also picks the first ones holds each in a sort and in two wider hash tables.
+_ROOM_TO_SORT_AND_GROUP = 4
+
 
 def first_reports(valid: DataFrame, *within: str) -> DataFrame:
     """The valid report with the lowest ``report_id`` for each airliner and time.
@@ -154,14 +157,22 @@ def with_nearest_position(moments: DataFrame, valid: DataFrame, seconds: int) ->
     )
 
 
-def with_freshness(valid: DataFrame) -> DataFrame:
-    """The kept positions with ``is_fresh``: true if one was the first to arrive of all from its time onward."""
-    kept, outline = (
-        slice_by_time(rows.selectExpr("*", "report_id AS first_arrival"), newest_first=True)
-        for rows in (first_reports(valid), valid)
-    )
-    scanned = with_running(kept, ["airliner_id"], [F.desc("time")], outline, first_arrival=F.min)
-    return scanned.selectExpr(*valid.columns, "report_id = first_arrival AS is_fresh")
+def with_freshness(valid: DataFrame, condition: str = "true") -> DataFrame:
+    """The kept positions that meet a condition, with ``is_fresh``: the first to arrive of all from its time onward.
+
+    The reports are shuffled once. The others can only displace or overtake these, so they travel without their values.
+    """
+    marked = valid.selectExpr("*", f"({condition}) IS TRUE AS is_wanted")
+    always = ["report_id", *POSITION_KEY, "status", "is_wanted"]
+    values = (f"IF(is_wanted, {column}, NULL) AS {column}" for column in valid.columns if column not in always)
+    sliced = slice_by_time(marked.selectExpr("report_id AS first_arrival", *always, *values), newest_first=True)
+    totals = [F.min("first_arrival").alias("first_arrival"), F.expr("count(*) + 1 AS size")]
+    outline, size = materialize_and_measure(sliced.groupBy("airliner_id", SLICE).agg(*totals), "sum(size)")
+    tasks = tasks_for(valid, _ROOM_TO_SORT_AND_GROUP * (size or 0))
+    outline, order = deal_out(outline, tasks, "airliner_id"), [F.desc("time"), F.asc_nulls_last("report_id")]
+    scanned = running_in_slices(sliced, ["airliner_id"], order, outline, tasks, first_arrival=F.min)
+    kept = first_reports(scanned, SLICE).where("is_wanted")
+    return kept.selectExpr(*valid.columns, "report_id = first_arrival AS is_fresh")
 
 
 class Outline(NamedTuple):

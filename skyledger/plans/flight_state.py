@@ -7,7 +7,7 @@ flights. The replay jobs let every takeoff and landing count for the positions a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.flights import routed_flights
+from skyledger.operators.flights import IS_OPEN, routed_flights
 from skyledger.operators.inspections import judge_inspections, status_rows
 from skyledger.operators.integrity import judge_new_reports
 from skyledger.operators.joins import stack, update_by_key
@@ -22,7 +22,7 @@ from skyledger.operators.positions import (
     valid_positions,
     with_freshness,
 )
-from skyledger.operators.replay import approach_zones, replay
+from skyledger.operators.replay import approach_zones, possible_stamps, replay
 from skyledger.operators.requests import requests_of
 from skyledger.operators.status_rules import (
     APPROACH_COLUMNS,
@@ -178,12 +178,14 @@ def repair_late_positions(spark: SparkSession, source: Source, output: Folder |
     """
     warehouse = Warehouse(spark, output, source)
     db = warehouse.base
-    moves = with_freshness(valid_positions(db).select("report_id", *_MOTION)).where(MAY_CAUSE_EVENT)
+    routed, zones = materialize(routed_flights(db).where(IS_OPEN)), approach_zones(db.airport)
+    moves = with_freshness(valid_positions(db).select("report_id", *_MOTION), MAY_CAUSE_EVENT)
+    candidates = materialize(possible_stamps(moves.drop("report_id"), routed, zones))
     both_ways = "explode(array(true, false)) AS is_live"
     judged = replay(
-        materialize(moves).selectExpr("*", both_ways).where("is_fresh OR NOT is_live"),
-        routed_flights(db).selectExpr("*", both_ways),
-        approach_zones(db.airport),
+        candidates.selectExpr("*", both_ways).where("is_fresh OR NOT is_live"),
+        routed.selectExpr("*", both_ways),
+        zones,
         keys=["airliner_id", "is_live"],
     )
     stamped = materialize(stamp_flights(db.flight.selectExpr("*", both_ways), judged, ("flight_id", "is_live")))
